@@ -1,8 +1,9 @@
 """Small files and listings on whichever file system Spark writes to (HDFS, an object store, a disk)."""
 
 import json
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -29,6 +30,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
+    """True if ``rows`` come from files, and those hold no more than ``limit_bytes`` together."""
+    total = 0
+    for uri in rows.inputFiles():
+        system, target = hadoop_path(rows.sparkSession, unquote(uri))
+        total += system.getFileStatus(target).getLen()
+        if total > limit_bytes:
+            return False
+    return total > 0
+
+
 def write_json(spark: SparkSession, path: str, value) -> None:
     system, target = hadoop_path(spark, path)
     stream = system.create(target, True)

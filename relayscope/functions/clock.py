@@ -35,6 +35,10 @@ def hour_start(instant: Column | str) -> Column:
     return F.timestamp_seconds(time_slot(instant, HOUR) * HOUR)
 
 
+def hour_of_day(instant: Column | str) -> Column:
+    return F.pmod(time_slot(instant, HOUR), DAY // HOUR)
+
+
 def batch_hour_start(minute: str) -> Column:
     """The start of the clock hour in which the messages of a batch arrived."""
     return hour_start(minute_time(F.col(minute) - 1))

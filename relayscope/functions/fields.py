@@ -23,12 +23,12 @@ _DATE_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def is_present(*names: str) -> Column:
     """True when none of the fields is missing: null, empty or the text ``null``."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} NOT IN ('', 'null')" for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} <> '' AND {name} <> 'null'" for name in names))
 
 
 def text(name: str) -> Column:
     """The field as written, or null if it is missing."""
-    return F.expr(f"CASE WHEN {name} NOT IN ('', 'null') THEN {name} END")
+    return F.expr(f"if({name} = '' OR {name} = 'null', NULL, {name})")
 
 
 def text_or_empty(name: str) -> Column:

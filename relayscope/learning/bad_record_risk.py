@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from relayscope import files
 from relayscope.functions.aggregates import count_records, sum_if, sums
-from relayscope.functions.clock import HOUR, time_slot
+from relayscope.functions.clock import HOUR, hour_of_day, time_slot
 from relayscope.functions.fields import text_or_empty
 from relayscope.learning.logistic import LogisticModel
 from relayscope.scratch import materialize_measuring
@@ -44,8 +44,7 @@ _STATISTICS_SCHEMA = (
 
 def _with_circumstances(history: DataFrame) -> DataFrame:
     values = {name: F.concat_ws(SEPARATOR, *map(text_or_empty, parts)) for name, parts in CIRCUMSTANCES.items()}
-    hour_of_day = F.pmod(time_slot("written_at", HOUR), 24).cast("string")
-    return history.withColumn("hour_of_day", hour_of_day).withColumns(values)
+    return history.withColumn("hour_of_day", hour_of_day("written_at").cast("string")).withColumns(values)
 
 
 def _encode(rows: DataFrame, statistics: DataFrame, bad_share: float, out_of_fold: bool) -> DataFrame:

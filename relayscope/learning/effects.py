@@ -43,7 +43,8 @@ def _with_product(servers: DataFrame, links: DataFrame, penalty: float) -> DataF
         .groupBy("peer_id")
         .agg((F.sum(records * F.col("direction")) / (F.sum(records) + penalty)).alias("shift"))
     )
-    absorbed = links.join(devices, "peer_id", "left").groupBy("relay_ip").agg(F.sum(records * F.col("shift")).alias("absorbed"))
+    shifted = links.join(devices, "peer_id", "left")
+    absorbed = shifted.groupBy("relay_ip").agg(F.sum(records * F.col("shift")).alias("absorbed"))
     product = F.col("inertia") * F.col("direction") - F.col("absorbed")
     return absorbed.join(servers, "relay_ip", "left").withColumn("product", product).drop("absorbed")
 
@@ -77,7 +78,9 @@ def solve_server_effects(links: DataFrame, penalty: float, tolerance: float) ->
     raise RuntimeError(f"The server effects did not settle within {_MAX_STEPS} steps.")
 
 
-def server_device_effects(spark: SparkSession, data_dir: str, penalty: float = 10.0, tolerance: float = 0.0015) -> DataFrame:
+def server_device_effects(
+    spark: SparkSession, data_dir: str, penalty: float = 10.0, tolerance: float = 0.0015
+) -> DataFrame:
     """How much each server and each device adds to the send rate, so no server is judged by the devices it gets."""
     links, totals = materialize_measuring(
         read_history(spark, data_dir)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import count_records
 from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, time_slot
+from relayscope.functions.fields import clamped
 from relayscope.learning.logistic import LogisticModel
 from relayscope.operators.sequences import with_previous
 from relayscope.plans.sessions import EVENT_ORDER, event_slot, session_records
-from relayscope.functions.fields import clamped
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH
@@ -23,6 +23,7 @@ from relayscope.streaming.replay import replay
 _REPORTS_SEEN = 3
 _MEMORY_US = 30 * MINUTE * MICROS_PER_SECOND
 
+RISK_SCHEMA = "msg_id bigint, peer_id string, session_id string, risk double"
 _RECENT_SCHEMA = "peer_id string, session_id string, arrived_at timestamp, msg_id bigint, rate float"
 
 
@@ -55,10 +56,12 @@ def train_next_report_model(history: DataFrame) -> LogisticModel:
 class NextReportRisk(BatchwiseJob):
     """Appends to ``risks`` a score for every live report. It carries the last reports of the active sessions."""
 
+    logs = (PUBLISH,)
+
     def __init__(self, spark: SparkSession, output_dir: str, model_dir: str):
         super().__init__(spark, output_dir)
         self.model = LogisticModel.load(spark, model_dir)
-        self.risks = BatchLog(spark, f"{output_dir}/risks", "msg_id bigint, peer_id string, session_id string, risk double")
+        self.risks = BatchLog(spark, f"{output_dir}/risks", RISK_SCHEMA)
 
     def process(self, batch: MicroBatch) -> None:
         order, earlier = ["arrived_at", "msg_id"], _REPORTS_SEEN - 1
@@ -95,4 +98,4 @@ def predict_next_report_stream(spark: SparkSession, data_dir: str, output_dir: s
     output = output_folder(spark, output_dir)
     model_dir = f"{output}/next_report_model"
     train_next_report_model(read_history(spark, data_dir)).save(spark, model_dir)
-    return replay(NextReportRisk(spark, output, model_dir), data_dir, [PUBLISH])
+    return replay(NextReportRisk(spark, output, model_dir), data_dir)

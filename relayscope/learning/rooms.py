@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import sum_if, sums
-from relayscope.functions.clock import DAY, HOUR, time_slot
+from relayscope.functions.clock import DAY, HOUR, hour_of_day, time_slot
 from relayscope.functions.fields import clamped, is_present, text
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_history
 
 _HOURS_PER_DAY = DAY // HOUR
+_ROOM_LANES = 32
 
 # The effects on a route's send rate, from broad to narrow. Each is fitted to what those before it left over, and
 # gets half its observed size once it rests on this many records.
@@ -36,7 +37,7 @@ def forecast_room_load(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly, measured = materialize_measuring(
         read_history(spark, data_dir)
         .where(is_present("room"))
-        .groupBy("room", time_slot("written_at", DAY).alias("day"), F.pmod(time_slot("written_at", HOUR), 24).alias("hour"))
+        .groupBy("room", time_slot("written_at", DAY).alias("day"), hour_of_day("written_at").alias("hour"))
         .agg(F.count("*").alias("records")),
         first_day=F.min("day"),
         last_day=F.max("day"),
@@ -126,13 +127,17 @@ def recommend_rooms(spark: SparkSession, data_dir: str, output_dir: str | None =
     tried = past.groupBy("isp_label", "room").agg(*sums("train_records", "rate_sum"))
     overall_mean = past.agg(F.sum("rate_sum") / F.sum("train_records")).scalar()
 
-    # Every label gets the list of all rooms, which has one entry per machine room of the hand-kept fleet.
-    rooms = past.groupBy("room").agg(F.mode("room_network", deterministic=True).alias("room_network"))
+    # The result has a row for every label and room. Joining by lane spreads the making of those over many tasks.
+    rooms = (
+        past.groupBy("room")
+        .agg(F.mode("room_network", deterministic=True).alias("room_network"))
+        .withColumn("lane", F.pmod(F.hash("room"), _ROOM_LANES))
+    )
     routes = (
         past.groupBy("isp_label")
         .agg(F.min("isp").alias("isp"))
-        .withColumn("rooms", rooms.agg(F.collect_list(F.struct("room", "room_network"))).scalar())
-        .select("isp_label", "isp", F.inline("rooms"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_ROOM_LANES - 1))))
+        .join(rooms, "lane")
         .join(tried, ["isp_label", "room"], "left")
         .fillna(0, ["train_records", "rate_sum"])
         .withColumn("expected_rate", overall_mean)
@@ -143,6 +148,7 @@ def recommend_rooms(spark: SparkSession, data_dir: str, output_dir: str | None =
         effect = F.sum(left_over).over(alike) / (F.sum("train_records").over(alike) + prior_records)
         routes = routes.withColumn("expected_rate", F.col("expected_rate") + effect)
 
-    ranking = routes.select("isp_label", "room", "train_records", clamped(F.col("expected_rate")).alias("expected_rate"))
+    expected_rate = clamped(F.col("expected_rate")).alias("expected_rate")
+    ranking = routes.select("isp_label", "room", "train_records", expected_rate)
     place = F.row_number().over(Window.partitionBy("isp_label").orderBy("expected_rate", "room"))
     return replace_table(ranking.withColumn("place", place), f"{output_folder(spark, output_dir)}/routing")

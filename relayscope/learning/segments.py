@@ -40,8 +40,14 @@ def _standardised(scaling: dict) -> list[Column]:
 
 def _fit_centres(devices: DataFrame, scaling: dict, segments: int, attempts: int) -> list[list[float]]:
     """The best of a few k-means runs: first by how many segments it fills, then by how tight they are."""
-    points = devices.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
-    runs = (KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=1e-3).fit(points) for seed in range(attempts))
+    point = F.array(*_standardised(scaling))
+    # MLlib fails if it cannot find as many distinct points as it needs centres.
+    distinct = devices.select(point).distinct().take(segments + 1)
+    if len(distinct) <= segments:
+        return sorted(row[0] for row in distinct)
+    points = devices.select(array_to_vector(point).alias("features"))
+    kmeans = KMeans(k=segments, initSteps=segments, maxIter=200, tol=1e-3)
+    runs = (kmeans.setSeed(seed).fit(points) for seed in range(attempts))
     best = max(runs, key=lambda run: (sum(map(bool, run.summary.clusterSizes)), -run.summary.trainingCost))
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

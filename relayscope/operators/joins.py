@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from relayscope.functions.aggregates import sum_if
 from relayscope.functions.clock import minute_time
 from relayscope.functions.fields import BAD_RATE, is_bad, isp_label, text
+from relayscope.operators.skew import hot_keys, spread_left_join
 from relayscope.sources.layouts import PUBLISH, RECORD_FIELDS, RELAY, RELAY_FIELDS, SERVER_FIELDS
-from relayscope.sources.messages import Logs, batched_messages
+from relayscope.sources.messages import Logs, batched_messages, valid_messages
 from relayscope.sources.servers import ServerList
 
 SAME_BATCH = ["row_key", "minute"]
@@ -25,18 +26,23 @@ PATH_COUNT_SCHEMA = (
     "records bigint, bad_records bigint"
 )
 
+# The share of the relay messages that is looked at beforehand to find hot keys.
+_PROBED_SHARE = 0.01
 
-def pair_messages(reports: DataFrame, relays: DataFrame, servers: ServerList, on: Sequence[str]) -> DataFrame:
-    """Each report with every relay that agrees in ``on`` and every listing of that relay's server."""
-    ids = [F.col("msg_id").alias("relay_msg_id")] if "msg_id" in relays.columns else []
-    return servers.attach(reports.join(relays.select(*on, *ids, *RELAY_FIELDS), list(on), "left"))
+
+def pair_messages(logs: Logs, servers: ServerList, same_minute: bool = True) -> DataFrame:
+    """Each valid report with every relay of its key, by default within its minute, and every listing of that server."""
+    parse, on = (batched_messages, SAME_BATCH) if same_minute else (valid_messages, ["row_key"])
+    ids = [F.col("msg_id").alias("relay_msg_id")] if "msg_id" in logs.relay.columns else []
+    relays = parse(logs.relay, RELAY).select(*on, *ids, *RELAY_FIELDS)
+    hot = hot_keys(parse(logs.relay.sample(_PROBED_SHARE, seed=0), RELAY), on, _PROBED_SHARE)
+    return servers.attach(spread_left_join(parse(logs.publish, PUBLISH), relays, on, hot))
 
 
 def join_records(logs: Logs, servers: ServerList) -> DataFrame:
     """The 42-field records: each report with the relays of its own minute and their servers."""
-    reports, relays = batched_messages(logs.publish, PUBLISH), batched_messages(logs.relay, RELAY)
     edition = [] if servers.serving_edition is None else ["edition_at"]
-    return pair_messages(reports, relays, servers, SAME_BATCH).select(
+    return pair_messages(logs, servers).select(
         "msg_id",
         "relay_msg_id",
         "arrived_at",

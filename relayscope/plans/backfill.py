@@ -1,4 +1,4 @@
-"""Load logs that were kept as text files."""
+"""Logs as text files: load them into records, and write records out as such files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from relayscope.functions.aggregates import sums
 from relayscope.functions.clock import utc_text
 from relayscope.functions.fields import event_time, is_bad, is_present
 from relayscope.operators.joins import pair_messages
-from relayscope.sinks.tables import replace_partitions, replace_table
+from relayscope.sinks.tables import output_folder, replace_partitions, replace_table, write_lines
 from relayscope.sources.layouts import PUBLISH, RECORD_FIELDS, RELAY
-from relayscope.sources.messages import Logs, valid_messages
+from relayscope.sources.messages import Logs, payload_of, tagged
 from relayscope.sources.servers import ServerList
-from relayscope.sources.tables import read_lines
+from relayscope.sources.tables import read_lines, read_table
 
 
 def backfill(spark: SparkSession, publish_dir: str, relay_dir: str, servers_dir: str, output_dir: str) -> DataFrame:
@@ -24,8 +24,7 @@ def backfill(spark: SparkSession, publish_dir: str, relay_dir: str, servers_dir:
     logs = Logs(read_lines(spark, publish_dir), read_lines(spark, relay_dir))
     replace_table(logs.invalid(), f"{output_dir}/quarantine")
 
-    reports, relays = valid_messages(logs.publish, PUBLISH), valid_messages(logs.relay, RELAY)
-    records = pair_messages(reports, relays, ServerList.fixed(read_lines(spark, servers_dir)), on=["row_key"])
+    records = pair_messages(logs, ServerList.fixed(read_lines(spark, servers_dir)), same_minute=False)
     hour = F.replace(F.substring_index(utc_text(event_time()), ":", 1), F.lit(" "), F.lit("-"))
     by_hour = records.select("row_key", *RECORD_FIELDS, F.coalesce(hour, F.lit("unknown")).alias("event_hour"))
     return replace_partitions(by_hour, f"{output_dir}/records", "event_hour")
@@ -42,3 +41,16 @@ def backfill_summary(records: DataFrame) -> DataFrame:
     return per_key.groupBy("event_hour").agg(
         *sums("records"), F.count("*").alias("row_keys"), *sums("with_relay", "with_room", "bad_records")
     )
+
+
+def rebuild_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the stored records back into log lines, to feed real history to a test system once the logs are gone.
+
+    Each log goes to a folder named after its topic. A record gives a relay line only if it has a server. Returns
+    the lines as they were written, with ``log_name`` and ``payload``.
+    """
+    output, records = output_folder(spark, output_dir), read_table(spark, data_dir, "record_store")
+    for layout, rows in ((PUBLISH, records), (RELAY, records.where(is_present("relay_ip")))):
+        write_lines(rows.select(payload_of(rows, layout)), f"{output}/{layout.topic}")
+    reports, relays = (tagged(read_lines(spark, f"{output}/{layout.topic}"), layout) for layout in (PUBLISH, RELAY))
+    return reports.unionByName(relays)

@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import sum_if
 from relayscope.functions.clock import batch_hour_start, hour_start, micros_between, utc_day
-from relayscope.functions.fields import event_time, is_present, isp_label, text, typed
+from relayscope.functions.fields import (
+    BAD_RATE,
+    clock_fault,
+    event_time,
+    is_present,
+    isp_label,
+    text,
+    text_or_empty,
+    typed,
+)
 from relayscope.operators.joins import SAME_BATCH
 from relayscope.operators.sequences import with_previous, with_running_totals
 from relayscope.scratch import materialize
 from relayscope.sources.layouts import PUBLISH, RELAY
-from relayscope.sources.messages import batched_messages, tagged, valid_messages, with_pieces
-from relayscope.sources.tables import read_logs, read_servers, read_table
+from relayscope.sources.messages import batched_messages, tagged, typed_messages, valid_messages, with_pieces
+from relayscope.sources.tables import read_history, read_logs, read_servers, read_table
 
 # Lags are ranked in slices of this many milliseconds, which bounds the distinct lags that one task sorts.
 _LAG_SLICE_MS = 1 << 20
@@ -54,6 +63,38 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how far repeats swell the joined records that the blame rule counts, and where the repeats are.
+
+    ``reports`` counts each key once per minute. Resent reports, repeated relays and double listings each add to
+    the rows before them, and together give ``joined_rows``.
+    """
+    logs = read_logs(spark, data_dir)
+    listings = read_servers(spark, data_dir).aggregated(F.count("*").alias("listings"))
+    reports = batched_messages(logs.publish, PUBLISH).select(*SAME_BATCH)
+    relays = listings.attach(batched_messages(logs.relay, RELAY)).select(*SAME_BATCH, "relay_ip", "listings")
+    rows = {
+        "reports": "1",
+        "from_resent_reports": "copies - 1",
+        "from_repeated_relays": "copies * greatest(relays - 1, 0)",
+        "from_double_listings": "copies * extra_listings",
+    }
+    return (
+        reports.unionByName(relays, allowMissingColumns=True)
+        .groupBy(*SAME_BATCH)
+        .agg(
+            F.count_if(F.col("relay_ip").isNull()).alias("copies"),
+            F.count("relay_ip").alias("relays"),
+            sum_if(F.col("listings") > 1, F.col("listings") - 1).alias("extra_listings"),
+        )
+        .where(F.col("copies") > 0)
+        .groupBy(batch_hour_start("minute").alias("hour_start"))
+        .agg(*(F.sum(F.expr(amount)).alias(name) for name, amount in rows.items()))
+        .withColumn("joined_rows", sum(map(F.col, rows)))
+        .withColumn("inflation", F.col("joined_rows") / F.col("reports"))
+    )
+
+
 def orphan_relays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relay messages that the same-minute join throws away, each with the nearest report of its key.
 
@@ -81,8 +122,8 @@ def orphan_relays(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("first").isNull())
     )
-    later_is_nearer = micros_between("arrived_at", "after.arrived_at") < micros_between("before.arrived_at", "arrived_at")
-    nearest = F.when(later_is_nearer, F.col("after")).otherwise(F.coalesce("before", "after"))
+    since, until = micros_between("before.arrived_at", "arrived_at"), micros_between("arrived_at", "after.arrived_at")
+    nearest = F.when(until < since, F.col("after")).otherwise(F.coalesce("before", "after"))
     return relays.join(lonely_batches, SAME_BATCH).select(
         F.col("msg_id").alias("relay_msg_id"),
         "arrived_at",
@@ -127,13 +168,16 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and hour, how late messages arrive and how often clocks run ahead, with exact percentiles."""
     logs = read_logs(spark, data_dir)
     lag = F.unix_millis("arrived_at") - F.unix_millis(event_time())
+    timing = hour_start("arrived_at").alias("hour_start"), lag.alias("lag")
     reports, relays = (
-        tagged(valid_messages(log, layout).select(hour_start("arrived_at").alias("hour_start"), lag.alias("lag")), layout)
+        tagged(valid_messages(log, layout).select(*timing), layout)
         for log, layout in ((logs.publish, PUBLISH), (logs.relay, RELAY))
     )
     keys = ["log_name", "hour_start"]
     histogram = materialize(
-        reports.unionByName(relays).groupBy(*keys, "lag").agg(F.count("*").alias("messages"), F.count("lag").alias("lags"))
+        reports.unionByName(relays)
+        .groupBy(*keys, "lag")
+        .agg(F.count("*").alias("messages"), F.count("lag").alias("lags"))
     )
     lag_slice = F.coalesce(F.floor(F.col("lag") / _LAG_SLICE_MS), F.lit(0))
 
@@ -155,13 +199,58 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose reports the event-time jobs set aside, and what is wrong with their clocks.
+
+    ``offset_ms`` is how far the clock runs ahead, judged by the report that travelled fastest. The ``diagnosis``
+    is "unset", "behind" or "ahead" if all of a device's reports agree, and "occasional" otherwise.
+    """
+    diagnoses = {"no_event_time": "unset", "late": "behind", "ahead": "ahead"}
+    unanimous = (F.when(F.col(fault) == F.col("reports"), diagnosis) for fault, diagnosis in diagnoses.items())
+    return (
+        typed_messages(read_table(spark, data_dir, "publish_log"), PUBLISH, ["peer_id"])
+        .withColumn("fault", clock_fault(F.col("event_time")))
+        .groupBy("peer_id")
+        .agg(
+            F.count("*").alias("reports"),
+            *(F.count_if(F.col("fault") == fault).alias(fault) for fault in diagnoses),
+            F.max(F.unix_millis("event_time") - F.unix_millis("arrived_at")).alias("offset_ms"),
+        )
+        .where(sum(map(F.col, diagnoses)) > 0)
+        .withColumn("diagnosis", F.coalesce(*unanimous, F.lit("occasional")))
+    )
+
+
+def send_rate_consistency(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Per app and client type, whether the stored send rates agree with the timings that they are made from.
+
+    An unreadable rate is never bad and so clears a suspect. ``missed_bad`` counts the records that are bad by their
+    timings but not by their rate, and ``false_bad`` the reverse.
+    """
+    total_time = typed("time_toal", "int")
+    timed_rate = F.when(total_time > 0, typed("send_time", "int") / total_time)
+    timed, bad_by_timings = F.col("timed_rate"), F.col("timed_rate") > BAD_RATE
+    return (
+        read_history(spark, data_dir)
+        .withColumn("timed_rate", timed_rate)
+        .groupBy(*(text_or_empty(name).alias(name) for name in ("app_id", "client_type")))
+        .agg(
+            F.count("*").alias("records"),
+            F.count(timed).alias("timed"),
+            F.count_if(F.abs(F.col("rate") - timed) > tolerance).alias("contradicted"),
+            F.count_if(F.col("rate").isNull() & timed.isNotNull()).alias("recoverable"),
+            F.count_if(bad_by_timings & ~F.col("bad")).alias("missed_bad"),
+            F.count_if(~bad_by_timings & F.col("bad")).alias("false_bad"),
+        )
+    )
+
+
 def roaming_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices seen under several ISP labels within an hour: roaming or cloned, so blame may hit the wrong ISP."""
     keys = ["hour_start", "peer_id"]
-    reports = batched_messages(read_table(spark, data_dir, "publish_log"), PUBLISH).select(
+    reports = valid_messages(read_table(spark, data_dir, "publish_log"), PUBLISH).select(
         hour_start("arrived_at").alias("hour_start"),
         "peer_id",
-        "minute",
         "arrived_at",
         "msg_id",
         isp_label().alias("label"),
@@ -169,7 +258,7 @@ def roaming_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # One row per label and one per address of each device; only the former have a label.
     tallies = (
-        with_previous(reports, keys, ["arrived_at", "msg_id"], F.col("minute"), F.col("label"))
+        with_previous(reports, keys, ["arrived_at", "msg_id"], F.unix_seconds("arrived_at"), F.col("label"))
         .withColumn("switched", F.col("label") != F.col("previous_1"))
         .groupingSets([[*keys, "label"], [*keys, "ip"]], *keys, "label", "ip")
         .agg(F.count("*").alias("reports"), F.count_if("switched").alias("switches"))

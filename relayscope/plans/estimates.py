@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from relayscope.functions.clock import minute_time
+from relayscope.functions.clock import DAY, MINUTE, minute_time
 from relayscope.functions.fields import is_bad, is_present, isp_label
 from relayscope.operators.sliding import WINDOW_MINUTES
 from relayscope.sinks.tables import output_folder, replace_partitions
@@ -19,6 +19,8 @@ _SKETCH_BITS = 13
 # The rank error of a quantile is at most the group's size divided by this.
 _QUANTILE_ACCURACY = 1000
 
+_MINUTES_PER_DAY = DAY // MINUTE
+
 
 def _sketch(devices: Column | str) -> Column:
     return F.hll_sketch_agg(devices, _SKETCH_BITS)
@@ -32,7 +34,7 @@ def approx_isp_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the active and the suffering devices of each ISP label in every sliding hour.
 
     Sketches per minute are united only where a minute enters or leaves the window; the windows in between
-    repeat the numbers.
+    repeat the numbers. Each day's windows are worked out by themselves.
     """
     minutes = (
         batched_messages(read_table(spark, data_dir, "publish_log"), PUBLISH)
@@ -43,9 +45,17 @@ def approx_isp_devices(spark: SparkSession, data_dir: str) -> DataFrame:
             _sketch(F.when(is_bad(), F.col("peer_id"))).alias("bad_devices"),
         )
     )
-    enters, leaves = "minute, reports, devices, bad_devices", f"minute + {WINDOW_MINUTES}, 0L, NULL, NULL"
-    changes = minutes.selectExpr("isp_label", f"stack(2, {enters}, {leaves}) AS (since, reports, devices, bad_devices)")
-    in_time = Window.partitionBy("isp_label").orderBy("since")
+    first, until = F.col("minute"), F.col("minute") + WINDOW_MINUTES
+    midnights = F.sequence(first - F.pmod(first, _MINUTES_PER_DAY), until - 1, F.lit(_MINUTES_PER_DAY))
+    changes = minutes.withColumn("midnight", F.explode(midnights)).selectExpr(
+        "isp_label",
+        "midnight",
+        f"""stack(3, minute, reports, devices, bad_devices,
+                     greatest(minute, midnight), 0L, NULL, NULL,
+                     least(minute + {WINDOW_MINUTES}, midnight + {_MINUTES_PER_DAY}), 0L, NULL, NULL)
+            AS (since, reports, devices, bad_devices)""",
+    )
+    in_time = Window.partitionBy("isp_label", "midnight").orderBy("since")
     past_hour = in_time.rangeBetween(1 - WINDOW_MINUTES, 0)
     levels = changes.withColumns(
         {
@@ -56,7 +66,7 @@ def approx_isp_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     return (
-        levels.where((F.col("reports") > 0) & (F.col("until") > F.col("since")))
+        levels.where("reports > 0 AND since >= midnight AND until > since")
         .withColumn("minute", F.explode(F.sequence("since", F.col("until") - 1)))
         .select(minute_time("minute").alias("window_end"), "isp_label", "reports", "devices", "bad_devices")
     )

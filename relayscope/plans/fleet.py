@@ -1,5 +1,7 @@
 """The server list: what it says, how it changed and how well it matches the traffic."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ def read_all_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_editions(read_table(spark, data_dir, "server_info"), read_table(spark, data_dir, "server_editions"))
 
 
+def publish_edition(lines: DataFrame, editions_path: str, edition_at: datetime) -> None:
+    """Add a whole new server list to the table of editions. Live jobs switch to it at their next reload."""
+    # The list is hand-kept and short. As a single file, it can never be seen half written.
+    edition = lines.select(F.lit(edition_at).alias("edition_at"), "payload").repartition("edition_at")
+    edition.write.mode("append").parquet(editions_path)
+
+
 def _traffic() -> list[Column]:
     return [
         F.count("*").alias("messages"),
@@ -80,7 +89,8 @@ def server_versions(lines: DataFrame) -> DataFrame:
     list_no = F.coalesce(F.array_position(times, F.unix_micros("edition_at")), F.lit(0)).cast("int")
     details = F.struct(*SERVER_FIELDS)
     by_list = Window.partitionBy("relay_ip").orderBy("list_no")
-    unchanged = (F.lag("list_no").over(by_list) == F.col("list_no") - 1) & F.lag(details).over(by_list).eqNullSafe(details)
+    in_list_before = F.lag("list_no").over(by_list) == F.col("list_no") - 1
+    unchanged = in_list_before & F.lag(details).over(by_list).eqNullSafe(details)
     versions = (
         one_row_per_server(lines, "edition_at")
         .withColumn("list_no", list_no)

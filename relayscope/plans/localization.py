@@ -1,18 +1,21 @@
 """Blame over archived logs, for the sliding hour that ends at every whole minute."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from math import ceil, floor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayscope.functions.clock import HOUR, hour_start, minute_time
+from relayscope.functions.clock import HOUR, MINUTE, hour_start, minute_time, time_slot, utc_day
 from relayscope.functions.fields import BAD_RATE, text
+from relayscope.functions.window_sets import union_if
 from relayscope.operators import hourly_blame
 from relayscope.operators.blame import DEVICES, SERVERS, judge, localize, unexplained
 from relayscope.operators.episodes import ENTITY, blame_per_window, episodes
 from relayscope.operators.evidence import judge_nested, nested_evidence, rollup, verdicts_with_evidence
 from relayscope.operators.joins import PATH, join_records, located, path_counts, sender_columns
-from relayscope.operators.sliding import WINDOW_MINUTES, each_edge, slide
+from relayscope.operators.sliding import WINDOW_MINUTES, between, each_edge, slide
 from relayscope.scratch import materialize
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_logs, read_servers
@@ -63,6 +66,20 @@ def localize_faults(
     return replace_table(blame_per_window(verdicts), f"{output_folder(spark, output_dir)}/blame_history")
 
 
+def blame_between(
+    minute_counts: DataFrame, first: datetime, last: datetime, window_minutes: int = WINDOW_MINUTES
+) -> DataFrame:
+    """The blame for the windows that end from ``first`` to ``last``, from the stored table ``minute_counts`` alone.
+
+    Only the days that those windows reach are read.
+    """
+    first_minute, last_minute = ceil(first.timestamp() / MINUTE), floor(last.timestamp() / MINUTE)
+    oldest, newest = (minute_time(F.lit(minute)) for minute in (first_minute - window_minutes + 1, last_minute))
+    in_reach = F.col("utc_day").between(utc_day(oldest), utc_day(newest)) & F.col("batch_end").between(oldest, newest)
+    counts = minute_counts.where(in_reach).withColumn("minute", time_slot("batch_end", MINUTE))
+    return blame_per_window(localize(between(slide(counts, window_minutes), first_minute, last_minute)))
+
+
 def server_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, each server's records and the active servers of its room, over all records and over bad ones."""
     return rollup(_server_rows(spark, data_dir), SERVERS).withColumnsRenamed(_SERVER_NAMES)
@@ -100,6 +117,24 @@ def device_verdicts_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_evidence(judge_nested(rest, DEVICES), rest, DEVICES).withColumnsRenamed(_DEVICE_NAMES)
 
 
+def nested_window_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per blamed entity, in how many windows the single and the nested windows agree and differ.
+
+    This shows which alarms a move away from nested windows would bring and which it would silence.
+    """
+    rows = slide(located_counts(spark, data_dir))
+    on_servers = materialize(judge_nested(rows, SERVERS))
+    nested = on_servers.unionByName(judge_nested(materialize(unexplained(rows, on_servers)), DEVICES))
+    either = nested.withColumn("is_nested", F.lit(True)).unionByName(localize(rows), allowMissingColumns=True)
+    compared = {"both_windows": "single & nested", "single_only": "single & ~nested", "nested_only": "nested & ~single"}
+    return (
+        either.groupBy("block", *ENTITY)
+        .agg(union_if(F.col("is_nested").isNull()).alias("single"), union_if(F.col("is_nested")).alias("nested"))
+        .groupBy(*ENTITY)
+        .agg(*(F.sum(F.bit_count(F.expr(windows))).alias(name) for name, windows in compared.items()))
+    )
+
+
 def residual_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that no blamed room or server explains, each judged in the clock hour in which it arrived."""
     joined = join_records(read_logs(spark, data_dir), read_servers(spark, data_dir)).select(

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from relayscope.functions.clock import utc_day
 from relayscope.functions.fields import is_bad, is_present, text, text_or_empty
+from relayscope.operators.joins import join_upserts
 from relayscope.plans.fleet import read_all_editions
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.cells import write_cells
 from relayscope.sinks.tables import output_folder, read_if_present, replace_partitions
 from relayscope.sinks.upserts import RecordTable
-from relayscope.operators.joins import join_upserts
 from relayscope.sources.layouts import RELAY, RELAY_FIELDS, SERVER_FIELDS
 from relayscope.sources.messages import valid_messages
 from relayscope.sources.servers import one_row_per_server
@@ -125,7 +125,7 @@ def expire(table: RecordTable, summary_path: str, keep_days: int) -> None:
         return
     expired = utc_day("written_at") <= last_day - timedelta(days=keep_days)
     replace_partitions(daily_server_totals(records.where(expired)), summary_path, "utc_day")
-    table.replace(records.where(~expired))
+    table.rewrite(lambda rows: rows.where(~expired))
     table.vacuum()
 
 

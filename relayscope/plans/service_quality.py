@@ -86,6 +86,7 @@ def _depth(columns: tuple[str, ...]) -> Column:
 def server_outliers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each day's servers that do worst against the rest of their room, by a two-proportion z-test."""
     room = Window.partitionBy("utc_day", "room")
+    of_peers = {f"peer_{name}": _of_others(name, room) for name in ("records", "bad_records")}
     own, peers = F.col("records"), F.col("peer_records")
     pooled = (F.col("bad_records") + F.col("peer_bad_records")) / (own + peers)
     excess = _bad_share() - F.col("peer_bad_records") / peers
@@ -95,14 +96,12 @@ def server_outliers(spark: SparkSession, data_dir: str, places: int = 10) -> Dat
         .where(is_present("relay_ip", "room"))
         .groupBy("utc_day", "room", "relay_ip")
         .agg(*count_records())
-        .withColumns({"peer_records": _of_others("records", room), "peer_bad_records": _of_others("bad_records", room)})
+        .withColumns(of_peers)
         .where(_exact("bad_records") * peers > _exact("peer_bad_records") * own)
         .withColumn("z_score", excess / F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / peers)))
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
-        .select(
-            "utc_day", "place", "room", "relay_ip", "records", "bad_records", "peer_records", "peer_bad_records", "z_score"
-        )
+        .select("utc_day", "place", "room", "relay_ip", "records", "bad_records", *of_peers, "z_score")
     )
 
 

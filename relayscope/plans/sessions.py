@@ -82,7 +82,8 @@ def server_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A stay includes its last instant, so it is taken off the count one millisecond later.
     both_ends = F.expr("stack(2, first_ms, 1, 1, suffered, last_ms + 1, 0, -1, -suffered) AS (ms, stays, open, bad)")
-    steps = materialize(stays.select("relay_ip", both_ends).groupBy("relay_ip", "ms").agg(*sums("stays", "open", "bad")))
+    ends = stays.select("relay_ip", both_ends)
+    steps = materialize(ends.groupBy("relay_ip", "ms").agg(*sums("stays", "open", "bad")))
     load = with_running_totals(steps, ["relay_ip"], "ms", time_slot(F.timestamp_millis("ms"), HOUR), ["open", "bad"])
     peak = F.max_by(F.struct("open_so_far", "ms", "bad_so_far"), F.struct("open_so_far", -F.col("ms")))
     return (

@@ -1,6 +1,7 @@
 WITH segments AS (
     SELECT app_id, client_type, public_ip_isp, public_ip_prov, server_machine_room,
-           (5 - bit_count(grouping(app_id, client_type, public_ip_isp, public_ip_prov, server_machine_room)))::int AS depth,
+           (5 - bit_count(grouping(app_id, client_type, public_ip_isp, public_ip_prov, server_machine_room)))::int
+               AS depth,
            count(*) AS records, count(*) FILTER (bad) AS bad_records
     FROM stored_records
     GROUP BY CUBE (app_id, client_type, public_ip_isp, public_ip_prov, server_machine_room)

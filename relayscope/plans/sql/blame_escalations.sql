@@ -1,5 +1,6 @@
 WITH given AS (
-    SELECT *, window_end - to_minutes(row_number() OVER (PARTITION BY stage, member, verdict ORDER BY window_end)) AS run
+    SELECT *,
+           window_end - to_minutes(row_number() OVER (PARTITION BY stage, member, verdict ORDER BY window_end)) AS run
     FROM (SELECT window_end, 'server' AS stage, relay_ip AS member, room AS group_name, verdict FROM server_verdicts
           UNION ALL
           SELECT window_end, 'device', peer_id, isp_label, verdict FROM device_verdicts)

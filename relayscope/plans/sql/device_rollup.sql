@@ -1,4 +1,6 @@
-WITH subsets AS (SELECT *, unnest(if(bad, ['all', 'bad'], ['all'])) AS subset FROM $left_after_verdicts(server_verdicts)),
+WITH subsets AS (
+    SELECT *, unnest(if(bad, ['all', 'bad'], ['all'])) AS subset FROM $left_after_verdicts(server_verdicts)
+),
 per_member AS (
     SELECT window_end, subset, peer_id, count(*) AS records, min(isp_label) AS isp_label FROM subsets GROUP BY ALL
 ),

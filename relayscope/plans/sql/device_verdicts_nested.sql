@@ -1,5 +1,6 @@
 WITH inner_counts AS (
-    SELECT window_end, peer_id, isp_label, bad, count(*) AS n FROM $left_after_verdicts(server_verdicts_nested) GROUP BY ALL
+    SELECT window_end, peer_id, isp_label, bad, count(*) AS n
+    FROM $left_after_verdicts(server_verdicts_nested) GROUP BY ALL
 ),
 weighed AS (
     SELECT window_end, peer_id, min(isp_label) AS isp_label, sum(n)::bigint AS weight

@@ -8,7 +8,8 @@ scored AS (
           FROM counted WINDOW peers AS (PARTITION BY utc_day, room))
     WHERE m > 0 AND b * m > c * n
 )
-SELECT utc_day, (row_number() OVER (PARTITION BY utc_day ORDER BY round(z_score, 6) DESC, room, relay_ip))::int AS place,
+SELECT utc_day,
+       (row_number() OVER (PARTITION BY utc_day ORDER BY round(z_score, 6) DESC, room, relay_ip))::int AS place,
        room, relay_ip, n AS records, b AS bad_records, m AS peer_records, c AS peer_bad_records, z_score
 FROM scored
 QUALIFY place <= 10

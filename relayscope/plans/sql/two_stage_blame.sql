@@ -11,8 +11,8 @@ first_groups AS (
 ),
 first_blame AS (
     SELECT scope, if(failing, 'room', 'ip') AS kind, if(failing, room, relay_ip) AS entity,
-           if(failing, NULL, room) AS parent, if(failing, g.n, s.n) AS records, if(failing, g.b, s.b) AS bad_records,
-           count(*) AS suspects
+           if(failing, NULL, room) AS parent, if(failing, g.n, s.n) AS records,
+           if(failing, g.b, s.b) AS bad_records, count(*) AS suspects
     FROM first_suspects s JOIN first_groups g USING (scope, room) GROUP BY ALL
 ),
 rest AS (
@@ -32,8 +32,8 @@ second_groups AS (
 ),
 second_blame AS (
     SELECT scope, if(failing, 'isp', 'cid') AS kind, if(failing, isp_label, peer_id) AS entity,
-           if(failing, NULL, isp_label) AS parent, if(failing, g.n, s.n) AS records, if(failing, g.b, s.b) AS bad_records,
-           count(*) AS suspects
+           if(failing, NULL, isp_label) AS parent, if(failing, g.n, s.n) AS records,
+           if(failing, g.b, s.b) AS bad_records, count(*) AS suspects
     FROM second_suspects s JOIN second_groups g USING (scope, isp_label) GROUP BY ALL
 )
 SELECT * FROM first_blame UNION ALL SELECT * FROM second_blame

@@ -5,8 +5,9 @@ WITH scoped AS (
 ),
 blamed AS (
     SELECT scope.length AS window_minutes, kind, entity, scope.ends AS window_end,
-           scope.ends - to_minutes(row_number() OVER (PARTITION BY scope.length, kind, entity ORDER BY scope.ends)) AS run
+           scope.ends - to_minutes(row_number() OVER in_time) AS run
     FROM $two_stage_blame(scoped)
+    WINDOW in_time AS (PARTITION BY scope.length, kind, entity ORDER BY scope.ends)
 )
 SELECT window_minutes, kind, entity, count(*) AS windows, count(DISTINCT run) AS episodes,
        min(window_end) AS first_window, max(window_end) AS last_window

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import sums
-from relayscope.functions.fields import BAD_RATE, is_bad, is_present
 from relayscope.functions.clock import utc_day
+from relayscope.functions.fields import BAD_RATE, is_bad, is_present
 from relayscope.operators import blame, hourly_blame
 from relayscope.operators.components import smallest_connected
 from relayscope.operators.hourly_blame import SuspectTest
@@ -31,7 +31,9 @@ def localize_from_store(spark: SparkSession, data_dir: str, output_dir: str | No
     return replace_table(blamed, f"{output_folder(spark, output_dir)}/hourly_blame")
 
 
-def localize_tolerant(spark: SparkSession, data_dir: str, min_records: int = 5, min_bad_share: float = 0.9) -> DataFrame:
+def localize_tolerant(
+    spark: SparkSession, data_dir: str, min_records: int = 5, min_bad_share: float = 0.9
+) -> DataFrame:
     """Hourly blame that tolerates noise: one good record does not clear a suspect, nor one bad record make one."""
     test = SuspectTest(min_records, Fraction(str(min_bad_share)))
     return hourly_blame.localize(_hourly_counts(spark, data_dir), test)
@@ -67,6 +69,38 @@ def repeat_offenders(spark: SparkSession, data_dir: str, places: int = 20) -> Da
     return offenders.select("kind", "place", "entity", "blamed_days", "blamed_hours", "bad_records", "last_hour")
 
 
+def blame_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each hourly blame is borne out, since one broken device is enough to condemn a quiet server.
+
+    The ``witnesses`` of a room or server are the devices with a bad record there; those of an ISP or device are
+    the servers. A witness is *sound* if it had a record that was not bad somewhere else in the same hour. The
+    counts cover all of the entity's records in that hour, also those that the first stage explains.
+    """
+    counts = _hourly_counts(spark, data_dir)
+    blamed, keys = materialize(hourly_blame.localize(counts)), ["hour_start", "kind", "entity"]
+    on_servers = F.col("kind").isin(blame.SERVERS.group_kind, blame.SERVERS.member_kind)
+    meetings = counts.select("*", blame.each_entity()).withColumns(
+        {
+            "witness": F.when(on_servers, F.col("peer_id")).otherwise(F.col("relay_ip")),
+            "good": F.col("records") - F.col("bad_records"),
+        }
+    )
+    anywhere = meetings.groupBy("hour_start", "kind", "witness").agg(F.sum("good").alias("good_anywhere"))
+    accuses = F.col("bad_records") > 0
+    return (
+        meetings.join(blamed, keys, "left_semi")
+        .groupBy(*keys, "witness")
+        .agg(*sums("records", "bad_records", "good"))
+        .join(anywhere, ["hour_start", "kind", "witness"], "left")
+        .groupBy(*keys)
+        .agg(
+            *sums("records", "bad_records"),
+            F.count_if(accuses).alias("witnesses"),
+            F.count_if(accuses & (F.col("good_anywhere") > F.col("good"))).alias("sound_witnesses"),
+        )
+    )
+
+
 def threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.25, 0.375, 0.5, 0.625, 0.75)
 ) -> DataFrame:
@@ -124,7 +158,7 @@ def fault_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nodes = materialize(
         devices.selectExpr("utc_day", "'device' AS node_type", "peer_id AS node", "anchor", "links")
-        .unionByName(servers.selectExpr("utc_day", "'server' AS node_type", "relay_ip AS node", "relay_ip AS anchor", "links"))
+        .union(servers.selectExpr("utc_day", "'server'", "relay_ip AS node", "relay_ip AS anchor", "links"))
         .join(roots.withColumnRenamed("node", "anchor"), ["utc_day", "anchor"], "left")
         .select("utc_day", "node_type", "node", F.coalesce("root", "anchor").alias("cluster_id"), "links")
     )

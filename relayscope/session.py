@@ -7,19 +7,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # A live job runs the same few hundred generated classes in every batch; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen a value.
+DEFAULT_SETTINGS = {
     # Most joins here feed an aggregation; a hot partition is worth splitting even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state grows with the number of devices, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Build a session from the defaults above, overridden by ``settings``."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("relayscope").config(map=merged).getOrCreate()
+    """The running session, or else a new one with the values above, overridden by ``settings``."""
+    if running := SparkSession.getActiveSession():
+        return running
+    at_startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("relayscope").config(map=at_startup).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -1,4 +1,4 @@
-"""Records as the sorted cells that a wide-column store bulk-loads."""
+"""Records as the sorted cells that a wide-column store bulk-loads, and the way back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,3 +31,23 @@ def write_cells(records: DataFrame, path: str) -> DataFrame:
         .where(F.col("cell_value").isNotNull())
     )
     return replace_table(cells, path)
+
+
+def records_from_cells(cells: DataFrame) -> DataFrame:
+    """Gather a dump of a wide-column store into records, to start the record table from it.
+
+    Of several versions of a cell the newest counts. Cells of other families and unknown qualifiers are ignored.
+    """
+    qualifiers = {field: QUALIFIERS.get(field, field) for field in RECORD_FIELDS}
+    newest = (
+        cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(list(qualifiers.values())))
+        .groupBy("row_key", "qualifier")
+        .agg(F.max(F.struct("written_at", "cell_value")).alias("cell"))
+    )
+    # By now a key has at most one cell per field.
+    row = F.map_from_entries(F.collect_list(F.struct("qualifier", "cell.cell_value")))
+    return (
+        newest.groupBy("row_key")
+        .agg(F.max("cell.written_at").alias("written_at"), row.alias("row"))
+        .select("row_key", "written_at", *(F.col("row")[name].alias(field) for field, name in qualifiers.items()))
+    )

@@ -5,7 +5,6 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from relayscope import files
 from relayscope.functions.clock import utc_day
@@ -19,8 +18,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that Catalyst knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).where(F.lit(False))
+    return spark.sql(f"SELECT nothing.* FROM (SELECT cast(NULL AS struct<{schema}>) AS nothing) WHERE false")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -34,6 +32,12 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_lines(messages: DataFrame, path: str) -> None:
+    """Replace a folder of text files with one line per non-null ``payload``, from which line breaks are removed."""
+    one_line = F.replace(F.replace("payload", F.lit("\r")), F.lit("\n"))
+    messages.where(F.col("payload").isNotNull()).select(one_line).write.mode("overwrite").text(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the partitions for which there are rows, leave the others alone and read the whole table back."""
     # Rebalancing gathers each partition into few files and still splits one that is too large for a task.

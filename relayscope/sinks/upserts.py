@@ -2,10 +2,13 @@
 
 An upsert adds a numbered folder of changed rows, and readers merge those into the last snapshot. Now and then
 the merge is written as the next snapshot. Two snapshot folders take turns, and a folder counts only once its
-marker is there, so a writer that dies at any point leaves the table as it was. One job writes at a time.
+marker is there, so a writer that dies at any point leaves the table as it was. One job may upsert while one
+other job rewrites the snapshot.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,124 +20,154 @@ from relayscope.sinks.tables import no_rows
 from relayscope.sources.layouts import RECORD_FIELDS
 from relayscope.sources.tables import RECORD_SCHEMA
 
-_MARKER = "_number.json"
+_MARKER = "_complete.json"
+
+# The low bits of a cell's turn hold its minute number; the number of its change stands above them.
+_MINUTE_BITS = 34
+
+
+class _Version(NamedTuple):
+    snapshots: int
+    """How many snapshots have been written."""
+    merged: int
+    """The last change that the newest snapshot includes."""
+    changes: int
+    """The last change of all."""
 
 
 class UpsertTable:
-    """A table in which the last row written for a key replaces the earlier ones.
+    """A table in which the last row written for a key replaces the earlier ones. Keys must not be null.
 
     Rows carry whole values, not increments, so writing the same batch twice does no harm.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 60):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int | None = 60
+    ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
         self.compact_after = compact_after
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._change_schema = schema
-        self._snapshots = (f"{path}/snapshot-a", f"{path}/snapshot-b")
         self._made: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The current rows. Rows of the snapshot that no change touches bypass the merge."""
-        snapshot, number = self._last_snapshot()
-        stored = self.spark.read.schema(self.schema).parquet(snapshot) if snapshot else None
-        folders = self._changes_after(number)
-        if not folders:
-            return no_rows(self.spark, self.schema) if stored is None else stored
-        reader = self.spark.read.schema(f"{self._change_schema}, change bigint")
-        changes = reader.option("basePath", f"{self.path}/changes").parquet(*folders)
-        if stored is None:
-            return self._merge(changes)
-        touched = changes.select(*self.key)
-        oldest = stored.join(touched, self.key, "left_semi").withColumn("change", F.lit(number))
-        merged = self._merge(changes.unionByName(oldest, allowMissingColumns=True))
-        return merged.unionByName(stored.join(touched, self.key, "left_anti"))
+        """The current rows."""
+        return self._read(self._version())
+
+    def is_new(self) -> bool:
+        """True until something has been written."""
+        return not any(self._version())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add one change, and compact the table when ``compact_after`` of them have gathered."""
-        _, number = self._last_snapshot()
-        pending = len(self._changes_after(number)) + 1
-        self._write(rows, self._change_folder(number + pending), number + pending)
-        if pending >= self.compact_after:
+        """Add one change, and compact the table if ``compact_after`` of them have gathered."""
+        version = self._version()
+        number = version.changes + 1
+        self._write(rows, self._change_folder(number), number)
+        if self.compact_after and number - version.merged >= self.compact_after:
             self.compact()
 
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows, in one step, with what ``transform`` makes of them. Upserts made meanwhile are kept."""
+        version = self._version()
+        rows, number = transform(self._read(version)), version.snapshots + 1
+        self._write(rows.select(*self.columns), self._snapshot_folder(number), [number, version.changes])
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from ``read``, the whole content of the table."""
-        snapshot, number = self._last_snapshot()
-        spare = next(folder for folder in self._snapshots if folder != snapshot)
-        self._write(rows.select(*self.columns), spare, number + len(self._changes_after(number)) + 1)
+        """Make ``rows`` the whole content of the table."""
+        self.rewrite(lambda _: rows)
 
     def compact(self) -> None:
         """Merge all changes into a new snapshot. What it supersedes stays until the next time, for readers."""
         self.vacuum()
-        self.replace(self.read())
-
-    def is_new(self) -> bool:
-        """True until something has been written."""
-        snapshot, number = self._last_snapshot()
-        return snapshot is None and not self._changes_after(number)
+        self.rewrite(lambda rows: rows)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer needs."""
-        snapshot, number = self._last_snapshot()
+        version = self._version()
         numbers = (int(name.removeprefix("change=")) for name in files.names_in(self.spark, f"{self.path}/changes"))
-        spare = [folder for folder in self._snapshots if folder != snapshot and files.exists(self.spark, folder)]
-        return spare + [self._change_folder(change) for change in sorted(numbers) if change < number]
+        spare = [self._snapshot_folder(version.snapshots - 1)] if version.snapshots > 1 else []
+        merged = [self._change_folder(number) for number in sorted(numbers) if number <= version.merged]
+        return [folder for folder in spare if files.exists(self.spark, folder)] + merged
 
     def vacuum(self) -> None:
-        """Remove the superseded folders that this object wrote. Those of earlier runs are left to the operator."""
+        """Remove the superseded folders that this object wrote. Those of other runs are left to the operator."""
         for folder in self._made.intersection(self.superseded_folders()):
             system, target = files.hadoop_path(self.spark, folder)
             system.delete(target, True)
             self._made.remove(folder)
 
-    def _merge(self, versions: DataFrame) -> DataFrame:
+    def _read(self, version: _Version) -> DataFrame:
+        stored = no_rows(self.spark, self.schema)
+        if version.snapshots:
+            stored = self.spark.read.schema(self.schema).parquet(self._snapshot_folder(version.snapshots))
+        if version.changes == version.merged:
+            return stored
+
+        folders = map(self._change_folder, range(version.merged + 1, version.changes + 1))
+        reader = self.spark.read.schema(f"{self._change_schema}, change bigint")
+        changes = reader.option("basePath", f"{self.path}/changes").parquet(*folders)
+        rows = changes.unionByName(stored.withColumn("change", F.lit(version.merged)), allowMissingColumns=True)
+        # With the filter that the semi join would add anyway, both joins below share one shuffle.
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+
+        # Most keys are written once, and their rows need no merge.
+        contested = rows.groupBy(*self.key).count().where(F.col("count") > 1)
+        merged = self._merge(rows.join(contested, self.key, "left_semi"))
+        return merged.unionByName(rows.join(contested, self.key, "left_anti").select(*self.columns))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.columns if name not in self.key))
-        latest = versions.groupBy(*self.key).agg(F.max_by(values, "change").alias("latest"))
+        latest = rows.groupBy(*self.key).agg(F.max_by(values, "change").alias("latest"))
         return latest.select(*self.key, "latest.*").select(*self.columns)
 
-    def _write(self, rows: DataFrame, folder: str, number: int) -> None:
+    def _write(self, rows: DataFrame, folder: str, marker) -> None:
         rows.write.mode("overwrite").parquet(folder)
         self._made.add(folder)
-        files.write_json(self.spark, f"{folder}/{_MARKER}", number)
+        files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
+
+    def _marker(self, folder: str):
+        return files.read_json(self.spark, f"{folder}/{_MARKER}")
+
+    def _version(self) -> _Version:
+        snapshots, merged = max(self._marker(self._snapshot_folder(turn)) or [0, 0] for turn in (0, 1))
 
-    def _number_of(self, folder: str) -> int:
-        """A complete folder's place in the sequence of writes, from 1; otherwise 0."""
-        return files.read_json(self.spark, f"{folder}/{_MARKER}") or 0
+        def is_absent(change: int) -> bool:
+            return self._marker(self._change_folder(change)) is None
 
-    def _last_snapshot(self) -> tuple[str | None, int]:
-        number, folder = max((self._number_of(folder), folder) for folder in self._snapshots)
-        return (folder if number else None), number
+        # Changes are numbered without gaps, so a search finds the last one without listing them all.
+        reach = 1
+        while not is_absent(merged + reach):
+            reach *= 2
+        pending = bisect_left(range(merged + 1, merged + reach), True, key=is_absent)
+        return _Version(snapshots, merged, merged + pending)
+
+    def _snapshot_folder(self, number: int) -> str:
+        return f"{self.path}/snapshot-{number % 2}"
 
     def _change_folder(self, number: int) -> str:
         return f"{self.path}/changes/change={number}"
 
-    def _changes_after(self, number: int) -> list[str]:
-        folders = []
-        while self._number_of(folder := self._change_folder(number + len(folders) + 1)):
-            folders.append(folder)
-        return folders
-
 
 class RecordTable(UpsertTable):
     """The joined records by ``row_key``, upserted cell by cell: a null leaves the stored cell alone.
 
-    A change may hold one row per key and minute; these take effect in order of ``written_at``.
+    A change may hold one row per key and minute; these take effect in order of ``written_at``. The table is too
+    large to be rewritten within a trigger, so it is compacted only on request, beside the live job.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 360):
-        super().__init__(spark, path, RECORD_SCHEMA, ["row_key"], compact_after)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, RECORD_SCHEMA, ["row_key"], compact_after=None)
         self._change_schema = f"{RECORD_SCHEMA}, forced array<string>"
 
     def set_cells(self, rows: DataFrame, cells: Sequence[str]) -> None:
         """Replace the named cells of existing rows, nulls included; ``written_at`` stays."""
         self.upsert(rows.select("row_key", *cells, F.lit(list(cells)).alias("forced")))
 
-    def _merge(self, versions: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame) -> DataFrame:
         def last_written(cell: str) -> Column:
             written = f"{cell} IS NOT NULL OR array_contains(forced, '{cell}')"
             return F.expr(f"max_by({cell}, CASE WHEN {written} THEN turn END) AS {cell}")
 
-        turn = F.shiftleft("change", 34) + F.coalesce(batch_minute("written_at"), F.lit(0))
+        turn = F.shiftleft("change", _MINUTE_BITS) + F.coalesce(batch_minute("written_at"), F.lit(0))
         cells = map(last_written, ("written_at", *RECORD_FIELDS))
-        return versions.withColumn("turn", turn).groupBy("row_key").agg(*cells)
+        return rows.withColumn("turn", turn).groupBy("row_key").agg(*cells)

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relayscope.functions.clock import batch_minute
-from relayscope.functions.fields import event_time, is_present, isp_label, row_key, typed
+from relayscope.functions.fields import event_time, is_present, isp_label, row_key, text, typed
 from relayscope.sources.layouts import PUBLISH, RELAY, SEPARATOR, Layout
 
 MESSAGE_SCHEMA = "msg_id bigint, arrived_at timestamp, payload string"
@@ -80,17 +80,31 @@ def invalid_messages(messages: DataFrame, layout: Layout) -> DataFrame:
 
 def typed_messages(messages: DataFrame, layout: Layout, fields: Sequence[str] | None = None) -> DataFrame:
     """The valid messages with typed fields, by default all; whatever is missing or unreadable becomes null."""
+    types = {field: layout.types[field] for field in fields or layout.fields}
     label = [isp_label().alias("isp_label")] if layout is PUBLISH else []
-    return valid_messages(messages, layout).select(
+    rows = valid_messages(messages, layout).select(
         "msg_id",
         "arrived_at",
         "row_key",
         event_time().alias("event_time"),
         *label,
-        *(typed(field, layout.types[field]).alias(field) for field in fields or layout.fields),
+        *(text(field).alias(field) if kind == "string" else field for field, kind in types.items()),
     )
+    converted = {field: typed(field, kind).alias(field) for field, kind in types.items() if kind != "string"}
+    if not converted:
+        return rows
+    # A generator starts a new generated method. All fields in one would be too long for the JIT compiler.
+    others = (name for name in rows.columns if name not in converted)
+    return rows.select(*others, F.inline(F.array(F.struct(*converted.values())))).select(*rows.columns)
 
 
 def brief_reports(publish: DataFrame) -> DataFrame:
     """Typed device reports with only the fields that say who sent them and how well."""
     return typed_messages(publish, PUBLISH, [*SESSION, "ip", "send_rate"])
+
+
+def payload_of(rows: DataFrame, layout: Layout) -> Column:
+    """The message that carries a row's fields. Those that the row lacks, or holds as null, are left empty."""
+    known, empty = rows.columns, F.lit("")
+    pieces = [F.coalesce(F.col(name).cast("string"), empty) if name in known else empty for name in layout.fields]
+    return F.concat_ws(SEPARATOR, *pieces, empty).alias("payload")

@@ -1,16 +1,13 @@
-"""The hand-kept server list and its later editions.
-
-The list is never hinted for broadcast. Spark broadcasts it while its measured size stays under
-``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffled join beyond that.
-"""
+"""The hand-kept server list and its later editions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relayscope.files import reads_at_most
 from relayscope.functions.clock import DAY, MINUTE, minute_time
 from relayscope.functions.fields import is_present, text
 from relayscope.sources.layouts import SERVER_FIELDS
@@ -19,6 +16,9 @@ from relayscope.sources.messages import with_fields
 # The live jobs reload the list at every whole minute of this daily slot (UTC, both ends included).
 RELOAD_SLOT = (time(14, 35), time(14, 40))
 
+# A list whose files are no larger than this is broadcast. A larger one is joined like any other table.
+BROADCAST_BYTES = 4 << 20
+
 
 def server_lines(lines: DataFrame) -> DataFrame:
     """Every line that names a server, with ``relay_ip`` and the four server fields as written."""
@@ -85,30 +85,35 @@ class ServerList:
 
     listings: DataFrame
     """Rows per ``relay_ip``, and per ``edition_at`` if there are editions."""
+    is_small: bool
+    """Whether the list's files were measured and found small enough to broadcast."""
     serving_edition: Column | None = None
     """The edition that serves a row, as an expression over its ``minute``."""
 
     @classmethod
     def fixed(cls, lines: DataFrame) -> "ServerList":
-        return cls(server_lines(lines).select("relay_ip", *SERVER_FIELDS))
+        return cls(server_lines(lines).select("relay_ip", *SERVER_FIELDS), reads_at_most(lines, BROADCAST_BYTES))
 
     @classmethod
     def reloading(
         cls, first_list: DataFrame, editions: DataFrame, slot: tuple[time, time] = RELOAD_SLOT
     ) -> "ServerList":
         """Which edition serves depends only on the batch, so neither restarts nor replays can change it."""
-        listings = server_lines(all_editions(first_list, editions))
+        lines = all_editions(first_list, editions)
+        listings = server_lines(lines).select("edition_at", "relay_ip", *SERVER_FIELDS)
         serving = edition_in_force(last_reload(F.col("minute"), slot), edition_times(editions))
-        return cls(listings.select("edition_at", "relay_ip", *SERVER_FIELDS), serving)
+        return cls(listings, reads_at_most(lines, BROADCAST_BYTES), serving)
 
     def aggregated(self, *aggregates: Column, by: Sequence[Column] = ()) -> "ServerList":
         """The same list with each server's lines aggregated, optionally per further columns."""
         keys = ["relay_ip"] if self.serving_edition is None else ["edition_at", "relay_ip"]
-        return ServerList(self.listings.groupBy(*keys, *by).agg(*aggregates), self.serving_edition)
+        return replace(self, listings=self.listings.groupBy(*keys, *by).agg(*aggregates))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Give one row per listing of each row's ``relay_ip``; rows of unlisted servers stay, with nulls."""
         listings = self.listings.withColumn("listed", F.lit(True))
+        if self.is_small:
+            listings = F.broadcast(listings)
         if self.serving_edition is None:
             joined = rows.join(listings, "relay_ip", "left")
         else:

@@ -20,6 +20,8 @@ class DedupeReports(BatchwiseJob):
     ``dropDuplicatesWithinWatermark`` does neither. The counter "repeats" in ``notes`` says how many were dropped.
     """
 
+    logs = (PUBLISH,)
+
     def __init__(self, spark: SparkSession, output_dir: str, quiet_minutes: int = 60):
         super().__init__(spark, output_dir)
         self.quiet_seconds = quiet_minutes * MINUTE
@@ -33,14 +35,16 @@ class DedupeReports(BatchwiseJob):
             time_slot("arrived_at", self.quiet_seconds).alias("slot"),
             F.struct("arrived_at", "msg_id", "payload").alias("message"),
         )
-        sightings = batch.carried("keys", "row_key string, seen_us bigint").unionByName(reports, allowMissingColumns=True)
+        known = batch.carried("keys", "row_key string, seen_us bigint")
+        sightings = known.unionByName(reports, allowMissingColumns=True)
 
         # Within a slot as long as the quiet time, only the first copy can be new. Carried keys have no slot.
         slots = sightings.groupBy("row_key", "slot").agg(
             F.min("message").alias("first"), F.max("seen_us").alias("seen_us"), F.count("message").alias("copies")
         )
         previous = F.lag("seen_us").over(Window.partitionBy("row_key").orderBy(F.asc_nulls_first("slot")))
-        is_new = F.col("first").isNotNull() & (previous.isNull() | (F.unix_micros("first.arrived_at") - previous > quiet_us))
+        was_quiet = previous.isNull() | (F.unix_micros("first.arrived_at") - previous > quiet_us)
+        is_new = F.col("first").isNotNull() & was_quiet
         tally = Observation()
         judged = slots.withColumn("is_new", is_new).observe(
             tally, (F.sum("copies") - F.count_if("is_new")).alias("repeats"), F.max("seen_us").alias("newest")
@@ -57,4 +61,4 @@ class DedupeReports(BatchwiseJob):
 
 def dedupe_publish_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the device reports and drop those resent within an hour, so that retries do not inflate counts."""
-    return replay(DedupeReports(spark, output_folder(spark, output_dir)), data_dir, [PUBLISH])
+    return replay(DedupeReports(spark, output_folder(spark, output_dir)), data_dir)

@@ -28,6 +28,8 @@ TOP_SENDER_SCHEMA = "place int, peer_id string, bad_reports bigint, total_bad bi
 class DeviceState(LiveJob):
     """Keeps the table ``devices``: each device's latest report and running totals, in any order of delivery."""
 
+    logs = (PUBLISH,)
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.devices = UpsertTable(spark, f"{output_dir}/devices", DEVICE_SCHEMA, key=["peer_id"])
@@ -61,6 +63,8 @@ class DeviceSpells(BatchwiseJob):
     one value. The counter "left_out" in ``notes`` holds the reports whose event time could not be believed.
     """
 
+    logs = (PUBLISH,)
+
     def __init__(self, spark: SparkSession, output_dir: str, max_gap_minutes: int = 5, grace_seconds: int = 5):
         super().__init__(spark, output_dir)
         self.max_gap_seconds, self.grace_seconds = max_gap_minutes * MINUTE, grace_seconds
@@ -89,7 +93,8 @@ class DeviceSpells(BatchwiseJob):
         carried = batch.carried("spells", _SPELL_PART_SCHEMA)
         parts = carried.unionByName(fresh.where(F.col("slot").isNotNull()).select(*carried.columns))
         parts = materialize(self._join_up(parts))
-        self.concurrently(lambda: self._write(parts.where(over), batch), lambda: batch.carry("spells", parts.where(~over)))
+        ended, still_open = parts.where(over), parts.where(~over)
+        self.concurrently(lambda: self._write(ended, batch), lambda: batch.carry("spells", still_open))
 
     def flush(self, batch: MicroBatch) -> None:
         self._write(batch.carried("spells", _SPELL_PART_SCHEMA), batch)
@@ -138,6 +143,8 @@ class TopBadSenders(BatchwiseJob):
     never too high, and too low by at most ``total_bad / (counters + 1)``.
     """
 
+    logs = (PUBLISH,)
+
     def __init__(self, spark: SparkSession, output_dir: str, places: int = 20, counters: int = 4000):
         super().__init__(spark, output_dir)
         self.places, self.counters = places, counters
@@ -177,14 +184,14 @@ class TopBadSenders(BatchwiseJob):
 
 def device_state_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the device reports into one up-to-date row per device; late reports never overwrite newer ones."""
-    return replay(DeviceState(spark, output_folder(spark, output_dir)), data_dir, [PUBLISH])
+    return replay(DeviceState(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def device_spells_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the device reports and cut them into spells of continuous sending, to show time online."""
-    return replay(DeviceSpells(spark, output_folder(spark, output_dir)), data_dir, [PUBLISH])
+    return replay(DeviceSpells(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def approx_top_bad_senders_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the device reports and track, in bounded memory, the twenty devices that send the most bad ones."""
-    return replay(TopBadSenders(spark, output_folder(spark, output_dir)), data_dir, [PUBLISH])
+    return replay(TopBadSenders(spark, output_folder(spark, output_dir)), data_dir)

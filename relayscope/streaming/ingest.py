@@ -69,13 +69,17 @@ def ingest_records_stream(spark: SparkSession, data_dir: str, output_dir: str |
     return replay(job, data_dir)
 
 
-def refresh_servers_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the logs with the daily reload of the server list, and count the records that each edition served."""
-    servers = ServerSource(read_table(spark, data_dir, "server_info"), table_path(data_dir, "server_editions"))
+def records_per_edition(joined: DataFrame) -> DataFrame:
+    """From the table ``joined``: the records that each edition of the list served, per server and room."""
     return (
-        replay(JoinedRecordLog(spark, output_folder(spark, output_dir), servers), data_dir)
-        .where(F.col("relay_ip").isNotNull())
+        joined.where(F.col("relay_ip").isNotNull())
         .withColumn("bad", is_bad())
         .groupBy("edition_at", "relay_ip", F.col("server_machine_room").alias("room"))
         .agg(*count_records())
     )
+
+
+def refresh_servers_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the logs with the daily reload of the server list, and count the records that each edition served."""
+    servers = ServerSource(read_table(spark, data_dir, "server_info"), table_path(data_dir, "server_editions"))
+    return records_per_edition(replay(JoinedRecordLog(spark, output_folder(spark, output_dir), servers), data_dir))

@@ -1,7 +1,7 @@
 """What all live jobs share: how they start, and how they hand state from one micro-batch to the next."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from relayscope import files
 from relayscope.scratch import scratch_scope
 from relayscope.sinks.tables import no_rows, replace_table
+from relayscope.sources.layouts import PUBLISH, RELAY, Layout
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA
 
 TRIGGER_INTERVAL = "60 seconds"
@@ -23,6 +24,9 @@ SLOT_SECONDS = 5
 class LiveJob(ABC):
     """A job over a stream of tagged messages that keeps its tables under ``output_dir``."""
 
+    logs: Sequence[Layout] = (PUBLISH, RELAY)
+    """The logs that the job reads."""
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
         self.checkpoint_dir = f"{output_dir}/checkpoint"

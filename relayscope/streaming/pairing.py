@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relayscope import files
-from relayscope.functions.clock import batch_minute, micros_between
+from relayscope.functions.clock import HOUR, batch_minute, micros_between, time_slot
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.messages import Logs, valid_messages
@@ -28,19 +28,22 @@ class PairAcrossBatches(LiveJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         logs, grace = Logs.split(messages), f"{self.grace_seconds} seconds"
+        arrival, gap = F.col("arrived_at"), F.expr(f"INTERVAL {self.max_gap_minutes} MINUTES")
+        # With the hour in the join key, a key that is resent all day is spread out and meets only its neighbours.
+        hours_in_reach = F.sequence(time_slot(arrival - gap, HOUR), time_slot(arrival + gap, HOUR))
         reports = (
             valid_messages(logs.publish, PUBLISH)
-            .select("msg_id", "row_key", "arrived_at")
+            .select("msg_id", "row_key", "arrived_at", time_slot(arrival, HOUR).alias("hour"))
             .withWatermark("arrived_at", grace)
         )
         relays = (
             valid_messages(logs.relay, RELAY)
-            .selectExpr("msg_id AS relay_msg_id", "row_key AS relay_key", "relay_ip", "arrived_at AS relayed_at")
+            .select("msg_id", "row_key", "relay_ip", "arrived_at", F.explode(hours_in_reach))
+            .toDF("relay_msg_id", "relay_key", "relay_ip", "relayed_at", "relay_hour")
             .withWatermark("relayed_at", grace)
         )
-        gap = f"INTERVAL {self.max_gap_minutes} MINUTES"
-        near = F.expr(f"row_key = relay_key AND relayed_at >= arrived_at - {gap} AND relayed_at <= arrived_at + {gap}")
-        pairs = reports.join(relays, near, "left").select(
+        near = F.col("relayed_at").between(arrival - gap, arrival + gap)
+        pairs = reports.join(relays, F.expr("row_key = relay_key AND hour = relay_hour") & near, "left").select(
             "msg_id",
             "relay_msg_id",
             "row_key",
@@ -60,7 +63,7 @@ class PairAcrossBatches(LiveJob):
             return
         next_batch = max(commits) + 1
         state = self.spark.read.format("statestore").option("joinSide", "left").load(self.checkpoint_dir)
-        paired = self.pairs.read().where(F.col("relay_msg_id").isNotNull())
+        paired = self.pairs.read(range(next_batch)).where(F.col("relay_msg_id").isNotNull())
         unpaired = state.select("value.msg_id", "value.row_key").join(paired, "msg_id", "left_anti")
         self.pairs.write(unpaired, next_batch)
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from relayscope.sources.streams import folder_stream
 from relayscope.sources.tables import read_table
 from relayscope.streaming.job import LiveJob
 
-DELIVERIES = 2
+# A replay is cut into micro-batches of about this many messages, which bounds the state that a job must hold.
+MESSAGES_PER_DELIVERY = 500_000_000
+MIN_DELIVERIES = 2
 
 
 def archived_messages(spark: SparkSession, data_dir: str, logs: Sequence[Layout] = (PUBLISH, RELAY)) -> DataFrame:
@@ -22,12 +25,14 @@ def archived_messages(spark: SparkSession, data_dir: str, logs: Sequence[Layout]
     return reduce(DataFrame.unionByName, (tagged(read_table(spark, data_dir, f"{log.name}_log"), log) for log in logs))
 
 
-def even_cuts(messages: DataFrame, deliveries: int) -> list[int]:
-    """The instants, in epoch microseconds, that cut the span of the arrivals into equal parts."""
-    first, last = messages.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
-    if first is None:
+def even_cuts(messages: DataFrame, parts: int | None = None) -> list[int]:
+    """The instants, in epoch microseconds, that cut the arrivals into equal spans; by default as many as needed."""
+    span = F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))
+    first, last, volume = messages.agg(*span, F.count("*")).first()
+    if not volume:
         return []
-    return [last - (last - first) * rest // deliveries for rest in range(deliveries - 1, 0, -1)]
+    parts = parts or max(MIN_DELIVERIES, ceil(volume / MESSAGES_PER_DELIVERY))
+    return [last - (last - first) * rest // parts for rest in range(parts - 1, 0, -1)]
 
 
 def cut(messages: DataFrame, cuts: Sequence[int]) -> Iterator[DataFrame]:
@@ -41,11 +46,11 @@ def cut(messages: DataFrame, cuts: Sequence[int]) -> Iterator[DataFrame]:
 def deliver(job: LiveJob, messages: DataFrame) -> None:
     """Put tagged messages into the job's inbox, run the job from its checkpoint until it has caught up, and stop."""
     inbox = f"{job.output_dir}/inbox"
-    folders = [f"{inbox}/log_name={log.name}" for log in (PUBLISH, RELAY)]
-    for folder in folders:
+    folders = {log.name: f"{inbox}/log_name={log.name}" for log in job.logs}
+    for folder in folders.values():
         files.make_folder(job.spark, folder)
     messages.write.mode("append").partitionBy("log_name").parquet(inbox)
-    job.start(folder_stream(job.spark, *folders), catch_up=True).awaitTermination()
+    job.start(folder_stream(job.spark, **folders), catch_up=True).awaitTermination()
 
 
 def require_unused(spark: SparkSession, output_dir: str) -> None:
@@ -53,12 +58,13 @@ def require_unused(spark: SparkSession, output_dir: str) -> None:
         raise FileExistsError(f"{output_dir} holds an earlier replay, whose messages would be counted twice.")
 
 
-def replay(
-    job: LiveJob, data_dir: str, logs: Sequence[Layout] = (PUBLISH, RELAY), deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Deliver the logs in ``data_dir`` in order, in equal spans of time, and return the job's final result."""
+def replay(job: LiveJob, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Deliver the logs in ``data_dir`` in order, in equal spans of time, and return the job's final result.
+
+    The job is stopped after each span and resumed from its checkpoint for the next.
+    """
     require_unused(job.spark, job.output_dir)
-    messages = archived_messages(job.spark, data_dir, logs)
+    messages = archived_messages(job.spark, data_dir, job.logs)
     for part in cut(messages, even_cuts(messages, deliveries)):
         deliver(job, part)
     job.finish()

@@ -21,17 +21,19 @@ class SilentServers(BatchwiseJob):
     It grows with every batch and gets its ``back_at`` when the server returns. One row per server is carried on.
     """
 
+    logs = (RELAY,)
+
     def __init__(self, spark: SparkSession, output_dir: str, quiet_minutes: int = 60):
         super().__init__(spark, output_dir)
         self.quiet_seconds = quiet_minutes * MINUTE
         self.silences = UpsertTable(spark, f"{output_dir}/silences", SILENCE_SCHEMA, key=["relay_ip", "last_seen"])
 
     def process(self, batch: MicroBatch) -> None:
-        relays = valid_messages(Logs.split(batch.messages).relay, RELAY).selectExpr("relay_ip", "arrived_at AS last_seen")
+        relays = valid_messages(Logs.split(batch.messages).relay, RELAY)
         # No silence fits inside a slot as long as the quiet time, so only each slot's first and last message matter.
         pauses, measured = materialize_measuring(
             batch.carried("servers", "relay_ip string, last_seen timestamp")
-            .unionByName(relays)
+            .unionByName(relays.selectExpr("relay_ip", "arrived_at AS last_seen"))
             .groupBy("relay_ip", time_slot("last_seen", self.quiet_seconds).alias("slot"))
             .agg(F.min("last_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
             .withColumn("back_at", F.lead("first_seen").over(Window.partitionBy("relay_ip").orderBy("slot"))),
@@ -50,4 +52,4 @@ class SilentServers(BatchwiseJob):
 
 def silent_servers_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the relay messages and return every time that a server fell silent for over an hour."""
-    return replay(SilentServers(spark, output_folder(spark, output_dir)), data_dir, [RELAY])
+    return replay(SilentServers(spark, output_folder(spark, output_dir)), data_dir)

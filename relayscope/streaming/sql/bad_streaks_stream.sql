@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(bad AND lag(bad) OVER in_time AND lag(arrived_at) OVER in_time >= arrived_at - INTERVAL 10 MINUTE,
-                       false) AS goes_on
+    SELECT *, coalesce(bad AND lag(bad) OVER in_time
+                       AND lag(arrived_at) OVER in_time >= arrived_at - INTERVAL 10 MINUTE, false) AS goes_on
     FROM device_reports
     WHERE $present(session_id)
     WINDOW in_time AS (PARTITION BY peer_id, session_id ORDER BY arrived_at, msg_id)

@@ -31,6 +31,8 @@ class BadStreaks(BatchwiseJob):
     Only a session's last run is carried on, and only while it is bad and can still grow.
     """
 
+    logs = (PUBLISH,)
+
     def __init__(self, spark: SparkSession, output_dir: str, min_reports: int = 3, max_gap_minutes: int = 10):
         super().__init__(spark, output_dir)
         self.min_reports, self.max_gap_us = min_reports, max_gap_minutes * MINUTE * MICROS_PER_SECOND
@@ -90,4 +92,4 @@ class BadStreaks(BatchwiseJob):
 
 def bad_streaks_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the device reports and return every streak of three or more bad reports in a session."""
-    return replay(BadStreaks(spark, output_folder(spark, output_dir)), data_dir, [PUBLISH])
+    return replay(BadStreaks(spark, output_folder(spark, output_dir)), data_dir)

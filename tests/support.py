@@ -1,18 +1,69 @@
-"""Helpers for comparing results."""
+"""Helpers for running jobs and comparing their results."""
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from relayscope.session import get_session
 from relayscope.sources.tables import TABLE_SCHEMAS, table_path
 from relayscope.specs import spec_sql, with_definitions
 
 
+def start_session(folder: Path) -> SparkSession:
+    spark = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            # Short runs never earn back the time of the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.crossJoin.enabled": "false",
+            # Days and hours here differ from those of UTC, which exposes any use of the session's zone.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+        }
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session in the same application."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among the tests that were chosen to run and that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return list(dict.fromkeys(item.callspec.params[parameter] for item in users))
+
+
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run ``work`` on all cases, several at a time, since a job on tiny data leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with timestamps as instants."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    found = [tuple(row.values()) for row in table.to_pylist()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def shared_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
