@@ -17,11 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, target = hadoop_path(spark, path)
-    system.mkdirs(target)
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the direct children of ``folder``; none if it does not exist."""
     system, target = hadoop_path(spark, folder)

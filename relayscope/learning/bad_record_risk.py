@@ -4,15 +4,14 @@ Each circumstance of a report is replaced by the smoothed log-odds of being bad
 logistic model weighs these. The statistics are tables and are joined, so any number of devices fits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relayscope import files
-from relayscope.functions.aggregates import count_records, sum_if, sums
+from relayscope.functions.aggregates import count_records, sums
 from relayscope.functions.clock import HOUR, hour_of_day, time_slot
 from relayscope.functions.fields import text_or_empty
 from relayscope.learning.logistic import LogisticModel
-from relayscope.scratch import materialize_measuring
+from relayscope.scratch import materialize, materialize_measuring, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.layouts import SEPARATOR
 from relayscope.sources.tables import read_history
@@ -36,10 +35,7 @@ _PRIOR_RECORDS = 20
 _FOLDS = 5
 _FOLD_SECONDS = 6 * HOUR
 
-_STATISTICS_SCHEMA = (
-    "circumstance string, value string, records bigint, bad_records bigint, "
-    "fold_records array<bigint>, fold_bad_records array<bigint>"
-)
+_SHIFT_SCHEMA = "circumstance string, value string, shift double"
 
 
 def _with_circumstances(history: DataFrame) -> DataFrame:
@@ -47,54 +43,46 @@ def _with_circumstances(history: DataFrame) -> DataFrame:
     return history.withColumn("hour_of_day", hour_of_day("written_at").cast("string")).withColumns(values)
 
 
-def _encode(rows: DataFrame, statistics: DataFrame, bad_share: float, out_of_fold: bool) -> DataFrame:
-    """Replace each circumstance column with how far it shifts the log-odds from those of all records."""
+def _shift(records: Column, bad: Column, bad_share: float) -> Column:
+    """How far these counts move the log-odds of being bad from those of all records."""
+    for_bad, for_good = bad / (_PRIOR_RECORDS * bad_share), (records - bad) / (_PRIOR_RECORDS * (1 - bad_share))
+    return (F.log1p(for_bad) - F.log1p(for_good)).alias("shift")
 
-    def count(name: str) -> Column:
-        own_fold = f" - known.fold_{name}[fold]" if out_of_fold else ""
-        return F.expr(f"coalesce(known.{name}{own_fold}, 0)")
 
-    bad, good = count("bad_records"), count("records") - count("bad_records")
-    shift = F.log1p(bad / (_PRIOR_RECORDS * bad_share)) - F.log1p(good / (_PRIOR_RECORDS * (1 - bad_share)))
-    counts = F.struct("records", "bad_records", "fold_records", "fold_bad_records").alias("known")
+def _encode(rows: DataFrame, shifts: DataFrame, *keys: str) -> DataFrame:
+    """Replace each circumstance column with its shift, which is 0 for an unseen value."""
     for name in CIRCUMSTANCES:
-        known = statistics.where(F.col("circumstance") == name).select(F.col("value").alias(name), counts)
-        rows = rows.join(known, name, "left").withColumn(name, shift).drop("known")
+        known = shifts.where(F.col("circumstance") == name).select(F.col("value").alias(name), *keys, "shift")
+        rows = rows.join(known, [name, *keys], "left").withColumn(name, F.coalesce("shift", F.lit(0.0))).drop("shift")
     return rows
 
 
 def train_risk_model(history: DataFrame, model_dir: str) -> None:
     """Learn from stored records with a readable send rate and save the model."""
-    spark = history.sparkSession
-    fold = F.pmod(time_slot("written_at", _FOLD_SECONDS), _FOLDS).cast("int")
+    fold = F.pmod(time_slot("written_at", _FOLD_SECONDS), _FOLDS)
     examples, totals = materialize_measuring(
         _with_circumstances(history).groupBy(fold.alias("fold"), *CIRCUMSTANCES).agg(*count_records()),
         bad_share=(F.sum("bad_records") + 1) / (F.sum("records") + 2),
     )
-    bad_share = totals["bad_share"] or 0.5
-    per_fold = [
-        F.array(*(sum_if(F.col("fold") == number, name) for number in range(_FOLDS))).alias(f"fold_{name}")
-        for name in ("records", "bad_records")
-    ]
-    statistics = replace_table(
-        examples.unpivot(["fold", "records", "bad_records"], list(CIRCUMSTANCES), "circumstance", "value")
-        .groupBy("circumstance", "value")
-        .agg(*sums("records", "bad_records"), *per_fold),
-        f"{model_dir}/statistics",
+    bad_share, counts, value = totals["bad_share"] or 0.5, ("records", "bad_records"), ("circumstance", "value")
+    in_other_folds = (F.sum(name).over(Window.partitionBy(*value)) - F.col(name) for name in counts)
+    per_fold = materialize(
+        examples.unpivot(["fold", *counts], list(CIRCUMSTANCES), *value)
+        .groupBy(*value, "fold")
+        .agg(*sums(*counts))
+        .select("*", _shift(*in_other_folds, bad_share))
     )
-    files.write_json(spark, f"{model_dir}/bad_share.json", bad_share)
-    encoded = _encode(examples, statistics, bad_share, out_of_fold=True)
-    LogisticModel.fit(encoded, list(CIRCUMSTANCES), penalty=0.02).save(spark, model_dir)
+    replace_table(per_fold.groupBy(*value).agg(_shift(*map(F.sum, counts), bad_share)), f"{model_dir}/shifts")
+    encoded = materialize(_encode(examples, per_fold, "fold"))
+    LogisticModel.fit(encoded, list(CIRCUMSTANCES), penalty=0.02).save(history.sparkSession, model_dir)
 
 
 def score_risk(history: DataFrame, model_dir: str) -> DataFrame:
     """Add ``risk`` to stored records, from a saved model. Unseen values count as average."""
     spark = history.sparkSession
     model = LogisticModel.load(spark, model_dir)
-    statistics = spark.read.schema(_STATISTICS_SCHEMA).parquet(f"{model_dir}/statistics")
-    bad_share = files.read_json(spark, f"{model_dir}/bad_share.json")
-    encoded = _encode(_with_circumstances(history), statistics, bad_share, out_of_fold=False)
-    return encoded.select(*history.columns, model.probability().alias("risk"))
+    shifts = spark.read.schema(_SHIFT_SCHEMA).parquet(f"{model_dir}/shifts")
+    return _encode(_with_circumstances(history), shifts).select(*history.columns, model.probability().alias("risk"))
 
 
 def predict_bad_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,5 +90,6 @@ def predict_bad_records(spark: SparkSession, data_dir: str, output_dir: str | No
     model_dir = f"{output_folder(spark, output_dir)}/risk_model"
     history = read_history(spark, data_dir).where(F.col("rate").isNotNull())
     last_day = F.lit(history.agg(F.max("utc_day")).first()[0])
-    train_risk_model(history.where(F.col("utc_day") < last_day), model_dir)
+    with scratch_scope(spark):
+        train_risk_model(history.where(F.col("utc_day") < last_day), model_dir)
     return score_risk(history.where(F.col("utc_day") == last_day), model_dir).select("row_key", "bad", "risk")

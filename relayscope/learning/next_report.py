@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import count_records
-from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, time_slot
+from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE
 from relayscope.functions.fields import clamped
 from relayscope.learning.logistic import LogisticModel
 from relayscope.operators.sequences import with_previous
+from relayscope.operators.skew import arrival_slot
 from relayscope.plans.sessions import EVENT_ORDER, event_slot, session_records
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH
-from relayscope.sources.messages import SESSION, Logs, brief_reports
+from relayscope.sources.messages import ARRIVAL_ORDER, SESSION, Logs, brief_reports
 from relayscope.sources.tables import read_history
-from relayscope.streaming.job import SLOT_SECONDS, BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob, MicroBatch
 from relayscope.streaming.replay import replay
 
 # A prediction looks at this many reports, counting the current one, and at none older than this.
@@ -64,10 +65,10 @@ class NextReportRisk(BatchwiseJob):
         self.risks = BatchLog(spark, f"{output_dir}/risks", RISK_SCHEMA)
 
     def process(self, batch: MicroBatch) -> None:
-        order, earlier = ["arrived_at", "msg_id"], _REPORTS_SEEN - 1
+        earlier = _REPORTS_SEEN - 1
         fresh, measured = materialize_measuring(
             brief_reports(Logs.split(batch.messages).publish)
-            .select(*SESSION, *order, F.col("send_rate").alias("rate"), F.lit(True).alias("is_new"))
+            .select(*SESSION, *ARRIVAL_ORDER, F.col("send_rate").alias("rate"), F.lit(True).alias("is_new"))
             .dropna(),
             newest=F.unix_micros(F.max("arrived_at")),
         )
@@ -75,12 +76,12 @@ class NextReportRisk(BatchwiseJob):
 
         reading = _reading("arrived_at")
         risks = (
-            with_previous(reports, SESSION, order, time_slot("arrived_at", SLOT_SECONDS), reading, earlier)
+            with_previous(reports, SESSION, ARRIVAL_ORDER, arrival_slot(fresh), reading, earlier)
             .where("is_new")
             .withColumns(_features([reading, *(F.col(f"previous_{back + 1}") for back in range(earlier))]))
             .select("msg_id", *SESSION, self.model.probability().alias("risk"))
         )
-        latest_first = Window.partitionBy(*SESSION).orderBy(*map(F.desc, order))
+        latest_first = Window.partitionBy(*SESSION).orderBy(*map(F.desc, ARRIVAL_ORDER))
         recent = (
             reports.where(F.unix_micros("arrived_at") >= F.lit(batch.advance("clock", measured["newest"])) - _MEMORY_US)
             .withColumn("age", F.row_number().over(latest_first))

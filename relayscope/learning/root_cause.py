@@ -20,7 +20,7 @@ from relayscope.functions.aggregates import sums
 from relayscope.learning.logistic import sigmoid
 from relayscope.operators.blame import DEVICES, ENTITY_COLUMNS, SERVERS, Stage
 from relayscope.operators.hourly_blame import hourly_counts
-from relayscope.scratch import materialize, materialize_measuring
+from relayscope.scratch import materialize, materialize_measuring, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_history
 
@@ -150,6 +150,7 @@ def probabilistic_root_cause(spark: SparkSession, data_dir: str, output_dir: str
     The result replaces the table ``fault_probabilities``; the learned parameters go to ``fault_model.json``.
     """
     output = output_folder(spark, output_dir)
-    probabilities, model = infer_faults(hourly_counts(read_history(spark, data_dir)))
-    files.write_json(spark, f"{output}/fault_model.json", asdict(model))
-    return replace_table(probabilities, f"{output}/fault_probabilities")
+    with scratch_scope(spark):
+        probabilities, model = infer_faults(hourly_counts(read_history(spark, data_dir)))
+        files.write_json(spark, f"{output}/fault_model.json", asdict(model))
+        return replace_table(probabilities, f"{output}/fault_probabilities")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from relayscope.functions.aggregates import sum_if
 from relayscope.functions.clock import minute_time
 from relayscope.functions.fields import BAD_RATE, is_bad, isp_label, text
-from relayscope.operators.skew import hot_keys, spread_left_join
+from relayscope.operators.skew import hot_keys, probe, spread_left_join
 from relayscope.sources.layouts import PUBLISH, RECORD_FIELDS, RELAY, RELAY_FIELDS, SERVER_FIELDS
 from relayscope.sources.messages import Logs, batched_messages, valid_messages
 from relayscope.sources.servers import ServerList
@@ -26,16 +26,13 @@ PATH_COUNT_SCHEMA = (
     "records bigint, bad_records bigint"
 )
 
-# The share of the relay messages that is looked at beforehand to find hot keys.
-_PROBED_SHARE = 0.01
-
 
 def pair_messages(logs: Logs, servers: ServerList, same_minute: bool = True) -> DataFrame:
     """Each valid report with every relay of its key, by default within its minute, and every listing of that server."""
     parse, on = (batched_messages, SAME_BATCH) if same_minute else (valid_messages, ["row_key"])
     ids = [F.col("msg_id").alias("relay_msg_id")] if "msg_id" in logs.relay.columns else []
     relays = parse(logs.relay, RELAY).select(*on, *ids, *RELAY_FIELDS)
-    hot = hot_keys(parse(logs.relay.sample(_PROBED_SHARE, seed=0), RELAY), on, _PROBED_SHARE)
+    hot = hot_keys(parse(probe(logs.relay), RELAY), on)
     return servers.attach(spread_left_join(parse(logs.publish, PUBLISH), relays, on, hot))
 
 

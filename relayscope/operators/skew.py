@@ -1,7 +1,6 @@
-"""A left join that spreads the hot keys of its right side over many tasks.
+"""Find hot values in a sample and spread their rows over many tasks.
 
-Adaptive execution splits a hot key on the left of a left join by itself. It cannot split the right side, and it
-does not notice a key that is modest on both sides and huge only once they are multiplied.
+What a sample finds affects only the speed of a job, never its rows: values that it misses take the ordinary way.
 """
 
 from collections.abc import Sequence
@@ -11,10 +10,24 @@ from pyspark.sql import functions as F
 
 from relayscope.sources.layouts import SEPARATOR
 
+_SAMPLED_SHARE = 0.01
 _MIN_HOT_ROWS = 1000
 
-# Keys beyond the hottest ones are joined in the ordinary way. Each of them holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# Each value beyond the hottest ones holds under a hundredth of the rows.
+_MAX_HOT_VALUES = 100
+
+# Messages that arrived at one crowded instant are cut into slots of at most 2^14 by their ids.
+_SLOT_ID_BITS = 14
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """The sample in which to look for hot values. Take it before any costly step, such as parsing."""
+    return rows.sample(_SAMPLED_SHARE, seed=0)
+
+
+def _hot_values(sample: DataFrame, value: Column, min_rows: int) -> list:
+    frequent = sample.groupBy(value.alias("value")).count().where(F.col("count") >= min_rows * _SAMPLED_SHARE)
+    return [row["value"] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_VALUES)]
 
 
 def _key(on: Sequence[str]) -> Column:
@@ -25,17 +38,16 @@ def _lanes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(sample: DataFrame, on: Sequence[str], sampled_share: float) -> list[str]:
-    """The keys worth spreading, judged by a sample of the right side. They affect the speed of a join, not its rows."""
-    counts = sample.groupBy(_key(on).alias("key")).count()
-    frequent = counts.where(F.col("count") >= max(_MIN_HOT_ROWS, _lanes(sample)) * sampled_share)
-    return [row["key"] for row in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+def hot_keys(sample: DataFrame, on: Sequence[str]) -> list[str]:
+    """The keys that ``spread_left_join`` should spread, from a ``probe`` of its right side."""
+    return _hot_values(sample, _key(on), max(_MIN_HOT_ROWS, _lanes(sample)))
 
 
 def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[str]) -> DataFrame:
     """``left.join(right, on, "left")``, with the right rows of each hot key dealt out over all tasks.
 
-    Every key in ``hot`` must occur in ``right``, as those from ``hot_keys`` do.
+    Adaptive execution splits a hot key on the left by itself. It cannot split the right side, and it does not
+    notice a key that is huge only once both sides are multiplied. Every key in ``hot`` must occur in ``right``.
     """
     if not hot:
         return left.join(right, list(on), "left")
@@ -46,3 +58,16 @@ def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot:
     copied = left.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     joined = copied.join(dealt, [*on, "_lane"], "left")
     return joined.where(F.col("_matched").isNotNull() | (lanes == 1)).drop("_lane", "_matched")
+
+
+def arrival_slot(messages: DataFrame, arrived_at: str = "arrived_at", msg_id: str = "msg_id") -> Column:
+    """Slots, as ``sequences`` needs them, for rows made from ``messages`` and ordered by the two named columns.
+
+    A slot is a second. An instant at which a storm of copies arrived is cut up further.
+    """
+    second, instant = F.unix_seconds(arrived_at), F.unix_micros(arrived_at)
+    crowded = _hot_values(probe(messages.select("arrived_at")), F.unix_micros("arrived_at"), 1 << _SLOT_ID_BITS)
+    if not crowded:
+        return second
+    storms_before = F.size(F.filter(F.lit(crowded), lambda storm: storm < instant))
+    return F.struct(second, storms_before, F.when(instant.isin(crowded), F.shiftright(msg_id, _SLOT_ID_BITS)))

@@ -17,9 +17,17 @@ from relayscope.functions.fields import (
 )
 from relayscope.operators.joins import SAME_BATCH
 from relayscope.operators.sequences import with_previous, with_running_totals
+from relayscope.operators.skew import arrival_slot
 from relayscope.scratch import materialize
 from relayscope.sources.layouts import PUBLISH, RELAY
-from relayscope.sources.messages import batched_messages, tagged, typed_messages, valid_messages, with_pieces
+from relayscope.sources.messages import (
+    ARRIVAL_ORDER,
+    batched_messages,
+    tagged,
+    typed_messages,
+    valid_messages,
+    with_pieces,
+)
 from relayscope.sources.tables import read_history, read_logs, read_servers, read_table
 
 # Lags are ranked in slices of this many milliseconds, which bounds the distinct lags that one task sorts.
@@ -247,8 +255,8 @@ def send_rate_consistency(spark: SparkSession, data_dir: str, tolerance: float =
 
 def roaming_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices seen under several ISP labels within an hour: roaming or cloned, so blame may hit the wrong ISP."""
-    keys = ["hour_start", "peer_id"]
-    reports = valid_messages(read_table(spark, data_dir, "publish_log"), PUBLISH).select(
+    keys, messages = ["hour_start", "peer_id"], read_table(spark, data_dir, "publish_log")
+    reports = valid_messages(messages, PUBLISH).select(
         hour_start("arrived_at").alias("hour_start"),
         "peer_id",
         "arrived_at",
@@ -258,7 +266,7 @@ def roaming_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # One row per label and one per address of each device; only the former have a label.
     tallies = (
-        with_previous(reports, keys, ["arrived_at", "msg_id"], F.unix_seconds("arrived_at"), F.col("label"))
+        with_previous(reports, keys, ARRIVAL_ORDER, arrival_slot(messages), F.col("label"))
         .withColumn("switched", F.col("label") != F.col("previous_1"))
         .groupingSets([[*keys, "label"], [*keys, "ip"]], *keys, "label", "ip")
         .agg(F.count("*").alias("reports"), F.count_if("switched").alias("switches"))

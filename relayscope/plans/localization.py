@@ -16,7 +16,7 @@ from relayscope.operators.episodes import ENTITY, blame_per_window, episodes
 from relayscope.operators.evidence import judge_nested, nested_evidence, rollup, verdicts_with_evidence
 from relayscope.operators.joins import PATH, join_records, located, path_counts, sender_columns
 from relayscope.operators.sliding import WINDOW_MINUTES, between, each_edge, slide
-from relayscope.scratch import materialize
+from relayscope.scratch import materialize, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_logs, read_servers
 
@@ -62,8 +62,10 @@ def localize_faults(
 
     The result replaces the table ``blame_history``.
     """
-    verdicts = localize(slide(located_counts(spark, data_dir, threshold), window_minutes))
-    return replace_table(blame_per_window(verdicts), f"{output_folder(spark, output_dir)}/blame_history")
+    path = f"{output_folder(spark, output_dir)}/blame_history"
+    with scratch_scope(spark):
+        verdicts = localize(slide(located_counts(spark, data_dir, threshold), window_minutes))
+        return replace_table(blame_per_window(verdicts), path)
 
 
 def blame_between(

@@ -13,7 +13,7 @@ from relayscope.operators import blame, hourly_blame
 from relayscope.operators.components import smallest_connected
 from relayscope.operators.hourly_blame import SuspectTest
 from relayscope.operators.joins import PATH
-from relayscope.scratch import materialize
+from relayscope.scratch import materialize, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_history
 
@@ -27,8 +27,9 @@ def localize_from_store(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The result replaces the table ``hourly_blame``.
     """
-    blamed = hourly_blame.localize(_hourly_counts(spark, data_dir))
-    return replace_table(blamed, f"{output_folder(spark, output_dir)}/hourly_blame")
+    path = f"{output_folder(spark, output_dir)}/hourly_blame"
+    with scratch_scope(spark):
+        return replace_table(hourly_blame.localize(_hourly_counts(spark, data_dir)), path)
 
 
 def localize_tolerant(

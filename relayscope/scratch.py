@@ -42,7 +42,7 @@ def new_scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a live job does not pile them up."""
+    """Remove the scratch folders made inside the block, so that a long-lived application does not pile them up."""
     made: list[str] = []
     token = _scope.set(made)
     try:

@@ -106,14 +106,8 @@ class UpsertTable:
         folders = map(self._change_folder, range(version.merged + 1, version.changes + 1))
         reader = self.spark.read.schema(f"{self._change_schema}, change bigint")
         changes = reader.option("basePath", f"{self.path}/changes").parquet(*folders)
-        rows = changes.unionByName(stored.withColumn("change", F.lit(version.merged)), allowMissingColumns=True)
-        # With the filter that the semi join would add anyway, both joins below share one shuffle.
-        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
-
-        # Most keys are written once, and their rows need no merge.
-        contested = rows.groupBy(*self.key).count().where(F.col("count") > 1)
-        merged = self._merge(rows.join(contested, self.key, "left_semi"))
-        return merged.unionByName(rows.join(contested, self.key, "left_anti").select(*self.columns))
+        oldest = stored.withColumn("change", F.lit(version.merged))
+        return self._merge(changes.unionByName(oldest, allowMissingColumns=True))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.columns if name not in self.key))
@@ -168,6 +162,16 @@ class RecordTable(UpsertTable):
             written = f"{cell} IS NOT NULL OR array_contains(forced, '{cell}')"
             return F.expr(f"max_by({cell}, CASE WHEN {written} THEN turn END) AS {cell}")
 
+        # With the filter that the semi join would add anyway, both joins below can share one shuffle.
+        rows = rows.where(F.col("row_key").isNotNull())
+
+        # Most keys are written once, and their wide rows bypass the merge.
+        contested = rows.groupBy("row_key").count().where(F.col("count") > 1)
         turn = F.shiftleft("change", _MINUTE_BITS) + F.coalesce(batch_minute("written_at"), F.lit(0))
-        cells = map(last_written, ("written_at", *RECORD_FIELDS))
-        return rows.withColumn("turn", turn).groupBy("row_key").agg(*cells)
+        merged = (
+            rows.join(contested, "row_key", "left_semi")
+            .withColumn("turn", turn)
+            .groupBy("row_key")
+            .agg(*map(last_written, ("written_at", *RECORD_FIELDS)))
+        )
+        return merged.unionByName(rows.join(contested, "row_key", "left_anti").select(*self.columns))

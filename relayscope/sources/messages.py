@@ -16,6 +16,8 @@ INVALID_MESSAGE_SCHEMA = (
     "log_name string, msg_id bigint, arrived_at timestamp, reason string, pieces int, payload string"
 )
 
+ARRIVAL_ORDER = ["arrived_at", "msg_id"]
+
 # Session ids are unique only within a device.
 SESSION = ["peer_id", "session_id"]
 

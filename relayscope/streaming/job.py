@@ -17,9 +17,6 @@ from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA
 
 TRIGGER_INTERVAL = "60 seconds"
 
-# Ordered work on one session is cut into slots of this length, so a hot one is split even within a trigger.
-SLOT_SECONDS = 5
-
 
 class LiveJob(ABC):
     """A job over a stream of tagged messages that keeps its tables under ``output_dir``."""

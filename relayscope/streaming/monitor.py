@@ -18,7 +18,7 @@ from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.tables import read_table
 from relayscope.streaming.ingest import RecordIngest
 from relayscope.streaming.minutes import Minutes, ServerSource
-from relayscope.streaming.replay import archived_messages, cut, deliver, even_cuts, replay, require_unused
+from relayscope.streaming.replay import deliver, deliveries_due, replay
 
 # For each kind of blame: what its entities are called, and the column that holds them in its list.
 BLAME_LISTS = {
@@ -139,11 +139,9 @@ def monitor_send_rate_stream(spark: SparkSession, data_dir: str, output_dir: str
 def monitor_restart_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop the live monitor halfway through the logs, resume it from its checkpoint and return its progress.
 
-    The second half goes to a new monitor, which knows nothing but what the first has stored.
+    Each half goes to a new monitor, so the second knows nothing but what the first has stored.
     """
-    output, messages = output_folder(spark, output_dir), archived_messages(spark, data_dir)
-    require_unused(spark, output)
-    for half in cut(messages, even_cuts(messages, 2)):
-        monitor = _new_monitor(spark, data_dir, output)
-        deliver(monitor, half)
+    monitor = _new_monitor(spark, data_dir, output_dir)
+    for number, half in deliveries_due(monitor, data_dir, parts=2):
+        deliver(_new_monitor(spark, data_dir, monitor.output_dir), number, half)
     return monitor.progress.read()

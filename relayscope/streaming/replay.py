@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,29 +43,38 @@ def cut(messages: DataFrame, cuts: Sequence[int]) -> Iterator[DataFrame]:
         yield part if end is None else part.where(arrival < F.timestamp_micros(F.lit(end)))
 
 
-def deliver(job: LiveJob, messages: DataFrame) -> None:
-    """Put tagged messages into the job's inbox, run the job from its checkpoint until it has caught up, and stop."""
+def deliver(job: LiveJob, number: int, messages: DataFrame) -> None:
+    """Put tagged messages into the job's inbox, run the job from its checkpoint until it has caught up, and stop.
+
+    A delivery that is already there under this number is not made again.
+    """
     inbox = f"{job.output_dir}/inbox"
-    folders = {log.name: f"{inbox}/log_name={log.name}" for log in job.logs}
-    for folder in folders.values():
-        files.make_folder(job.spark, folder)
-    messages.write.mode("append").partitionBy("log_name").parquet(inbox)
+    marker = f"{inbox}/{number}/_complete.json"
+    if not files.read_json(job.spark, marker):
+        messages.write.mode("overwrite").partitionBy("log_name").parquet(f"{inbox}/{number}")
+        files.write_json(job.spark, marker, True)
+    folders = {log.name: f"{inbox}/[0-9]*/log_name={log.name}" for log in job.logs}
     job.start(folder_stream(job.spark, **folders), catch_up=True).awaitTermination()
 
 
-def require_unused(spark: SparkSession, output_dir: str) -> None:
-    if files.exists(spark, f"{output_dir}/inbox"):
-        raise FileExistsError(f"{output_dir} holds an earlier replay, whose messages would be counted twice.")
+def deliveries_due(job: LiveJob, data_dir: str, parts: int | None = None) -> Iterator[tuple[int, DataFrame]]:
+    """The job's logs as numbered, equal spans of time, from the one at which an earlier replay stopped."""
+    messages, inbox = archived_messages(job.spark, data_dir, job.logs), f"{job.output_dir}/inbox"
+    plan = {"data_dir": data_dir, "cuts": even_cuts(messages, parts)}
+    if files.read_json(job.spark, f"{inbox}/_plan.json") not in (None, plan):
+        raise FileExistsError(f"{job.output_dir} holds the replay of other logs.")
+    files.write_json(job.spark, f"{inbox}/_plan.json", plan)
+    last_begun = max((int(name) for name in files.names_in(job.spark, inbox) if name.isdigit()), default=0)
+    return islice(enumerate(cut(messages, plan["cuts"])), last_begun, None)
 
 
-def replay(job: LiveJob, data_dir: str, deliveries: int | None = None) -> DataFrame:
-    """Deliver the logs in ``data_dir`` in order, in equal spans of time, and return the job's final result.
+def replay(job: LiveJob, data_dir: str, parts: int | None = None) -> DataFrame:
+    """Deliver the logs in ``data_dir`` in order and return the job's final result.
 
-    The job is stopped after each span and resumed from its checkpoint for the next.
+    The job is stopped after each span and resumed from its checkpoint for the next. If a replay breaks off, the
+    same call takes it up again.
     """
-    require_unused(job.spark, job.output_dir)
-    messages = archived_messages(job.spark, data_dir, job.logs)
-    for part in cut(messages, even_cuts(messages, deliveries)):
-        deliver(job, part)
+    for number, messages in deliveries_due(job, data_dir, parts):
+        deliver(job, number, messages)
     job.finish()
     return job.result()

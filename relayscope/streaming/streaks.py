@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, time_slot
+from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between
 from relayscope.functions.fields import is_bad
 from relayscope.operators.sequences import Previous, merge_runs
+from relayscope.operators.skew import arrival_slot
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import output_folder
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import PUBLISH
 from relayscope.sources.messages import SESSION, Logs, brief_reports
-from relayscope.streaming.job import SLOT_SECONDS, BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob, MicroBatch
 from relayscope.streaming.replay import replay
 
 STREAK_SCHEMA = (
@@ -52,7 +53,8 @@ class BadStreaks(BatchwiseJob):
                 "send_rate AS worst_rate",
             )
         )
-        runs = self._merge(batch.carried("runs", _RUN_SCHEMA).unionByName(single_reports))
+        slot = arrival_slot(batch.messages, *_ORDER)
+        runs = self._merge(batch.carried("runs", _RUN_SCHEMA).unionByName(single_reports), slot)
         runs, measured = materialize_measuring(runs, newest=F.unix_micros(F.max("ended_at")))
         clock = batch.advance("clock", measured["newest"])
 
@@ -73,7 +75,7 @@ class BadStreaks(BatchwiseJob):
     def result(self) -> DataFrame:
         return self.streaks.read()
 
-    def _merge(self, runs: DataFrame) -> DataFrame:
+    def _merge(self, runs: DataFrame, slot: Column) -> DataFrame:
         def continues(previous: Previous) -> Column:
             alike = is_bad(previous("worst_rate")) == is_bad(F.col("worst_rate"))
             return alike & (micros_between(previous("ended_at"), "started_at") <= self.max_gap_us)
@@ -87,7 +89,7 @@ class BadStreaks(BatchwiseJob):
             F.sum("reports").alias("reports"),
             F.max("worst_rate").alias("worst_rate"),
         ]
-        return merge_runs(runs, SESSION, _ORDER, time_slot("started_at", SLOT_SECONDS), continues, aggregates)
+        return merge_runs(runs, SESSION, _ORDER, slot, continues, aggregates)
 
 
 def bad_streaks_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,14 +16,16 @@ from relayscope.session import get_session
 from relayscope.sources.tables import TABLE_SCHEMAS, table_path
 from relayscope.specs import spec_sql, with_definitions
 
+# Short runs never earn back the time of the optimising compiler, and Hadoop starts a process for each local file.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def start_session(folder: Path) -> SparkSession:
     spark = get_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Short runs never earn back the time of the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -89,8 +89,8 @@ def test_live_risks_depend_neither_on_later_messages_nor_on_the_cuts(spark, mess
     whole = as_pandas(predict_next_report_stream(spark, messy_dir, output))
     job = NextReportRisk(spark, str(tmp_path / "early"), f"{output}/next_report_model")
     *early, _ = cut(archived_messages(spark, messy_dir), [int(millis(at(minute))) * 1000 for minute in (150, 151, 260)])
-    for part in early:
-        deliver(job, part)
+    for number, part in enumerate(early):
+        deliver(job, number, part)
     found = as_pandas(job.result())
     assert 0 < len(found) < len(whole)
     assert_same_rows(found, whole[whole.msg_id.isin(found.msg_id)])

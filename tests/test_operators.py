@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from relayscope.operators.components import smallest_connected
 from relayscope.operators.joins import join_records, join_upserts, path_counts
 from relayscope.operators.sequences import merge_runs, with_previous, with_running_totals
-from relayscope.operators.skew import hot_keys, spread_left_join
+from relayscope.operators.skew import arrival_slot, hot_keys, probe, spread_left_join
 from relayscope.operators.sliding import between, each_window, nest, slide
 from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.messages import Logs
@@ -114,13 +114,23 @@ def shuffling(spark):
 
 def test_spreading_keeps_the_rows_of_a_left_join(shuffling):
     left = frame(shuffling, "key string, a int", [("hot", 1), ("hot", 1), ("rare", 2), ("alone", 3), (None, 4)])
-    right = frame(shuffling, "key string, b int", [("hot", number % 700) for number in range(1200)] + [("rare", None)])
-    assert hot_keys(right, ["key"], sampled_share=1.0) == ["hot"]
+    right = frame(shuffling, "key string, b int", [("hot", number % 700) for number in range(4000)] + [("rare", None)])
+    assert hot_keys(probe(right), ["key"]) == ["hot"]
     wanted = rows_of(left.join(right, "key", "left"))
     for hot in (["hot"], ["hot", "rare"]):
         assert rows_of(spread_left_join(left, right, ["key"], hot)) == wanted
 
 
+def test_a_crowded_instant_is_cut_into_slots_that_keep_the_order(spark):
+    crowded = F.col("id").between(20_000, 80_000)
+    instant = F.timestamp_micros(F.when(crowded, 20_000).otherwise(F.col("id")) * 100)
+    messages = spark.range(100_000).select(F.col("id").alias("msg_id"), instant.alias("arrived_at"))
+    slot = arrival_slot(messages)
+    assert messages.groupBy(slot).count().agg(F.max("count")).first()[0] <= 2**14
+    found = with_previous(messages, [], ["arrived_at", "msg_id"], slot, F.col("msg_id"))
+    assert rows_of(found.where("NOT previous_1 <=> msg_id - 1"), "msg_id", "previous_1") == [(0, None)]
+
+
 def copies(spark, folder, reports: int, relays: int) -> tuple[Logs, ServerList]:
     """One bad report and its relay message, each sent many times at the same instant."""
     fields = {"peer_id": "d1", "time_ms": "0", "relay_ip": "a1", "send_rate": "0.9"}

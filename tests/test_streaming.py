@@ -68,7 +68,7 @@ def interrupted_results(request, spark, messy_dir, tmp_path_factory):
     def run(name):
         for number, part in enumerate(cut(archived_messages(spark, messy_dir), CUTS)):
             job = new_job(spark, name, messy_dir, str(folder / name))
-            deliver(job, part)
+            deliver(job, number, part)
             if number == 2:
                 forget_last_commit(job)
         job.finish()
@@ -89,11 +89,11 @@ def test_the_monitor_takes_messages_in_any_order_and_retries_a_failed_write(spar
     job, messages = new_job(spark, "monitor_send_rate_stream", messy_dir, output), archived_messages(spark, messy_dir)
     job.records.replace(read_table(spark, messy_dir, "record_store"))
     lagging = (F.col("msg_id") % 3 == 0) & F.col("arrived_at").between(at(170), at(730))
-    deliver(job, messages.where(~lagging))
+    deliver(job, 0, messages.where(~lagging))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
         patch.setattr(job.progress, "upsert", refuse)
-        deliver(job, messages.where(lagging))
-    deliver(job, messages.limit(0))
+        deliver(job, 1, messages.where(lagging))
+    deliver(job, 1, messages.where(lagging))
 
     assert_same_rows(job.result(), expected("monitor_send_rate_stream", messy_dir))
     assert_same_rows(job.progress.read(), expected("monitor_restart_stream", messy_dir))
@@ -224,7 +224,7 @@ def test_a_report_without_relay_is_written_and_forgotten_once_none_can_come(spar
     job = PairAcrossBatches(spark, output)
     tables.report(0, "d1", "0.1", time_ms="0")
     tables.report(30, "d2", "0.1", "a1", time_ms="0")
-    deliver(job, tables.take_messages(spark))
+    deliver(job, 0, tables.take_messages(spark))
     assert rows_of(job.result(), "row_key", "relay_ip") == [("d1-0", None), ("d2-0", "a1")]
     waiting = spark.read.format("statestore").option("joinSide", "left").load(job.checkpoint_dir)
     assert rows_of(waiting, "value.row_key") == [("d2-0",)]
@@ -246,14 +246,31 @@ def test_top_senders_stay_within_their_bound_with_far_fewer_counters_than_device
     assert max(truth.values()) - min(listed) <= 1600 / 20
 
 
+def test_a_replay_that_broke_off_is_taken_up_again(spark, messy_dir, output, monkeypatch):
+    job, processed = DedupeReports(spark, output), []
+
+    def fail_once(batch):
+        processed.append(batch.id)
+        DedupeReports.process(job, batch)
+        if processed == [0, 1]:
+            raise OSError("disk full")
+
+    monkeypatch.setattr(job, "process", fail_once)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        replay(job, messy_dir, parts=3)
+    for _ in range(2):
+        assert_same_rows(replay(job, messy_dir, parts=3), expected("dedupe_publish_stream", messy_dir))
+    assert processed == [0, 1, 1, 2]
+
+
 def test_a_job_refuses_to_mix_its_tables_with_another_stream(spark, messy_dir, tmp_path, output, tables):
     job = SilentServers(spark, output)
     tables.report(0, "d1", "0.1", "a1")
-    deliver(job, tables.take_messages(spark))
+    replay(job, tables.write(tmp_path / "tables"))
     with pytest.raises(FileExistsError):
         replay(job, messy_dir)
     with pytest.raises(RuntimeError, match="another checkpoint"):
-        job.start(folder_stream(spark, relay=f"{output}/inbox/log_name=relay"), str(tmp_path / "other"), catch_up=True)
+        job.start(folder_stream(spark, relay=f"{output}/inbox/1/log_name=relay"), str(tmp_path / "other"))
 
 
 def test_kafka_records_become_tagged_messages(spark):
