@@ -25,12 +25,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, target = hadoop_path(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
     """True if ``rows`` come from files, and those hold no more than ``limit_bytes`` together."""
     total = 0
     for uri in rows.inputFiles():
-        system, target = hadoop_path(rows.sparkSession, unquote(uri))
-        total += system.getFileStatus(target).getLen()
+        total += size_of(rows.sparkSession, unquote(uri))
         if total > limit_bytes:
             return False
     return total > 0

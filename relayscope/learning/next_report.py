@@ -17,8 +17,9 @@ from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH
 from relayscope.sources.messages import ARRIVAL_ORDER, SESSION, Logs, brief_reports
 from relayscope.sources.tables import read_history
-from relayscope.streaming.job import BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 # A prediction looks at this many reports, counting the current one, and at none older than this.
 _REPORTS_SEEN = 3

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relayscope.session import shuffle_partitions
 from relayscope.sources.layouts import SEPARATOR
 
 _SAMPLED_SHARE = 0.01
@@ -34,13 +35,9 @@ def _key(on: Sequence[str]) -> Column:
     return F.concat_ws(SEPARATOR, *on)
 
 
-def _lanes(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(sample: DataFrame, on: Sequence[str]) -> list[str]:
     """The keys that ``spread_left_join`` should spread, from a ``probe`` of its right side."""
-    return _hot_values(sample, _key(on), max(_MIN_HOT_ROWS, _lanes(sample)))
+    return _hot_values(sample, _key(on), max(_MIN_HOT_ROWS, shuffle_partitions(sample.sparkSession)))
 
 
 def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[str]) -> DataFrame:
@@ -51,7 +48,7 @@ def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot:
     """
     if not hot:
         return left.join(right, list(on), "left")
-    lanes = F.when(_key(on).isin(list(hot)), _lanes(right)).otherwise(1)
+    lanes = F.when(_key(on).isin(list(hot)), shuffle_partitions(right.sparkSession)).otherwise(1)
     dealt = right.withColumns(
         {"_lane": F.pmod(F.hash(*right.columns, F.spark_partition_id()), lanes), "_matched": F.lit(True)}
     )

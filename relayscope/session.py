@@ -3,7 +3,9 @@
 Results never depend on these settings; every job also runs on a session built elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = RLock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or else a new one with the values above, overridden by ``settings``."""
@@ -41,3 +46,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Use that many shuffle partitions for what is started inside the block."""
+    with _changing_partitions:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

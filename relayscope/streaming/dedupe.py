@@ -7,10 +7,12 @@ from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, time_slot
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH
 from relayscope.sources.messages import Logs, valid_messages
-from relayscope.streaming.job import BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 KEPT_SCHEMA = "msg_id bigint, arrived_at timestamp, row_key string, payload string"
+KEY_SCHEMA = "row_key string, seen_us bigint"
 
 
 class DedupeReports(BatchwiseJob):
@@ -35,25 +37,25 @@ class DedupeReports(BatchwiseJob):
             time_slot("arrived_at", self.quiet_seconds).alias("slot"),
             F.struct("arrived_at", "msg_id", "payload").alias("message"),
         )
-        known = batch.carried("keys", "row_key string, seen_us bigint")
-        sightings = known.unionByName(reports, allowMissingColumns=True)
+        last_seen = F.max("seen_us").alias("seen_us")
+        known = batch.remembered("keys", KEY_SCHEMA).groupBy("row_key").agg(F.max("seen_us").alias("known_us"))
 
-        # Within a slot as long as the quiet time, only the first copy can be new. Carried keys have no slot.
-        slots = sightings.groupBy("row_key", "slot").agg(
-            F.min("message").alias("first"), F.max("seen_us").alias("seen_us"), F.count("message").alias("copies")
+        # Within a slot as long as the quiet time, only the first copy can be new.
+        slots = reports.groupBy("row_key", "slot").agg(
+            F.min("message").alias("first"), last_seen, F.count("*").alias("copies")
         )
-        previous = F.lag("seen_us").over(Window.partitionBy("row_key").orderBy(F.asc_nulls_first("slot")))
-        was_quiet = previous.isNull() | (F.unix_micros("first.arrived_at") - previous > quiet_us)
-        is_new = F.col("first").isNotNull() & was_quiet
+        previous = F.coalesce(F.lag("seen_us").over(Window.partitionBy("row_key").orderBy("slot")), "known_us")
+        is_new = previous.isNull() | (F.unix_micros("first.arrived_at") - previous > quiet_us)
         tally = Observation()
-        judged = slots.withColumn("is_new", is_new).observe(
-            tally, (F.sum("copies") - F.count_if("is_new")).alias("repeats"), F.max("seen_us").alias("newest")
+        judged = (
+            slots.join(known, "row_key", "left")
+            .withColumn("is_new", is_new)
+            .observe(tally, (F.sum("copies") - F.count_if("is_new")).alias("repeats"), last_seen)
         )
         self.kept.write(judged.where("is_new").select("row_key", "first.*"), batch.id)
         batch.add("repeats", tally.get["repeats"])
-
-        recent = sightings.where(F.col("seen_us") >= F.lit(batch.advance("clock", tally.get["newest"])) - quiet_us)
-        batch.carry("keys", recent.groupBy("row_key").agg(F.max("seen_us").alias("seen_us")))
+        if tally.get["seen_us"] is not None:
+            batch.remember("keys", reports.groupBy("row_key").agg(last_seen), tally.get["seen_us"], quiet_us)
 
     def result(self) -> DataFrame:
         return self.kept.read()

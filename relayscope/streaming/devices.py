@@ -12,8 +12,9 @@ from relayscope.sinks.tables import BatchLog, output_folder, read_if_present, re
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import PUBLISH
 from relayscope.sources.messages import Logs, brief_reports
-from relayscope.streaming.job import BatchwiseJob, LiveJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob, LiveJob
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 DEVICE_SCHEMA = (
     "peer_id string, last_msg_id bigint, event_time timestamp, ip string, isp_label string, session_id string, "

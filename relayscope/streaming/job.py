@@ -1,4 +1,4 @@
-"""What all live jobs share: how they start, and how they hand state from one micro-batch to the next."""
+"""What all live jobs share: how they start, run a micro-batch and end."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from relayscope import files
 from relayscope.scratch import scratch_scope
-from relayscope.sinks.tables import no_rows, replace_table
+from relayscope.session import using_shuffle_partitions
+from relayscope.sinks.tables import no_rows
 from relayscope.sources.layouts import PUBLISH, RELAY, Layout
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA
+from relayscope.streaming.state import MicroBatch, last_notes
 
 TRIGGER_INTERVAL = "60 seconds"
 
@@ -28,14 +30,25 @@ class LiveJob(ABC):
         self.spark, self.output_dir = spark, output_dir
         self.checkpoint_dir = f"{output_dir}/checkpoint"
 
-    def start(self, messages: DataFrame, checkpoint_dir: str | None = None, catch_up: bool = False) -> StreamingQuery:
+    def start(
+        self,
+        messages: DataFrame,
+        checkpoint_dir: str | None = None,
+        catch_up: bool = False,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint, which by default lies in the output folder.
 
-        It updates its tables every minute. With ``catch_up`` it works off what is there and then stops.
+        It updates its tables every minute. With ``catch_up`` it works off what is there and then stops. Spark fixes
+        the number of state store partitions at the first start, by default to that of the shuffle partitions.
         """
         self.checkpoint_dir = checkpoint_dir or self.checkpoint_dir
         trigger = {"availableNow": True} if catch_up else {"processingTime": TRIGGER_INTERVAL}
-        return self.writer(messages).option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
+        writer = self.writer(messages).option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
+        if state_partitions is None:
+            return writer.start()
+        with using_shuffle_partitions(self.spark, state_partitions):
+            return writer.start()
 
     @abstractmethod
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -49,47 +62,6 @@ class LiveJob(ABC):
         """The job's main table as it now stands."""
 
 
-class MicroBatch:
-    """The messages of one micro-batch, and what the batch before left for it.
-
-    State lives in two folders that take turns. A batch reads the one that its predecessor wrote and overwrites
-    the other, so a retry starts from the same state and old state never piles up.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, batch_id: int, messages: DataFrame):
-        self.spark, self.id, self.messages = spark, batch_id, messages
-        self._before, self._after = (f"{state_dir}/{turn % 2}" for turn in (batch_id - 1, batch_id))
-        self.notes: dict = {}
-        """A few numbers that are carried along with the state tables, such as clocks and counters."""
-        if batch_id > 0:
-            self.notes = files.read_json(spark, f"{self._before}/notes.json") or {}
-            if self.notes.get("batch") != batch_id - 1:
-                raise RuntimeError(f"{state_dir} does not hold the state of batch {batch_id - 1} of this checkpoint.")
-
-    def carried(self, name: str, schema: str) -> DataFrame:
-        """The rows that the batch before handed on under ``name``."""
-        if self.id == 0:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self._before}/{name}")
-
-    def carry(self, name: str, rows: DataFrame) -> DataFrame:
-        """Hand ``rows`` on to the next batch and read them back. Whatever is not handed on is forgotten."""
-        return replace_table(rows, f"{self._after}/{name}")
-
-    def advance(self, clock: str, value: int | None) -> int | None:
-        """Move a clock forward to ``value``, never back, and return where it stands."""
-        self.notes[clock] = max((seen for seen in (self.notes.get(clock), value) if seen is not None), default=None)
-        return self.notes[clock]
-
-    def add(self, counter: str, amount: int | None) -> int:
-        """Add to a running total and return it. A retried batch is counted once."""
-        self.notes[counter] = self.notes.get(counter, 0) + (amount or 0)
-        return self.notes[counter]
-
-    def commit(self) -> None:
-        files.write_json(self.spark, f"{self._after}/notes.json", {**self.notes, "batch": self.id})
-
-
 class BatchwiseJob(LiveJob):
     """A live job that runs ordinary DataFrame code on each micro-batch.
 
@@ -129,8 +101,7 @@ class BatchwiseJob(LiveJob):
 
     def notes(self) -> dict:
         """The clocks and counters after the last finished batch, whose id is under "batch"."""
-        both = (files.read_json(self.spark, f"{self.state_dir}/{turn}/notes.json") for turn in (0, 1))
-        return max(filter(None, both), key=lambda notes: notes["batch"], default={})
+        return last_notes(self.spark, self.state_dir)
 
     def concurrently(self, *writes: Callable[[], object]) -> None:
         """Run independent writes side by side. If one fails, the batch fails once all have ended."""

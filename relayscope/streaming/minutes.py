@@ -20,7 +20,8 @@ from relayscope.sinks.tables import BatchLog, read_if_present
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA, Logs
 from relayscope.sources.servers import RELOAD_SLOT, ServerList
 from relayscope.sources.tables import EDITION_SCHEMA
-from relayscope.streaming.job import BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob
+from relayscope.streaming.state import MicroBatch
 
 
 @dataclass(frozen=True)

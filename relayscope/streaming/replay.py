@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope import files
+from relayscope.session import shuffle_partitions
 from relayscope.sources.layouts import PUBLISH, RELAY, Layout
 from relayscope.sources.messages import tagged
 from relayscope.sources.streams import folder_stream
 from relayscope.sources.tables import read_table
-from relayscope.streaming.job import LiveJob
+from relayscope.streaming.job import BatchwiseJob, LiveJob
 
 # A replay is cut into micro-batches of about this many messages, which bounds the state that a job must hold.
 MESSAGES_PER_DELIVERY = 500_000_000
 MIN_DELIVERIES = 2
 
+_BYTES_PER_STATE_PARTITION = 8 << 20
+
 
 def archived_messages(spark: SparkSession, data_dir: str, logs: Sequence[Layout] = (PUBLISH, RELAY)) -> DataFrame:
     """The given logs as one frame of tagged messages."""
@@ -54,7 +57,14 @@ def deliver(job: LiveJob, number: int, messages: DataFrame) -> None:
         messages.write.mode("overwrite").partitionBy("log_name").parquet(f"{inbox}/{number}")
         files.write_json(job.spark, marker, True)
     folders = {log.name: f"{inbox}/[0-9]*/log_name={log.name}" for log in job.logs}
-    job.start(folder_stream(job.spark, **folders), catch_up=True).awaitTermination()
+    partitions = None if isinstance(job, BatchwiseJob) else _state_partitions(job.spark, f"{inbox}/{number}")
+    job.start(folder_stream(job.spark, **folders), catch_up=True, state_partitions=partitions).awaitTermination()
+
+
+def _state_partitions(spark: SparkSession, delivery: str) -> int:
+    """Spark never merges state store partitions and commits even empty ones, so a small replay gets only a few."""
+    needed = ceil(files.size_of(spark, delivery) / _BYTES_PER_STATE_PARTITION)
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
 def deliveries_due(job: LiveJob, data_dir: str, parts: int | None = None) -> Iterator[tuple[int, DataFrame]]:

@@ -28,9 +28,10 @@ from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH, RELAY, Layout
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA, Logs, tagged, valid_messages
 from relayscope.sources.tables import read_table
-from relayscope.streaming.job import BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob
 from relayscope.streaming.minutes import ServerSource
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 _BEFORE_ALL_MINUTES = -(1 << 40)
 _WAITING_SCHEMA = (
@@ -96,13 +97,12 @@ class SettledBlame(BatchwiseJob):
         return tagged(placed.select(*SAME_BATCH, *columns, "reason", message.alias("message")), layout)
 
     def _judge(self, batch: MicroBatch, waiting: DataFrame, first: int, last: int) -> None:
-        reports, relays = Logs.split(waiting.where(F.col("minute") <= last))
-        fresh = located(count_paths(join_weighted(reports.drop("relay_ip"), relays, self.servers.load())))
-        counts = materialize(fresh).unionByName(batch.carried("counts", PATH_COUNT_SCHEMA))
-        self.concurrently(
-            lambda: batch.carry("counts", counts.where(F.col("minute") > last + 1 - WINDOW_MINUTES)),
-            lambda: self.publish(batch, localize(between(slide(counts), first, last)), first, last),
-        )
+        counts = batch.remembered("counts", PATH_COUNT_SCHEMA).where(F.col("minute") > first - WINDOW_MINUTES)
+        if first <= last:
+            reports, relays = Logs.split(waiting.where(F.col("minute") <= last))
+            fresh = located(count_paths(join_weighted(reports.drop("relay_ip"), relays, self.servers.load())))
+            counts = counts.unionByName(batch.remember("counts", fresh, now=last, lifetime=WINDOW_MINUTES))
+        self.publish(batch, localize(between(slide(counts), first, last)), first, last)
 
 
 class BlameAlerts(SettledBlame):

@@ -9,8 +9,9 @@ from relayscope.sinks.tables import output_folder
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import RELAY
 from relayscope.sources.messages import Logs, valid_messages
-from relayscope.streaming.job import BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 SILENCE_SCHEMA = "relay_ip string, last_seen timestamp, back_at timestamp, silent_seconds bigint"
 

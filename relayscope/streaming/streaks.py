@@ -12,8 +12,9 @@ from relayscope.sinks.tables import output_folder
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import PUBLISH
 from relayscope.sources.messages import SESSION, Logs, brief_reports
-from relayscope.streaming.job import BatchwiseJob, MicroBatch
+from relayscope.streaming.job import BatchwiseJob
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 STREAK_SCHEMA = (
     "first_msg_id bigint, peer_id string, session_id string, started_at timestamp, alert_at timestamp, "

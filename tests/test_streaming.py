@@ -12,7 +12,7 @@ from relayscope.plans.fleet import publish_edition
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA
 from relayscope.sources.streams import folder_stream, from_kafka_records
 from relayscope.sources.tables import read_table, table_path
-from relayscope.streaming.dedupe import DedupeReports
+from relayscope.streaming.dedupe import KEY_SCHEMA, DedupeReports
 from relayscope.streaming.devices import DeviceSpells, DeviceState, TopBadSenders
 from relayscope.streaming.ingest import JoinedRecordLog, records_per_edition
 from relayscope.streaming.minutes import ServerSource
@@ -22,9 +22,10 @@ from relayscope.streaming.replay import archived_messages, cut, deliver, replay
 from relayscope.streaming.room_traffic import RoomTraffic
 from relayscope.streaming.settled_blame import BlameAlerts, EventTimeBlame
 from relayscope.streaming.silences import SilentServers
+from relayscope.streaming.state import MicroBatch
 from relayscope.streaming.streaks import BadStreaks
 from tests.builders import NOON, Tables, at, frame, millis
-from tests.support import ask, assert_same_rows, expected, rows_of, selected, side_by_side
+from tests.support import ask, assert_same_rows, expected, rows_of, selected, session_with, side_by_side
 
 WITH_SERVERS = {
     "monitor_send_rate_stream": SendRateMonitor,
@@ -181,7 +182,9 @@ def test_repeats_renew_their_key_and_quiet_keys_are_forgotten(spark, output, tab
         step(job, tables)
     assert rows_of(job.result().where("row_key = 'd1-0'"), "arrived_at") == [(at(0),), (at(181),)]
     assert job.notes()["repeats"] == 2
-    assert state(job, "keys", "row_key") == [("d1-0",)]
+    next_batch = MicroBatch(spark, job.state_dir, 4, tables.take_messages(spark))
+    assert rows_of(next_batch.remembered("keys", KEY_SCHEMA), "row_key") == [("d1-0",)]
+    assert rows_of(spark.read.parquet(f"{job.state_dir}/keys/*"), "row_key") == [("d1-0",)] * 3
 
 
 def test_a_streak_appears_with_its_third_report_and_grows(spark, output, tables):
@@ -230,6 +233,16 @@ def test_a_report_without_relay_is_written_and_forgotten_once_none_can_come(spar
     assert rows_of(waiting, "value.row_key") == [("d2-0",)]
 
 
+def test_a_small_replay_takes_few_state_partitions_and_leaves_the_session_alone(spark, output, tables):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "5000"})
+    job = DeviceState(session, output)
+    tables.report(0, "d1", "0.1")
+    deliver(job, 0, tables.take_messages(session))
+    stores = session.read.format("state-metadata").load(job.checkpoint_dir)
+    assert rows_of(stores, "numPartitions") == [(spark.sparkContext.defaultParallelism,)]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_top_senders_stay_within_their_bound_with_far_fewer_counters_than_devices(spark, output, tables):
     job, random, truth = TopBadSenders(spark, output, places=3, counters=19), Random(1), Counter()
     for minute in range(4):
