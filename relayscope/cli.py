@@ -14,7 +14,6 @@ from relayscope.plans.fleet import publish_edition
 from relayscope.plans.sql_access import VIEW, run_sql
 from relayscope.session import get_session
 from relayscope.sinks.cells import records_from_cells
-from relayscope.sinks.tables import replace_table
 from relayscope.sinks.upserts import RecordTable
 from relayscope.sources.streams import folder_stream, kafka_stream
 from relayscope.sources.synthetic import Traffic
@@ -123,7 +122,7 @@ def _compact_records(args: argparse.Namespace) -> None:
 
 
 def _export_records(args: argparse.Namespace) -> None:
-    replace_table(_existing_records(args.table).read(), table_path(args.data_dir, "record_store"))
+    _existing_records(args.table).read().write.parquet(table_path(args.data_dir, "record_store"))
 
 
 def _import_cells(args: argparse.Namespace) -> None:
@@ -187,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("compact-records", _compact_records, "Merge a record table's changes into one snapshot.")
     argument("table", help="the folder 'records' in the output of the live monitor or ingest")
 
-    argument = command("export-records", _export_records, "Write a record table as the record_store of a data folder.")
+    argument = command("export-records", _export_records, "Give a data folder a record table as its record_store.")
     argument("table")
     argument("data_dir")
 

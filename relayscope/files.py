@@ -1,7 +1,6 @@
 """Small files and listings on whichever file system Spark writes to (HDFS, an object store, a disk)."""
 
 import json
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,14 +30,9 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """True if ``rows`` come from files, and those hold no more than ``limit_bytes`` together."""
-    total = 0
-    for uri in rows.inputFiles():
-        total += size_of(rows.sparkSession, unquote(uri))
-        if total > limit_bytes:
-            return False
-    return total > 0
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files behind freshly read ``rows``, as Spark's planner knows it; huge if it does not."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def write_json(spark: SparkSession, path: str, value) -> None:

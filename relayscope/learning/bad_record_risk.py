@@ -73,7 +73,7 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
         .select("*", _shift(*in_other_folds, bad_share))
     )
     replace_table(per_fold.groupBy(*value).agg(_shift(*map(F.sum, counts), bad_share)), f"{model_dir}/shifts")
-    encoded = materialize(_encode(examples, per_fold, "fold"))
+    encoded = _encode(examples, per_fold, "fold")
     LogisticModel.fit(encoded, list(CIRCUMSTANCES), penalty=0.02).save(history.sparkSession, model_dir)
 
 

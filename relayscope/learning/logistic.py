@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope import files
+from relayscope.scratch import materialize, scratch_scope
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -28,8 +29,11 @@ class LogisticModel:
         origin = F.lit([0.0] * len(features))
         smoothing = examples.sparkSession.range(1, numPartitions=1).select(origin, F.lit(2), F.lit(1))
         outcomes = F.expr("stack(2, 1D, bad_records, 0D, records - bad_records) AS (label, weight)")
-        weighted = points.union(smoothing).select(array_to_vector(F.col("point")).alias("features"), outcomes)
-        fitted = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5).fit(weighted.where("weight > 0"))
+        with scratch_scope(examples.sparkSession):
+            # MLlib evaluates its input several times over.
+            weighted = materialize(points.union(smoothing).select("point", outcomes).where("weight > 0"))
+            regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5)
+            fitted = regression.fit(weighted.withColumn("features", array_to_vector(F.col("point"))))
         return cls(float(fitted.intercept), dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

@@ -30,10 +30,14 @@ PATH_COUNT_SCHEMA = (
 def pair_messages(logs: Logs, servers: ServerList, same_minute: bool = True) -> DataFrame:
     """Each valid report with every relay of its key, by default within its minute, and every listing of that server."""
     parse, on = (batched_messages, SAME_BATCH) if same_minute else (valid_messages, ["row_key"])
-    ids = [F.col("msg_id").alias("relay_msg_id")] if "msg_id" in logs.relay.columns else []
-    relays = parse(logs.relay, RELAY).select(*on, *ids, *RELAY_FIELDS)
-    hot = hot_keys(parse(probe(logs.relay), RELAY), on)
-    return servers.attach(spread_left_join(parse(logs.publish, PUBLISH), relays, on, hot))
+    # Lines of text files have no ids. Their copies are told apart by the split of the files that holds them.
+    has_ids = "msg_id" in logs.relay.columns
+    ids = [F.col("msg_id").alias("relay_msg_id")] if has_ids else []
+    salt = (F.hash("msg_id") if has_ids else F.spark_partition_id()).alias("salt")
+    reports = parse(logs.publish, PUBLISH).select("*", salt)
+    relays = parse(logs.relay, RELAY).select(*on, *ids, *RELAY_FIELDS, salt)
+    hot = (hot_keys(parse(probe(log), layout), on) for log, layout in zip(logs, (PUBLISH, RELAY)))
+    return servers.attach(spread_left_join(reports, relays, on, *hot))
 
 
 def join_records(logs: Logs, servers: ServerList) -> DataFrame:

@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relayscope.files import source_bytes
 from relayscope.session import shuffle_partitions
 from relayscope.sources.layouts import SEPARATOR
 
+# A smaller input is not searched, since all of it is less than a normal task's share.
+MIN_PROBED_BYTES = 8 << 20
+
 _SAMPLED_SHARE = 0.01
 _MIN_HOT_ROWS = 1000
 
@@ -23,7 +27,7 @@ _SLOT_ID_BITS = 14
 
 def probe(rows: DataFrame) -> DataFrame:
     """The sample in which to look for hot values. Take it before any costly step, such as parsing."""
-    return rows.sample(_SAMPLED_SHARE, seed=0)
+    return rows.sample(_SAMPLED_SHARE, seed=0) if source_bytes(rows) >= MIN_PROBED_BYTES else rows.limit(0)
 
 
 def _hot_values(sample: DataFrame, value: Column, min_rows: int) -> list:
@@ -36,25 +40,32 @@ def _key(on: Sequence[str]) -> Column:
 
 
 def hot_keys(sample: DataFrame, on: Sequence[str]) -> list[str]:
-    """The keys that ``spread_left_join`` should spread, from a ``probe`` of its right side."""
+    """The keys that ``spread_left_join`` should spread, from a ``probe`` of one of its sides."""
     return _hot_values(sample, _key(on), max(_MIN_HOT_ROWS, shuffle_partitions(sample.sparkSession)))
 
 
-def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[str]) -> DataFrame:
-    """``left.join(right, on, "left")``, with the right rows of each hot key dealt out over all tasks.
+def spread_left_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot_left: Sequence[str], hot_right: Sequence[str]
+) -> DataFrame:
+    """``left.join(right, on, "left")``, with each hot key's rows dealt out over all tasks and its partners copied.
 
-    Adaptive execution splits a hot key on the left by itself. It cannot split the right side, and it does not
-    notice a key that is huge only once both sides are multiplied. Every key in ``hot`` must occur in ``right``.
+    Both sides need an integer ``salt`` that tells copies apart and comes out the same when a task is run again.
+    Every key in ``hot_right`` must occur in ``right``. Adaptive execution alone is not enough here: it cannot split
+    the right side of a left join, and it does not notice a key that is huge only once both sides are multiplied.
     """
-    if not hot:
-        return left.join(right, list(on), "left")
-    lanes = F.when(_key(on).isin(list(hot)), shuffle_partitions(right.sparkSession)).otherwise(1)
-    dealt = right.withColumns(
-        {"_lane": F.pmod(F.hash(*right.columns, F.spark_partition_id()), lanes), "_matched": F.lit(True)}
-    )
-    copied = left.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    joined = copied.join(dealt, [*on, "_lane"], "left")
-    return joined.where(F.col("_matched").isNotNull() | (lanes == 1)).drop("_lane", "_matched")
+    if not hot_left and not hot_right:
+        return left.join(right, list(on), "left").drop("salt")
+    lanes = shuffle_partitions(left.sparkSession)
+    right_is_dealt = _key(on).isin(list(hot_right))
+    left_is_dealt = _key(on).isin(list(hot_left)) & ~right_is_dealt
+
+    def with_lane(rows: DataFrame, dealt: Column, copied: Column) -> DataFrame:
+        own = F.when(dealt, F.pmod("salt", lanes)).otherwise(0)
+        return rows.withColumn("_lane", F.explode(F.sequence(own, F.when(copied, lanes - 1).otherwise(own))))
+
+    partners = with_lane(right, right_is_dealt, left_is_dealt).withColumn("_matched", F.lit(True))
+    joined = with_lane(left, left_is_dealt, right_is_dealt).join(partners, [*on, "_lane"], "left")
+    return joined.where(F.col("_matched").isNotNull() | ~right_is_dealt).drop("salt", "_lane", "_matched")
 
 
 def arrival_slot(messages: DataFrame, arrived_at: str = "arrived_at", msg_id: str = "msg_id") -> Column:
@@ -63,7 +74,7 @@ def arrival_slot(messages: DataFrame, arrived_at: str = "arrived_at", msg_id: st
     A slot is a second. An instant at which a storm of copies arrived is cut up further.
     """
     second, instant = F.unix_seconds(arrived_at), F.unix_micros(arrived_at)
-    crowded = _hot_values(probe(messages.select("arrived_at")), F.unix_micros("arrived_at"), 1 << _SLOT_ID_BITS)
+    crowded = _hot_values(probe(messages), F.unix_micros("arrived_at"), 1 << _SLOT_ID_BITS)
     if not crowded:
         return second
     storms_before = F.size(F.filter(F.lit(crowded), lambda storm: storm < instant))

@@ -46,8 +46,8 @@ def backfill_summary(records: DataFrame) -> DataFrame:
 def rebuild_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the stored records back into log lines, to feed real history to a test system once the logs are gone.
 
-    Each log goes to a folder named after its topic. A record gives a relay line only if it has a server. Returns
-    the lines as they were written, with ``log_name`` and ``payload``.
+    Each log goes to a new folder named after its topic. A record gives a relay line only if it has a server.
+    Returns the lines as they were written, with ``log_name`` and ``payload``.
     """
     output, records = output_folder(spark, output_dir), read_table(spark, data_dir, "record_store")
     for layout, rows in ((PUBLISH, records), (RELAY, records.where(is_present("relay_ip")))):

@@ -40,14 +40,8 @@ def records_from_cells(cells: DataFrame) -> DataFrame:
     """
     qualifiers = {field: QUALIFIERS.get(field, field) for field in RECORD_FIELDS}
     newest = (
-        cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(list(qualifiers.values())))
-        .groupBy("row_key", "qualifier")
-        .agg(F.max(F.struct("written_at", "cell_value")).alias("cell"))
-    )
-    # By now a key has at most one cell per field.
-    row = F.map_from_entries(F.collect_list(F.struct("qualifier", "cell.cell_value")))
-    return (
-        newest.groupBy("row_key")
-        .agg(F.max("cell.written_at").alias("written_at"), row.alias("row"))
-        .select("row_key", "written_at", *(F.col("row")[name].alias(field) for field, name in qualifiers.items()))
+        F.expr(f"max_by(cell_value, written_at) FILTER (WHERE qualifier = '{qualifier}') AS {field}")
+        for field, qualifier in qualifiers.items()
     )
+    known = cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(list(qualifiers.values())))
+    return known.groupBy("row_key").agg(F.max("written_at").alias("written_at"), *newest)

@@ -33,9 +33,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_lines(messages: DataFrame, path: str) -> None:
-    """Replace a folder of text files with one line per non-null ``payload``, from which line breaks are removed."""
+    """Write a new folder of text files with one line per non-null ``payload``, from which line breaks are removed."""
     one_line = F.replace(F.replace("payload", F.lit("\r")), F.lit("\n"))
-    messages.where(F.col("payload").isNotNull()).select(one_line).write.mode("overwrite").text(path)
+    messages.where(F.col("payload").isNotNull()).select(one_line).write.text(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayscope.files import reads_at_most
+from relayscope.files import source_bytes
 from relayscope.functions.clock import DAY, MINUTE, minute_time
 from relayscope.functions.fields import is_present, text
 from relayscope.sources.layouts import SERVER_FIELDS
@@ -92,7 +92,7 @@ class ServerList:
 
     @classmethod
     def fixed(cls, lines: DataFrame) -> "ServerList":
-        return cls(server_lines(lines).select("relay_ip", *SERVER_FIELDS), reads_at_most(lines, BROADCAST_BYTES))
+        return cls(server_lines(lines).select("relay_ip", *SERVER_FIELDS), source_bytes(lines) <= BROADCAST_BYTES)
 
     @classmethod
     def reloading(
@@ -102,7 +102,7 @@ class ServerList:
         lines = all_editions(first_list, editions)
         listings = server_lines(lines).select("edition_at", "relay_ip", *SERVER_FIELDS)
         serving = edition_in_force(last_reload(F.col("minute"), slot), edition_times(editions))
-        return cls(listings, reads_at_most(lines, BROADCAST_BYTES), serving)
+        return cls(listings, source_bytes(lines) <= BROADCAST_BYTES, serving)
 
     def aggregated(self, *aggregates: Column, by: Sequence[Column] = ()) -> "ServerList":
         """The same list with each server's lines aggregated, optionally per further columns."""

@@ -7,7 +7,7 @@ written to the table ``set_aside`` as "overtaken".
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope.functions.clock import MINUTE, batch_minute, minute_time
@@ -63,16 +63,18 @@ class SettledBlame(BatchwiseJob):
         """Write what follows from the final verdicts of the windows ``first`` to ``last``, which may be none."""
 
     def process(self, batch: MicroBatch) -> None:
-        newest = dict(batch.messages.groupBy("log_name").agg(F.max(F.unix_seconds("arrived_at"))).collect())
-        clocks = [batch.advance(log.name, newest.get(log.name)) for log in (PUBLISH, RELAY)]
         before = batch.advance("settled", _BEFORE_ALL_MINUTES)
+        arrivals, newest = {log.name: Observation() for log in self.logs}, F.max(F.unix_seconds("arrived_at"))
+        logs = zip(Logs.split(batch.messages), arrivals.values())
+        publish, relay = (messages.observe(seen, newest.alias("newest")) for messages, seen in logs)
+        reports = self._placed(publish, PUBLISH, before, *sender_columns())
+        relays = self._placed(relay, RELAY, before, F.col("relay_ip"))
+        placed = materialize(reports.unionByName(relays, allowMissingColumns=True))
+
+        clocks = [batch.advance(name, seen.get["newest"]) for name, seen in arrivals.items()]
         passed = None if None in clocks else (min(clocks) - self.grace_seconds) // MINUTE - self.wait_minutes
         settled = batch.advance("settled", passed)
 
-        logs = Logs.split(batch.messages)
-        reports = self._placed(logs.publish, PUBLISH, before, *sender_columns())
-        relays = self._placed(logs.relay, RELAY, before, F.col("relay_ip"))
-        placed = materialize(reports.unionByName(relays, allowMissingColumns=True))
         rejected = placed.where(F.col("reason").isNotNull()).select("log_name", "message.*", "reason")
         waiting = batch.carried("waiting", _WAITING_SCHEMA)
         waiting = waiting.unionByName(placed.where(F.col("reason").isNull()).select(*waiting.columns))

@@ -60,6 +60,7 @@ def test_risks_come_from_the_saved_model_and_not_from_held_out_rates(spark, mess
     held_out = "SELECT row_key, bad FROM stored_records WHERE rate IS NOT NULL QUALIFY utc_day = max(utc_day) OVER ()"
     assert_same_rows(found[["row_key", "bad"]], ask(held_out, messy_dir))
     assert found.risk.between(0, 1).all()
+    assert area_under_roc(found.bad, found.risk) > 0.8, "one app sends most of the bad records in these tables"
 
     predict_bad_records(spark, other_last_day_dir, output)
     again = score_risk(read_history(spark, other_last_day_dir), f"{output}/risk_model")
@@ -96,6 +97,28 @@ def test_live_risks_depend_neither_on_later_messages_nor_on_the_cuts(spark, mess
     assert_same_rows(found, whole[whole.msg_id.isin(found.msg_id)])
 
 
+def test_a_session_that_stays_bad_is_told_from_one_that_stays_good(spark, tmp_path):
+    tables = Tables()
+    for minute in range(30):
+        for device, rate in {"weak": "0.8", "sound": "0.1", "garbled": "NaN", "null": "0.8"}.items():
+            tables.store(NOON, peer_id=device, session_id="1", time_ms=millis(at(minute)), send_rate=rate)
+            tables.report(minute, device, rate, session_id="2")
+    risks = rows_of(predict_next_report_stream(spark, tables.write(tmp_path)), "peer_id", "risk")
+    assert [(device, round(risk)) for device, risk in risks] == [("sound", 0)] * 30 + [("weak", 1)] * 30
+
+
+def test_a_steady_daily_pattern_is_forecast_whatever_the_last_day_brings(spark, tmp_path):
+    tables, pattern = Tables(), {("A", 0): 6, ("A", 1): 2, ("a", 0): 3, ("a", 1): 1}
+    for day in range(3):
+        for (room, hour), records in {**pattern, ("null", 5): 9}.items():
+            for _ in range(records):
+                tables.store(at(1440 * day + 60 * hour), server_machine_room=room)
+    tables.store(at(1440 * 3 + 300), server_machine_room="new")
+    found = rows_of(forecast_room_load(spark, tables.write(tmp_path)), "room", "hour_start", "forecast")
+    wanted = {(room, at(1440 * 3 + 60 * hour)): records for (room, hour), records in pattern.items()}
+    assert {(room, hour): forecast for room, hour, forecast in found if forecast} == pytest.approx(wanted)
+
+
 @pytest.mark.parametrize("scale, allowed", [("sf0.01", 1.1), ("sf0.1", 0.9)])
 def test_the_load_forecast_stands_up_to_repeating_yesterday(spark, scale, allowed):
     found = as_pandas(forecast_room_load(spark, shared_data(scale)))
@@ -128,6 +151,18 @@ def test_expected_rates_beat_the_overall_mean_on_the_held_out_day(spark):
     assert ((held_out.rate - held_out.expected_rate) ** 2).mean() < ((held_out.rate - overall) ** 2).mean()
 
 
+def test_an_untried_route_is_judged_by_the_same_isp_elsewhere(spark, tmp_path):
+    tables = Tables()
+    routes = {("x", "Oak", "A"): "0.1", ("x", "Oak", "B"): "7", ("y", "Oak", "A"): "0.9", ("y", "Oak", "B"): "-1"}
+    routes |= {("x", "Elm", "C"): "0.5", ("y", "Elm", "C"): "0.5", ("x", "Elm", "A"): "NaN"}
+    for (isp, city, room), rate in routes.items():
+        for _ in range(100):
+            tables.store(NOON, public_ip_isp=isp, public_ip_city=city, server_machine_room=room, send_rate=rate)
+    tables.store(at(1440), server_machine_room="A", send_rate="0.1")
+    best = recommend_rooms(spark, tables.write(tmp_path)).where("place = 1 AND train_records = 0")
+    assert rows_of(best, "isp_label", "room") == [("x--Elm", "A"), ("y--Elm", "B")]
+
+
 def test_every_label_ranks_every_room_without_using_held_out_rates(spark, messy_dir, other_last_day_dir):
     tried = """
         SELECT isp_label, room FROM stored_records WHERE $present(room) AND rate IS NOT NULL
@@ -166,6 +201,7 @@ def test_as_many_segments_occur_as_the_devices_allow(spark, tmp_path, bitrates,
     tables = Tables()
     for number, bitrate in enumerate(bitrates):
         tables.store(NOON, peer_id=f"d{number}", send_rate="0.1", bitrate=str(bitrate), framerate="25")
+    tables.store(NOON, peer_id="garbled", send_rate="0.9", bitrate="1.5", framerate="25")
     assert len(set(rows_of(segment_devices(spark, tables.write(tmp_path)), "segment"))) == segments
 
 

@@ -98,8 +98,8 @@ def test_a_backfill_replaces_the_hours_it_covers_and_no_others(spark, tmp_path,
     second.report(61, "d3", "0.1", "unlisted")
     second.report(61, "d3", "0.1", "unlisted")
     second.send(RELAY, NOON, "junk")
-    backfill_tables(spark, first, tmp_path, output)
-    assert rows_of(backfill_summary(backfill_tables(spark, second, tmp_path, output))) == [
+    backfill_tables(spark, first, tmp_path / "first", output)
+    assert rows_of(backfill_summary(backfill_tables(spark, second, tmp_path / "second", output))) == [
         ("2031-05-05-12", 1, 1, 1, 1, 1),
         ("2031-05-05-13", 4, 1, 4, 0, 0),
         ("unknown", 1, 1, 0, 0, 0),

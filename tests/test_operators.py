@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from relayscope.operators.components import smallest_connected
 from relayscope.operators.joins import join_records, join_upserts, path_counts
 from relayscope.operators.sequences import merge_runs, with_previous, with_running_totals
-from relayscope.operators.skew import arrival_slot, hot_keys, probe, spread_left_join
+from relayscope.operators.skew import arrival_slot, spread_left_join
 from relayscope.operators.sliding import between, each_window, nest, slide
 from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.messages import Logs
@@ -106,25 +106,27 @@ def test_components_follow_long_chains_and_stay_within_their_scope(spark):
 
 
 @pytest.fixture
-def shuffling(spark):
-    """A session whose joins always run as 16 tasks."""
+def shuffling(spark, monkeypatch):
+    """A session that treats every input as large: it is searched for hot values and shuffled over 16 tasks."""
+    monkeypatch.setattr("relayscope.operators.skew.MIN_PROBED_BYTES", 0)
     settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "16"}
     return session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
 
 
-def test_spreading_keeps_the_rows_of_a_left_join(shuffling):
+@pytest.mark.parametrize(
+    "hot_left, hot_right", [([], ["hot"]), (["hot", "alone"], []), (["hot", "alone"], ["hot", "rare"])]
+)
+def test_spreading_keeps_the_rows_of_a_left_join(shuffling, hot_left, hot_right):
     left = frame(shuffling, "key string, a int", [("hot", 1), ("hot", 1), ("rare", 2), ("alone", 3), (None, 4)])
-    right = frame(shuffling, "key string, b int", [("hot", number % 700) for number in range(4000)] + [("rare", None)])
-    assert hot_keys(probe(right), ["key"]) == ["hot"]
-    wanted = rows_of(left.join(right, "key", "left"))
-    for hot in (["hot"], ["hot", "rare"]):
-        assert rows_of(spread_left_join(left, right, ["key"], hot)) == wanted
+    right = frame(shuffling, "key string, b int", [("hot", number % 70) for number in range(100)] + [("rare", None)])
+    salted = left.withColumn("salt", F.hash("a")), right.withColumn("salt", F.hash("b"))
+    assert rows_of(spread_left_join(*salted, ["key"], hot_left, hot_right)) == rows_of(left.join(right, "key", "left"))
 
 
-def test_a_crowded_instant_is_cut_into_slots_that_keep_the_order(spark):
+def test_a_crowded_instant_is_cut_into_slots_that_keep_the_order(shuffling):
     crowded = F.col("id").between(20_000, 80_000)
     instant = F.timestamp_micros(F.when(crowded, 20_000).otherwise(F.col("id")) * 100)
-    messages = spark.range(100_000).select(F.col("id").alias("msg_id"), instant.alias("arrived_at"))
+    messages = shuffling.range(100_000).select(F.col("id").alias("msg_id"), instant.alias("arrived_at"))
     slot = arrival_slot(messages)
     assert messages.groupBy(slot).count().agg(F.max("count")).first()[0] <= 2**14
     found = with_previous(messages, [], ["arrived_at", "msg_id"], slot, F.col("msg_id"))
@@ -138,11 +140,12 @@ def copies(spark, folder, reports: int, relays: int) -> tuple[Logs, ServerList]:
         spark.range(size).toDF("msg_id").withColumns({"arrived_at": F.lit(NOON), "payload": F.lit(text)})
         for text, size in ((payload(PUBLISH, **fields), reports), (payload(RELAY, **fields), relays))
     )
-    return Logs(*logs), read_servers(spark, Tables().list_servers({"a1": "A"}).write(folder / "server list"))
+    return Logs(*logs), read_servers(spark, Tables().list_servers({"a1": "A"}).write(folder))
 
 
-def test_a_storm_of_relays_is_joined_by_many_tasks(shuffling, tmp_path):
-    joined = join_records(*copies(shuffling, tmp_path, reports=2, relays=8000))
+@pytest.mark.parametrize("reports, relays", [(2, 8000), (8000, 2)])
+def test_a_storm_on_either_log_is_joined_by_many_tasks(shuffling, tmp_path, reports, relays):
+    joined = join_records(*copies(shuffling, tmp_path, reports, relays))
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 16_000
     assert max(per_task.values()) < 16_000 / 3

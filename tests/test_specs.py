@@ -3,6 +3,7 @@
 import pytest
 
 from relayscope.catalog import JOBS
+from relayscope.operators import skew
 from relayscope.specs import has_spec
 from tests.support import assert_same_rows, expected, selected, session_with, shared_data, side_by_side
 
@@ -45,3 +46,11 @@ def test_shared_tables(name, shared_results):
 def test_empty_tables(name, empty_results):
     rows_without_input = 20 if name == "threshold_sweep" else 0
     assert empty_results[name].result().num_rows == rows_without_input
+
+
+@pytest.mark.parametrize("name", ["join_publish_relay", "roaming_devices", "bad_streaks_stream"])
+def test_odd_rows_when_many_values_count_as_hot(name, spark, messy_dir, monkeypatch):
+    settings = {"MIN_PROBED_BYTES": 0, "_SAMPLED_SHARE": 0.5, "_MIN_HOT_ROWS": 1, "_SLOT_ID_BITS": 1}
+    for setting, value in settings.items():
+        monkeypatch.setattr(skew, setting, value)
+    assert_same_rows(JOBS[name](spark, messy_dir), expected(name, messy_dir))
