@@ -52,6 +52,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         incidents.episode_impact,
         incidents.blame_escalations,
         incidents.bad_record_causes,
+        incidents.server_outages,
     ),
     "Blame over the stored records": (
         stored_blame.localize_from_store,
@@ -107,6 +108,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "The server list": (
         fleet.load_server_info,
         fleet.reconcile_servers,
+        fleet.suggest_server_rooms,
         fleet.server_history,
         fleet.stale_list_impact,
     ),

@@ -81,7 +81,11 @@ def solve_server_effects(links: DataFrame, penalty: float, tolerance: float) ->
 def server_device_effects(
     spark: SparkSession, data_dir: str, penalty: float = 10.0, tolerance: float = 0.0015
 ) -> DataFrame:
-    """How much each server and each device adds to the send rate, so no server is judged by the devices it gets."""
+    """How much each server and each device adds to the send rate, so no server is judged by the devices it gets.
+
+    One row per server and device. ``effect`` is relative to the overall mean rate, and ``penalty`` pulls it towards
+    0 where there are few records.
+    """
     links, totals = materialize_measuring(
         read_history(spark, data_dir)
         .where(is_present("peer_id", "relay_ip") & F.col("rate").isNotNull())

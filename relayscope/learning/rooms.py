@@ -93,7 +93,10 @@ def flag_unusual_hours(hours: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def learn_room_baselines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn each room's normal send rate into ``room_baselines`` and flag the last day's hours far above it."""
+    """Learn each room's normal send rate into ``room_baselines`` and flag the last day's hours far above it.
+
+    This catches decay that stays under the fixed limit. A room needs twelve earlier hours to get a baseline.
+    """
     hours, measured = materialize_measuring(
         read_history(spark, data_dir)
         .where(is_present("room") & F.col("rate").isNotNull())

@@ -36,7 +36,11 @@ _LAG_TOLERANCE_MS = 60_000
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how many device reports reach the blame rule, and why the others do not."""
+    """Per hour, how many device reports reach the blame rule, and why the others do not.
+
+    Each report counts once: as ``located`` if a relay of its minute has a room, ``no_room`` if none of those has,
+    ``other_minute`` if its relays all came in other minutes, and otherwise ``no_relay``.
+    """
     logs = read_logs(spark, data_dir)
     rooms = read_servers(spark, data_dir).aggregated(F.bool_or(is_present("server_machine_room")).alias("has_room"))
     reports = batched_messages(logs.publish, PUBLISH).select(*SAME_BATCH, F.lit(True).alias("is_report"))
@@ -173,7 +177,11 @@ def publish_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log and hour, how late messages arrive and how often clocks run ahead, with exact percentiles."""
+    """Per log and hour, how late messages arrive and how often clocks run ahead, with exact percentiles.
+
+    The lag is arrival minus event time. ``late`` and ``ahead`` count lags of over a minute either way. Use the
+    percentiles to choose how long a join should wait.
+    """
     logs = read_logs(spark, data_dir)
     lag = F.unix_millis("arrived_at") - F.unix_millis(event_time())
     timing = hour_start("arrived_at").alias("hour_start"), lag.alias("lag")
@@ -254,7 +262,10 @@ def send_rate_consistency(spark: SparkSession, data_dir: str, tolerance: float =
 
 
 def roaming_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices seen under several ISP labels within an hour: roaming or cloned, so blame may hit the wrong ISP."""
+    """Devices seen under several ISP labels within an hour: roaming or cloned, so blame may hit the wrong ISP.
+
+    ``main_label`` is the most frequent label, and ``switches`` counts the changes from one report to the next.
+    """
     keys, messages = ["hour_start", "peer_id"], read_table(spark, data_dir, "publish_log")
     reports = valid_messages(messages, PUBLISH).select(
         hour_start("arrived_at").alias("hour_start"),

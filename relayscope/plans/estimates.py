@@ -102,7 +102,10 @@ def approx_room_reach(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail send rates per room and day, to see how close each room runs to the limit."""
+    """Estimate median and tail send rates per room and day, to see how close each room runs to the limit.
+
+    Each quantile is a rate that really occurred, at most 0.1% of the ranks away from the true one.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("rate", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (

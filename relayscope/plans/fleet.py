@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relayscope.functions.fields import is_present
 from relayscope.sinks.tables import output_folder, replace_partitions, replace_table
 from relayscope.sources.layouts import RELAY, SERVER_FIELDS
 from relayscope.sources.messages import valid_messages
 from relayscope.sources.servers import all_editions, edition_in_force, edition_times, one_row_per_server
-from relayscope.sources.tables import read_table
+from relayscope.sources.tables import read_history, read_table
 
 
 def read_all_editions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,11 @@ def _traffic() -> list[Column]:
 
 
 def load_server_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed server, showing which are listed twice, in several rooms or in none."""
+    """One row per listed server, showing which are listed twice, in several rooms or in none.
+
+    ``status`` is "conflict", "no_room", "repeated" or "ok". The details all come from one of the server's lines, if
+    possible one with a room.
+    """
     status = (
         F.when(F.col("rooms") > 1, "conflict")
         .when(F.col("rooms") == 0, "no_room")
@@ -45,7 +50,10 @@ def load_server_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_servers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the server list with the traffic: servers that are active, unlisted or idle."""
+    """Compare the server list with the traffic: servers that are active, unlisted or idle.
+
+    Records of an unlisted server have no room, so it can fail without ever being blamed.
+    """
     relays = valid_messages(read_table(spark, data_dir, "relay_log"), RELAY)
     listed = one_row_per_server(read_table(spark, data_dir, "server_info"))
     status = F.when(F.col("listings").isNull(), "unlisted").when(F.col("messages").isNull(), "idle").otherwise("active")
@@ -66,8 +74,51 @@ def reconcile_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_server_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a room for each server that carries traffic but has none in the list, and so can never be blamed.
+
+    The ``basis`` is "history" if a stored record knows the server's room; the latest one counts. Failing that it is
+    "subnet", the commonest room among listed servers whose address differs only in the last part, or else null.
+    """
+    subnet = F.regexp_substr("relay_ip", F.lit(r"^([0-9]+\.){3}")).alias("subnet")
+    listed = (
+        one_row_per_server(read_table(spark, data_dir, "server_info"))
+        .select("relay_ip", F.col("server_machine_room").alias("room"))
+        .dropna()
+    )
+    neighbours = (
+        listed.groupBy(subnet, "room")
+        .count()
+        .groupBy("subnet")
+        .agg(F.min_by("room", F.struct(-F.col("count"), "room")).alias("by_subnet"))
+    )
+    remembered = (
+        read_history(spark, data_dir)
+        .where(is_present("relay_ip", "room"))
+        .join(listed, "relay_ip", "left_anti")
+        .groupBy("relay_ip")
+        .agg(F.max_by("room", F.struct("written_at", "row_key")).alias("by_history"))
+    )
+    bases = (F.when(F.col(f"by_{basis}").isNotNull(), basis) for basis in ("history", "subnet"))
+    return (
+        valid_messages(read_table(spark, data_dir, "relay_log"), RELAY)
+        .groupBy("relay_ip")
+        .agg(F.count("*").alias("messages"))
+        .join(listed, "relay_ip", "left_anti")
+        .join(remembered, "relay_ip", "left")
+        .select("*", subnet)
+        .join(neighbours, "subnet", "left")
+        .withColumns({"room": F.coalesce("by_history", "by_subnet"), "basis": F.coalesce(*bases)})
+        .select("relay_ip", "messages", "room", "basis")
+    )
+
+
 def stale_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that a never-refreshed server list puts into the wrong room, or into none."""
+    """The traffic that a never-refreshed server list puts into the wrong room, or into none.
+
+    Each relay message's room in the first list is compared with that in the edition in place when it arrived. One
+    row per server and pair of differing rooms.
+    """
     lines = read_all_editions(spark, data_dir)
     rooms = one_row_per_server(lines, "edition_at")
     stale = rooms.where(F.col("edition_at").isNull()).selectExpr("relay_ip", "server_machine_room AS stale_room")
@@ -119,5 +170,9 @@ def merge_editions(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def server_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the editions of the server list into a history of where each server stood, and from when to when."""
+    """Merge the editions of the server list into a history of where each server stood, and from when to when.
+
+    A version holds from ``valid_from`` to ``valid_to``, which are null at the open ends. ``ended_by`` tells whether
+    the next edition "changed" or "removed" the server.
+    """
     return merge_editions(read_all_editions(spark, data_dir), output_folder(spark, output_dir))

@@ -21,7 +21,10 @@ def _episode_span():
 
 
 def blame_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the blame lists into incidents with a start, an end and the quiet time since the entity's last one."""
+    """Fold the blame lists into incidents with a start, an end and the quiet time since the entity's last one.
+
+    An incident is an unbroken run of windows that blame the same entity; a single window without that blame ends it.
+    """
     verdicts = localize(slide(located_counts(spark, data_dir)))
     previous_end = F.lag("until").over(Window.partitionBy(*ENTITY).orderBy("episode_no"))
     return episodes(each_edge(verdicts)).select(
@@ -35,12 +38,19 @@ def blame_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blame_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments when blame spreads from a server to its room or a device to its ISP, or shrinks back."""
+    """The moments when blame spreads from a server to its room or a device to its ISP, or shrinks back.
+
+    ``direction`` is "widened" or "narrowed", and ``windows_before`` says how long the earlier verdict had held.
+    """
     return escalations(localize(slide(located_counts(spark, data_dir))))
 
 
 def episode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each incident by the devices, sessions and viewers that suffered, to rank what to fix first."""
+    """Measure each incident by the devices, sessions and viewers that suffered, to rank what to fix first.
+
+    An incident covers all of the entity's records in its windows. Devices and sessions count if one of theirs is
+    bad, and each such session adds the largest audience among its bad records.
+    """
     audience = text("session_id").alias("session_id"), typed("viewers", "int").alias("viewers")
     records = weighted_records(read_logs(spark, data_dir), read_servers(spark, data_dir), *sender_columns(), *audience)
     traffic = materialize(
@@ -94,3 +104,44 @@ def bad_record_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*sums("bad_records"), F.count_distinct("peer_id").alias("devices"))
         .withColumn("hour_share", F.col("bad_records") / F.sum("bad_records").over(Window.partitionBy("hour_start")))
     )
+
+
+def server_outages(spark: SparkSession, data_dir: str, min_records: int = 5) -> DataFrame:
+    """Every stretch in which a server had only bad records, and how long the blame rule took to notice.
+
+    A good record clears a server for a whole hour, so a busy one is blamed late or, if it recovers sooner, never.
+    ``blamed_at`` is the first window in which the outage made the server a suspect, or null. An outage ends with a
+    minute that holds a good record, or after an hour without any.
+    """
+    counts = path_counts(read_logs(spark, data_dir), read_servers(spark, data_dir), by_device=False)
+    in_time = Window.partitionBy("relay_ip").orderBy("minute")
+    minute, previous = F.col("minute"), F.lag("minute").over(in_time)
+    starts = F.lag("good_minute").over(in_time).isNotNull() | (minute - previous > WINDOW_MINUTES)
+    outages = (
+        located(counts)
+        .groupBy("relay_ip", "minute")
+        .agg(*sums("records", "bad_records"))
+        .withColumn("good_minute", F.when(F.col("bad_records") < F.col("records"), minute))
+        .withColumns(
+            {
+                "starts": starts,
+                "good_before": F.expr("lag(good_minute) IGNORE NULLS").over(in_time),
+                "good_after": F.expr("lead(good_minute) IGNORE NULLS").over(in_time),
+            }
+        )
+        .withColumn("outage", F.count_if("starts").over(in_time))
+        .where(F.col("good_minute").isNull())
+        .groupBy("relay_ip", "outage", "good_before", "good_after")
+        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"), *sums("bad_records"))
+        .where(F.col("bad_records") >= min_records)
+    )
+    uncleared = F.greatest("first", F.col("good_before") + WINDOW_MINUTES)
+    blamed = F.when(uncleared < F.least(F.col("last") + WINDOW_MINUTES, "good_after"), uncleared)
+    return outages.select(
+        "relay_ip",
+        minute_time("first").alias("first_batch"),
+        minute_time("last").alias("last_batch"),
+        "bad_records",
+        minute_time(blamed).alias("blamed_at"),
+        (blamed - F.col("first")).alias("delay_minutes"),
+    )

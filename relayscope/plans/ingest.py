@@ -15,12 +15,18 @@ from relayscope.sources.tables import read_logs, read_servers, read_table
 
 
 def parse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device reports as named, typed columns, with their key, event time and ISP label."""
+    """Device reports as named, typed columns, with their key, event time and ISP label.
+
+    One row per valid message, repeats included. A field that is missing or cannot be read as its type is null.
+    """
     return typed_messages(read_table(spark, data_dir, "publish_log"), PUBLISH)
 
 
 def parse_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay messages as named columns, with their key and event time."""
+    """Relay messages as named columns, with their key and event time.
+
+    One row per valid message, repeats included. All fields are text, and null if missing.
+    """
     return typed_messages(read_table(spark, data_dir, "relay_log"), RELAY)
 
 
@@ -44,19 +50,29 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def enrich_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each relay message with the room, province, city and ISP of its server, once per listing."""
+    """Each relay message with the room, province, city and ISP of its server, once per listing.
+
+    A message whose server is not in the list stays, with ``listed`` false.
+    """
     relays = valid_messages(read_table(spark, data_dir, "relay_log"), RELAY)
     enriched = read_servers(spark, data_dir).attach(relays)
     return enriched.select("msg_id", "arrived_at", "row_key", *RELAY_FIELDS, *SERVER_FIELDS, "listed")
 
 
 def join_publish_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 42-field records: each report with the relay messages of its own minute and their servers."""
+    """The 42-field records: each report with the relay messages of its own minute and their servers.
+
+    Fields are text as written. Repeats on any side multiply, a report without a relay stays once, and a relay
+    without a report is dropped; ``orphan_relays`` lists those.
+    """
     return join_records(read_logs(spark, data_dir), read_servers(spark, data_dir))
 
 
 def bad_records(spark: SparkSession, data_dir: str, threshold: float = BAD_RATE) -> DataFrame:
-    """Every joined record with a bad send rate, with the device, ISP, server and room it points to."""
+    """Every joined record with a bad send rate, with the device, ISP, server and room it points to.
+
+    Records without a relay or a room are included, although the blame rule never sees them.
+    """
     return (
         join_publish_relay(spark, data_dir)
         .where(is_bad(threshold=threshold))

@@ -83,22 +83,37 @@ def blame_between(
 
 
 def server_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, each server's records and the active servers of its room, over all records and over bad ones."""
+    """Per window, each server's records and the active servers of its room, over all records and over bad ones.
+
+    One row per window, ``subset`` and server. A server seen in several rooms is shown in the smallest, but counts in
+    ``room_servers`` of each.
+    """
     return rollup(_server_rows(spark, data_dir), SERVERS).withColumnsRenamed(_SERVER_NAMES)
 
 
 def server_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first stage with its evidence: whether a server with bad records, its room or nothing is to blame."""
+    """The first stage with its evidence: whether a server with bad records, its room or nothing is to blame.
+
+    One row per window and such server. ``verdict`` is "room" or "ip" if all its records are bad, and otherwise null.
+    """
     return verdicts_with_evidence(_server_rows(spark, data_dir), SERVERS).withColumnsRenamed(_SERVER_NAMES)
 
 
 def device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, each device's unexplained records and the active devices of its ISP, all and bad."""
+    """Per window, each device's unexplained records and the active devices of its ISP, all and bad.
+
+    One row per window, ``subset`` and device. A roaming device is shown under its smallest label, but counts in
+    ``isp_devices`` of each.
+    """
     return rollup(_device_rows(spark, data_dir), DEVICES).withColumnsRenamed(_DEVICE_NAMES)
 
 
 def device_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second stage with its evidence: whether a device with bad records, its ISP or nothing is to blame."""
+    """The second stage with its evidence: whether a device with bad records, its ISP or nothing is to blame.
+
+    Only records that the first stage leaves are counted. ``verdict`` is "isp" or "cid" if all those of the device
+    are bad, and otherwise null.
+    """
     return verdicts_with_evidence(_device_rows(spark, data_dir), DEVICES).withColumnsRenamed(_DEVICE_NAMES)
 
 
@@ -138,7 +153,10 @@ def nested_window_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that no blamed room or server explains, each judged in the clock hour in which it arrived."""
+    """The records that no blamed room or server explains, each judged in the clock hour in which it arrived.
+
+    They are the input for any study of devices and ISPs. Good records of a blamed room are left out as well.
+    """
     joined = join_records(read_logs(spark, data_dir), read_servers(spark, data_dir)).select(
         hour_start("arrived_at").alias("hour_start"),
         "msg_id",
@@ -155,7 +173,10 @@ def residual_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_length_sweep(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (15, 30, 60, 120)) -> DataFrame:
-    """How early, how long and how steadily each entity is blamed under windows of different lengths."""
+    """How early, how long and how steadily each entity is blamed under windows of different lengths.
+
+    Per length and entity, ``windows`` counts the windows that blame it and ``episodes`` their unbroken runs.
+    """
     counts = located_counts(spark, data_dir).withColumn("window_minutes", F.explode(F.lit(list(lengths))))
     verdicts = localize(slide(counts, F.col("window_minutes")), scope=("window_minutes", "block"))
     keys = ("window_minutes", *ENTITY)

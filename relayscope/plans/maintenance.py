@@ -63,7 +63,10 @@ def fill_server_cells(table: RecordTable, editions: DataFrame) -> DataFrame:
 
 
 def repair_server_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill in the room and server details of records that were stored while their server was not listed."""
+    """Fill in the room and server details of records that were stored while their server was not listed.
+
+    Returns the records that have a server but lacked a room, and whether some edition of the list ``repaired`` them.
+    """
     table = working_copy(spark, data_dir, output_folder(spark, output_dir))
     return fill_server_cells(table, read_all_editions(spark, data_dir))
 

@@ -36,7 +36,11 @@ def _exact(name: str) -> Column:
 
 
 def isp_room_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the paths from each ISP to each room, to find poor links that neither side shows alone."""
+    """Compare the paths from each ISP to each room, to find poor links that neither side shows alone.
+
+    A path's ``bad_share`` stands beside that of the same ISP in all other rooms and that of all other ISPs in the
+    same room. ``cross_network_records`` went to a server on another ISP's network.
+    """
 
     def share_of_others(shared: str) -> Column:
         frame = Window.partitionBy(shared)
@@ -62,7 +66,10 @@ def isp_room_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily quality from the whole service (``depth`` 0) down to ISP, province and city, with subtotals."""
+    """Daily quality from the whole service (``depth`` 0) down to ISP, province and city, with subtotals.
+
+    A column that a depth does not use is null. Records that lack a value form a group under empty text.
+    """
     per_device = (
         read_history(spark, data_dir)
         .groupBy("utc_day", *(text_or_empty(name).alias(name) for name in _REGION), text("peer_id").alias("peer_id"))
@@ -84,7 +91,10 @@ def _depth(columns: tuple[str, ...]) -> Column:
 
 
 def server_outliers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Each day's servers that do worst against the rest of their room, by a two-proportion z-test."""
+    """Each day's servers that do worst against the rest of their room, by a two-proportion z-test.
+
+    This finds servers that are merely worse than their peers, which the blame rule passes over.
+    """
     room = Window.partitionBy("utc_day", "room")
     of_peers = {f"peer_{name}": _of_others(name, room) for name in ("records", "bad_records")}
     own, peers = F.col("records"), F.col("peer_records")
@@ -106,7 +116,10 @@ def server_outliers(spark: SparkSession, data_dir: str, places: int = 10) -> Dat
 
 
 def room_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's hourly share of bad records against its previous 24 hours and the same hour a day before."""
+    """Each room's hourly share of bad records against its previous 24 hours and the same hour a day before.
+
+    Hours without records give no row but count as time passed. A comparison without records is null.
+    """
     by_hour = Window.partitionBy("room").orderBy(time_slot("hour_start", HOUR))
     return (
         read_history(spark, data_dir)
@@ -124,7 +137,10 @@ def room_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_return_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's traffic by the relay's result code, and which codes go with bad send rates."""
+    """Each room's traffic by the relay's result code, and which codes go with bad send rates.
+
+    ``bad_lift`` is a code's share of bad records over that of its room. No code is assumed to mean success.
+    """
     room = Window.partitionBy("room")
     return (
         read_history(spark, data_dir)

@@ -25,7 +25,11 @@ def event_slot() -> Column:
 
 
 def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's span, send rate, longest bad stretch, audience and number of servers."""
+    """Each session's span, send rate, longest bad stretch, audience and number of servers.
+
+    Records are ordered by the device's clock. ``longest_bad_run`` is ended by any record that is not bad, but not by
+    a pause.
+    """
     records = session_records(read_history(spark, data_dir))
     totals = records.groupBy(*SESSION).agg(
         F.min("event_time").alias("started_at"),
@@ -47,7 +51,11 @@ def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pair of rooms, whether moving a session to another server cures or causes bad send rates."""
+    """Per pair of rooms, whether moving a session to another server cures or causes bad send rates.
+
+    A handover is two successive records of a session on different servers. It ``cured`` the session if only the
+    first is bad, and ``spoiled`` it if only the second is.
+    """
     records = (
         session_records(read_history(spark, data_dir))
         .where(is_present("relay_ip", "room") & F.col("rate").isNotNull())
@@ -69,7 +77,11 @@ def server_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sessions each server carried at once at its busiest, to tell overload from breakage."""
+    """How many sessions each server carried at once at its busiest, to tell overload from breakage.
+
+    A session stays on a server from its first to its last record there. ``bad_at_peak`` counts the stays at the
+    earliest peak that had a bad record at any time.
+    """
     stays = (
         session_records(read_history(spark, data_dir))
         .where(is_present("relay_ip"))

@@ -61,5 +61,9 @@ def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
 
 
 def group_sizes_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct servers per room and devices per ISP label in every sliding hour, counted in SQL."""
+    """The distinct servers per room and devices per ISP label in every sliding hour, counted in SQL.
+
+    ``members`` counts those with any record in the window and ``bad_members`` those with a bad one. Nothing is
+    dropped for blame here.
+    """
     return run_sql(spark, data_dir, GROUP_SIZES_PER_WINDOW)

@@ -35,25 +35,40 @@ def localize_from_store(spark: SparkSession, data_dir: str, output_dir: str | No
 def localize_tolerant(
     spark: SparkSession, data_dir: str, min_records: int = 5, min_bad_share: float = 0.9
 ) -> DataFrame:
-    """Hourly blame that tolerates noise: one good record does not clear a suspect, nor one bad record make one."""
+    """Hourly blame that tolerates noise: one good record does not clear a suspect, nor one bad record make one.
+
+    A suspect needs ``min_records`` records in the hour, at least ``min_bad_share`` of them bad. The rest of the rule
+    is unchanged.
+    """
     test = SuspectTest(min_records, Fraction(str(min_bad_share)))
     return hourly_blame.localize(_hourly_counts(spark, data_dir), test)
 
 
 def localize_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the hourly blame on what remains, to uncover faults hidden by the good records of a blamed ISP."""
+    """Repeat the hourly blame on what remains, to uncover faults hidden by the good records of a blamed ISP.
+
+    Each pass drops all records of whatever it blames. ``round_no`` is the pass that blamed an entity; the first
+    gives the rows of ``localize_from_store``.
+    """
     blamed = hourly_blame.localize_repeatedly(_hourly_counts(spark, data_dir))
     return blamed.select("hour_start", "kind", "entity", "round_no", "records", "bad_records")
 
 
 def greedy_top_causes(spark: SparkSession, data_dir: str, picks: int = 5, min_bad_share: float = 0.9) -> DataFrame:
-    """Each hour's few causes that together explain the most bad records, with all four kinds on equal terms."""
+    """Each hour's few causes that together explain the most bad records, with all four kinds on equal terms.
+
+    An entity can be picked if ``min_bad_share`` of its remaining records are bad. Its records are then dropped and
+    all others are judged afresh.
+    """
     test = SuspectTest(min_bad_share=Fraction(str(min_bad_share)))
     return hourly_blame.greedy_causes(_hourly_counts(spark, data_dir), picks, test)
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """Per kind, the entities that the hourly blame names most persistently."""
+    """Per kind, the entities that the hourly blame names most persistently.
+
+    They are ranked by the days on which they were blamed, then by the hours and then by their bad records.
+    """
     persistence = F.desc("blamed_days"), F.desc("blamed_hours"), F.desc("bad_records"), "entity"
     offenders = (
         hourly_blame.localize(_hourly_counts(spark, data_dir))

@@ -189,7 +189,10 @@ def device_state_stream(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def device_spells_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the device reports and cut them into spells of continuous sending, to show time online."""
+    """Replay the device reports and cut them into spells of continuous sending, to show time online.
+
+    A gap of over five minutes by the device's own clock ends a spell, so many short ones mean reconnects.
+    """
     return replay(DeviceSpells(spark, output_folder(spark, output_dir)), data_dir)
 
 

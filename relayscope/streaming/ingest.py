@@ -80,6 +80,9 @@ def records_per_edition(joined: DataFrame) -> DataFrame:
 
 
 def refresh_servers_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the logs with the daily reload of the server list, and count the records that each edition served."""
+    """Replay the logs with the daily reload of the server list, and count the records that each edition served.
+
+    ``edition_at`` is null for the first list. An edition that is superseded before a reload never serves.
+    """
     servers = ServerSource(read_table(spark, data_dir, "server_info"), table_path(data_dir, "server_editions"))
     return records_per_edition(replay(JoinedRecordLog(spark, output_folder(spark, output_dir), servers), data_dir))

@@ -132,7 +132,10 @@ def _new_monitor(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def monitor_send_rate_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the logs through the live monitor and return its four blame lists as they stand at the end."""
+    """Replay the logs through the live monitor and return its four blame lists as they stand at the end.
+
+    They hold the blame for the hour that ends at ``run_time``, the end of the last minute with a message.
+    """
     return replay(_new_monitor(spark, data_dir, output_dir), data_dir)
 
 

@@ -72,5 +72,8 @@ class PairAcrossBatches(LiveJob):
 
 
 def join_across_batches_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the logs and pair reports with relays up to ten minutes apart, so short delays lose no match."""
+    """Replay the logs and pair reports with relays up to ten minutes apart, so short delays lose no match.
+
+    ``same_batch`` marks the pairs that the same-minute join finds too. A report without a relay appears once.
+    """
     return replay(PairAcrossBatches(spark, output_folder(spark, output_dir)), data_dir)

@@ -166,12 +166,19 @@ class EventTimeBlame(SettledBlame):
 
 
 def blame_alerts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the logs and return one alert for each time an entity enters or leaves a blame list."""
+    """Replay the logs and return one alert for each time an entity enters or leaves a blame list.
+
+    ``alert`` is "raised" or "cleared". What is still blamed in the last minute of the logs stays open.
+    """
     servers = ServerSource(read_table(spark, data_dir, "server_info"))
     return replay(BlameAlerts(spark, output_folder(spark, output_dir), servers), data_dir)
 
 
 def localize_event_time_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the logs and blame by when things happened, setting aside late messages and wrong clocks."""
+    """Replay the logs and blame by when things happened, setting aside late messages and wrong clocks.
+
+    Reports and relays pair whatever minutes they arrived in, provided both came within ten minutes of their event
+    time.
+    """
     servers = ServerSource(read_table(spark, data_dir, "server_info"))
     return replay(EventTimeBlame(spark, output_folder(spark, output_dir), servers), data_dir)

@@ -52,5 +52,8 @@ class SilentServers(BatchwiseJob):
 
 
 def silent_servers_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the relay messages and return every time that a server fell silent for over an hour."""
+    """Replay the relay messages and return every time that a server fell silent for over an hour.
+
+    ``back_at`` is null if the server is still silent when the log ends.
+    """
     return replay(SilentServers(spark, output_folder(spark, output_dir)), data_dir)

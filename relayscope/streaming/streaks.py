@@ -94,5 +94,9 @@ class BadStreaks(BatchwiseJob):
 
 
 def bad_streaks_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the device reports and return every streak of three or more bad reports in a session."""
+    """Replay the device reports and return every streak of three or more bad reports in a session.
+
+    ``alert_at`` is when the third one arrived. A report that is not bad, or a pause of over ten minutes, ends a
+    streak.
+    """
     return replay(BadStreaks(spark, output_folder(spark, output_dir)), data_dir)

@@ -16,8 +16,8 @@ from relayscope.session import get_session
 from relayscope.sources.tables import TABLE_SCHEMAS, table_path
 from relayscope.specs import spec_sql, with_definitions
 
-# Short runs never earn back the time of the optimising compiler, and Hadoop starts a process for each local file.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+# Hadoop starts a process for each local file that it writes, and vfork is the cheapest way to do that.
+_JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
 
 
 def start_session(folder: Path) -> SparkSession:

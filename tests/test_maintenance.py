@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relayscope.plans.backfill import backfill, backfill_summary, rebuild_log_files
-from relayscope.plans.fleet import merge_editions, read_all_editions
+from relayscope.plans.fleet import merge_editions, read_all_editions, suggest_server_rooms
 from relayscope.plans.ingest import minute_counts, quarantine_messages
 from relayscope.plans.maintenance import expire_old_records, repair_late_relays, repair_server_cells
 from relayscope.sinks.tables import write_lines
@@ -62,6 +62,19 @@ def test_editions_can_be_merged_late_and_twice(spark, messy_dir, output):
     assert_same_rows(history, expected("server_history", messy_dir))
 
 
+def test_rooms_are_suggested_from_history_before_the_subnet(spark, tmp_path):
+    tables = Tables().list_servers({"192.0.2.1": "A", "192.0.2.2": "B", "192.0.2.3": "B", "192.0.2.4": "null"})
+    for server in ("192.0.2.1", "192.0.2.4", "192.0.2.5", "198.51.100.1"):
+        tables.report(0, "d1", "0.1", server)
+    for minute, room in enumerate(["old", "C", ""]):
+        tables.store(at(minute), relay_ip="192.0.2.5", server_machine_room=room)
+    assert rows_of(suggest_server_rooms(spark, tables.write(tmp_path))) == [
+        ("192.0.2.4", 1, "B", "subnet"),
+        ("192.0.2.5", 1, "C", "history"),
+        ("198.51.100.1", 1, None, None),
+    ]
+
+
 def test_quarantine_accounts_for_every_message(spark, messy_dir, output):
     quarantine_messages(spark, messy_dir, output)
     wanted = """
