@@ -66,7 +66,7 @@ def episode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     covered = (
         traffic.select("*", each_entity(), block_of(F.col("minute")).alias("block"))
-        .join(incidents, [*ENTITY, "block"])
+        .join(materialize(incidents), [*ENTITY, "block"])
         .where(F.col("minute").between(oldest_batch, newest_batch))
     )
 

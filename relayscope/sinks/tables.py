@@ -1,6 +1,6 @@
 """Tables that are replaced as a whole, by partition or by micro-batch."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relayscope import files
 from relayscope.functions.clock import utc_day
-from relayscope.scratch import new_scratch_folder
+from relayscope.scratch import materialize, new_scratch_folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -76,17 +76,20 @@ class BatchLog:
         """Store the rows of one batch and read them back."""
         return replace_table(rows, self.folder(batch_id))
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of the given batches; the other folders are then not even listed."""
         return self._read_numbered(batch_ids).drop("batch")
 
-    def read_latest(self, period: str, batch_ids: Iterable[int] | None = None) -> DataFrame:
+    def read_latest(self, period: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Like ``read``, but where several batches hold the same value of ``period``, only the last counts."""
         rows = self._read_numbered(batch_ids)
-        latest = rows.groupBy(period).agg(F.max("batch").alias("batch"))
+        if batch_ids is not None and len(batch_ids) == 1:
+            return rows.drop("batch")
+        # Only as a table is this known to be small, which spares ``rows`` a shuffle.
+        latest = materialize(rows.groupBy(period).agg(F.max("batch").alias("batch")))
         return rows.join(latest, [period, "batch"], "left_semi").select(*rows.columns).drop("batch")
 
-    def _read_numbered(self, batch_ids: Iterable[int] | None) -> DataFrame:
+    def _read_numbered(self, batch_ids: Sequence[int] | None) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
         if batch_ids is None:
             return read_if_present(self.spark, self.path, schema)

@@ -76,10 +76,12 @@ class MinutewiseJob(BatchwiseJob):
         span, minute = Observation(), batch_minute("arrived_at")
         observed = batch.messages.observe(span, F.min(minute).alias("first"), F.max(minute).alias("last"))
         self.archive.write(observed, batch.id)
-        first, last = span.get["first"], batch.advance("newest_minute", span.get["last"])
+        last = batch.advance("newest_minute", span.get["last"])
         files.write_json(self.spark, self._mark(batch.id), last)
-        if first is None:
+        if last is None:
             return
+        # A batch without messages repeats the newest minute, so that later batches find its folders.
+        first = last if span.get["first"] is None else span.get["first"]
         archived = self.archive.read(self.batches_since(first, batch.id))
         messages = archived.where(F.col("arrived_at") >= minute_time(F.lit(first - 1)))
         self.update(Minutes(batch.id, first, last, messages, self.archive.read([batch.id]), self.servers.load()))

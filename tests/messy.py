@@ -54,6 +54,7 @@ BURSTS = [
     (range(705, 735), {"A", "s5", "factory"}),
     (range(1585, 1620), {"s4", "cam2", "🎥"}),
 ]
+ONLY_JUNK_AT = at(157.3)
 LOGS_END = at(1620)
 
 
@@ -64,6 +65,8 @@ def messy_tables(seed: int = 7) -> Tables:
         for minute in minutes:
             for _ in range(random.choice([0, 2, 4, 6, 9])):
                 _add_report(tables, random, at(minute) + random.choice(IN_MINUTE), faulty)
+    for layout in (PUBLISH, RELAY):
+        tables.send(layout, ONLY_JUNK_AT, "junk")
     tables.send(RELAY, LOGS_END + 2 * _MINUTE, "junk")
     _add_store(tables, random)
     return tables

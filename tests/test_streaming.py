@@ -43,8 +43,8 @@ WITHOUT_SERVERS = {
     "device_spells_stream": DeviceSpells,
 }
 
-# Twice within one minute of the reload slot, then within the next hour and just before the end.
-CUTS = [int(millis(at(minute))) * 1000 for minute in (157.25, 157.75, 170, 260.5, 1610.25)]
+# The first two cut a batch of nothing but junk out of a minute of the reload slot.
+CUTS = [int(millis(at(minute))) * 1000 for minute in (157.25, 157.35, 170, 260.5, 1610.25)]
 
 
 def new_job(spark, name, data_dir, output):
@@ -137,6 +137,15 @@ def test_the_four_lists_are_replaced_even_when_empty(spark, output, tables, serv
         assert rows_of(spark.read.parquet(f"{output}/blamed_{name}"), column) == []
 
 
+def test_batches_without_messages_leave_no_gap(spark, output, tables, servers):
+    job = RoomTraffic(spark, output, servers)
+    for minute in (0, 0.5):
+        step(job, tables)
+        tables.report(minute, "d1", "0.9", "a1")
+        step(job, tables)
+    assert rows_of(job.result(), "window_end", "records") == [(at(end), 2) for end in range(1, 61)]
+
+
 def test_an_edition_added_while_the_job_runs_serves_from_the_next_reload(spark, tmp_path, output, tables):
     editions = str(tmp_path / "editions")
     job = JoinedRecordLog(spark, output, ServerSource(tables.table(spark, "server_info"), editions))
