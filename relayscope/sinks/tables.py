@@ -41,11 +41,14 @@ def write_lines(messages: DataFrame, path: str) -> None:
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the partitions for which there are rows, leave the others alone and read the whole table back."""
     # Rebalancing gathers each partition into few files and still splits one that is too large for a task.
-    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    _overwrite_partitions(rows.hint("rebalance", column), path, column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def replace_period(rows: DataFrame, path: str, time: str, first: datetime, last: datetime) -> None:
     """In a table partitioned by ``utc_day``, replace the rows whose ``time`` lies from ``first`` to ``last``."""
     spark = rows.sparkSession
@@ -53,8 +56,9 @@ def replace_period(rows: DataFrame, path: str, time: str, first: datetime, last:
     first_day, last_day = (moment.astimezone(timezone.utc).date() for moment in (first, last))
     on_border = F.col("utc_day").isin(first_day, last_day) & ~F.col(time).between(first, last)
     kept = read_if_present(spark, path, rows.schema.toDDL()).where(on_border)
-    written = Observation()
-    replace_partitions(rows.unionByName(kept).observe(written, F.collect_set("utc_day").alias("days")), path, "utc_day")
+    # The days are observed after the shuffle; adaptive execution discards what lies before an empty one.
+    written, merged = Observation(), rows.unionByName(kept).hint("rebalance", "utc_day")
+    _overwrite_partitions(merged.observe(written, F.collect_set("utc_day").alias("days")), path, "utc_day")
 
     # A partition overwrite does not touch a day that is left without any row.
     folders = (name for name in files.names_in(spark, path) if name.startswith("utc_day="))

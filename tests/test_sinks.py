@@ -98,6 +98,8 @@ def test_replacing_a_period_keeps_the_rest_and_clears_days_left_empty(spark, out
     load(10, 2880, 2, [11])
     found = rows_of(spark.read.parquet(output), "time", "value")
     assert found == [(at(0), 1), (at(11), 2), (at(2890), 1), (at(5000), 1)]
+    load(5000, 5000, 3, [])
+    assert rows_of(spark.read.parquet(output), "time", "value") == found[:-1]
 
 
 def test_cell_files_are_sorted_disjoint_and_give_the_records_back(spark, messy_dir, output):
