@@ -4,6 +4,8 @@ A *minute number* counts whole minutes since the epoch. Batches and windows are
 number of their end, so the batch ``m`` lies in the hour-long windows ``m`` to ``m + 59``.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def day_start(day: date | None) -> Column:
+    """The instant at which a UTC day begins. Unlike a filter on ``utc_day``, one on this reaches the scan."""
+    return F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")).cast("bigint") * DAY)
+
+
 def utc_text(instant: Column | str) -> Column:
     """``instant`` as UTC text, ``yyyy-MM-dd HH:mm:ss``."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

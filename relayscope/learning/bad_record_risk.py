@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import count_records, sums
-from relayscope.functions.clock import HOUR, hour_of_day, time_slot
+from relayscope.functions.clock import HOUR, day_start, hour_of_day, time_slot
 from relayscope.functions.fields import text_or_empty
 from relayscope.learning.logistic import LogisticModel
 from relayscope.scratch import materialize, materialize_measuring, scratch_scope
@@ -89,7 +89,7 @@ def predict_bad_records(spark: SparkSession, data_dir: str, output_dir: str | No
     """Learn the risk of a bad report from all days but the last, save it as ``risk_model`` and score the last day."""
     model_dir = f"{output_folder(spark, output_dir)}/risk_model"
     history = read_history(spark, data_dir).where(F.col("rate").isNotNull())
-    last_day = F.lit(history.agg(F.max("utc_day")).first()[0])
+    held_out = F.col("written_at") >= day_start(history.agg(F.max("utc_day")).first()[0])
     with scratch_scope(spark):
-        train_risk_model(history.where(F.col("utc_day") < last_day), model_dir)
-    return score_risk(history.where(F.col("utc_day") == last_day), model_dir).select("row_key", "bad", "risk")
+        train_risk_model(history.where(~held_out), model_dir)
+    return score_risk(history.where(held_out), model_dir).select("row_key", "bad", "risk")

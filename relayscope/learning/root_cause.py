@@ -67,14 +67,18 @@ def _weigh_side(paths: DataFrame, stage: Stage, model: FaultModel) -> DataFrame:
     Also relearns the priors of this side's two kinds.
     """
     group, prior = ["hour_start", stage.group], F.lit(model.prior_odds(stage.member_kind))
+    # With the null filter that the join below would add anyway, both of its sides share one pass over the paths.
     members = (
-        paths.groupBy(*group, stage.member)
+        paths.where(F.col("hour_start").isNotNull() & F.col(stage.group).isNotNull())
+        .groupBy(*group, stage.member)
         .agg(*sums("records", "bad_records", "evidence"))
         .withColumn("member_odds", prior + F.col("evidence"))
     )
     for_group = F.col("evidence") + _softplus(prior) - _softplus(F.col("member_odds"))
     groups = members.groupBy(*group).agg(
-        (F.sum(for_group) + model.prior_odds(stage.group_kind)).alias("group_odds"), F.count("*").alias("members")
+        (F.sum(for_group) + model.prior_odds(stage.group_kind)).alias("group_odds"),
+        F.count("*").alias("members"),
+        F.struct(*sums("records", "bad_records")).alias("group_counts"),
     )
     group_faulty = sigmoid(F.col("group_odds"))
     beliefs, seen = materialize_measuring(
@@ -115,17 +119,13 @@ def _probabilities(beliefs: DataFrame, stage: Stage, model: FaultModel) -> DataF
     """One row per entity. A member seen in several groups gets the mean over its records."""
     group_faulty = sigmoid(F.col("group_odds"))
     member_faulty = group_faulty * model.priors[stage.member_kind] + (1 - group_faulty) * sigmoid(F.col("member_odds"))
-    groups, members = (
-        beliefs.groupBy("hour_start", F.lit(kind).alias("kind"), F.col(column).alias("entity")).agg(
-            *sums("records", "bad_records"),
-            F.least(F.sum(faulty * F.col("records")) / F.sum("records"), F.lit(1.0)).alias("probability"),
-        )
-        for kind, column, faulty in (
-            (stage.group_kind, stage.group, group_faulty),
-            (stage.member_kind, stage.member, member_faulty),
-        )
+    groups = beliefs.select("hour_start", F.lit(stage.group_kind), stage.group, "group_counts.*", group_faulty)
+    member = F.lit(stage.member_kind).alias("kind"), F.col(stage.member).alias("entity")
+    members = beliefs.groupBy("hour_start", *member).agg(
+        *sums("records", "bad_records"),
+        F.least(F.sum(member_faulty * F.col("records")) / F.sum("records"), F.lit(1.0)).alias("probability"),
     )
-    return groups.unionByName(members)
+    return members.union(groups.distinct())
 
 
 def infer_faults(counts: DataFrame, sweeps: int = 4) -> tuple[DataFrame, FaultModel]:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayscope.functions.clock import utc_day
+from relayscope.functions.clock import day_start, utc_day
 from relayscope.functions.fields import is_bad, is_present, text, text_or_empty
 from relayscope.operators.joins import join_upserts
 from relayscope.plans.fleet import read_all_editions
@@ -126,7 +126,7 @@ def expire(table: RecordTable, summary_path: str, keep_days: int) -> None:
     first_day, last_day = records.agg(utc_day(F.min("written_at")), utc_day(F.max("written_at"))).first()
     if first_day is None or last_day - first_day < timedelta(days=keep_days):
         return
-    expired = utc_day("written_at") <= last_day - timedelta(days=keep_days)
+    expired = F.col("written_at") < day_start(last_day - timedelta(days=keep_days - 1))
     replace_partitions(daily_server_totals(records.where(expired)), summary_path, "utc_day")
     table.rewrite(lambda rows: rows.where(~expired))
     table.vacuum()
