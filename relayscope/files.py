@@ -35,15 +35,19 @@ def source_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def write_json(spark: SparkSession, path: str, value) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, target = hadoop_path(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value) -> None:
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
 def read_json(spark: SparkSession, path: str):
     """Read what ``write_json`` wrote; None if the file is absent or its writer died before closing it."""
     system, target = hadoop_path(spark, path)

@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and
 long chains collapse in a polylogarithmic number of passes. A node's neighbours are reached through an aggregate
-and a join, never gathered, so a hub is split like any other hot join key.
+and a join by lanes, never gathered, so the edges of a hub are spread over all tasks.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relayscope.operators.lanes import spread_lookup, with_group_totals
 from relayscope.scratch import materialize_measuring
 
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node around it. ``moved`` marks changed edges."""
     smallest = edges.groupBy(*scope, F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    return edges.join(smallest, [*scope, "parent"], "left").select(
+    return spread_lookup(edges, smallest, [*scope, "parent"], "node", "left").select(
         *scope,
         "node",
         F.coalesce("grandparent", "parent").alias("parent"),
@@ -26,10 +27,9 @@ def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy(*scope, "node").agg(F.min("parent").alias("smallest"))
     stays = F.col("parent") == F.col("smallest")
     return (
-        edges.join(smallest, [*scope, "node"], "left")
+        with_group_totals(edges, [*scope, "node"], "parent", smallest=F.min("parent"))
         .select(
             *scope,
             F.when(stays, F.col("node")).otherwise(F.col("parent")).alias("node"),

@@ -6,7 +6,7 @@ from facts whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -27,13 +27,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """Make a fresh folder, removed at the end of the enclosing ``scratch_scope`` or of the application."""
+def new_scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """Make a fresh folder, removed at the end of the enclosing ``scratch_scope`` or of the application.
+
+    A ``lasting`` one always stays until the application ends.
+    """
     folder = f"{_shared_folder(spark)}/relayscope-{uuid.uuid4().hex}"
     system, target = hadoop_path(spark, folder)
     system.mkdirs(target)
     made_in_scope = _scope.get()
-    if made_in_scope is None:
+    if lasting or made_in_scope is None:
         system.deleteOnExit(target)
     else:
         made_in_scope.append(folder)
@@ -67,3 +70,12 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, and remove the scratch tables that it made on the way."""
+    path = f"{new_scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
