@@ -4,8 +4,8 @@ See Garg et al., "Counterfactual Fairness in Text Classification through Robustn
 targets, so a plain classifier learns to flag the names themselves. Here each labelled sentence with an identity term
 is paired with copies in which the terms are swapped, and the squared change of the logit is added to the loss.
 
-The model is a sparse logistic regression on the words and word stems that a text contains. It is fitted on a bounded
-sample and then scores every whole text in one pass without a shuffle.
+The model is a sparse logistic regression on the words and word stems that a text contains. No weight is negative, so
+padding cannot hide abuse. It is fitted on a bounded sample and scores every whole text in one pass without a shuffle.
 """
 
 import re
@@ -53,18 +53,22 @@ _IDENTITY_TERM = re.compile(rf"(?i)\b(?:{'|'.join(_KIND_OF_TERM)})\b")
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _STEM_LENGTHS = (4, 6)
 
+_LASSO, _RIDGE = 0.1, 0.02
+_TOLERANCE = 0.02
+_MAX_SWEEPS = 200
+
 
 class Training(NamedTuple):
     """The driver holds at most ``max_examples`` texts, each as a subset of ``max_features`` features.
 
-    ``pairing`` weighs the counterfactual penalty, and ``sparsity`` the sum of absolute weights, against the loss.
+    ``pairing`` weighs the counterfactual penalty against the loss. Among a million features some go with toxic
+    texts by chance, up to a log-likelihood ratio of about ``chance_evidence``. Weights cost much more below it.
     """
 
     max_examples: int = 20_000
     max_features: int = 2_000
     pairing: float = 5.0
-    sparsity: float = 0.3
-    steps: int = 600
+    chance_evidence: float = 10.0
 
 
 class Features(NamedTuple):
@@ -88,6 +92,11 @@ class Features(NamedTuple):
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, per_row[self.rows] * self.values, self.shape[1])
 
+    def by_column(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The rows and values of each column."""
+        ends = np.cumsum(np.bincount(self.columns, minlength=self.shape[1]))
+        return [(self.rows[own], self.values[own]) for own in np.split(np.argsort(self.columns), ends)[:-1]]
+
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
@@ -150,8 +159,8 @@ def _evidence(toxic: Column, texts: Column, toxic_share: float) -> Column:
     return sum(F.when(count > 0, count * F.log(count / texts / share)).otherwise(0) for count, share in sides)
 
 
-def _telling_features(examples: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    """The features that go most clearly with toxic texts. None counts against, so padding cannot hide abuse."""
+def _telling_features(examples: DataFrame, toxic_share: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that go most clearly with toxic texts, in ascending order, and the evidence for each."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -164,16 +173,17 @@ def _telling_features(examples: DataFrame, toxic_share: float, max_features: int
     counts = partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     toxic, texts = F.col("toxic"), F.col("texts")
     telling = counts.where((toxic >= 2) & (toxic > texts * toxic_share))
-    best = telling.orderBy(_evidence(toxic, texts, toxic_share).desc(), "feature").take(max_features)
-    return np.array(sorted(row["feature"] for row in best), np.int64)
+    weighed = telling.select("feature", _evidence(toxic, texts, toxic_share).alias("evidence"))
+    best = weighed.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow().sort_by("feature")
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _example_matrix(examples: DataFrame, features: np.ndarray) -> tuple[Features, np.ndarray]:
     def encode(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            yield pa.record_batch({"toxic": batch["toxic"], "present": _present(batch["text"], features)[1]})
+            yield batch.select(["doc_id", "toxic"]).append_column("present", _present(batch["text"], features)[1])
 
-    encoded = map_batches(examples, encode, "toxic int, present array<int>").toArrow()
+    encoded = map_batches(examples, encode, "doc_id long, toxic int, present array<int>").toArrow().sort_by("doc_id")
     return Features.of(encoded["present"].combine_chunks(), len(features)), encoded["toxic"].to_numpy()
 
 
@@ -198,27 +208,32 @@ def _swap_matrix(examples: DataFrame, features: np.ndarray, max_swaps: int) -> t
 
 
 def _minimise(
-    present: Features, toxic: np.ndarray, swaps: Features, shares: np.ndarray, training: Training
+    present: Features, toxic: np.ndarray, prices: np.ndarray, swaps: Features, stiffness: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Projected AdaGrad with momentum, on weights that may not be negative.
+    """Damped Newton steps on one weight at a time. Weights may not be negative.
 
-    A feature that few toxic texts have pays more for its weight, so that chance finds do not explain them away.
+    The objective is the log loss, plus ``prices`` times the weights, plus ``stiffness`` times the squared change of
+    the logit under each swap.
     """
-    examples = max(1, len(toxic))
-    support = np.maximum(present.transposed_times(toxic.astype(float)), 1)
-    price = training.sparsity * (1 + 10 / support)
-    point, velocity, squares = np.zeros((3, present.shape[1] + 1))
-    weights, bias = point[:-1], point[-1:]
-    bias += np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2))
-    for _ in range(training.steps):
-        errors = _sigmoid(bias + present.times(weights)) - toxic
-        pull = 2 * training.pairing * examples * swaps.transposed_times(shares * swaps.times(weights))
-        gradient = np.append(present.transposed_times(errors) + pull + price, errors.sum())
-        squares += gradient**2
-        velocity = 0.9 * velocity - 0.3 * gradient / np.sqrt(squares + 1e-9)
-        point += velocity
-        np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+    weights, bias = np.zeros(len(prices)), 0.0
+    logits, changes = np.zeros(len(toxic)), np.zeros(len(stiffness))
+    columns = list(zip(present.by_column(), swaps.by_column()))
+    for _ in range(_MAX_SWEEPS):
+        before = np.append(weights, bias)
+        # Three imaginary empty texts, one of them toxic, keep the bias finite.
+        chances = _sigmoid(np.append(logits, [0, 0, 0]) + bias)
+        bias -= np.clip((chances.sum() - toxic.sum() - 1) / (chances @ (1 - chances)), -1, 1)
+        for feature, ((texts, _), (pairs, signs)) in enumerate(columns):
+            chances, weight = _sigmoid(logits[texts] + bias), weights[feature]
+            slope = (chances - toxic[texts]).sum() + 2 * (stiffness[pairs] * signs) @ changes[pairs] + prices[feature]
+            curvature = chances @ (1 - chances) + 2 * stiffness[pairs].sum()
+            step = max(-weight, min(1, -(slope + _RIDGE * weight) / (curvature + _RIDGE)), -1)
+            weights[feature] += step
+            logits[texts] += step
+            changes[pairs] += step * signs
+        if np.abs(np.append(weights, bias) - before).max() < _TOLERANCE:
+            break
+    return weights, float(bias)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -230,14 +245,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     labelled = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     sampled = F.broadcast(labelled.orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
-    texts = documents.select("doc_id", "text").join(sampled, "doc_id").groupBy("doc_id", "toxic")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(sampled, "doc_id").groupBy("doc_id", "toxic")
     with scratch_scope(documents.sparkSession):
         share = (F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)
         examples, measured = materialize_measuring(texts.agg(F.max("text").alias("text")), share=share)
-        features = _telling_features(examples, measured["share"], training.max_features)
+        features, evidence = _telling_features(examples, measured["share"], training.max_features)
         present, toxic = _example_matrix(examples, features)
         swaps, shares = _swap_matrix(examples, features, training.max_examples)
-    weights, bias = _minimise(present, toxic, swaps, shares, training)
+    prices = _LASSO + (training.chance_evidence / np.maximum(evidence, 0.1)) ** 3
+    weights, bias = _minimise(present, toxic, prices, swaps, training.pairing * len(toxic) * shares)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
