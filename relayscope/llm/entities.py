@@ -288,6 +288,8 @@ def restyle(mention: Column, surrogate: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     separated = [kind.name for kind in KINDS if kind.has_separators]
-    return F.when(kind.isin(separated), let(F.split(shown, r"\w"), with_separators)).otherwise(
-        F.concat_ws("", F.zip_with(_characters(surrogate), _characters(shown), in_same_case))
+    return (
+        F.when(kind.isin(separated), let(F.split(shown, r"\w"), with_separators))
+        .when((shown == F.upper(shown)) & (shown != F.lower(shown)), F.upper(surrogate))
+        .otherwise(F.concat_ws("", F.zip_with(_characters(surrogate), _characters(shown), in_same_case)))
     )
