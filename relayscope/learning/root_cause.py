@@ -20,13 +20,20 @@ from relayscope.functions.aggregates import sums
 from relayscope.learning.logistic import sigmoid
 from relayscope.operators.blame import DEVICES, ENTITY_COLUMNS, SERVERS, Stage
 from relayscope.operators.hourly_blame import hourly_counts
+from relayscope.operators.lanes import join_by_lane, totals_by_lane
 from relayscope.scratch import materialize, materialize_measuring, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_history
 
-# In each step of learning, a parameter's previous value weighs as much as this many observations.
+# A parameter's starting value weighs as much as this many observations.
 _INERTIA = 50
 
+# Each message keeps this share of its last value, so that the two sides cannot hand a fault back and forth for ever.
+_DAMPING = 0.2
+
+TOLERANCE = 0.02
+_MAX_SWEEPS = 300
+
 
 @dataclass
 class FaultModel:
@@ -46,8 +53,8 @@ class FaultModel:
         return F.col("bad_records") * per_bad + (F.col("records") - F.col("bad_records")) * per_good
 
 
-def _relearned(previous: float, hits: float | None, trials: float | None) -> float:
-    share = ((hits or 0) + _INERTIA * previous) / ((trials or 0) + _INERTIA)
+def _relearned(start: float, hits: float | None, trials: float | None) -> float:
+    share = ((hits or 0) + _INERTIA * start) / ((trials or 0) + _INERTIA)
     return min(max(share, 1e-6), 1 - 1e-6)
 
 
@@ -75,50 +82,67 @@ def _weigh_side(paths: DataFrame, stage: Stage, model: FaultModel) -> DataFrame:
         .withColumn("member_odds", prior + F.col("evidence"))
     )
     for_group = F.col("evidence") + _softplus(prior) - _softplus(F.col("member_odds"))
-    groups = members.groupBy(*group).agg(
-        (F.sum(for_group) + model.prior_odds(stage.group_kind)).alias("group_odds"),
-        F.count("*").alias("members"),
-        F.struct(*sums("records", "bad_records")).alias("group_counts"),
+    groups = totals_by_lane(
+        members,
+        group,
+        stage.member,
+        group_odds=F.sum(for_group) + model.prior_odds(stage.group_kind),
+        members=F.count("*"),
+        group_counts=F.struct(*sums("records", "bad_records")),
     )
     group_faulty = sigmoid(F.col("group_odds"))
     beliefs, seen = materialize_measuring(
-        members.join(groups, group, "left"),
+        join_by_lane(members, groups, group, stage.member, "left"),
         groups=F.sum(1 / F.col("members")),
         faulty_groups=F.sum(group_faulty / F.col("members")),
         members=F.sum(1 - group_faulty),
         faulty_members=F.sum((1 - group_faulty) * sigmoid(F.col("member_odds"))),
     )
     for kind, counted in ((stage.group_kind, "groups"), (stage.member_kind, "members")):
-        model.priors[kind] = _relearned(model.priors[kind], seen[f"faulty_{counted}"], seen[counted])
+        model.priors[kind] = _relearned(FaultModel().priors[kind], seen[f"faulty_{counted}"], seen[counted])
     return beliefs
 
 
-def _hand_over(paths: DataFrame, beliefs: DataFrame, stage: Stage, model: FaultModel) -> DataFrame:
+def _hand_over(paths: DataFrame, beliefs: DataFrame, stage: Stage, model: FaultModel) -> tuple[DataFrame, float]:
     """Set ``other_side`` to the odds that this side has a fault on the path, going by all other paths.
 
-    Also relearns the two shares of bad records.
+    Also relearns the two shares of bad records, and returns the most that a probability on this side has moved.
     """
-    keys = ["hour_start", stage.group, stage.member]
-    this_side = beliefs.select(*keys, _either(F.col("group_odds"), F.col("member_odds")).alias("this_side"))
+    keys, known = ["hour_start", stage.group, stage.member], f"{stage.name}_chances"
+    this_side = _either(F.col("group_odds"), F.col("member_odds")).alias("this_side")
+    message = F.col("this_side") - F.col("evidence")
+    moves = F.zip_with("chances", known, lambda now, before: F.abs(now - before))
+    updates = {
+        "side_before": F.col("other_side"),
+        "other_side": (1 - _DAMPING) * message + _DAMPING * F.coalesce("side_before", message),
+        "moved": F.array_max(moves),
+        known: F.col("chances"),
+    }
     faulty = sigmoid(_either(F.col("other_side"), F.col("side_before")) + model.path_evidence())
     paths, seen = materialize_measuring(
-        paths.join(this_side, keys, "left")
-        .withColumns({"side_before": F.col("other_side"), "other_side": F.col("this_side") - F.col("evidence")})
-        .drop("this_side", "evidence"),
+        paths.join(beliefs.select(*keys, this_side, F.array(*_chances(stage, model)).alias("chances")), keys, "left")
+        .withColumns(updates)
+        .drop("this_side", "evidence", "chances"),
+        moved=F.max("moved"),
         faulty=F.sum(faulty * F.col("records")),
         faulty_bad=F.sum(faulty * F.col("bad_records")),
         healthy=F.sum((1 - faulty) * F.col("records")),
         healthy_bad=F.sum((1 - faulty) * F.col("bad_records")),
     )
-    model.faulty_bad_share = _relearned(model.faulty_bad_share, seen["faulty_bad"], seen["faulty"])
-    model.healthy_bad_share = _relearned(model.healthy_bad_share, seen["healthy_bad"], seen["healthy"])
-    return paths
+    model.faulty_bad_share = _relearned(FaultModel.faulty_bad_share, seen["faulty_bad"], seen["faulty"])
+    model.healthy_bad_share = _relearned(FaultModel.healthy_bad_share, seen["healthy_bad"], seen["healthy"])
+    return paths, seen["moved"] or 0.0
+
+
+def _chances(stage: Stage, model: FaultModel) -> tuple[Column, Column]:
+    """Over beliefs: the probability that the group is faulty, and that the member is."""
+    group = sigmoid(F.col("group_odds"))
+    return group, group * model.priors[stage.member_kind] + (1 - group) * sigmoid(F.col("member_odds"))
 
 
 def _probabilities(beliefs: DataFrame, stage: Stage, model: FaultModel) -> DataFrame:
     """One row per entity. A member seen in several groups gets the mean over its records."""
-    group_faulty = sigmoid(F.col("group_odds"))
-    member_faulty = group_faulty * model.priors[stage.member_kind] + (1 - group_faulty) * sigmoid(F.col("member_odds"))
+    group_faulty, member_faulty = _chances(stage, model)
     groups = beliefs.select("hour_start", F.lit(stage.group_kind), stage.group, "group_counts.*", group_faulty)
     member = F.lit(stage.member_kind).alias("kind"), F.col(stage.member).alias("entity")
     members = beliefs.groupBy("hour_start", *member).agg(
@@ -128,29 +152,45 @@ def _probabilities(beliefs: DataFrame, stage: Stage, model: FaultModel) -> DataF
     return members.union(groups.distinct())
 
 
-def infer_faults(counts: DataFrame, sweeps: int = 4) -> tuple[DataFrame, FaultModel]:
-    """From counts per hour and path: each entity's ``probability`` of being faulty, and the learned model."""
-    model, beliefs = FaultModel(), {}
+def _has_settled(move: float, move_before: float, tolerance: float) -> bool:
+    """Moves shrink by a steady factor, so this one and all that would follow add up like a geometric series."""
+    return move * move_before <= tolerance * (move_before - move)
+
+
+def infer_faults(counts: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, FaultModel]:
+    """From counts per hour and path: each entity's ``probability`` of being faulty, and the learned model.
+
+    Sweeps go on until no probability is expected to move by more than ``tolerance`` in all further ones together.
+    """
+    model, stages, other_side = FaultModel(), (SERVERS, DEVICES), F.col("other_side")
     unknown = _either(*(F.lit(model.prior_odds(kind)) for kind in (DEVICES.group_kind, DEVICES.member_kind)))
-    paths, other_side = materialize(counts).withColumn("other_side", unknown), F.col("other_side")
-    turns = [SERVERS, DEVICES] * sweeps
-    for turn, stage in enumerate(turns, start=1):
-        own = model.path_evidence()
-        paths = paths.withColumn("evidence", own + _softplus(other_side) - _softplus(other_side + own))
-        beliefs[stage] = _weigh_side(paths, stage, model)
-        if turn < len(turns):
-            paths = _hand_over(paths, beliefs[stage], stage, model)
-    on_servers, on_devices = (_probabilities(beliefs[stage], stage, model) for stage in (SERVERS, DEVICES))
+    start = {"other_side": unknown, "side_before": F.lit(None).cast("double")}
+    paths = materialize(counts).withColumns(start | {f"{stage.name}_chances": F.lit([0.0, 0.0]) for stage in stages})
+    beliefs, moves = {}, []
+    while len(moves) < 3 or not _has_settled(moves[-1], moves[-2], tolerance):
+        if len(moves) == _MAX_SWEEPS:
+            raise RuntimeError(f"The fault probabilities still move by {moves[-1]:.3g} after {_MAX_SWEEPS} sweeps.")
+        moves.append(0.0)
+        for stage in stages:
+            own = model.path_evidence()
+            paths = paths.withColumn("evidence", own + _softplus(other_side) - _softplus(other_side + own))
+            beliefs[stage] = _weigh_side(paths, stage, model)
+            paths, moved = _hand_over(paths, beliefs[stage], stage, model)
+            moves[-1] = max(moves[-1], moved)
+    on_servers, on_devices = (_probabilities(beliefs[stage], stage, model) for stage in stages)
     return on_servers.unionByName(on_devices), model
 
 
-def probabilistic_root_cause(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def probabilistic_root_cause(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Per hour, the probability that each room, server, ISP and device is at fault, all weighed against each other.
 
-    The result replaces the table ``fault_probabilities``; the learned parameters go to ``fault_model.json``.
+    The result replaces the table ``fault_probabilities``; the learned parameters go to ``fault_model.json``. The
+    job fails if the probabilities do not settle to within ``tolerance``.
     """
     output = output_folder(spark, output_dir)
     with scratch_scope(spark):
-        probabilities, model = infer_faults(hourly_counts(read_history(spark, data_dir)))
+        probabilities, model = infer_faults(hourly_counts(read_history(spark, data_dir)), tolerance)
         files.write_json(spark, f"{output}/fault_model.json", asdict(model))
         return replace_table(probabilities, f"{output}/fault_probabilities")

@@ -4,12 +4,12 @@ Each row gets a lane from the hash of a column that tells a group's rows apart.
 the lanes that the group uses, and the join is on group and lane. A group of one row thus costs one copy, and a hot
 group is dealt over all tasks, with no sample, threshold or help from adaptive execution.
 
-The rows are read twice, so they should be cheap to compute or come from a written table.
+The rows are read twice, so they should be cheap to compute or come from a shuffle or a written table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope.session import shuffle_partitions
@@ -18,14 +18,31 @@ from relayscope.session import shuffle_partitions
 _MIN_LANES = 64
 
 
+def lane_count(spark: SparkSession) -> int:
+    return max(_MIN_LANES, shuffle_partitions(spark))
+
+
 def _with_lane(rows: DataFrame, spread_by: str) -> DataFrame:
-    lanes = max(_MIN_LANES, shuffle_partitions(rows.sparkSession))
-    return rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+    return rows.withColumn("_lane", F.pmod(F.hash(spread_by), lane_count(rows.sparkSession)))
+
+
+def _copied_to_lanes(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("_lane", F.explode("_lanes")).drop("_lanes")
+
+
+def _with_lanes_used(rows: DataFrame, group: Sequence[str], spread_by: str, *totals: Column) -> DataFrame:
+    return _with_lane(rows, spread_by).groupBy(*group).agg(F.collect_set("_lane").alias("_lanes"), *totals)
+
+
+def totals_by_lane(rows: DataFrame, group: Sequence[str], spread_by: str, **totals: Column) -> DataFrame:
+    """Aggregates over each group, ready for ``join_by_lane`` with any of these rows."""
+    named = (total.alias(name) for name, total in totals.items())
+    return _copied_to_lanes(_with_lanes_used(rows, group, spread_by, *named))
 
 
-def _join_by_lane(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    copies = facts.withColumn("_lane", F.explode("_lanes")).drop("_lanes")
-    return rows.join(copies, [*on, "_lane"], how).drop("_lane")
+def join_by_lane(rows: DataFrame, totals: DataFrame, group: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """An inner or any left join with what ``totals_by_lane`` gave."""
+    return _with_lane(rows, spread_by).join(totals, [*group, "_lane"], how).drop("_lane")
 
 
 def with_group_totals(
@@ -35,16 +52,13 @@ def with_group_totals(
 
     Rows with a null in ``group`` are left out, and so are the groups whose totals fail ``having``.
     """
-    rows = _with_lane(rows, spread_by)
-    named = [total.alias(name) for name, total in totals.items()]
-    facts = rows.groupBy(*group).agg(F.collect_set("_lane").alias("_lanes"), *named)
-    return _join_by_lane(rows, facts if having is None else facts.where(having), group, "inner")
+    facts = totals_by_lane(rows, group, spread_by, **totals)
+    return join_by_lane(rows, facts if having is None else facts.where(having), group, spread_by, "inner")
 
 
 def spread_lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """``rows.join(facts, on, how)`` for an inner or any left join, where only ``rows`` has hot keys."""
-    rows = _with_lane(rows, spread_by)
-    asked = rows.groupBy(*on).agg(F.collect_set("_lane").alias("_lanes"))
-    return _join_by_lane(rows, asked.join(facts, list(on)), on, how)
+    asked = _with_lanes_used(rows, on, spread_by).join(facts, list(on))
+    return join_by_lane(rows, _copied_to_lanes(asked), on, spread_by, how)

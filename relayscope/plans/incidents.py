@@ -106,7 +106,7 @@ def bad_record_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def server_outages(spark: SparkSession, data_dir: str, min_records: int = 5) -> DataFrame:
+def server_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a server had only bad records, and how long the blame rule took to notice.
 
     A good record clears a server for a whole hour, so a busy one is blamed late or, if it recovers sooner, never.
@@ -133,7 +133,6 @@ def server_outages(spark: SparkSession, data_dir: str, min_records: int = 5) ->
         .where(F.col("good_minute").isNull())
         .groupBy("relay_ip", "outage", "good_before", "good_after")
         .agg(F.min(minute).alias("first"), F.max(minute).alias("last"), *sums("bad_records"))
-        .where(F.col("bad_records") >= min_records)
     )
     uncleared = F.greatest("first", F.col("good_before") + WINDOW_MINUTES)
     blamed = F.when(uncleared < F.least(F.col("last") + WINDOW_MINUTES, "good_after"), uncleared)

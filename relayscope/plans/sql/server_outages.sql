@@ -9,7 +9,7 @@ outages AS (
     SELECT relay_ip, min(batch_end) AS first_batch, max(batch_end) AS last_batch, sum(n)::bigint AS bad_records
     FROM (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY relay_ip ORDER BY batch_end) AS run FROM minutes)
     WHERE wholly_bad
-    GROUP BY relay_ip, run HAVING sum(n) >= 5
+    GROUP BY relay_ip, run
 )
 SELECT *, date_diff('minute', first_batch, blamed_at) AS delay_minutes
 FROM (SELECT *, (SELECT min(window_end) FROM server_verdicts v

@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and take the given aggregates over the rows during the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

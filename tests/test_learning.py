@@ -12,7 +12,7 @@ from relayscope.learning.bad_record_risk import predict_bad_records, score_risk
 from relayscope.learning.effects import server_device_effects
 from relayscope.learning.next_report import NextReportRisk, predict_next_report_stream
 from relayscope.learning.rooms import forecast_room_load, recommend_rooms
-from relayscope.learning.root_cause import probabilistic_root_cause
+from relayscope.learning.root_cause import TOLERANCE, probabilistic_root_cause
 from relayscope.learning.segments import FEATURES, segment_devices
 from relayscope.sources.layouts import RECORD_FIELDS
 from relayscope.sources.tables import read_history
@@ -205,7 +205,7 @@ def test_as_many_segments_occur_as_the_devices_allow(spark, tmp_path, bitrates,
     assert len(set(rows_of(segment_devices(spark, tables.write(tmp_path)), "segment"))) == segments
 
 
-def test_planted_faults_are_found_through_noise(spark, tmp_path):
+def test_planted_faults_are_found_through_noise_and_more_sweeps_change_little(spark, tmp_path):
     random, tables = Random(2), Tables()
     planted = [{"room1"}, {"server4", "device7"}, {"isp2--", "room0"}, set()]
     for hour, faulty in enumerate(planted):
@@ -218,7 +218,11 @@ def test_planted_faults_are_found_through_noise(spark, tmp_path):
     tables.store(NOON, peer_id="device1", relay_ip="null", send_rate="0.9")
     tables.store(NOON, peer_id="device1", relay_ip="server0", server_machine_room="room0", send_rate="NaN")
 
-    found = rows_of(probabilistic_root_cause(spark, tables.write(tmp_path)), "hour_start", "entity", "probability")
+    found, closer = (
+        rows_of(probabilistic_root_cause(spark, tables.write(tmp_path), **limit), "hour_start", "entity", "probability")
+        for limit in ({}, {"tolerance": TOLERANCE / 100})
+    )
+    assert max(abs(one[2] - other[2]) for one, other in zip(found, closer)) < TOLERANCE
     entities_per_hour, label_of_the_odd_row = 4 + 12 + 5 + 40, 1
     assert len(found) == len(planted) * entities_per_hour + label_of_the_odd_row
     assert all(0 <= probability <= 1 for _, _, probability in found)
