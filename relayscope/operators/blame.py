@@ -8,7 +8,7 @@ are judged on the records that those do not explain.
 Input rows are path counts with window sets, as ``sliding.slide`` makes them. *Verdict* rows have the scope
 columns, ``kind``, ``entity``, the suspect as ``member``, its ``group_name`` and the ``windows`` concerned.
 Each step starts from a ``bit_or`` that Spark combines before the shuffle, so that even a hot device or server
-sends one row per block and group.
+sends one row per block and group. Members meet their group by lanes, so a large group is spread over all tasks.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscope.functions.window_sets import union_if, without
+from relayscope.operators.lanes import join_by_lane, totals_by_lane
 from relayscope.operators.sliding import restrict
 from relayscope.scratch import materialize
 
@@ -76,9 +77,12 @@ def suspects(seen: DataFrame, scope: Sequence[str] = BLOCK) -> DataFrame:
 
 
 def decide(suspected: DataFrame, seen: DataFrame, stage: Stage, scope: Sequence[str] = BLOCK) -> DataFrame:
-    """Blame each suspect's group, except in the windows in which some member has only good records there."""
-    spotless = without(F.col("good"), F.col("bad"))
-    groups = seen.groupBy(*scope, "group_name").agg(F.bit_or(spotless).alias("cleared"))
+    """Blame each suspect's group, except in the windows in which some member has only good records there.
+
+    ``seen`` needs a sighting of every suspect in its group, if only an empty one.
+    """
+    group, spotless = [*scope, "group_name"], without(F.col("good"), F.col("bad"))
+    groups = totals_by_lane(seen, group, "member", cleared=F.bit_or(spotless))
     on_group = without(F.col("windows"), F.col("cleared"))
     on_member = without(F.col("windows"), on_group)
 
@@ -87,7 +91,7 @@ def decide(suspected: DataFrame, seen: DataFrame, stage: Stage, scope: Sequence[
 
     both = F.array(verdict(stage.group_kind, "group_name", on_group), verdict(stage.member_kind, "member", on_member))
     return (
-        suspected.join(groups, [*scope, "group_name"], "left")
+        join_by_lane(suspected, groups, group, "member", "left")
         .select(*scope, "member", "group_name", F.inline(both))
         .where(F.col("windows") != 0)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from relayscope.functions.clock import minute_time
 from relayscope.functions.window_sets import sum_per_window, without
 from relayscope.operators.blame import Stage, decide, in_smaller_groups, sightings, suspects
+from relayscope.operators.lanes import join_by_lane, totals_by_lane
 from relayscope.operators.sliding import each_window, nest, nested_weights, restrict
 
 _MEMBER = ["block", "member"]
@@ -27,9 +28,10 @@ def _here(counts: str) -> Column:
     return F.coalesce(F.get(counts, F.col("bit")), F.lit(0)).alias(counts)
 
 
-def _group_sizes(seen: DataFrame, subset: str) -> DataFrame:
-    _, windows = _SUBSETS[subset]
-    return seen.groupBy(*_GROUP).agg(sum_per_window("1", windows).alias("members"))
+def _with_group_sizes(rows: DataFrame, seen: DataFrame, **subsets: str) -> DataFrame:
+    """Add, under each given name, how many members of the row's group have records of that subset."""
+    sizes = {name: sum_per_window("1", _SUBSETS[subset][1]) for name, subset in subsets.items()}
+    return join_by_lane(rows, totals_by_lane(seen, _GROUP, "member", **sizes), _GROUP, "member", "left")
 
 
 def _packed_rollup(rows: DataFrame, stage: Stage, subset: str) -> DataFrame:
@@ -38,7 +40,7 @@ def _packed_rollup(rows: DataFrame, stage: Stage, subset: str) -> DataFrame:
     seen = sightings(rows, stage)
     totals = rows.groupBy("block", F.col(stage.member).alias("member")).agg(sum_per_window(records).alias("records"))
     shown = restrict(seen, without(F.expr(windows), in_smaller_groups(F.expr(windows)))).drop("bad", "good")
-    return shown.join(totals, _MEMBER, "left").join(_group_sizes(seen, subset), _GROUP, "left")
+    return _with_group_sizes(shown.join(totals, _MEMBER, "left"), seen, members=subset)
 
 
 def rollup(rows: DataFrame, stage: Stage) -> DataFrame:
@@ -66,19 +68,21 @@ def verdicts_with_evidence(rows: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
+def _lingering_sightings(rows: DataFrame, stage: Stage) -> DataFrame:
+    """The sightings, and for each an empty one in the next block, where its member can still be a nested suspect."""
+    seen = sightings(rows, stage)
+    return seen.unionByName(seen.withColumns({"block": F.col("block") + 1, "bad": F.lit(0), "good": F.lit(0)}))
+
+
 def judge_nested(rows: DataFrame, stage: Stage) -> DataFrame:
     """Verdicts for suspects found over a window of windows, whose groups are judged in the single window."""
-    return decide(suspects(sightings(nest(rows), stage)), sightings(rows, stage), stage)
+    return decide(suspects(sightings(nest(rows), stage)), _lingering_sightings(rows, stage), stage)
 
 
 def nested_evidence(verdicts: DataFrame, rows: DataFrame, stage: Stage) -> DataFrame:
     """Spell out the verdicts of ``judge_nested`` per window, with the suspect's weight and its group's size."""
-    seen = sightings(rows, stage)
+    seen = _lingering_sightings(rows, stage)
     weights = nest(rows).groupBy("block", F.col(stage.member).alias("member")).agg(nested_weights().alias("weight"))
-    packed = (
-        verdicts.join(weights, _MEMBER, "left")
-        .join(_group_sizes(seen, "all"), _GROUP, "left")
-        .join(_group_sizes(seen, "bad").withColumnRenamed("members", "bad_members"), _GROUP, "left")
-    )
+    packed = _with_group_sizes(verdicts.join(weights, _MEMBER, "left"), seen, members="all", bad_members="bad")
     counts = map(_here, ("weight", "members", "bad_members"))
     return each_window(packed).select(_window_end(), "member", "group_name", *counts, F.col("kind").alias("verdict"))

@@ -16,6 +16,7 @@ from relayscope.functions.aggregates import count_records, sum_if, sums
 from relayscope.functions.fields import is_present
 from relayscope.operators.blame import DEVICES, ENTITY_COLUMNS, SERVERS, Stage, each_entity
 from relayscope.operators.joins import PATH
+from relayscope.operators.lanes import join_by_lane, totals_by_lane
 from relayscope.scratch import materialize, materialize_measuring
 
 _COUNTS = ("records", "bad_records")
@@ -59,16 +60,16 @@ def judge(counts: DataFrame, stage: Stage, test: SuspectTest = WHOLLY_BAD) -> Da
         pairs.groupBy("hour_start", "member")
         .agg(F.min("group_name").alias("group_name"), *sums(*_COUNTS))
         .where(test.passed())
-        .select("hour_start", "group_name", _blame(stage.member_kind, "member").alias("on_member"))
+        .select("hour_start", "group_name", "member", _blame(stage.member_kind, "member").alias("on_member"))
     )
+    of_group, totals = ["hour_start", "group_name"], {name: F.sum(name) for name in _COUNTS}
     failing_groups = (
-        pairs.groupBy("hour_start", "group_name")
-        .agg(F.min("bad_records").alias("fewest_bad"), *sums(*_COUNTS))
+        totals_by_lane(pairs, of_group, "member", fewest_bad=F.min("bad_records"), **totals)
         .where(F.col("fewest_bad") > 0)
-        .select("hour_start", "group_name", _blame(stage.group_kind, "group_name").alias("on_group"))
+        .withColumn("on_group", _blame(stage.group_kind, "group_name"))
     )
     return (
-        suspects.join(failing_groups, ["hour_start", "group_name"], "left")
+        join_by_lane(suspects, failing_groups, of_group, "member", "left")
         .select("hour_start", F.coalesce("on_group", "on_member").alias("blame"))
         .select("hour_start", "blame.*")
         .distinct()

@@ -13,6 +13,7 @@ from relayscope.operators import blame, hourly_blame
 from relayscope.operators.components import smallest_connected
 from relayscope.operators.hourly_blame import SuspectTest
 from relayscope.operators.joins import PATH
+from relayscope.operators.lanes import spread_lookup
 from relayscope.scratch import materialize, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_history
@@ -104,7 +105,7 @@ def blame_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     anywhere = meetings.groupBy("hour_start", "kind", "witness").agg(F.sum("good").alias("good_anywhere"))
     accuses = F.col("bad_records") > 0
     return (
-        meetings.join(blamed, keys, "left_semi")
+        spread_lookup(meetings, blamed.select(*keys), keys, "witness", "left_semi")
         .groupBy(*keys, "witness")
         .agg(*sums("records", "bad_records", "good"))
         .join(anywhere, ["hour_start", "kind", "witness"], "left")
