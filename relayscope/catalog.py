@@ -8,6 +8,7 @@ from relayscope.learning import bad_record_risk, effects, next_report, rooms, ro
 from relayscope.plans import (
     backfill,
     data_quality,
+    drills,
     estimates,
     fleet,
     incidents,
@@ -19,7 +20,18 @@ from relayscope.plans import (
     sql_access,
     stored_blame,
 )
-from relayscope.streaming import dedupe, devices, monitor, pairing, room_traffic, settled_blame, silences, streaks
+from relayscope.streaming import (
+    dedupe,
+    devices,
+    live_sql,
+    monitor,
+    pairing,
+    room_traffic,
+    settled_blame,
+    silences,
+    streaks,
+    topics,
+)
 from relayscope.streaming import ingest as live_ingest
 from relayscope.streaming.job import LiveJob
 
@@ -63,10 +75,12 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         stored_blame.blame_witnesses,
         stored_blame.greedy_top_causes,
         stored_blame.fault_clusters,
+        drills.fault_drill,
     ),
     "Live jobs, replayed": (
         monitor.monitor_send_rate_stream,
         monitor.monitor_restart_stream,
+        live_sql.live_sql_stream,
         live_ingest.ingest_records_stream,
         live_ingest.refresh_servers_stream,
         settled_blame.blame_alerts_stream,
@@ -135,6 +149,8 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in
 
 LIVE_JOBS: dict[str, type[LiveJob]] = {
     "monitor": monitor.SendRateMonitor,
+    "standing-query": live_sql.StandingQuery,
+    "topic-monitor": topics.TopicMonitor,
     "ingest": live_ingest.RecordIngest,
     "joined-log": live_ingest.JoinedRecordLog,
     "alerts": settled_blame.BlameAlerts,

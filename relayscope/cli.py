@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from relayscope.catalog import JOBS, LIVE_JOBS, TOPICS
 from relayscope.plans.backfill import backfill, backfill_summary
 from relayscope.plans.fleet import publish_edition
-from relayscope.plans.sql_access import VIEW, run_sql
+from relayscope.plans.sql_access import VIEWS, run_sql
 from relayscope.session import get_session
 from relayscope.sinks.cells import records_from_cells
-from relayscope.sinks.upserts import RecordTable
-from relayscope.sources.streams import folder_stream, kafka_stream
+from relayscope.sinks.records import RecordTable
+from relayscope.sources.streams import TopicLists, folder_stream, kafka_stream, topic_folder_stream
 from relayscope.sources.synthetic import Traffic
 from relayscope.sources.tables import read_lines, table_path
 from relayscope.streaming.job import LiveJob
+from relayscope.streaming.live_sql import query_monitor
 from relayscope.streaming.minutes import ServerSource
 
 
@@ -75,6 +76,11 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(run_sql(get_session(), args.data_dir, args.query), args.result)
 
 
+def _live_sql(args: argparse.Namespace) -> None:
+    spark = _existing_records(f"{args.output}/records").spark
+    _deliver(query_monitor(spark, args.output, args.query), args.result)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     records = backfill(get_session(), args.publish_dir, args.relay_dir, args.servers_dir, args.output)
     backfill_summary(records).orderBy("event_hour", ascending=False).show()
@@ -86,11 +92,18 @@ def _server_list(spark: SparkSession, path: str) -> DataFrame:
 
 def _messages(args: argparse.Namespace, job: LiveJob) -> DataFrame:
     options = dict(option.partition("=")[::2] for option in args.source_option)
-    if args.kafka:
-        return kafka_stream(job.spark, args.kafka, job.logs, **options)
+    try:
+        topics = TopicLists(args.publish_topics, args.relay_topics)
+        if args.kafka:
+            return kafka_stream(job.spark, args.kafka, job.logs, topics, **options)
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+    if args.topics_dir:
+        return topic_folder_stream(job.spark, args.topics_dir, topics, **options)
     folders = {log.name: getattr(args, f"{log.name}_dir") for log in job.logs}
     if not all(folders.values()):
-        raise UsageError(f"{args.job} needs --kafka, or " + " and ".join(f"--{name}-dir" for name in folders))
+        per_log = " and ".join(f"--{name}-dir" for name in folders)
+        raise UsageError(f"{args.job} needs --kafka, or {per_log}, or --topics-dir")
     return folder_stream(job.spark, **folders, **options)
 
 
@@ -159,10 +172,14 @@ def _parser() -> argparse.ArgumentParser:
     argument("data_dir", help="the folder of the input tables")
     argument("--output", help="the folder in which the job keeps its own tables")
 
-    argument = command("sql", _sql, f"Run SQL over the view {VIEW}.", result)
+    argument = command("sql", _sql, f"Run SQL over the views {' and '.join(VIEWS)} of archived logs.", result)
     argument("data_dir")
     argument("query")
 
+    argument = command("live-sql", _live_sql, "Run SQL over stored_records, live_window and live_clock.", result)
+    argument("output", help="the output folder of a live monitor")
+    argument("query")
+
     argument = command("backfill", _backfill, "Load logs from text files into records partitioned by event hour.")
     for name in ("publish_dir", "relay_dir", "servers_dir", "output"):
         argument(name)
@@ -172,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--output", required=True, help="the folder in which the job keeps its tables")
     argument("--checkpoint", help="the checkpoint folder; by default it lies in the output folder")
     argument("--kafka", metavar="BROKERS")
+    argument("--publish-topics", default=TopicLists.publish, help="the topics of device reports, comma-separated")
+    argument("--relay-topics", default=TopicLists.relay, help="the same for relay messages")
+    argument("--topics-dir", help="a folder that stands in for Kafka: Parquet files of messages with their topic")
     argument("--publish-dir", help="a folder of Parquet files that stands in for the topic of device reports")
     argument("--relay-dir", help="the same for relay messages")
     argument("--source-option", action="append", default=[], metavar="NAME=VALUE", help="an option of Spark's source")

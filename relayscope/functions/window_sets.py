@@ -5,6 +5,9 @@ The 60 windows that end within one clock hour form a *block*. A row with the col
 60 windows thus takes two rows instead of 60, and ``bit_or`` unites window sets before the shuffle.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,14 @@ def block_of(minute: Column) -> Column:
     return F.floor(minute / BLOCK_SIZE)
 
 
+def pack_minutes(minutes: Iterable[int]) -> dict[int, int]:
+    """Minute numbers as one set of bits per block."""
+    packed = defaultdict(int)
+    for minute in minutes:
+        packed[minute // BLOCK_SIZE] |= 1 << minute % BLOCK_SIZE
+    return packed
+
+
 def lowest_bits(count: Column) -> Column:
     """The set of the first ``count`` windows of a block; ``count`` is clamped to the block."""
     clamped = F.least(F.greatest(count, F.lit(0)), F.lit(BLOCK_SIZE)).cast("int")

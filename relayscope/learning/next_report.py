@@ -56,7 +56,10 @@ def train_next_report_model(history: DataFrame) -> LogisticModel:
 
 
 class NextReportRisk(BatchwiseJob):
-    """Appends to ``risks`` a score for every live report. It carries the last reports of the active sessions."""
+    """Appends to ``risks`` a score for every live report. It carries the last reports of the active sessions.
+
+    Reports of the newest instant are scored a batch later, since one with a lower id may still come before them.
+    """
 
     logs = (PUBLISH,)
 
@@ -66,15 +69,23 @@ class NextReportRisk(BatchwiseJob):
         self.risks = BatchLog(spark, f"{output_dir}/risks", RISK_SCHEMA)
 
     def process(self, batch: MicroBatch) -> None:
-        earlier = _REPORTS_SEEN - 1
-        fresh, measured = materialize_measuring(
-            brief_reports(Logs.split(batch.messages).publish)
-            .select(*SESSION, *ARRIVAL_ORDER, F.col("send_rate").alias("rate"), F.lit(True).alias("is_new"))
-            .dropna(),
-            newest=F.unix_micros(F.max("arrived_at")),
+        parsed = brief_reports(Logs.split(batch.messages).publish)
+        arrived = parsed.select(*SESSION, *ARRIVAL_ORDER, F.col("send_rate").alias("rate")).dropna()
+        unscored, measured = materialize_measuring(
+            arrived.unionByName(batch.carried("held", _RECENT_SCHEMA)), newest=F.unix_micros(F.max("arrived_at"))
+        )
+        is_newest = F.unix_micros("arrived_at") == F.lit(batch.advance("clock", measured["newest"]))
+        self.concurrently(
+            lambda: self._score(batch, unscored.where(~is_newest)),
+            lambda: batch.carry("held", unscored.where(is_newest)),
         )
-        reports = fresh.unionByName(batch.carried("reports", _RECENT_SCHEMA), allowMissingColumns=True)
 
+    def flush(self, batch: MicroBatch) -> None:
+        self._score(batch, batch.carried("held", _RECENT_SCHEMA))
+
+    def _score(self, batch: MicroBatch, fresh: DataFrame) -> None:
+        earlier, scored = _REPORTS_SEEN - 1, batch.carried("reports", _RECENT_SCHEMA)
+        reports = fresh.withColumn("is_new", F.lit(True)).unionByName(scored, allowMissingColumns=True)
         reading = _reading("arrived_at")
         risks = (
             with_previous(reports, SESSION, ARRIVAL_ORDER, arrival_slot(fresh), reading, earlier)
@@ -84,7 +95,7 @@ class NextReportRisk(BatchwiseJob):
         )
         latest_first = Window.partitionBy(*SESSION).orderBy(*map(F.desc, ARRIVAL_ORDER))
         recent = (
-            reports.where(F.unix_micros("arrived_at") >= F.lit(batch.advance("clock", measured["newest"])) - _MEMORY_US)
+            reports.where(F.unix_micros("arrived_at") >= F.lit(batch.notes["clock"]) - _MEMORY_US)
             .withColumn("age", F.row_number().over(latest_first))
             .where(F.col("age") <= earlier)
             .drop("age", "is_new")

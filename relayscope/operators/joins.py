@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from relayscope.functions.aggregates import sum_if
 from relayscope.functions.clock import minute_time
 from relayscope.functions.fields import BAD_RATE, is_bad, isp_label, text
-from relayscope.operators.skew import hot_keys, probe, spread_left_join
+from relayscope.operators.skew import HotKeys, probe
 from relayscope.sources.layouts import PUBLISH, RECORD_FIELDS, RELAY, RELAY_FIELDS, SERVER_FIELDS
 from relayscope.sources.messages import Logs, batched_messages, valid_messages
 from relayscope.sources.servers import ServerList
@@ -36,8 +36,8 @@ def pair_messages(logs: Logs, servers: ServerList, same_minute: bool = True) ->
     salt = (F.hash("msg_id") if has_ids else F.spark_partition_id()).alias("salt")
     reports = parse(logs.publish, PUBLISH).select("*", salt)
     relays = parse(logs.relay, RELAY).select(*on, *ids, *RELAY_FIELDS, salt)
-    hot = (hot_keys(parse(probe(log), layout), on) for log, layout in zip(logs, (PUBLISH, RELAY)))
-    return servers.attach(spread_left_join(reports, relays, on, *hot))
+    hot = HotKeys(parse(probe(logs.publish), PUBLISH), parse(probe(logs.relay), RELAY), on)
+    return servers.attach(hot.join(reports, relays, "left"))
 
 
 def join_records(logs: Logs, servers: ServerList) -> DataFrame:

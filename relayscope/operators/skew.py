@@ -1,6 +1,7 @@
 """Find hot values in a sample and spread their rows over many tasks.
 
 What a sample finds affects only the speed of a job, never its rows: values that it misses take the ordinary way.
+Every input is searched, whatever its size, and any number of values may be hot.
 """
 
 from collections.abc import Sequence
@@ -8,18 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayscope.files import source_bytes
-from relayscope.session import shuffle_partitions
-from relayscope.sources.layouts import SEPARATOR
+from relayscope.operators.lanes import lane_count, spread_lookup
+from relayscope.scratch import materialize_measuring
 
-# A smaller input is not searched, since all of it is less than a normal task's share.
-MIN_PROBED_BYTES = 8 << 20
+# A table of keys is broadcast only if it was counted and has at most this many.
+BROADCAST_KEYS = 2_000_000
 
 _SAMPLED_SHARE = 0.01
-_MIN_HOT_ROWS = 1000
-
-# Each value beyond the hottest ones holds under a hundredth of the rows.
-_MAX_HOT_VALUES = 100
+_MIN_HOT_ROWS = 500
+_ROWS_PER_LANE = 100
 
 # Messages that arrived at one crowded instant are cut into slots of at most 2^14 by their ids.
 _SLOT_ID_BITS = 14
@@ -27,55 +25,68 @@ _SLOT_ID_BITS = 14
 
 def probe(rows: DataFrame) -> DataFrame:
     """The sample in which to look for hot values. Take it before any costly step, such as parsing."""
-    return rows.sample(_SAMPLED_SHARE, seed=0) if source_bytes(rows) >= MIN_PROBED_BYTES else rows.limit(0)
-
-
-def _hot_values(sample: DataFrame, value: Column, min_rows: int) -> list:
-    frequent = sample.groupBy(value.alias("value")).count().where(F.col("count") >= min_rows * _SAMPLED_SHARE)
-    return [row["value"] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_VALUES)]
+    return rows.sample(_SAMPLED_SHARE, seed=0)
 
 
-def _key(on: Sequence[str]) -> Column:
-    return F.concat_ws(SEPARATOR, *on)
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Lets a semi or anti join with ``count`` keys pass over a large table without shuffling it, if they are few."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
 
-def hot_keys(sample: DataFrame, on: Sequence[str]) -> list[str]:
-    """The keys that ``spread_left_join`` should spread, from a ``probe`` of one of its sides."""
-    return _hot_values(sample, _key(on), max(_MIN_HOT_ROWS, shuffle_partitions(sample.sparkSession)))
+class HotKeys:
+    """The keys that are frequent in a ``probe`` of either side of a join, as a table with their lanes per side.
 
-
-def spread_left_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot_left: Sequence[str], hot_right: Sequence[str]
-) -> DataFrame:
-    """``left.join(right, on, "left")``, with each hot key's rows dealt out over all tasks and its partners copied.
-
-    Both sides need an integer ``salt`` that tells copies apart and comes out the same when a task is run again.
-    Every key in ``hot_right`` must occur in ``right``. Adaptive execution alone is not enough here: it cannot split
-    the right side of a left join, and it does not notice a key that is huge only once both sides are multiplied.
+    Adaptive execution alone is not enough for such keys: it cannot split the right side of a left join, and it does
+    not notice a key that is huge only once both sides are multiplied.
     """
-    if not hot_left and not hot_right:
-        return left.join(right, list(on), "left").drop("salt")
-    lanes = shuffle_partitions(left.sparkSession)
-    right_is_dealt = _key(on).isin(list(hot_right))
-    left_is_dealt = _key(on).isin(list(hot_left)) & ~right_is_dealt
-
-    def with_lane(rows: DataFrame, dealt: Column, copied: Column) -> DataFrame:
-        own = F.when(dealt, F.pmod("salt", lanes)).otherwise(0)
-        return rows.withColumn("_lane", F.explode(F.sequence(own, F.when(copied, lanes - 1).otherwise(own))))
 
-    partners = with_lane(right, right_is_dealt, left_is_dealt).withColumn("_matched", F.lit(True))
-    joined = with_lane(left, left_is_dealt, right_is_dealt).join(partners, [*on, "_lane"], "left")
-    return joined.where(F.col("_matched").isNotNull() | ~right_is_dealt).drop("salt", "_lane", "_matched")
+    def __init__(self, left_sample: DataFrame, right_sample: DataFrame, on: Sequence[str]):
+        self._on = list(on)
+
+        def lanes(side: str) -> Column:
+            rows = F.count_if(F.col("side") == side) / _SAMPLED_SHARE
+            wanted = F.least(F.ceil(rows / _ROWS_PER_LANE), F.lit(lane_count(left_sample.sparkSession)))
+            return F.when(rows >= _MIN_HOT_ROWS, wanted).otherwise(1).alias(f"_{side}_lanes")
+
+        both = left_sample.select(*on, F.lit("left").alias("side")).union(right_sample.select(*on, F.lit("right")))
+        hot = both.groupBy(*on).agg(lanes("left"), lanes("right")).where("_left_lanes > 1 OR _right_lanes > 1")
+        self._table, measured = materialize_measuring(hot, keys=F.count("*"))
+        self._count = measured["keys"]
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """An inner or left join in which a hot key's rows are dealt over its lanes and copied to the other side's.
+
+        Both sides need an integer ``salt`` that tells copies apart and comes out the same when a task is run again.
+        For a left join, the right sample must have been taken from ``right``.
+        """
+        if not self._count:
+            return left.join(right, self._on, how).drop("salt")
+        partners = self._in_lanes(right, "right", "left").drop("_left_lanes", "_right_lanes")
+        cell = [*self._on, "_left_lane", "_right_lane"]
+        joined = self._in_lanes(left, "left", "right").join(partners.withColumn("_matched", F.lit(True)), cell, how)
+        # A key that is hot on the right has partners, though perhaps not in every lane.
+        joined = joined.where(F.col("_matched").isNotNull() | (F.col("_right_lanes") == 1))
+        return joined.drop("salt", "_matched", "_left_lane", "_right_lane", "_left_lanes", "_right_lanes")
+
+    def _in_lanes(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        if self._count <= BROADCAST_KEYS:
+            rows = rows.join(F.broadcast(self._table), self._on, "left")
+        else:
+            rows = spread_lookup(rows, self._table, self._on, "salt", "left")
+        rows = rows.fillna(1, ["_left_lanes", "_right_lanes"])
+        rows = rows.withColumn(f"_{own}_lane", F.pmod("salt", f"_{own}_lanes"))
+        return rows.withColumn(f"_{other}_lane", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_lanes") - 1)))
 
 
 def arrival_slot(messages: DataFrame, arrived_at: str = "arrived_at", msg_id: str = "msg_id") -> Column:
     """Slots, as ``sequences`` needs them, for rows made from ``messages`` and ordered by the two named columns.
 
-    A slot is a second. An instant at which a storm of copies arrived is cut up further.
+    A slot is a second. A second with an instant at which a storm of copies arrived is cut up further. The list of
+    those seconds is bounded by the time that the messages span, not by their number.
     """
-    second, instant = F.unix_seconds(arrived_at), F.unix_micros(arrived_at)
-    crowded = _hot_values(probe(messages), F.unix_micros("arrived_at"), 1 << _SLOT_ID_BITS)
+    storms = probe(messages).groupBy("arrived_at").count()
+    storms = storms.where(F.col("count") >= (1 << _SLOT_ID_BITS) * _SAMPLED_SHARE)
+    crowded, second = storms.agg(F.collect_set(F.unix_seconds("arrived_at"))).first()[0], F.unix_seconds(arrived_at)
     if not crowded:
         return second
-    storms_before = F.size(F.filter(F.lit(crowded), lambda storm: storm < instant))
-    return F.struct(second, storms_before, F.when(instant.isin(crowded), F.shiftright(msg_id, _SLOT_ID_BITS)))
+    return F.struct(second, F.when(second.isin(crowded), F.struct(arrived_at, F.shiftright(msg_id, _SLOT_ID_BITS))))

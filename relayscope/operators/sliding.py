@@ -1,9 +1,11 @@
 """Move rows into and out of sliding windows; ``functions.window_sets`` explains the packed form."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayscope.functions.window_sets import BLOCK_SIZE, block_of, lowest_bits, window_range
+from relayscope.functions.window_sets import BLOCK_SIZE, block_of, lowest_bits, pack_minutes, window_range
 
 WINDOW_MINUTES = 60
 
@@ -26,6 +28,12 @@ def between(rows: DataFrame, first: int, last: int) -> DataFrame:
     return restrict(rows, F.col("windows").bitwiseAND(window_range(F.lit(first), F.lit(last + 1))))
 
 
+def among(rows: DataFrame, window_ends: Collection[int]) -> DataFrame:
+    """Keep only the given windows, of which there must be some."""
+    wanted = ", ".join(f"{block}L, {bits}L" for block, bits in pack_minutes(window_ends).items())
+    return restrict(rows, F.expr(f"windows & coalesce(try_element_at(map({wanted}), block), 0)"))
+
+
 def _each_bit(rows: DataFrame, bits: Column, width: int) -> DataFrame:
     numbered = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
     chosen = numbered.where(F.getbit(bits, F.col("bit")) == 1)

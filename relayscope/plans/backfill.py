@@ -1,5 +1,7 @@
 """Logs as text files: load them into records, and write records out as such files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,11 @@ def backfill(spark: SparkSession, publish_dir: str, relay_dir: str, servers_dir:
 
     Files carry no arrival time, so lines pair by key over the whole input. The table ``records`` is partitioned
     by ``event_hour`` (``yyyy-MM-dd-HH`` in UTC, or ``unknown``); a run replaces the hours it covers and returns
-    the whole table. The run's invalid lines go to ``quarantine``.
+    the whole table. Invalid lines go to ``quarantine``, where a run replaces only those from the same two folders.
     """
     logs = Logs(read_lines(spark, publish_dir), read_lines(spark, relay_dir))
-    replace_table(logs.invalid(), f"{output_dir}/quarantine")
+    source = uuid.uuid5(uuid.NAMESPACE_URL, f"{publish_dir}\n{relay_dir}")
+    replace_table(logs.invalid(), f"{output_dir}/quarantine/source={source}")
 
     records = pair_messages(logs, ServerList.fixed(read_lines(spark, servers_dir)), same_minute=False)
     hour = F.replace(F.substring_index(utc_text(event_time()), ":", 1), F.lit(" "), F.lit("-"))
@@ -46,7 +49,7 @@ def backfill_summary(records: DataFrame) -> DataFrame:
 def rebuild_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the stored records back into log lines, to feed real history to a test system once the logs are gone.
 
-    Each log goes to a new folder named after its topic. A record gives a relay line only if it has a server.
+    Each log replaces a folder named after its topic. A record gives a relay line only if it has a server.
     Returns the lines as they were written, with ``log_name`` and ``payload``.
     """
     output, records = output_folder(spark, output_dir), read_table(spark, data_dir, "record_store")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from relayscope.functions.clock import day_start, utc_day
 from relayscope.functions.fields import is_bad, is_present, text, text_or_empty
 from relayscope.operators.joins import join_upserts
+from relayscope.operators.skew import broadcast_if_few
 from relayscope.plans.fleet import read_all_editions
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.cells import write_cells
+from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import output_folder, read_if_present, replace_partitions
-from relayscope.sinks.upserts import RecordTable
 from relayscope.sources.layouts import RELAY, RELAY_FIELDS, SERVER_FIELDS
 from relayscope.sources.messages import valid_messages
 from relayscope.sources.servers import one_row_per_server
@@ -54,12 +55,13 @@ def fill_server_cells(table: RecordTable, editions: DataFrame) -> DataFrame:
         .where(is_present("relay_ip") & ~is_present("server_machine_room"))
         .join(newest, "relay_ip", "left")
         .select("row_key", "details.*", F.col("details").isNotNull().alias("repaired")),
+        rows=F.count("*"),
         repairs=F.count_if("repaired"),
     )
     if measured["repairs"]:
         table.set_cells(needy.where("repaired"), SERVER_FIELDS)
     afterwards = table.read().select("row_key", "relay_ip", *SERVER_FIELDS)
-    return afterwards.join(needy.select("row_key", "repaired"), "row_key")
+    return afterwards.join(broadcast_if_few(needy.select("row_key", "repaired"), measured["rows"]), "row_key")
 
 
 def repair_server_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +93,8 @@ def merge_late_relays(table: RecordTable, relay_log: DataFrame, server_list: Dat
     )
     if measured["repairs"]:
         table.set_cells(repairs, cells)
-    return repairs.select("row_key", "relay_msg_id").join(table.read().select("row_key", *cells), "row_key")
+    used = broadcast_if_few(repairs.select("row_key", "relay_msg_id"), measured["repairs"])
+    return used.join(table.read().select("row_key", *cells), "row_key")
 
 
 def repair_late_relays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,15 +123,17 @@ def expire(table: RecordTable, summary_path: str, keep_days: int) -> None:
     """Replace the rows written before the table's last ``keep_days`` days with daily totals in a summary table.
 
     The totals are written first and replace those of the same day, and the rows go in one atomic step after
-    that. Wherever a run stops, the next one neither loses nor doubles anything.
+    that. Wherever a run stops, the next one neither loses nor doubles anything. Kept days without pending changes
+    are not rewritten. Folders that another run wrote stay on disk, listed by ``table.superseded_folders()``.
     """
     records = table.read()
     first_day, last_day = records.agg(utc_day(F.min("written_at")), utc_day(F.max("written_at"))).first()
     if first_day is None or last_day - first_day < timedelta(days=keep_days):
         return
-    expired = F.col("written_at") < day_start(last_day - timedelta(days=keep_days - 1))
-    replace_partitions(daily_server_totals(records.where(expired)), summary_path, "utc_day")
-    table.rewrite(lambda rows: rows.where(~expired))
+    first_kept = last_day - timedelta(days=keep_days - 1)
+    expired = records.where(F.col("written_at") < day_start(first_kept))
+    replace_partitions(daily_server_totals(expired), summary_path, "utc_day")
+    table.compact(from_day=first_kept)
     table.vacuum()
 
 

@@ -1,18 +1,32 @@
-"""SQL over the joined records."""
+"""SQL over the joined records.
+
+``joined_records``
+    every joined record with its 42 fields, and the columns that ``with_derived_columns`` adds
+``folded_records``
+    the same records with equal ones as a single row: ``batch_end``, ``row_key``, ``peer_id``, ``isp_label``,
+    ``relay_ip``, ``room``, ``rate``, ``bad`` and the number of ``records``. A key that is resent on both logs costs
+    its copies here, and their square in the other view.
+"""
+
+from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relayscope.functions.clock import minute_time
 from relayscope.functions.fields import event_time, is_bad, isp_label, send_rate, text
+from relayscope.operators.joins import sender_columns, weighted_records
 from relayscope.plans.ingest import join_publish_relay
+from relayscope.sources.tables import read_logs, read_servers
 
-VIEW = "joined_records"
+_naming_views = Lock()
 
 # A member counts from each minute in which it is seen until it is seen again, or for an hour at most. Those
 # stretches never overlap, so a running sum of their starts and ends is the exact distinct count of each window.
-GROUP_SIZES_PER_WINDOW = f"""
+GROUP_SIZES_PER_WINDOW = """
 WITH sightings AS (
     SELECT kind, group_name, member, unix_seconds(batch_end) DIV 60 AS minute, bool_or(bad) AS bad
-    FROM {VIEW}
+    FROM folded_records
     LATERAL VIEW stack(2, 'room', room, relay_ip, 'isp', isp_label, peer_id) AS kind, group_name, member
     WHERE room IS NOT NULL
     GROUP BY ALL
@@ -42,8 +56,8 @@ LATERAL VIEW explode(sequence(since, until - 1)) AS minute
 """
 
 
-def register_view(records: DataFrame, name: str = VIEW) -> None:
-    """Offer joined or stored records to SQL, adding ``room``, ``isp_label``, ``rate``, ``bad`` and ``event_time``."""
+def with_derived_columns(records: DataFrame) -> DataFrame:
+    """Add ``room``, ``isp_label``, ``rate``, ``bad`` and ``event_time`` to joined or stored records."""
     derived = {
         "room": text("server_machine_room"),
         "isp_label": isp_label(),
@@ -51,13 +65,34 @@ def register_view(records: DataFrame, name: str = VIEW) -> None:
         "bad": is_bad(),
         "event_time": event_time(),
     }
-    records.withColumns(derived).createOrReplaceTempView(name)
+    return records.withColumns(derived)
+
+
+def _joined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_derived_columns(join_publish_relay(spark, data_dir))
+
+
+def _folded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs, servers = read_logs(spark, data_dir), read_servers(spark, data_dir)
+    records = weighted_records(logs, servers, *sender_columns(), send_rate().alias("rate"))
+    return records.select(minute_time("minute").alias("batch_end"), "*").drop("minute")
+
+
+VIEWS = {"joined_records": _joined_records, "folded_records": _folded_records}
+
+
+def sql_over(spark: SparkSession, query: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    """Run SQL over temporary views, which no other thread can redefine before the query is bound to them."""
+    with _naming_views:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(query)
 
 
 def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run a user's SQL text over the view ``joined_records``."""
-    register_view(join_publish_relay(spark, data_dir))
-    return spark.sql(query)
+    """Run a user's SQL text over the views. Only those that it names are prepared."""
+    named = {name: view(spark, data_dir) for name, view in VIEWS.items() if name in query.lower()}
+    return sql_over(spark, query, named)
 
 
 def group_sizes_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Records as the sorted cells that a wide-column store bulk-loads, and the way back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscope.sinks.tables import replace_table
@@ -36,12 +36,19 @@ def write_cells(records: DataFrame, path: str) -> DataFrame:
 def records_from_cells(cells: DataFrame) -> DataFrame:
     """Gather a dump of a wide-column store into records, to start the record table from it.
 
-    Of several versions of a cell the newest counts. Cells of other families and unknown qualifiers are ignored.
+    Of several versions of a cell the newest counts, and of those written at the same instant the greatest value.
+    Cells of other families and unknown qualifiers are ignored.
     """
-    qualifiers = {field: QUALIFIERS.get(field, field) for field in RECORD_FIELDS}
+    qualifiers = [QUALIFIERS.get(field, field) for field in RECORD_FIELDS]
+    places = F.create_map(*(F.lit(item) for place, name in enumerate(qualifiers) for item in (name, place)))
+    known = cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(qualifiers))
+    newest_first = Window.partitionBy("row_key", "place").orderBy(F.desc("written_at"), F.desc("cell_value"))
     newest = (
-        F.expr(f"max_by(cell_value, written_at) FILTER (WHERE qualifier = '{qualifier}') AS {field}")
-        for field, qualifier in qualifiers.items()
+        known.withColumn("place", places[F.col("qualifier")])
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
     )
-    known = cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(list(qualifiers.values())))
-    return known.groupBy("row_key").agg(F.max("written_at").alias("written_at"), *newest)
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "cell_value")))
+    records = newest.groupBy("row_key").agg(F.max("written_at").alias("written_at"), by_place.alias("cells"))
+    fields = (F.col("cells")[place].alias(field) for place, field in enumerate(RECORD_FIELDS))
+    return records.select("row_key", "written_at", *fields)

@@ -10,23 +10,17 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from relayscope import files
-from relayscope.functions.clock import batch_minute
 from relayscope.sinks.tables import no_rows
-from relayscope.sources.layouts import RECORD_FIELDS
-from relayscope.sources.tables import RECORD_SCHEMA
 
 _MARKER = "_complete.json"
 
-# The low bits of a cell's turn hold its minute number; the number of its change stands above them.
-_MINUTE_BITS = 34
 
-
-class _Version(NamedTuple):
+class Version(NamedTuple):
     snapshots: int
     """How many snapshots have been written."""
     merged: int
@@ -84,10 +78,8 @@ class UpsertTable:
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer needs."""
         version = self._version()
-        numbers = (int(name.removeprefix("change=")) for name in files.names_in(self.spark, f"{self.path}/changes"))
         spare = [self._snapshot_folder(version.snapshots - 1)] if version.snapshots > 1 else []
-        merged = [self._change_folder(number) for number in sorted(numbers) if number <= version.merged]
-        return [folder for folder in spare if files.exists(self.spark, folder)] + merged
+        return [folder for folder in spare if files.exists(self.spark, folder)] + self._merged_changes(version)
 
     def vacuum(self) -> None:
         """Remove the superseded folders that this object wrote. Those of other runs are left to the operator."""
@@ -96,18 +88,25 @@ class UpsertTable:
             system.delete(target, True)
             self._made.remove(folder)
 
-    def _read(self, version: _Version) -> DataFrame:
+    def _read(self, version: Version) -> DataFrame:
         stored = no_rows(self.spark, self.schema)
         if version.snapshots:
             stored = self.spark.read.schema(self.schema).parquet(self._snapshot_folder(version.snapshots))
         if version.changes == version.merged:
             return stored
+        return self._merge(self._pending(version).unionByName(stored.withColumn("change", F.lit(version.merged))))
 
+    def _pending(self, version: Version) -> DataFrame:
+        """The rows of the changes since the newest snapshot, each with the number of its ``change``."""
+        schema = f"{self._change_schema}, change bigint"
+        if version.changes == version.merged:
+            return no_rows(self.spark, schema)
         folders = map(self._change_folder, range(version.merged + 1, version.changes + 1))
-        reader = self.spark.read.schema(f"{self._change_schema}, change bigint")
-        changes = reader.option("basePath", f"{self.path}/changes").parquet(*folders)
-        oldest = stored.withColumn("change", F.lit(version.merged))
-        return self._merge(changes.unionByName(oldest, allowMissingColumns=True))
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/changes").parquet(*folders)
+
+    def _merged_changes(self, version: Version) -> list[str]:
+        numbers = (int(name.removeprefix("change=")) for name in files.names_in(self.spark, f"{self.path}/changes"))
+        return [self._change_folder(number) for number in sorted(numbers) if number <= version.merged]
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.columns if name not in self.key))
@@ -117,13 +116,16 @@ class UpsertTable:
     def _write(self, rows: DataFrame, folder: str, marker) -> None:
         rows.write.mode("overwrite").parquet(folder)
         self._made.add(folder)
+        self._mark(folder, marker)
+
+    def _mark(self, folder: str, marker) -> None:
         files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
 
     def _marker(self, folder: str):
         return files.read_json(self.spark, f"{folder}/{_MARKER}")
 
-    def _version(self) -> _Version:
-        snapshots, merged = max(self._marker(self._snapshot_folder(turn)) or [0, 0] for turn in (0, 1))
+    def _version(self) -> Version:
+        snapshots, merged, *_ = max(self._marker(self._snapshot_folder(turn)) or [0, 0] for turn in (0, 1))
 
         def is_absent(change: int) -> bool:
             return self._marker(self._change_folder(change)) is None
@@ -133,45 +135,10 @@ class UpsertTable:
         while not is_absent(merged + reach):
             reach *= 2
         pending = bisect_left(range(merged + 1, merged + reach), True, key=is_absent)
-        return _Version(snapshots, merged, merged + pending)
+        return Version(snapshots, merged, merged + pending)
 
     def _snapshot_folder(self, number: int) -> str:
         return f"{self.path}/snapshot-{number % 2}"
 
     def _change_folder(self, number: int) -> str:
         return f"{self.path}/changes/change={number}"
-
-
-class RecordTable(UpsertTable):
-    """The joined records by ``row_key``, upserted cell by cell: a null leaves the stored cell alone.
-
-    A change may hold one row per key and minute; these take effect in order of ``written_at``. The table is too
-    large to be rewritten within a trigger, so it is compacted only on request, beside the live job.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, RECORD_SCHEMA, ["row_key"], compact_after=None)
-        self._change_schema = f"{RECORD_SCHEMA}, forced array<string>"
-
-    def set_cells(self, rows: DataFrame, cells: Sequence[str]) -> None:
-        """Replace the named cells of existing rows, nulls included; ``written_at`` stays."""
-        self.upsert(rows.select("row_key", *cells, F.lit(list(cells)).alias("forced")))
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        def last_written(cell: str) -> Column:
-            written = f"{cell} IS NOT NULL OR array_contains(forced, '{cell}')"
-            return F.expr(f"max_by({cell}, CASE WHEN {written} THEN turn END) AS {cell}")
-
-        # With the filter that the semi join would add anyway, both joins below can share one shuffle.
-        rows = rows.where(F.col("row_key").isNotNull())
-
-        # Most keys are written once, and their wide rows bypass the merge.
-        contested = rows.groupBy("row_key").count().where(F.col("count") > 1)
-        turn = F.shiftleft("change", _MINUTE_BITS) + F.coalesce(batch_minute("written_at"), F.lit(0))
-        merged = (
-            rows.join(contested, "row_key", "left_semi")
-            .withColumn("turn", turn)
-            .groupBy("row_key")
-            .agg(*map(last_written, ("written_at", *RECORD_FIELDS)))
-        )
-        return merged.unionByName(rows.join(contested, "row_key", "left_anti").select(*self.columns))

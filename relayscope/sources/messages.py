@@ -16,6 +16,12 @@ INVALID_MESSAGE_SCHEMA = (
     "log_name string, msg_id bigint, arrived_at timestamp, reason string, pieces int, payload string"
 )
 
+_PIECES = [f"piece_{position}" for position in range(max(len(PUBLISH.fields), len(RELAY.fields)))]
+SPLIT_MESSAGE_SCHEMA = f"{INVALID_MESSAGE_SCHEMA}, topic string, " + ", ".join(f"{name} string" for name in _PIECES)
+
+# The ``log_name`` of messages from a topic that neither log lists.
+UNLISTED = "unlisted"
+
 ARRIVAL_ORDER = ["arrived_at", "msg_id"]
 
 # Session ids are unique only within a device.
@@ -23,7 +29,7 @@ SESSION = ["peer_id", "session_id"]
 
 
 class Logs(NamedTuple):
-    """The raw messages of both logs, each with the columns of ``MESSAGE_SCHEMA``."""
+    """The messages of both logs, raw as in ``MESSAGE_SCHEMA`` or as ``split_messages`` leaves them."""
 
     publish: DataFrame
     relay: DataFrame
@@ -53,7 +59,9 @@ def with_pieces(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``pieces`` and one column per field: the text as written, or null if the line is too short."""
+    """Add one column per field: the text as written, or null if the line is too short. Raw lines get ``pieces``."""
+    if _PIECES[0] in lines.columns:
+        return lines.withColumnsRenamed(dict(zip(_PIECES, fields)))
     picks = [f"get(pieces, {position}) AS {field}" for position, field in enumerate(fields)]
     return with_pieces(lines).selectExpr("*", *picks)
 
@@ -69,15 +77,35 @@ def batched_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     return valid_messages(messages, layout).withColumn("minute", batch_minute("arrived_at"))
 
 
-def invalid_messages(messages: DataFrame, layout: Layout) -> DataFrame:
-    """Exactly the messages that ``valid_messages`` leaves out, each with the first reason that applies."""
-    pieces = F.when(F.col("payload") != "", F.size("pieces")).otherwise(0)
-    reason = F.when(pieces == 0, "empty").when(pieces < layout.min_pieces, "short")
+def _piece_count() -> Column:
+    return F.when(F.col("payload") != "", F.size("pieces")).otherwise(0)
+
+
+def _fault(layout: Layout) -> Column:
+    """Over ``pieces``: the first reason why a message cannot be keyed, or null if it can."""
+    reason = F.when(_piece_count() == 0, "empty").when(_piece_count() < layout.min_pieces, "short")
     for field, when_missing in layout.required.items():
-        reason = reason.when(~is_present(field), when_missing)
+        reason = reason.when(~is_present(f"get(pieces, {layout.fields.index(field)})"), when_missing)
+    return reason
+
+
+def invalid_messages(messages: DataFrame, layout: Layout) -> DataFrame:
+    """Exactly the raw messages that ``valid_messages`` leaves out, each with the first reason that applies."""
     envelope = [name for name in messages.columns if name != "payload"]
-    invalid = with_fields(messages, layout.fields).where(~is_present(*layout.required))
-    return tagged(invalid.select(*envelope, reason.alias("reason"), pieces.alias("pieces"), "payload"), layout)
+    judged = with_pieces(messages).withColumns({"reason": _fault(layout), "pieces": _piece_count()})
+    return tagged(judged.where(F.col("reason").isNotNull()).select(*envelope, "reason", "pieces", "payload"), layout)
+
+
+def split_messages(messages: DataFrame) -> DataFrame:
+    """Tagged messages with one column per piece, for a table from which each reader takes only the fields it needs.
+
+    Messages that cannot be used have a ``reason``, and only they keep their ``payload``.
+    """
+    log = F.col("log_name")
+    reason = F.when(log == PUBLISH.name, _fault(PUBLISH)).when(log == RELAY.name, _fault(RELAY))
+    judged = with_fields(messages, _PIECES).withColumn("reason", reason.otherwise("unlisted_topic"))
+    kept_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return judged.withColumns({"pieces": _piece_count(), "payload": kept_payload})
 
 
 def typed_messages(messages: DataFrame, layout: Layout, fields: Sequence[str] | None = None) -> DataFrame:

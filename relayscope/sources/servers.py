@@ -1,6 +1,7 @@
 """The hand-kept server list and its later editions."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import time
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relayscope.files import source_bytes
-from relayscope.functions.clock import DAY, MINUTE, minute_time
+from relayscope.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, minute_time
 from relayscope.functions.fields import is_present, text
 from relayscope.sources.layouts import SERVER_FIELDS
 from relayscope.sources.messages import with_fields
@@ -70,13 +71,13 @@ def edition_in_force(moment: Column, times: Sequence[int]) -> Column:
     return F.timestamp_micros(choose([None, *times]))
 
 
-def last_reload(minute: Column, slot: tuple[time, time] = RELOAD_SLOT) -> Column:
-    """The moment of the last reload at or before the start of the batch ``minute``."""
+def last_reload(minute: int, slot: tuple[time, time] = RELOAD_SLOT) -> int:
+    """The minute number of the last reload at or before the start of the batch ``minute``."""
     minutes_per_day = DAY // MINUTE
     opens, closes = (60 * moment.hour + moment.minute for moment in slot)
     start = minute - 1
-    since_closing = F.pmod(start - opens, minutes_per_day) - (closes - opens) % minutes_per_day
-    return minute_time(start - F.greatest(since_closing, F.lit(0)))
+    since_closing = (start - opens) % minutes_per_day - (closes - opens) % minutes_per_day
+    return start - max(since_closing, 0)
 
 
 @dataclass(frozen=True)
@@ -96,13 +97,26 @@ class ServerList:
 
     @classmethod
     def reloading(
-        cls, first_list: DataFrame, editions: DataFrame, slot: tuple[time, time] = RELOAD_SLOT
+        cls, first_list: DataFrame, editions: DataFrame, minutes: Collection[int], slot: tuple[time, time] = RELOAD_SLOT
     ) -> "ServerList":
-        """Which edition serves depends only on the batch, so neither restarts nor replays can change it."""
-        lines = all_editions(first_list, editions)
-        listings = server_lines(lines).select("edition_at", "relay_ip", *SERVER_FIELDS)
-        serving = edition_in_force(last_reload(F.col("minute"), slot), edition_times(editions))
-        return cls(listings, source_bytes(lines) <= BROADCAST_BYTES, serving)
+        """Only the editions that serve these minutes, so that a long history costs a join nothing.
+
+        Which edition serves depends only on the minute, so neither restarts nor replays can change it.
+        """
+        reloads = sorted({last_reload(minute, slot) * MINUTE * MICROS_PER_SECOND for minute in minutes})
+        at = F.unix_micros("edition_at")
+        sizes = editions.groupBy(at.alias("at")).agg(F.zeroifnull(F.sum(F.octet_length("payload"))).alias("bytes"))
+        # Of all editions that were in place by the first reload, only the newest is fetched.
+        in_reach = sizes.where(f"at <= {reloads[-1]}").groupBy(F.greatest("at", F.lit(reloads[0])))
+        candidates = in_reach.agg(F.max(F.struct("at", "bytes")).alias("newest")).select("newest.*").collect()
+        loaded = {reloads[bisect_left(reloads, candidate["at"])]: candidate for candidate in sorted(candidates)}
+
+        edition, batch_end = F.lit(None).cast("timestamp"), F.unix_micros(minute_time("minute"))
+        for reload, serving in loaded.items():
+            edition = F.when(batch_end > reload, F.timestamp_micros(F.lit(serving["at"]))).otherwise(edition)
+        lines = all_editions(first_list, editions.where(at.isin([serving["at"] for serving in loaded.values()])))
+        is_small = source_bytes(first_list) + sum(serving["bytes"] for serving in loaded.values()) <= BROADCAST_BYTES
+        return cls(server_lines(lines).select("edition_at", "relay_ip", *SERVER_FIELDS), is_small, edition)
 
     def aggregated(self, *aggregates: Column, by: Sequence[Column] = ()) -> "ServerList":
         """The same list with each server's lines aggregated, optionally per further columns."""

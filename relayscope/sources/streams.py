@@ -1,44 +1,72 @@
 """Streams of tagged messages (``TAGGED_MESSAGE_SCHEMA``), from Kafka or from folders that stand in for it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope.sources.layouts import PUBLISH, RELAY, Layout
-from relayscope.sources.messages import MESSAGE_SCHEMA, tagged
+from relayscope.sources.messages import MESSAGE_SCHEMA, UNLISTED, tagged
 
 _OFFSET_BITS = 48
 
 
+@dataclass(frozen=True)
+class TopicLists:
+    """The topics of each log, as comma-separated lists. Names compare exactly; one listed twice is read once."""
+
+    publish: str = PUBLISH.topic
+    relay: str = RELAY.topic
+
+    def __post_init__(self):
+        if not self.of(PUBLISH) or not self.of(RELAY) or set(self.of(PUBLISH)) & set(self.of(RELAY)):
+            raise ValueError("Each log needs a topic, and no topic may be listed for both.")
+
+    def of(self, log: Layout) -> list[str]:
+        return list(dict.fromkeys(filter(None, getattr(self, log.name).split(","))))
+
+    def tag(self, messages: DataFrame) -> DataFrame:
+        """Put the ``log_name`` of each message's ``topic`` in front. Those of other topics stay, as unlisted."""
+        names = [F.when(F.col("topic").isin(self.of(log)), log.name) for log in (PUBLISH, RELAY)]
+        return messages.select(F.coalesce(*names, F.lit(UNLISTED)).alias("log_name"), "*")
+
+
 def kafka_stream(
-    spark: SparkSession, brokers: str, logs: Sequence[Layout] = (PUBLISH, RELAY), **options: str
+    spark: SparkSession,
+    brokers: str,
+    logs: Sequence[Layout] = (PUBLISH, RELAY),
+    topics: TopicLists = TopicLists(),
+    **options: str,
 ) -> DataFrame:
     """Subscribe to the topics of ``logs``, by default from their latest offsets.
 
     This needs Spark's Kafka connector on the class path. The topics should stamp messages with
     ``LogAppendTime``, since that stamp becomes ``arrived_at``.
     """
+    if {"subscribe", "subscribepattern", "assign"} & set(map(str.lower, options)):
+        raise ValueError("Name the topics in the list of their log, not in an option of the source.")
     settings = {
         "kafka.bootstrap.servers": brokers,
-        "subscribe": ",".join(log.topic for log in logs),
+        "subscribe": ",".join(topic for log in logs for topic in topics.of(log)),
         "startingOffsets": "latest",
         **options,
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load(), logs)
+    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load(), topics)
 
 
-def from_kafka_records(records: DataFrame, logs: Sequence[Layout] = (PUBLISH, RELAY)) -> DataFrame:
-    """Turn rows of Spark's Kafka source into tagged messages. A layout's topic may be a comma-separated list."""
-    names = [F.when(F.col("topic").isin(log.topic.split(",")), log.name) for log in logs]
+def from_kafka_records(records: DataFrame, topics: TopicLists = TopicLists()) -> DataFrame:
+    """Turn rows of Spark's Kafka source into tagged messages with their ``topic``."""
     position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
-    return records.select(
-        F.coalesce(*names).alias("log_name"),
-        position.alias("msg_id"),
-        F.col("timestamp").alias("arrived_at"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-    )
+    payload = F.make_valid_utf8(F.col("value").cast("string"))
+    columns = position.alias("msg_id"), F.col("timestamp").alias("arrived_at"), payload.alias("payload"), "topic"
+    return topics.tag(records.select(*columns))
+
+
+def topic_folder_stream(spark: SparkSession, folder: str, topics: TopicLists, **options: str) -> DataFrame:
+    """Watch a folder for new Parquet files of messages whose ``topic`` is a column or a ``topic=NAME`` subfolder."""
+    return topics.tag(spark.readStream.schema(f"{MESSAGE_SCHEMA}, topic string").options(**options).parquet(folder))
 
 
 def folder_stream(

@@ -1,9 +1,13 @@
 """Drop resent device reports from the live stream."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, time_slot
+from relayscope.operators.skew import broadcast_if_few
+from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH
 from relayscope.sources.messages import Logs, valid_messages
@@ -13,6 +17,7 @@ from relayscope.streaming.state import MicroBatch
 
 KEPT_SCHEMA = "msg_id bigint, arrived_at timestamp, row_key string, payload string"
 KEY_SCHEMA = "row_key string, seen_us bigint"
+_KEPT = ("msg_id", "arrived_at", "row_key", "payload")
 
 
 class DedupeReports(BatchwiseJob):
@@ -20,6 +25,7 @@ class DedupeReports(BatchwiseJob):
 
     Each repeat renews its key, and of simultaneous copies the one with the lowest id is kept;
     ``dropDuplicatesWithinWatermark`` does neither. The counter "repeats" in ``notes`` says how many were dropped.
+    Reports of the newest instant are held back for a batch, since a copy with a lower id may still come.
     """
 
     logs = (PUBLISH,)
@@ -31,31 +37,40 @@ class DedupeReports(BatchwiseJob):
 
     def process(self, batch: MicroBatch) -> None:
         quiet_us = self.quiet_seconds * MICROS_PER_SECOND
-        reports = valid_messages(Logs.split(batch.messages).publish, PUBLISH).select(
-            "row_key",
-            F.unix_micros("arrived_at").alias("seen_us"),
-            time_slot("arrived_at", self.quiet_seconds).alias("slot"),
-            F.struct("arrived_at", "msg_id", "payload").alias("message"),
-        )
-        last_seen = F.max("seen_us").alias("seen_us")
-        known = batch.remembered("keys", KEY_SCHEMA).groupBy("row_key").agg(F.max("seen_us").alias("known_us"))
+        fresh = valid_messages(Logs.split(batch.messages).publish, PUBLISH).select(*_KEPT, F.lit(False).alias("held"))
+        reports = fresh.unionByName(batch.carried("held", KEPT_SCHEMA).withColumn("held", F.lit(True)))
 
         # Within a slot as long as the quiet time, only the first copy can be new.
-        slots = reports.groupBy("row_key", "slot").agg(
-            F.min("message").alias("first"), last_seen, F.count("*").alias("copies")
+        slots = reports.groupBy("row_key", time_slot("arrived_at", self.quiet_seconds).alias("slot")).agg(
+            F.min(F.struct("arrived_at", "msg_id", "payload")).alias("first"),
+            F.unix_micros(F.max("arrived_at")).alias("seen_us"),
+            F.count("*").alias("copies"),
+            F.bool_or("held").alias("held"),
         )
+        has_news = ~F.col("held") | (F.col("copies") > 1)
+        totals = {"news": F.count_if(has_news), "copies": F.sum("copies"), "newest": F.max("seen_us")}
+        slots, seen = materialize_measuring(slots, **totals)
+        keys = broadcast_if_few(slots.where(has_news).select("row_key"), seen["news"])
+        known = batch.remembered("keys", KEY_SCHEMA).join(keys, "row_key", "left_semi")
+        known = known.groupBy("row_key").agg(F.max("seen_us").alias("known_us"))
         previous = F.coalesce(F.lag("seen_us").over(Window.partitionBy("row_key").orderBy("slot")), "known_us")
-        is_new = previous.isNull() | (F.unix_micros("first.arrived_at") - previous > quiet_us)
-        tally = Observation()
-        judged = (
-            slots.join(known, "row_key", "left")
-            .withColumn("is_new", is_new)
-            .observe(tally, (F.sum("copies") - F.count_if("is_new")).alias("repeats"), last_seen)
-        )
-        self.kept.write(judged.where("is_new").select("row_key", "first.*"), batch.id)
-        batch.add("repeats", tally.get["repeats"])
-        if tally.get["seen_us"] is not None:
-            batch.remember("keys", reports.groupBy("row_key").agg(last_seen), tally.get["seen_us"], quiet_us)
+        is_new = F.col("held") | previous.isNull() | (F.unix_micros("first.arrived_at") - previous > quiet_us)
+        judged = slots.join(known, "row_key", "left").select("row_key", "first.*", is_new.alias("is_new"))
+        kept, counted = materialize_measuring(judged.where("is_new").select(*_KEPT), rows=F.count("*"))
+
+        batch.add("repeats", (seen["copies"] or 0) - counted["rows"])
+        may_be_displaced = F.unix_micros("arrived_at") == F.lit(seen["newest"])
+        writes = [
+            partial(self.kept.write, kept.where(~may_be_displaced), batch.id),
+            partial(batch.carry, "held", kept.where(may_be_displaced)),
+        ]
+        if seen["news"]:
+            recent = slots.where(has_news).select("row_key", "seen_us").where(f"seen_us >= {seen['newest'] - quiet_us}")
+            writes.append(partial(batch.remember, "keys", recent, seen["newest"], quiet_us))
+        self.concurrently(*writes)
+
+    def flush(self, batch: MicroBatch) -> None:
+        self.kept.write(batch.carried("held", KEPT_SCHEMA), batch.id)
 
     def result(self) -> DataFrame:
         return self.kept.read()

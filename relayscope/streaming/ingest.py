@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from relayscope.functions.aggregates import count_records
 from relayscope.functions.fields import is_bad
 from relayscope.operators.joins import join_records, join_upserts
+from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import BatchLog, output_folder
-from relayscope.sinks.upserts import RecordTable
 from relayscope.sources.layouts import RECORD_FIELDS
-from relayscope.sources.messages import INVALID_MESSAGE_SCHEMA, Logs
+from relayscope.sources.messages import INVALID_MESSAGE_SCHEMA
 from relayscope.sources.tables import read_table, table_path
 from relayscope.streaming.minutes import Minutes, MinutewiseJob, ServerSource
 from relayscope.streaming.replay import replay
 
+_QUARANTINE_SCHEMA = f"{INVALID_MESSAGE_SCHEMA}, topic string"
 JOINED_SCHEMA = (
     "msg_id bigint, relay_msg_id bigint, arrived_at timestamp, batch_end timestamp, row_key string, "
     + "".join(f"{field} string, " for field in RECORD_FIELDS)
@@ -22,12 +24,12 @@ JOINED_SCHEMA = (
 
 
 class RecordIngest(MinutewiseJob):
-    """Upserts the joined records into the table ``records`` and sets invalid messages aside in ``quarantine``."""
+    """Upserts the joined records into the table ``records`` and sets unusable messages aside in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, output_dir: str, servers: ServerSource):
         super().__init__(spark, output_dir, servers)
         self.records = RecordTable(spark, f"{output_dir}/records")
-        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine", INVALID_MESSAGE_SCHEMA)
+        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA)
 
     def update(self, minutes: Minutes) -> None:
         self.concurrently(lambda: self.store_records(minutes), lambda: self.set_aside(minutes))
@@ -36,7 +38,8 @@ class RecordIngest(MinutewiseJob):
         self.records.upsert(join_upserts(minutes.logs, minutes.servers))
 
     def set_aside(self, minutes: Minutes) -> None:
-        self.quarantine.write(Logs.split(minutes.new_messages).invalid(), minutes.batch_id)
+        unusable = minutes.new_messages.where(F.col("reason").isNotNull())
+        self.quarantine.write(unusable.to(StructType.fromDDL(_QUARANTINE_SCHEMA)), minutes.batch_id)
 
     def invalid_counts(self) -> DataFrame:
         """How many messages have been set aside, per log and reason."""

@@ -1,23 +1,25 @@
 """Whole minutes out of micro-batches that may be cut anywhere.
 
 A report joins the relays of its own minute of arrival, but a trigger or a restart can fall inside a minute, and
-one topic can lag behind the other. The jobs built on this module therefore archive each micro-batch and then
-work again on everything from the oldest minute it touches, which normally is the minute just ended. No message
-is ever too late.
+one topic can lag behind the other. The jobs built on this module therefore split each micro-batch once, archive
+the pieces, and then work again on just the minutes that it touches. No message is ever too late, and a late one
+costs its own minute, not those after it.
 """
 
 from abc import abstractmethod
-from bisect import bisect_left
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import time
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope import files
-from relayscope.functions.clock import batch_minute, minute_time
+from relayscope.functions.clock import batch_minute
+from relayscope.functions.window_sets import pack_minutes
 from relayscope.sinks.tables import BatchLog, read_if_present
-from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA, Logs
+from relayscope.sources.messages import SPLIT_MESSAGE_SCHEMA, Logs, split_messages
 from relayscope.sources.servers import RELOAD_SLOT, ServerList
 from relayscope.sources.tables import EDITION_SCHEMA
 from relayscope.streaming.job import BatchwiseJob
@@ -32,68 +34,84 @@ class ServerSource:
     editions_path: str | None = None
     reload_slot: tuple[time, time] = RELOAD_SLOT
 
-    def load(self) -> ServerList:
-        """The list for one micro-batch. The editions are listed afresh, so new ones need no restart."""
+    def load(self, minutes: Collection[int]) -> ServerList:
+        """The editions that serve these minutes. They are listed afresh, so new ones need no restart."""
         if self.editions_path is None:
             return ServerList.fixed(self.first_list)
         editions = read_if_present(self.first_list.sparkSession, self.editions_path, EDITION_SCHEMA)
-        return ServerList.reloading(self.first_list, editions, self.reload_slot)
+        return ServerList.reloading(self.first_list, editions, minutes, self.reload_slot)
 
 
 @dataclass(frozen=True)
 class Minutes:
-    """The minutes ``first`` to ``last`` that a micro-batch has to work out anew; ``last`` is the newest of all."""
+    """The minutes that a micro-batch has ``touched`` and must work out anew; ``newest`` is the latest ever seen."""
 
     batch_id: int
-    first: int
-    last: int
-    messages: DataFrame
-    """All tagged messages of these minutes, including those of earlier micro-batches."""
-    new_messages: DataFrame
+    touched: Collection[int]
+    newest: int
     servers: ServerList
+    archive: BatchLog
+    batches_with: Callable[[Collection[int]], list[int]]
+    """Gives the micro-batches so far that touched any of some minutes."""
 
     @property
     def logs(self) -> Logs:
-        return Logs.split(self.messages)
+        """All messages of the touched minutes, including those of earlier micro-batches."""
+        return Logs.split(self.messages(self.touched))
+
+    @property
+    def new_messages(self) -> DataFrame:
+        return self.archive.read([self.batch_id])
+
+    def messages(self, minutes: Collection[int]) -> DataFrame:
+        """The archived messages of any minutes."""
+        return only_minutes(self.archive.read(self.batches_with(minutes)), minutes)
+
+    def latest(self, log: BatchLog, minutes: Collection[int]) -> DataFrame:
+        """The rows last written for these minutes to a table in which every update writes its touched ones."""
+        return only_minutes(log.read_latest("minute", self.batches_with(minutes)), minutes)
+
+
+def only_minutes(rows: DataFrame, minutes: Collection[int]) -> DataFrame:
+    return rows.where(f"minute IN ({', '.join(map(str, sorted(minutes)))})")
+
+
+def widened(minutes: Collection[int], before: int = 0, after: int = 0) -> set[int]:
+    return {minute + step for minute in minutes for step in range(-before, after + 1)}
 
 
 class MinutewiseJob(BatchwiseJob):
     """A job whose result does not depend on how, or in what order, the messages are delivered.
 
-    The raw messages are kept in the table ``messages``.
+    The split messages are kept in the table ``messages``. In ``minute_index``, each hour has a folder with one
+    empty file per micro-batch that touched it, named after the batch and the bit set of the minutes.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, servers: ServerSource):
         super().__init__(spark, output_dir)
         self.servers = servers
-        self.archive = BatchLog(spark, f"{output_dir}/messages", TAGGED_MESSAGE_SCHEMA)
+        self.archive = BatchLog(spark, f"{output_dir}/messages", f"{SPLIT_MESSAGE_SCHEMA}, minute bigint")
 
     @abstractmethod
     def update(self, minutes: Minutes) -> None:
-        """Write the results of these minutes, superseding whatever was written for them before."""
+        """Write the results of the touched minutes, superseding whatever was written for them before."""
 
     def process(self, batch: MicroBatch) -> None:
-        span, minute = Observation(), batch_minute("arrived_at")
-        observed = batch.messages.observe(span, F.min(minute).alias("first"), F.max(minute).alias("last"))
-        self.archive.write(observed, batch.id)
-        last = batch.advance("newest_minute", span.get["last"])
-        files.write_json(self.spark, self._mark(batch.id), last)
-        if last is None:
+        seen, messages = Observation(), split_messages(batch.messages).withColumn("minute", batch_minute("arrived_at"))
+        self.archive.write(messages.observe(seen, F.collect_set("minute").alias("minutes")), batch.id)
+        if not (touched := sorted(seen.get["minutes"])):
             return
-        # A batch without messages repeats the newest minute, so that later batches find its folders.
-        first = last if span.get["first"] is None else span.get["first"]
-        archived = self.archive.read(self.batches_since(first, batch.id))
-        messages = archived.where(F.col("arrived_at") >= minute_time(F.lit(first - 1)))
-        self.update(Minutes(batch.id, first, last, messages, self.archive.read([batch.id]), self.servers.load()))
-
-    def batches_since(self, minute: int, batch_id: int) -> range:
-        """The micro-batches up to ``batch_id`` that can have written anything about ``minute`` or later."""
-
-        def had_reached(earlier: int) -> bool:
-            newest = files.read_json(self.spark, self._mark(earlier))
-            return newest is not None and newest >= minute
-
-        return range(bisect_left(range(batch_id), True, key=had_reached), batch_id + 1)
-
-    def _mark(self, batch_id: int) -> str:
-        return f"{self.archive.folder(batch_id)}/_newest_minute.json"
+        for hour, bits in pack_minutes(touched).items():
+            files.write_bytes(self.spark, f"{self.output_dir}/minute_index/{hour}/{batch.id}-{bits}", b"")
+        newest = batch.advance("newest_minute", touched[-1])
+        batches_with = partial(batches_touching, self.spark, self.output_dir, last_batch=batch.id)
+        self.update(Minutes(batch.id, touched, newest, self.servers.load(touched), self.archive, batches_with))
+
+
+def batches_touching(spark: SparkSession, output_dir: str, minutes: Collection[int], last_batch: int) -> list[int]:
+    """The micro-batches of the job in ``output_dir``, up to ``last_batch``, with messages of any of these minutes."""
+    found = set()
+    for hour, wanted in pack_minutes(minutes).items():
+        entries = (map(int, name.split("-")) for name in files.names_in(spark, f"{output_dir}/minute_index/{hour}"))
+        found.update(batch for batch, bits in entries if bits & wanted and batch <= last_batch)
+    return sorted(found)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope.functions.aggregates import sum_if
-from relayscope.functions.clock import batch_minute, minute_time, utc_text
+from relayscope.functions.clock import minute_time, utc_text
 from relayscope.functions.fields import BAD_RATE
 from relayscope.operators.blame import DEVICES, SERVERS, localize
 from relayscope.operators.joins import PATH_COUNT_SCHEMA, located, path_counts
-from relayscope.operators.sliding import WINDOW_MINUTES, between, each_window, slide
+from relayscope.operators.sliding import WINDOW_MINUTES, among, between, each_window, slide
 from relayscope.scratch import materialize
 from relayscope.sinks.tables import BatchLog, output_folder, read_if_present, replace_table
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.tables import read_table
 from relayscope.streaming.ingest import RecordIngest
-from relayscope.streaming.minutes import Minutes, ServerSource
+from relayscope.streaming.minutes import Minutes, ServerSource, widened
 from relayscope.streaming.replay import deliver, deliveries_due, replay
 
 # For each kind of blame: what its entities are called, and the column that holds them in its list.
@@ -42,7 +42,8 @@ class SendRateMonitor(RecordIngest):
 
     Every update replaces the tables ``blamed_rooms``, ``blamed_servers``, ``blamed_isps`` and ``blamed_devices``,
     and adds to ``progress``, which has one row per minute. The past hour is read from the compact table
-    ``minute_counts``, so messages are parsed and joined only when they are new.
+    ``minute_counts``, so messages are parsed and joined only when they are new. A late message has only the
+    windows that hold its minute judged again.
     """
 
     def __init__(
@@ -84,13 +85,14 @@ class SendRateMonitor(RecordIngest):
         counts = path_counts(minutes.logs, minutes.servers, self.threshold)
         self.concurrently(partial(self.counts.write, counts, minutes.batch_id), partial(self.set_aside, minutes))
 
-        oldest = minutes.first - self.window_minutes + 1
-        recent = self.counts.read_latest("minute", self.batches_since(oldest, minutes.batch_id))
-        rows = slide(located(recent.where(F.col("minute") >= oldest)), self.window_minutes)
-        verdicts = materialize(localize(between(rows, minutes.first, minutes.last)))
+        reach = self.window_minutes - 1
+        windows = {end for end in widened(minutes.touched, after=reach) if end <= minutes.newest}
+        recent = minutes.latest(self.counts, widened(windows, before=reach))
+        verdicts = materialize(localize(among(slide(located(recent), self.window_minutes), windows)))
+        stale_lists = BLAME_LISTS if minutes.newest in windows else ()
         self.concurrently(
-            partial(self._record_progress, minutes, verdicts),
-            *(partial(self._replace_list, kind, verdicts, minutes.last) for kind in BLAME_LISTS),
+            partial(self._record_progress, minutes.messages(windows), recent, verdicts),
+            *(partial(self._replace_list, kind, verdicts, minutes.newest) for kind in stale_lists),
         )
 
     def _replace_list(self, kind: str, verdicts: DataFrame, minute: int) -> None:
@@ -105,24 +107,22 @@ class SendRateMonitor(RecordIngest):
         )
         replace_table(blamed if has_parent else blamed.distinct(), f"{self.output_dir}/blamed_{entities}")
 
-    def _record_progress(self, minutes: Minutes, verdicts: DataFrame) -> None:
-        invalid = self.quarantine.read(self.batches_since(minutes.first, minutes.batch_id))
+    def _record_progress(self, messages: DataFrame, counts: DataFrame, verdicts: DataFrame) -> None:
+        """Write the row of every minute that has any of ``messages``."""
         blamed = each_window(verdicts.groupBy("block", "kind", "entity").agg(F.bit_or("windows").alias("windows")))
         list_name = F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, (name, _) in BLAME_LISTS.items()))
-        arrival, one = batch_minute("arrived_at"), F.lit(1)
         entries = (
-            minutes.messages.select(arrival, F.concat("log_name", F.lit("_messages")), one),
-            invalid.select(arrival, F.lit("invalid_messages"), one),
-            self.counts.read([minutes.batch_id]).select("minute", F.lit("joined_rows"), "records"),
-            blamed.select("minute", list_name, one),
+            messages.select("minute", F.concat("log_name", F.lit("_messages")), F.lit(1)),
+            messages.where(F.col("reason").isNotNull()).select("minute", F.lit("invalid_messages"), F.lit(1)),
+            counts.select("minute", F.lit("joined_rows"), "records"),
+            blamed.select("minute", list_name, F.lit(1)),
         )
         self.progress.upsert(
             reduce(DataFrame.union, entries)
             .toDF("minute", "counted", "amount")
-            .where(F.col("minute") >= minutes.first)
             .groupBy(minute_time("minute").alias("batch_end"))
             .agg(*(sum_if(F.col("counted") == name, "amount").alias(name) for name in PROGRESS_COUNTS))
-            .where(F.col("publish_messages") + F.col("relay_messages") > 0)
+            .where(F.col("publish_messages") + F.col("relay_messages") + F.col("invalid_messages") > 0)
         )
 
 

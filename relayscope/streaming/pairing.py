@@ -1,74 +1,112 @@
-"""Pair reports and relays across minute boundaries, with Spark's own stream-stream join."""
+"""Pair reports and relays across minute boundaries.
+
+Spark's own stream-stream join would drop late messages without a trace and keep all copies of a resent key in one
+state partition. So the messages that can still be paired are kept as tables, and hot keys are spread as in batch.
+"""
+
+from functools import partial
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from relayscope import files
-from relayscope.functions.clock import HOUR, batch_minute, micros_between, time_slot
+from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, batch_minute, micros_between, time_slot
+from relayscope.operators.skew import HotKeys, broadcast_if_few, probe
+from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sources.layouts import PUBLISH, RELAY
-from relayscope.sources.messages import Logs, valid_messages
-from relayscope.streaming.job import LiveJob
+from relayscope.sources.messages import Logs, tagged, valid_messages
+from relayscope.streaming.job import BatchwiseJob
 from relayscope.streaming.replay import replay
+from relayscope.streaming.state import MicroBatch
 
 PAIR_SCHEMA = "msg_id bigint, relay_msg_id bigint, row_key string, relay_ip string, gap_us bigint, same_batch boolean"
+KEYED_SCHEMA = "log_name string, msg_id bigint, arrived_at timestamp, row_key string, relay_ip string"
 
 
-class PairAcrossBatches(LiveJob):
+class PairAcrossBatches(BatchwiseJob):
     """Appends to ``pairs`` each report with every relay of its key that arrives within ``max_gap_minutes``.
 
-    A report without one is written when the watermark shows that none can come any more, and is then forgotten.
+    Time is settled up to ``grace_minutes`` before the newest message of the slower log. A report goes to ``unpaired``
+    once no relay can come for it, and a message from the settled time goes to ``set_aside`` and is counted as "late"
+    in ``notes``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_gap_minutes: int = 10, grace_seconds: int = 60):
+    def __init__(self, spark: SparkSession, output_dir: str, max_gap_minutes: int = 10, grace_minutes: int = 5):
         super().__init__(spark, output_dir)
-        self.max_gap_minutes, self.grace_seconds = max_gap_minutes, grace_seconds
+        self.gap_seconds, self.grace_us = max_gap_minutes * MINUTE, grace_minutes * MINUTE * MICROS_PER_SECOND
         self.pairs = BatchLog(spark, f"{output_dir}/pairs", PAIR_SCHEMA)
+        self.unpaired = BatchLog(spark, f"{output_dir}/unpaired", PAIR_SCHEMA)
+        self.set_aside = BatchLog(spark, f"{output_dir}/set_aside", KEYED_SCHEMA)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        logs, grace = Logs.split(messages), f"{self.grace_seconds} seconds"
-        arrival, gap = F.col("arrived_at"), F.expr(f"INTERVAL {self.max_gap_minutes} MINUTES")
-        # With the hour in the join key, a key that is resent all day is spread out and meets only its neighbours.
-        hours_in_reach = F.sequence(time_slot(arrival - gap, HOUR), time_slot(arrival + gap, HOUR))
-        reports = (
-            valid_messages(logs.publish, PUBLISH)
-            .select("msg_id", "row_key", "arrived_at", time_slot(arrival, HOUR).alias("hour"))
-            .withWatermark("arrived_at", grace)
-        )
-        relays = (
-            valid_messages(logs.relay, RELAY)
-            .select("msg_id", "row_key", "relay_ip", "arrived_at", F.explode(hours_in_reach))
-            .toDF("relay_msg_id", "relay_key", "relay_ip", "relayed_at", "relay_hour")
-            .withWatermark("relayed_at", grace)
+    def process(self, batch: MicroBatch) -> None:
+        arrival, gap_us = F.unix_micros("arrived_at"), self.gap_seconds * MICROS_PER_SECOND
+        is_late = arrival < self._settled_us(batch)
+        clocks = {log.name: F.max(F.when(F.col("log_name") == log.name, arrival)) for log in self.logs}
+        counts = {"rows": F.count("*"), "late": F.count_if(is_late)}
+        keyed, seen = materialize_measuring(_keyed(batch.messages), **counts, **clocks)
+        new = keyed.where(~is_late)
+        keys = broadcast_if_few(new.select("row_key"), seen["rows"])
+        old = batch.remembered("messages", KEYED_SCHEMA).join(keys, "row_key", "left_semi")
+        pairs = self.pairs.write(self._pair(new, old), batch.id)
+
+        batch.add("late", seen["late"])
+        for log in clocks:
+            batch.advance(log, seen[log])
+        reports = batch.carried("waiting", KEYED_SCHEMA).unionByName(new.where(F.col("log_name") == PUBLISH.name))
+        lonely = reports.join(pairs.select("msg_id").distinct(), "msg_id", "left_anti")
+        out_of_reach = self._settled_us(batch) - gap_us
+        writes = [
+            partial(self.set_aside.write, keyed.where(is_late), batch.id),
+            partial(self.unpaired.write, lonely.where(arrival < out_of_reach).select("msg_id", "row_key"), batch.id),
+            partial(batch.carry, "waiting", lonely.where(arrival >= out_of_reach)),
+        ]
+        if seen["rows"]:
+            newest = max(seen[log] for log in clocks if seen[log] is not None)
+            in_reach = new.where(arrival >= out_of_reach)
+            writes.append(partial(batch.remember, "messages", in_reach, newest, newest - out_of_reach))
+        self.concurrently(*writes)
+
+    def flush(self, batch: MicroBatch) -> None:
+        self.unpaired.write(batch.carried("waiting", KEYED_SCHEMA).select("msg_id", "row_key"), batch.id)
+
+    def result(self) -> DataFrame:
+        return self.pairs.read().unionByName(self.unpaired.read())
+
+    def _settled_us(self, batch: MicroBatch) -> float:
+        clocks = [batch.notes.get(log.name) for log in self.logs]
+        return -inf if None in clocks else min(clocks) - self.grace_us
+
+    def _pair(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """The pairs with a new message on either side."""
+        (reports, relays), (old_reports, old_relays) = self._sides(new), self._sides(old)
+        all_relays = relays.unionByName(old_relays)
+        hot = HotKeys(*self._sides(probe(new.unionByName(old))), ["row_key", "slot"])
+        met = hot.join(reports, all_relays, "inner").unionByName(hot.join(old_reports, relays, "inner"))
+        gap = micros_between("arrived_at", "relayed_at")
+        same_batch = batch_minute("arrived_at") == batch_minute("relayed_at")
+        return met.where(F.abs(gap) <= self.gap_seconds * MICROS_PER_SECOND).select(
+            "msg_id", "relay_msg_id", "row_key", "relay_ip", gap.alias("gap_us"), same_batch.alias("same_batch")
         )
-        near = F.col("relayed_at").between(arrival - gap, arrival + gap)
-        pairs = reports.join(relays, F.expr("row_key = relay_key AND hour = relay_hour") & near, "left").select(
-            "msg_id",
-            "relay_msg_id",
-            "row_key",
-            "relay_ip",
-            micros_between("arrived_at", "relayed_at").alias("gap_us"),
-            (batch_minute("arrived_at") == batch_minute("relayed_at")).alias("same_batch"),
+
+    def _sides(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """With a slot of time in the join key, a key that is resent all day meets only its neighbours."""
+        reports, relays = Logs.split(messages.withColumn("salt", F.hash("msg_id")))
+        arrival, gap = F.col("arrived_at"), F.make_dt_interval(secs=F.lit(self.gap_seconds))
+        length = max(2 * self.gap_seconds, MINUTE)
+        in_reach = F.sequence(time_slot(arrival - gap, length), time_slot(arrival + gap, length))
+        relays = relays.withColumn("slot", F.explode(in_reach))
+        return (
+            reports.drop("relay_ip").withColumn("slot", time_slot(arrival, length)),
+            relays.withColumnsRenamed({"msg_id": "relay_msg_id", "arrived_at": "relayed_at"}),
         )
-        return pairs.writeStream.foreachBatch(self.pairs.write)
-
-    def finish(self) -> None:
-        """Write the reports that still wait in the join's state and never found a relay.
-
-        They take the place of the next micro-batch, which replaces them should the stream go on after all.
-        """
-        commits = [int(name) for name in files.names_in(self.spark, f"{self.checkpoint_dir}/commits") if name.isdigit()]
-        if not commits:
-            return
-        next_batch = max(commits) + 1
-        state = self.spark.read.format("statestore").option("joinSide", "left").load(self.checkpoint_dir)
-        paired = self.pairs.read(range(next_batch)).where(F.col("relay_msg_id").isNotNull())
-        unpaired = state.select("value.msg_id", "value.row_key").join(paired, "msg_id", "left_anti")
-        self.pairs.write(unpaired, next_batch)
 
-    def result(self) -> DataFrame:
-        return self.pairs.read()
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    logs, shared = Logs.split(messages), ["msg_id", "arrived_at", "row_key"]
+    reports = tagged(valid_messages(logs.publish, PUBLISH).select(*shared), PUBLISH)
+    relays = tagged(valid_messages(logs.relay, RELAY).select(*shared, "relay_ip"), RELAY)
+    return reports.unionByName(relays, allowMissingColumns=True)
 
 
 def join_across_batches_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from relayscope import files
 from relayscope.session import shuffle_partitions
 from relayscope.sources.layouts import PUBLISH, RELAY, Layout
 from relayscope.sources.messages import tagged
-from relayscope.sources.streams import folder_stream
+from relayscope.sources.streams import TopicLists, folder_stream, topic_folder_stream
 from relayscope.sources.tables import read_table
 from relayscope.streaming.job import BatchwiseJob, LiveJob
 
@@ -46,19 +46,23 @@ def cut(messages: DataFrame, cuts: Sequence[int]) -> Iterator[DataFrame]:
         yield part if end is None else part.where(arrival < F.timestamp_micros(F.lit(end)))
 
 
-def deliver(job: LiveJob, number: int, messages: DataFrame) -> None:
-    """Put tagged messages into the job's inbox, run the job from its checkpoint until it has caught up, and stop.
+def deliver(job: LiveJob, number: int, messages: DataFrame, topics: TopicLists | None = None) -> None:
+    """Put messages into the job's inbox, run the job from its checkpoint until it has caught up, and stop.
 
-    A delivery that is already there under this number is not made again.
+    The messages are tagged, or else have a ``topic`` that ``topics`` assigns to a log. A delivery that is already
+    there under this number is not made again.
     """
     inbox = f"{job.output_dir}/inbox"
     marker = f"{inbox}/{number}/_complete.json"
     if not files.read_json(job.spark, marker):
-        messages.write.mode("overwrite").partitionBy("log_name").parquet(f"{inbox}/{number}")
+        messages.write.parquet(f"{inbox}/{number}", "overwrite", partitionBy=None if topics else "log_name")
         files.write_json(job.spark, marker, True)
-    folders = {log.name: f"{inbox}/[0-9]*/log_name={log.name}" for log in job.logs}
+    if topics:
+        stream = topic_folder_stream(job.spark, f"{inbox}/[0-9]*", topics)
+    else:
+        stream = folder_stream(job.spark, **{log.name: f"{inbox}/[0-9]*/log_name={log.name}" for log in job.logs})
     partitions = None if isinstance(job, BatchwiseJob) else _state_partitions(job.spark, f"{inbox}/{number}")
-    job.start(folder_stream(job.spark, **folders), catch_up=True, state_partitions=partitions).awaitTermination()
+    job.start(stream, catch_up=True, state_partitions=partitions).awaitTermination()
 
 
 def _state_partitions(spark: SparkSession, delivery: str) -> int:
@@ -69,8 +73,11 @@ def _state_partitions(spark: SparkSession, delivery: str) -> int:
 
 def deliveries_due(job: LiveJob, data_dir: str, parts: int | None = None) -> Iterator[tuple[int, DataFrame]]:
     """The job's logs as numbered, equal spans of time, from the one at which an earlier replay stopped."""
-    messages, inbox = archived_messages(job.spark, data_dir, job.logs), f"{job.output_dir}/inbox"
-    plan = {"data_dir": data_dir, "cuts": even_cuts(messages, parts)}
+    return _spans_due(job, archived_messages(job.spark, data_dir, job.logs), data_dir, parts)
+
+
+def _spans_due(job: LiveJob, messages: DataFrame, origin: str, parts: int | None) -> Iterator[tuple[int, DataFrame]]:
+    inbox, plan = f"{job.output_dir}/inbox", {"origin": origin, "cuts": even_cuts(messages, parts)}
     if files.read_json(job.spark, f"{inbox}/_plan.json") not in (None, plan):
         raise FileExistsError(f"{job.output_dir} holds the replay of other logs.")
     files.write_json(job.spark, f"{inbox}/_plan.json", plan)
@@ -88,3 +95,11 @@ def replay(job: LiveJob, data_dir: str, parts: int | None = None) -> DataFrame:
         deliver(job, number, messages)
     job.finish()
     return job.result()
+
+
+def replay_topics(job: LiveJob, messages: DataFrame, topics: TopicLists, parts: int | None = None) -> DataFrame:
+    """Like ``replay``, for archived messages that name their ``topic``."""
+    for number, span in _spans_due(job, messages, repr(topics), parts):
+        deliver(job, number, span, topics)
+    job.finish()
+    return job.result()

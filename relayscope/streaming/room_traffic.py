@@ -7,11 +7,11 @@ from relayscope.functions.aggregates import sum_if, sums
 from relayscope.functions.clock import minute_time
 from relayscope.functions.fields import is_bad, send_rate
 from relayscope.operators.joins import located, weighted_records
-from relayscope.operators.sliding import WINDOW_MINUTES, between, each_window, slide
+from relayscope.operators.sliding import WINDOW_MINUTES, among, each_window, slide
 from relayscope.sinks.tables import BatchLog, output_folder
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.tables import read_table
-from relayscope.streaming.minutes import Minutes, MinutewiseJob, ServerSource
+from relayscope.streaming.minutes import Minutes, MinutewiseJob, ServerSource, widened
 from relayscope.streaming.replay import replay
 
 _TOTALS = ("records", "bad_records", "rates", "rate_sum")
@@ -44,8 +44,8 @@ class RoomTraffic(MinutewiseJob):
         self.totals.write(totals, minutes.batch_id)
 
         reach = WINDOW_MINUTES - 1
-        recent = self.totals.read_latest("minute", self.batches_since(minutes.first - reach, minutes.batch_id))
-        self.traffic.upsert(_room_windows(between(slide(recent), minutes.first, minutes.last + reach)))
+        recent = minutes.latest(self.totals, widened(minutes.touched, before=reach, after=reach))
+        self.traffic.upsert(_room_windows(among(slide(recent), widened(minutes.touched, after=reach))))
 
     def result(self) -> DataFrame:
         return self.traffic.read()

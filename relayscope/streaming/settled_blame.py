@@ -102,7 +102,8 @@ class SettledBlame(BatchwiseJob):
         counts = batch.remembered("counts", PATH_COUNT_SCHEMA).where(F.col("minute") > first - WINDOW_MINUTES)
         if first <= last:
             reports, relays = Logs.split(waiting.where(F.col("minute") <= last))
-            fresh = located(count_paths(join_weighted(reports.drop("relay_ip"), relays, self.servers.load())))
+            servers = self.servers.load([last, *relays.agg(F.collect_set("minute")).first()[0]])
+            fresh = located(count_paths(join_weighted(reports.drop("relay_ip"), relays, servers)))
             counts = counts.unionByName(batch.remember("counts", fresh, now=last, lifetime=WINDOW_MINUTES))
         self.publish(batch, localize(between(slide(counts), first, last)), first, last)
 

@@ -1,5 +1,7 @@
 """Catch sessions that send several bad reports in a row, long before a whole hour turns bad."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from relayscope.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between
 from relayscope.functions.fields import is_bad
 from relayscope.operators.sequences import Previous, merge_runs
 from relayscope.operators.skew import arrival_slot
-from relayscope.scratch import materialize_measuring
+from relayscope.scratch import materialize, materialize_measuring
 from relayscope.sinks.tables import output_folder
 from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import PUBLISH
@@ -30,7 +32,9 @@ _ORDER = ["started_at", "first_msg_id"]
 class BadStreaks(BatchwiseJob):
     """Keeps the table ``streaks``: a streak appears with its ``min_reports``-th report and grows from there.
 
-    Only a session's last run is carried on, and only while it is bad and can still grow.
+    Only a session's last run is carried on, and only while it is bad and can still grow. Reports of the newest
+    instant are carried unmerged and judged again, since one with a lower id may still come between them. Should
+    that break up a streak that has just appeared, the streak is withdrawn.
     """
 
     logs = (PUBLISH,)
@@ -54,27 +58,36 @@ class BadStreaks(BatchwiseJob):
                 "send_rate AS worst_rate",
             )
         )
-        slot = arrival_slot(batch.messages, *_ORDER)
-        runs = self._merge(batch.carried("runs", _RUN_SCHEMA).unionByName(single_reports), slot)
-        runs, measured = materialize_measuring(runs, newest=F.unix_micros(F.max("ended_at")))
-        clock = batch.advance("clock", measured["newest"])
-
-        bad = is_bad(F.col("worst_rate"))
-        streaks = runs.where(bad & (F.col("reports") >= self.min_reports))
-        streaks = streaks.withColumn("alert_at", F.get("first_arrivals", self.min_reports - 1))
+        held = batch.carried("held", _RUN_SCHEMA)
+        reports, measured = materialize_measuring(held.unionByName(single_reports), at=F.unix_micros(F.max("ended_at")))
+        clock = F.lit(batch.advance("clock", measured["at"]))
+        is_newest, slot = F.unix_micros("started_at") == clock, arrival_slot(batch.messages, *_ORDER)
+
+        earlier = batch.carried("runs", _RUN_SCHEMA).unionByName(reports.where(~is_newest))
+        settled = materialize(self._merge(earlier, slot))
         growing = (
-            runs.where(F.unix_micros("ended_at") >= F.lit(clock) - self.max_gap_us)
+            settled.where(F.unix_micros("ended_at") >= clock - self.max_gap_us)
             .groupBy(*SESSION)
-            .agg(F.max_by(F.struct(*runs.columns), F.struct(*_ORDER)).alias("last"))
+            .agg(F.max_by(F.struct(*settled.columns), F.struct(*_ORDER)).alias("last"))
             .select("last.*")
-            .where(bad)
-        )
-        self.concurrently(
-            lambda: self.streaks.upsert(streaks.select(*self.streaks.columns)), lambda: batch.carry("runs", growing)
+            .where(is_bad(F.col("worst_rate")))
         )
+        open_ends = batch.carry("runs", growing).unionByName(batch.carry("held", reports.where(is_newest)))
+        provisional = batch.carry("provisional", self._streaks(self._merge(open_ends, slot)))
+
+        # A row with nothing but its key withdraws a provisional streak, unless a later version confirms it.
+        versions = (batch.carried("provisional", "first_msg_id bigint"), self._streaks(settled), provisional)
+        numbered = (rows.withColumn("version", F.lit(number)) for number, rows in enumerate(versions))
+        changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered).groupBy("first_msg_id")
+        latest = changes.agg(F.max_by(F.struct(*self.streaks.columns), "version").alias("latest"))
+        self.streaks.upsert(latest.select("latest.*"))
 
     def result(self) -> DataFrame:
-        return self.streaks.read()
+        return self.streaks.read().where(F.col("reports").isNotNull())
+
+    def _streaks(self, runs: DataFrame) -> DataFrame:
+        long_and_bad = runs.where(is_bad(F.col("worst_rate")) & (F.col("reports") >= self.min_reports))
+        return long_and_bad.withColumn("alert_at", F.get("first_arrivals", self.min_reports - 1))
 
     def _merge(self, runs: DataFrame, slot: Column) -> DataFrame:
         def continues(previous: Previous) -> Column:

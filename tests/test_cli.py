@@ -6,7 +6,7 @@ import pytest
 
 from relayscope.catalog import JOBS
 from relayscope.cli import main
-from relayscope.sinks.upserts import RecordTable
+from relayscope.sinks.records import RecordTable
 from relayscope.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, rows_of
 
@@ -60,6 +60,10 @@ def test_from_the_live_monitor_to_cells_and_back(spark, drill_dir, tmp_path, out
     lists = (spark.read.parquet(f"{output}/blamed_{name}") for name in ("devices", "servers", "isps", "rooms"))
     assert [row[0] for blamed in lists for row in rows_of(blamed)] == [entity for _, entity in FAULTS]
 
+    query = "SELECT count(*) FROM stored_records UNION ALL SELECT sum(records) FROM live_window"
+    main(["live-sql", output, query, "--result", str(tmp_path / "answer")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(REPORTS,), (REPORTS,)]
+
     main(["compact-records", f"{output}/records"])
     main(["export-records", f"{output}/records", copy])
     main(["run", "export_store_cells", copy, "--output", copy])
@@ -76,6 +80,8 @@ def test_from_the_live_monitor_to_cells_and_back(spark, drill_dir, tmp_path, out
         (["run", "bad_records", "tables", "--output", "somewhere"], "use --result"),
         (["live", "monitor", "--output", "somewhere"], "needs --servers"),
         (["live", "silences", "--output", "somewhere"], "needs --kafka, or --relay-dir"),
+        (["live", "silences", "--output", "somewhere", "--relay-topics", "a,rtmp_publish"], "listed for both"),
+        (["live", "silences", "--output", "x", "--kafka", "x", "--source-option", "subscribe=x"], "list of their log"),
         (["compact-records", "nowhere"], "holds no record table"),
     ],
 )

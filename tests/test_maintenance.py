@@ -1,14 +1,16 @@
 """Jobs that change stored tables: what they leave alone, and what a rerun does."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from relayscope.plans.backfill import backfill, backfill_summary, rebuild_log_files
 from relayscope.plans.fleet import merge_editions, read_all_editions, suggest_server_rooms
 from relayscope.plans.ingest import minute_counts, quarantine_messages
-from relayscope.plans.maintenance import expire_old_records, repair_late_relays, repair_server_cells
+from relayscope.plans.maintenance import expire, expire_old_records, repair_late_relays, repair_server_cells
+from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import write_lines
-from relayscope.sinks.upserts import RecordTable
 from relayscope.sources.layouts import PUBLISH, RELAY, RELAY_FIELDS, SERVER_FIELDS
 from relayscope.sources.tables import read_table
 from tests.builders import NOON, Tables, at
@@ -42,19 +44,33 @@ def test_merging_late_relays_touches_nothing_else_and_only_once(spark, messy_dir
 
 
 def test_expiry_survives_a_stop_halfway_and_a_rerun(spark, messy_dir, output, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     records = read_table(spark, messy_dir, "record_store")
     RecordTable(spark, f"{output}/records").replace(records)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(RecordTable, "rewrite", stop)
+        patch.setattr(RecordTable, "compact", stop)
         expire_old_records(spark, messy_dir, output)
     for _ in range(2):
         assert_same_rows(expire_old_records(spark, messy_dir, output), expected("expire_old_records", messy_dir))
     assert_same_rows(stored(spark, output), records.where("written_at >= TIMESTAMP '2031-05-02 00:00:00Z'"))
 
 
+@pytest.mark.parametrize("by_another_run", [False, True])
+def test_expiry_lets_go_of_old_days_and_leaves_the_files_of_the_others(spark, output, by_another_run):
+    tables, table = Tables(), RecordTable(spark, f"{output}/records")
+    for day in range(4):
+        tables.store(at(1440 * day), peer_id="d1")
+    table.replace(tables.table(spark, "record_store"))
+    before = set(Path(table.path).rglob("*.parquet"))
+    (oldest,) = (path for path in before if "2031-05-05" in str(path))
+    expire(RecordTable(spark, table.path) if by_another_run else table, f"{output}/summary", keep_days=3)
+    assert table.read().count() == 3
+    assert set(Path(table.path).rglob("*.parquet")) == (before if by_another_run else before - {oldest})
+    assert table.superseded_folders() == ([str(oldest.parent)] if by_another_run else [])
+
+
 def test_editions_can_be_merged_late_and_twice(spark, messy_dir, output):
     lines, late = read_all_editions(spark, messy_dir), F.col("edition_at").eqNullSafe(at(157.5))
     for part in (lines.where(~late), lines.where(late), lines.where(late | F.col("edition_at").isNull())):
@@ -108,23 +124,27 @@ def test_a_backfill_replaces_the_hours_it_covers_and_no_others(spark, tmp_path,
     first.report(0, "d1", "0.9", "a1")
     first.report(60, "d1", "0.9", "a1")
     first.report(0, "d2", "0.1", time_ms="0")
+    first.send(PUBLISH, NOON, "earlier junk")
     second.report(61, "d3", "0.1", "unlisted")
     second.report(61, "d3", "0.1", "unlisted")
     second.send(RELAY, NOON, "junk")
-    backfill_tables(spark, first, tmp_path / "first", output)
+    for _ in range(2):
+        backfill_tables(spark, first, tmp_path / "first", output)
     assert rows_of(backfill_summary(backfill_tables(spark, second, tmp_path / "second", output))) == [
         ("2031-05-05-12", 1, 1, 1, 1, 1),
         ("2031-05-05-13", 4, 1, 4, 0, 0),
         ("unknown", 1, 1, 0, 0, 0),
     ]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [("relay", "short", 1, "junk")]
+    set_aside = rows_of(spark.read.parquet(f"{output}/quarantine").drop("source"))
+    assert set_aside == [("publish", "short", 1, "earlier junk"), ("relay", "short", 1, "junk")]
 
 
 def test_rebuilt_log_files_load_back_into_the_same_records(spark, tmp_path, output):
     tables, fields = Tables(), PUBLISH.fields + RELAY_FIELDS
     tables.store(NOON, **{field: f"{field} 🎥" for field in fields})
     tables.store(NOON, **{**dict.fromkeys(PUBLISH.fields, ""), "peer_id": "d1", "time_ms": "0", "tags": "null"})
-    rebuild_log_files(spark, tables.write(tmp_path / "tables"), output)
+    for _ in range(2):
+        rebuild_log_files(spark, tables.write(tmp_path / "tables"), output)
     write_lines(tables.table(spark, "server_info"), f"{output}/servers")
     loaded = backfill(spark, *(f"{output}/{name}" for name in (PUBLISH.topic, RELAY.topic, "servers", "loaded")))
     assert rows_of(loaded, *fields) == rows_of(tables.table(spark, "record_store"), *fields)

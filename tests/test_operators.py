@@ -7,15 +7,19 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from relayscope.operators.blame import DEVICES, judge
 from relayscope.operators.components import smallest_connected
+from relayscope.operators.evidence import rollup, verdicts_with_evidence
 from relayscope.operators.joins import join_records, join_upserts, path_counts
+from relayscope.operators.lanes import spread_lookup, with_group_totals
 from relayscope.operators.sequences import merge_runs, with_previous, with_running_totals
-from relayscope.operators.skew import arrival_slot, spread_left_join
+from relayscope.operators.skew import BROADCAST_KEYS, HotKeys, arrival_slot
 from relayscope.operators.sliding import between, each_window, nest, slide
+from relayscope.plans.sql_access import group_sizes_sql
 from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.messages import Logs
 from relayscope.sources.servers import ServerList
-from relayscope.sources.tables import read_servers
+from relayscope.sources.tables import read_servers, table_path
 from tests.builders import NOON, Tables, frame, payload
 from tests.support import rows_of, session_with
 
@@ -106,21 +110,52 @@ def test_components_follow_long_chains_and_stay_within_their_scope(spark):
 
 
 @pytest.fixture
-def shuffling(spark, monkeypatch):
-    """A session that treats every input as large: it is searched for hot values and shuffled over 16 tasks."""
-    monkeypatch.setattr("relayscope.operators.skew.MIN_PROBED_BYTES", 0)
+def shuffling(spark):
+    """A session that neither broadcasts nor splits anything by itself, and shuffles over 16 tasks."""
     settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "16"}
     return session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
 
 
+def largest_task_share(rows):
+    per_task = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(per_task) / sum(per_task)
+
+
 @pytest.mark.parametrize(
-    "hot_left, hot_right", [([], ["hot"]), (["hot", "alone"], []), (["hot", "alone"], ["hot", "rare"])]
+    "hot_left, hot_right, broadcast_keys",
+    [([], ["hot"], BROADCAST_KEYS), (["hot", "alone"], [], BROADCAST_KEYS), (["hot", "alone"], ["hot", "rare"], 0)],
 )
-def test_spreading_keeps_the_rows_of_a_left_join(shuffling, hot_left, hot_right):
+def test_spreading_keeps_the_rows_of_a_left_join(shuffling, monkeypatch, hot_left, hot_right, broadcast_keys):
+    monkeypatch.setattr("relayscope.operators.skew.BROADCAST_KEYS", broadcast_keys)
     left = frame(shuffling, "key string, a int", [("hot", 1), ("hot", 1), ("rare", 2), ("alone", 3), (None, 4)])
     right = frame(shuffling, "key string, b int", [("hot", number % 70) for number in range(100)] + [("rare", None)])
     salted = left.withColumn("salt", F.hash("a")), right.withColumn("salt", F.hash("b"))
-    assert rows_of(spread_left_join(*salted, ["key"], hot_left, hot_right)) == rows_of(left.join(right, "key", "left"))
+    samples = (frame(shuffling, "key string", [(key,) for key in keys] * 9) for keys in (hot_left, hot_right))
+    assert rows_of(HotKeys(*samples, ["key"]).join(*salted, "left")) == rows_of(left.join(right, "key", "left"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_by_lanes_gives_the_rows_of_a_plain_join(spark, how):
+    rows = frame(spark, "key string, id int", [("hot", number) for number in range(200)] + [("alone", 1), (None, 2)])
+    facts = frame(spark, "key string, fact int", [("hot", 1), ("hot", 2), ("unasked", 3), (None, 4)])
+    assert rows_of(spread_lookup(rows, facts, ["key"], "id", how)) == rows_of(rows.join(facts, "key", how))
+
+
+def test_the_rows_of_a_hot_group_get_its_totals_in_many_tasks(shuffling):
+    rows = shuffling.range(2000).withColumn("key", F.greatest("id", F.lit(999)))
+    sized = with_group_totals(rows, ["key"], "id", having=F.col("size") > 1, size=F.count("*"))
+    assert rows_of(sized, "id", "size") == [(number, 1000) for number in range(1000)]
+    assert largest_task_share(sized) < 0.25
+
+
+@pytest.mark.parametrize("step", [rollup, verdicts_with_evidence, judge])
+def test_a_label_with_half_the_devices_is_spread_over_the_tasks(shuffling, step):
+    counts = shuffling.range(2000).selectExpr(
+        "0L AS minute", "string(id) AS peer_id", "string(greatest(id, 999)) AS isp_label", "1 records", "1 bad_records"
+    )
+    rows = step(slide(counts), DEVICES)
+    # Using every column keeps Catalyst from pruning the joins that are under test.
+    assert largest_task_share(rows.where(F.xxhash64(*rows.columns) != 0)) < 0.25
 
 
 def test_a_crowded_instant_is_cut_into_slots_that_keep_the_order(shuffling):
@@ -151,6 +186,23 @@ def test_a_storm_on_either_log_is_joined_by_many_tasks(shuffling, tmp_path, repo
     assert max(per_task.values()) < 16_000 / 3
 
 
+def test_a_storm_is_spread_in_every_minute_however_long_it_lasts(shuffling, tmp_path):
+    logs, servers = copies(shuffling, tmp_path, reports=110 * 2500, relays=110)
+    arrival = F.timestamp_add("MINUTE", F.col("msg_id") % 110, "arrived_at")
+    joined = join_records(Logs(*(log.withColumn("arrived_at", arrival) for log in logs)), servers)
+    tasks = joined.select("batch_end", F.spark_partition_id().alias("task")).distinct().groupBy("batch_end").count()
+    assert [count > 1 for _, count in rows_of(tasks)] == [True] * 110
+
+
+def test_group_sizes_do_not_spell_out_the_pairs_of_a_storm(spark, tmp_path):
+    logs, _ = copies(spark, tmp_path / "list", reports=60_000, relays=50_000)
+    server_list = Tables().list_servers({"a1": "A"}).table(spark, "server_info")
+    for name, rows in {"publish_log": logs.publish, "relay_log": logs.relay, "server_info": server_list}.items():
+        rows.write.parquet(table_path(str(tmp_path), name))
+    sizes = rows_of(group_sizes_sql(spark, str(tmp_path)), "group_name", "members", "bad_members")
+    assert Counter(sizes) == {("--", 1, 1): 60, ("A", 1, 1): 60}
+
+
 def test_a_key_resent_on_both_logs_is_counted_without_making_the_pairs(shuffling, tmp_path):
     logs, servers = copies(shuffling, tmp_path, reports=60_000, relays=50_000)
     assert rows_of(path_counts(logs, servers), "room", "records", "bad_records") == [("A", 3 * 10**9, 3 * 10**9)]

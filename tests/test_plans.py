@@ -5,7 +5,7 @@ import re
 import pytest
 
 from relayscope.catalog import JOBS
-from relayscope.sinks.upserts import RecordTable
+from relayscope.sinks.records import RecordTable
 from relayscope.sources.tables import read_table
 from tests.support import session_with
 
@@ -52,6 +52,16 @@ def test_rankings_are_cut_down_before_the_shuffle(explain, name):
     assert re.search(r"WindowGroupLimit .*Partial", explain(name, "simple"))
 
 
+def test_stored_records_pass_a_small_upsert_without_a_shuffle(spark, messy_dir, output, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, records = RecordTable(session, output), read_table(session, messy_dir, "record_store")
+    table.replace(records)
+    table.upsert(records.limit(1))
+    table.read().explain()
+    untouched = capsys.readouterr().out.split("\n   +- ")[-1]
+    assert "BroadcastHashJoin" in untouched and "LeftAnti" in untouched and "hashpartitioning" not in untouched
+
+
 def test_looking_up_a_record_filters_every_scan(spark, messy_dir, output, capsys):
     table, records = RecordTable(spark, output), read_table(spark, messy_dir, "record_store")
     table.replace(records)

@@ -9,8 +9,9 @@ from relayscope import files
 from relayscope.plans.maintenance import export_store_cells
 from relayscope.scratch import materialize, scratch_scope
 from relayscope.sinks.cells import records_from_cells
+from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import BatchLog, replace_period
-from relayscope.sinks.upserts import RecordTable, UpsertTable
+from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.tables import RECORD_SCHEMA, read_table
 from tests.builders import at, frame, record
 from tests.support import assert_same_rows, rows_of, session_with
@@ -81,6 +82,26 @@ def test_records_are_upserted_cell_by_cell(spark, output):
     assert rows_of(table.read(), "written_at", "tags", "host", "ip", "port") == [(at(2), "null", "", "old", None)]
 
 
+def test_a_late_write_takes_its_place_by_minute_even_after_a_compaction(spark, output):
+    table = RecordTable(spark, output)
+    table.replace(frame(spark, RECORD_SCHEMA, [record("k", at(5000), port="imported"), record("other", at(-5000))]))
+    untouched = table.read().inputFiles()
+    table.upsert(frame(spark, RECORD_SCHEMA, [record("k", at(1), tags="1", host="1"), record("k", at(3), tags="3")]))
+    table.compact()
+    assert len(set(table.read().inputFiles()) & set(untouched)) == 1
+    table.upsert(frame(spark, RECORD_SCHEMA, [record("k", at(2), tags="2", host="2", port="2")]))
+    found = rows_of(table.read(), "row_key", "written_at", "tags", "host", "port")
+    assert found == [("k", at(3), "3", "2", "2"), ("other", at(-5000), None, None, None)]
+
+
+def test_many_new_keys_are_merged_like_few(spark, output, monkeypatch):
+    monkeypatch.setattr("relayscope.sinks.records.BROADCAST_KEYS", 1)
+    table = RecordTable(spark, output)
+    table.replace(frame(spark, RECORD_SCHEMA, [record(key, at(0), tags="old") for key in "ab"]))
+    table.upsert(frame(spark, RECORD_SCHEMA, [record(key, at(1), host="new") for key in "bc"]))
+    assert rows_of(table.read(), "tags", "host") == [(None, "new"), ("old", None), ("old", "new")]
+
+
 def test_a_replayed_batch_replaces_its_own_rows(spark, output):
     log = BatchLog(spark, output, PAIRS)
     for batch_id, values in ((0, {"a": 1, "b": 1}), (1, {"c": 9}), (1, {"b": 2})):
@@ -117,7 +138,9 @@ def test_cell_files_are_sorted_disjoint_and_give_the_records_back(spark, messy_d
 
 def test_importing_cells_takes_the_newest_version_of_known_columns(spark):
     cells = [
+        ("k", "cf", "session", "equally new", at(2)),
         ("k", "cf", "session", "new", at(2)),
+        ("k", "cf", "session", "just as new", at(2)),
         ("k", "cf", "session", "old", at(1)),
         ("k", "cf", "tags", "", at(0)),
         ("k", "cf", "unknown", "x", at(8)),

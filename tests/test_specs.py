@@ -8,6 +8,7 @@ from relayscope.specs import has_spec
 from tests.support import assert_same_rows, expected, selected, session_with, shared_data, side_by_side
 
 STATED = [name for name in JOBS if has_spec(name)]
+SPREADING = ["join_publish_relay", "join_across_batches_stream", "roaming_devices", "bad_streaks_stream"]
 
 
 def _run_selected(request, spark, data_dir):
@@ -48,9 +49,9 @@ def test_empty_tables(name, empty_results):
     assert empty_results[name].result().num_rows == rows_without_input
 
 
-@pytest.mark.parametrize("name", ["join_publish_relay", "roaming_devices", "bad_streaks_stream"])
+@pytest.mark.parametrize("name", SPREADING)
 def test_odd_rows_when_many_values_count_as_hot(name, spark, messy_dir, monkeypatch):
-    settings = {"MIN_PROBED_BYTES": 0, "_SAMPLED_SHARE": 0.5, "_MIN_HOT_ROWS": 1, "_SLOT_ID_BITS": 1}
+    settings = {"_SAMPLED_SHARE": 0.5, "_MIN_HOT_ROWS": 1, "_ROWS_PER_LANE": 1, "_SLOT_ID_BITS": 1}
     for setting, value in settings.items():
         monkeypatch.setattr(skew, setting, value)
     assert_same_rows(JOBS[name](spark, messy_dir), expected(name, messy_dir))

@@ -3,18 +3,21 @@
 from collections import Counter
 from pathlib import Path
 from random import Random
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from relayscope.plans.fleet import publish_edition
+from relayscope.plans.ingest import parse_publish
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA
-from relayscope.sources.streams import folder_stream, from_kafka_records
+from relayscope.sources.streams import TopicLists, folder_stream, from_kafka_records
 from relayscope.sources.tables import read_table, table_path
 from relayscope.streaming.dedupe import KEY_SCHEMA, DedupeReports
 from relayscope.streaming.devices import DeviceSpells, DeviceState, TopBadSenders
 from relayscope.streaming.ingest import JoinedRecordLog, records_per_edition
+from relayscope.streaming.live_sql import StandingQuery
 from relayscope.streaming.minutes import ServerSource
 from relayscope.streaming.monitor import SendRateMonitor
 from relayscope.streaming.pairing import PairAcrossBatches
@@ -65,9 +68,15 @@ def forget_last_commit(job):
 @pytest.fixture(scope="module")
 def interrupted_results(request, spark, messy_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("interrupted")
+    messages = archived_messages(spark, messy_dir)
+    # One more cut goes through the last instant at which a report came twice, with the higher ids first.
+    twins = parse_publish(spark, messy_dir).groupBy("arrived_at", "row_key").agg(F.count("*"), F.min("msg_id"))
+    instant, _, _, lowest = rows_of(twins.where(F.col("count(1)") > 1))[-1]
+    first = (F.col("arrived_at") < instant) | ((F.col("arrived_at") == instant) & (F.col("msg_id") > lowest))
+    parts = [part for side in (first, ~first) for part in cut(messages.where(side), CUTS) if not part.isEmpty()]
 
     def run(name):
-        for number, part in enumerate(cut(archived_messages(spark, messy_dir), CUTS)):
+        for number, part in enumerate(parts):
             job = new_job(spark, name, messy_dir, str(folder / name))
             deliver(job, number, part)
             if number == 2:
@@ -113,9 +122,12 @@ def servers(spark, tables):
     return ServerSource(tables.table(spark, "server_info"))
 
 
-def step(job, tables):
-    """Run the job's next micro-batch on the messages added since the last one."""
-    job.run_batch(tables.take_messages(job.spark), job.notes().get("batch", -1) + 1)
+def step(job, tables, msg_id=None):
+    """Run the job's next micro-batch on the messages added since the last one, which may be given an id."""
+    messages = tables.take_messages(job.spark)
+    if msg_id is not None:
+        messages = messages.withColumn("msg_id", F.lit(msg_id).cast("bigint"))
+    job.run_batch(messages, job.notes().get("batch", -1) + 1)
 
 
 def state(job, name, *columns):
@@ -189,6 +201,7 @@ def test_repeats_renew_their_key_and_quiet_keys_are_forgotten(spark, output, tab
     for minute in (0, 60, 120, 181):
         tables.report(minute, "d1", "0.1", time_ms="0")
         step(job, tables)
+    job.finish()
     assert rows_of(job.result().where("row_key = 'd1-0'"), "arrived_at") == [(at(0),), (at(181),)]
     assert job.notes()["repeats"] == 2
     next_batch = MicroBatch(spark, job.state_dir, 4, tables.take_messages(spark))
@@ -208,6 +221,23 @@ def test_a_streak_appears_with_its_third_report_and_grows(spark, output, tables)
     assert state(job, "runs") == []
 
 
+def test_of_simultaneous_copies_the_lowest_id_is_kept_though_it_comes_a_batch_later(spark, output, tables):
+    job = DedupeReports(spark, output)
+    for msg_id in (9, 3):
+        tables.report(0, "d1", "0.1")
+        step(job, tables, msg_id)
+    job.finish()
+    assert (rows_of(job.result(), "msg_id"), job.notes()["repeats"]) == ([(3,)], 1)
+
+
+def test_a_streak_is_withdrawn_if_a_good_report_turns_out_to_precede_its_third(spark, output, tables):
+    job = BadStreaks(spark, output)
+    for minute, rate, msg_id in ((0, "0.9", 1), (1, "0.9", 2), (2, "0.9", 9), (2, "0.1", 3)):
+        tables.report(minute, "d1", rate)
+        step(job, tables, msg_id)
+    assert job.result().isEmpty()
+
+
 def test_a_silence_is_reported_before_the_server_returns(spark, output, tables):
     job, seen = SilentServers(spark, output), []
     for minute, server in ((0, "a1"), (60, "a2"), (61, "a2"), (70, "a1")):
@@ -238,8 +268,49 @@ def test_a_report_without_relay_is_written_and_forgotten_once_none_can_come(spar
     tables.report(30, "d2", "0.1", "a1", time_ms="0")
     deliver(job, 0, tables.take_messages(spark))
     assert rows_of(job.result(), "row_key", "relay_ip") == [("d1-0", None), ("d2-0", "a1")]
-    waiting = spark.read.format("statestore").option("joinSide", "left").load(job.checkpoint_dir)
-    assert rows_of(waiting, "value.row_key") == [("d2-0",)]
+    assert state(job, "waiting") == []
+    assert rows_of(spark.read.parquet(f"{job.state_dir}/messages/*"), "row_key") == [("d2-0",)] * 2
+
+
+def test_lagging_messages_are_paired_or_else_set_aside(spark, output, tables):
+    job = PairAcrossBatches(spark, output)
+    tables.report(30, "on time", "0.1", "a1", time_ms="0")
+    step(job, tables)
+    tables.report(28, "behind", "0.1", "a1", time_ms="0")
+    tables.report(10, "far behind", "0.1", "a1", time_ms="0")
+    step(job, tables)
+    assert rows_of(job.result(), "row_key", "relay_ip") == [("behind-0", "a1"), ("on time-0", "a1")]
+    assert (rows_of(job.set_aside.read(), "row_key"), job.notes()["late"]) == ([("far behind-0",)] * 2, 2)
+
+
+def test_a_day_old_message_rewrites_only_its_own_minute(spark, output, tables, servers):
+    job = StandingQuery(spark, output, servers, "SELECT peer_id FROM live_window WHERE bad_records > 0")
+    for minute in (0, 1, 100, 1440):
+        tables.report(minute, "d1", "0.9", "a1")
+    step(job, tables)
+    tables.report(0.5, "d2", "0.1", "a1")
+    step(job, tables)
+    rewritten = spark.read.parquet(f"{output}/records/changes/change=2")
+    assert rows_of(rewritten, "written_at", "peer_id") == [(at(1), "d1"), (at(1), "d2")]
+    judged_again = spark.read.parquet(f"{output}/progress/changes/change=2")
+    assert rows_of(judged_again, "batch_end", "rooms") == [(at(1), 0), (at(2), 0)]
+    assert rows_of(job.blame_list("room"), "room") == [("A",)] and rows_of(job.result()) == [("d1",)]
+    tables.report(1500, "d1", "0.1", "a1")
+    step(job, tables)
+    assert job.result().isEmpty()
+
+
+def test_a_job_that_is_started_for_good_works_and_then_waits_for_its_trigger(spark, tmp_path, output, tables):
+    tables.report(0, "d1", "0.1", "a1")
+    tables.table(spark, "relay_log").write.parquet(str(tmp_path / "relay"))
+    job = SilentServers(spark, output)
+    query = job.start(folder_stream(spark, relay=str(tmp_path / "relay")))
+    try:
+        while query.isActive and not query.lastProgress:
+            sleep(0.1)
+        assert query.isActive and job.notes()["batch"] == 0
+    finally:
+        query.stop()
 
 
 def test_a_small_replay_takes_few_state_partitions_and_leaves_the_session_alone(spark, output, tables):
@@ -303,4 +374,7 @@ def test_kafka_records_become_tagged_messages(spark):
     ]
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     wanted = [("publish", 5, NOON, "d1\x01🎥"), ("publish", 2**48 + 5, NOON, None), ("relay", 6, NOON, "\ufffd")]
-    assert_same_rows(from_kafka_records(frame(spark, schema, records)), frame(spark, TAGGED_MESSAGE_SCHEMA, wanted))
+    records = frame(spark, schema, records)
+    assert_same_rows(from_kafka_records(records).drop("topic"), frame(spark, TAGGED_MESSAGE_SCHEMA, wanted))
+    relisted = from_kafka_records(records, TopicLists(publish="a,request_relay,a", relay="RTMP_PUBLISH"))
+    assert rows_of(relisted, "log_name") == [("publish",), ("unlisted",), ("unlisted",)]
