@@ -1,6 +1,7 @@
 """Running vectorised Python over Arrow batches, in slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -31,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_scratch_folder(spark, lasting=True)}/{package.name}-sources.zip"
+        path = f"{new_scratch_folder(spark, lasting=True)}/{package.name}-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)

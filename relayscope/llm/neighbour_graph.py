@@ -33,7 +33,7 @@ _OFFERS_PER_PIVOT = 2
 
 
 class Descent(NamedTuple):
-    """How hard to search. ``audit_sample`` nodes are the only vectors that pass through the driver."""
+    """How hard to search. ``audit_sample`` nodes are the only vectors that are ever collected."""
 
     neighbours: int = 8
     pivots: int = 6

@@ -3,13 +3,13 @@
 Paths are followed by self-joins that double their reach each time, so a thread of depth d takes log2(d) joins. On the
 way up, every message learns the length and score of its path from the root, which enumerates and scores all paths
 in one row per leaf. Only the chosen paths are then unfolded into their messages, through the same tables of
-ancestors. No tree is gathered in one task; the joins are between written tables, where adaptive execution can split a
-message with a great many replies.
+ancestors. No tree is gathered in one task, and the replies to one message are spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relayscope.operators.lanes import spread_lookup
 from relayscope.scratch import materialize_measuring
 
 
@@ -35,20 +35,16 @@ def _nodes(messages: DataFrame) -> DataFrame:
     named = messages.where(F.col("message_id").isNotNull()).groupBy("conv_id", "message_id")
     nodes = named.agg(F.max(content).alias("content")).select(_place("message_id").alias("node"), "content.*")
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    totals = {"length": F.lit(1), "scored": score.isNotNull().cast("int"), "total": F.coalesce(score, F.lit(0.0))}
+    totals = {"length": F.lit(1).cast("long"), "scored": score.isNotNull().cast("long"), "total": F.zeroifnull(score)}
     return nodes.withColumns(totals).drop("score")
 
 
 def _doubled(stretches: DataFrame) -> DataFrame:
-    lower, upper = stretches.alias("lower"), stretches.alias("upper")
-    totals = (
-        (F.col(f"lower.{name}") + F.coalesce(f"upper.{name}", F.lit(0).cast("long"))).alias(name)
-        for name in ("length", "scored", "total")
-    )
-    # A finished stretch looks itself up and finds no match, since null keys would all meet in one task.
-    ancestor = F.col("lower.ancestor")
-    continues = (F.coalesce(ancestor, "lower.node") == F.col("upper.node")) & ancestor.isNotNull()
-    return lower.join(upper, continues, "left").select("lower.node", "upper.ancestor", *totals)
+    totals = ("length", "scored", "total")
+    upper = stretches.select(F.col("node").alias("ancestor"), F.struct("ancestor", *totals).alias("upper"))
+    joined = spread_lookup(stretches, upper, ["ancestor"], "node", "left")
+    added = ((F.col(name) + F.zeroifnull(f"upper.{name}")).alias(name) for name in totals)
+    return joined.select("node", "upper.ancestor", *added)
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
@@ -79,7 +75,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     leaves = rooted.join(nodes.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti")
     paths = leaves.withColumn("branch_score", F.try_divide("total", "scored"))
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "node.message_id")
-    position = (F.col("length").cast("long") - 1).alias("position")
+    position = (F.col("length") - 1).alias("position")
     steps = paths.select(F.row_number().over(best_first).alias("branch"), "branch_score", "node", position)
     if branches is not None:
         steps = steps.where(F.col("branch") <= branches)

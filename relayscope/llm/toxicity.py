@@ -59,7 +59,7 @@ _MAX_SWEEPS = 200
 
 
 class Training(NamedTuple):
-    """The driver holds at most ``max_examples`` texts, each as a subset of ``max_features`` features.
+    """At most ``max_examples`` texts are collected for the fit, each as a subset of ``max_features`` features.
 
     ``pairing`` weighs the counterfactual penalty against the loss. Among a million features some go with toxic
     texts by chance, up to a log-likelihood ratio of about ``chance_evidence``. Weights cost much more below it.
