@@ -29,6 +29,10 @@ _CHANGE_BITS = 30
 _BEFORE_ALL_MINUTES = -(1 << 32)
 
 
+def _day() -> Column:
+    return F.coalesce(utc_day("written_at"), F.date_from_unix_date(F.lit(0)))
+
+
 class RecordTable(UpsertTable):
     """The joined records by ``row_key``. In an upsert, a null leaves the stored cell alone.
 
@@ -59,7 +63,7 @@ class RecordTable(UpsertTable):
     def compact(self, from_day: date | None = None) -> None:
         """Merge the pending changes into the days they touch, and let go of the rows written before ``from_day``."""
         self.vacuum()
-        version, day = self._version(), utc_day("written_at")
+        version, day = self._version(), _day()
         stored, keys = self._stored(version), self._changed_keys(version)
         writes = stored.join(keys, "row_key", "left_semi").select(day).union(self._pending(version).select(day))
         touched = {str(row[0]) for row in writes.distinct().collect()}
@@ -130,7 +134,7 @@ class RecordTable(UpsertTable):
 
     def _write_days(self, rows: DataFrame, version: Version, kept: dict[str, int]) -> None:
         number = version.snapshots + 1
-        by_day = rows.withColumn("utc_day", utc_day("written_at")).write.partitionBy("utc_day")
+        by_day = rows.withColumn("utc_day", _day()).write.partitionBy("utc_day")
         by_day.mode("overwrite").parquet(f"{self.path}/days/{number}")
         written = self._written(number)
         self._made.update(self._day_folder(*day) for day in written.items())
