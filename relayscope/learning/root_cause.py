@@ -21,7 +21,7 @@ from relayscope.learning.logistic import sigmoid
 from relayscope.operators.blame import DEVICES, ENTITY_COLUMNS, SERVERS, Stage
 from relayscope.operators.hourly_blame import hourly_counts
 from relayscope.operators.lanes import join_by_lane, totals_by_lane
-from relayscope.scratch import materialize, materialize_measuring, scratch_scope
+from relayscope.scratch import ScratchPasses, materialize, materialize_measuring, scratch_scope
 from relayscope.sinks.tables import output_folder, replace_table
 from relayscope.sources.tables import read_history
 
@@ -166,17 +166,18 @@ def infer_faults(counts: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataF
     unknown = _either(*(F.lit(model.prior_odds(kind)) for kind in (DEVICES.group_kind, DEVICES.member_kind)))
     start = {"other_side": unknown, "side_before": F.lit(None).cast("double")}
     paths = materialize(counts).withColumns(start | {f"{stage.name}_chances": F.lit([0.0, 0.0]) for stage in stages})
-    beliefs, moves = {}, []
+    beliefs, moves, scratch = {}, [], ScratchPasses(counts.sparkSession)
     while len(moves) < 3 or not _has_settled(moves[-1], moves[-2], tolerance):
         if len(moves) == _MAX_SWEEPS:
             raise RuntimeError(f"The fault probabilities still move by {moves[-1]:.3g} after {_MAX_SWEEPS} sweeps.")
         moves.append(0.0)
-        for stage in stages:
-            own = model.path_evidence()
-            paths = paths.withColumn("evidence", own + _softplus(other_side) - _softplus(other_side + own))
-            beliefs[stage] = _weigh_side(paths, stage, model)
-            paths, moved = _hand_over(paths, beliefs[stage], stage, model)
-            moves[-1] = max(moves[-1], moved)
+        with scratch.next_pass():
+            for stage in stages:
+                own = model.path_evidence()
+                paths = paths.withColumn("evidence", own + _softplus(other_side) - _softplus(other_side + own))
+                beliefs[stage] = _weigh_side(paths, stage, model)
+                paths, moved = _hand_over(paths, beliefs[stage], stage, model)
+                moves[-1] = max(moves[-1], moved)
     on_servers, on_devices = (_probabilities(beliefs[stage], stage, model) for stage in stages)
     return on_servers.unionByName(on_devices), model
 

@@ -35,26 +35,61 @@ def new_scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
     folder = f"{_shared_folder(spark)}/relayscope-{uuid.uuid4().hex}"
     system, target = hadoop_path(spark, folder)
     system.mkdirs(target)
-    made_in_scope = _scope.get()
-    if lasting or made_in_scope is None:
+    _remove_later(spark, folder, None if lasting else _scope.get())
+    return folder
+
+
+def _remove_later(spark: SparkSession, folder: str, scope: list[str] | None) -> None:
+    if scope is None:
+        system, target = hadoop_path(spark, folder)
         system.deleteOnExit(target)
     else:
-        made_in_scope.append(folder)
-    return folder
+        scope.append(folder)
+
+
+def _remove(spark: SparkSession, folders: list[str]) -> None:
+    for folder in folders:
+        system, target = hadoop_path(spark, folder)
+        system.delete(target, True)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a long-lived application does not pile them up."""
-    made: list[str] = []
+def _noting_folders(made: list[str]) -> Iterator[None]:
     token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        for folder in made:
-            system, target = hadoop_path(spark, folder)
-            system.delete(target, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long-lived application does not pile them up."""
+    made: list[str] = []
+    try:
+        with _noting_folders(made):
+            yield
+    finally:
+        _remove(spark, made)
+
+
+class ScratchPasses:
+    """The scratch folders of a loop in which each pass reads only what the pass before it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._latest = spark, []
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """Remove the folders of the pass before once the block ends. Its own stay for the next pass or the caller."""
+        earlier, self._latest = self._latest, []
+        try:
+            with _noting_folders(self._latest):
+                yield
+        finally:
+            for folder in self._latest:
+                _remove_later(self._spark, folder, _scope.get())
+        _remove(self._spark, earlier)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

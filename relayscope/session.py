@@ -24,15 +24,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state grows with the number of devices, so it is kept off the heap.
+}
+
+# The same for live jobs, on any session. Their state grows with the number of devices, so it is kept off the heap.
+STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_partitions = RLock()
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_settings = RLock()
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,16 +52,22 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Use that many shuffle partitions for what is started inside the block."""
-    with _changing_partitions:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+def using_settings(spark: SparkSession, settings: Mapping[str, object], defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings``, and those ``defaults`` that the session leaves open, to what is started inside the block."""
+    with _changing_settings:
+        usual = {name: spark.conf.get(name, None) for name in (*defaults, *settings)}
+        changes = {name: value for name, value in defaults.items() if usual[name] is None} | dict(settings)
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name in changes:
+                if usual[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, usual[name])

@@ -1,6 +1,7 @@
 """Tables that are replaced as a whole, by partition or by micro-batch."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,6 +68,13 @@ def replace_period(rows: DataFrame, path: str, time: str, first: datetime, last:
             replace_table(rows.drop("utc_day").limit(0), f"{path}/utc_day={day}")
 
 
+def _among(column: str, ascending: Sequence[int]) -> str:
+    """SQL for a column having one of these values. The range lets a scan skip row groups, and often says it all."""
+    in_range = f"{column} >= {ascending[0]} AND {column} <= {ascending[-1]}"
+    has_gaps = ascending[-1] - ascending[0] >= len(ascending)
+    return f"{in_range} AND {column} IN ({', '.join(f'{value}L' for value in ascending)})" if has_gaps else in_range
+
+
 class BatchLog:
     """An append-only table with one folder per micro-batch. A replayed batch replaces its own folder."""
 
@@ -84,11 +92,17 @@ class BatchLog:
         """All rows, or those of the given batches; the other folders are then not even listed."""
         return self._read_numbered(batch_ids).drop("batch")
 
-    def read_latest(self, period: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    def read_parts(self, period: str, parts: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows for the given pairs of a batch and a value of the integer column ``period``."""
+        periods = defaultdict(list)
+        for batch_id, value in sorted(parts):
+            periods[batch_id].append(value)
+        wanted = " OR ".join(f"batch = {batch} AND {_among(period, values)}" for batch, values in periods.items())
+        return self._read_numbered(list(periods)).where(wanted or "false").drop("batch")
+
+    def read_latest(self, period: str) -> DataFrame:
         """Like ``read``, but where several batches hold the same value of ``period``, only the last counts."""
-        rows = self._read_numbered(batch_ids)
-        if batch_ids is not None and len(batch_ids) == 1:
-            return rows.drop("batch")
+        rows = self._read_numbered(None)
         # Only as a table is this known to be small, which spares ``rows`` a shuffle.
         latest = materialize(rows.groupBy(period).agg(F.max("batch").alias("batch")))
         return rows.join(latest, [period, "batch"], "left_semi").select(*rows.columns).drop("batch")

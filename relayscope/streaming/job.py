@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from relayscope import files
 from relayscope.scratch import scratch_scope
-from relayscope.session import using_shuffle_partitions
+from relayscope.session import SHUFFLE_PARTITIONS, STREAMING_SETTINGS, using_settings
 from relayscope.sinks.tables import no_rows
 from relayscope.sources.layouts import PUBLISH, RELAY, Layout
 from relayscope.sources.messages import TAGGED_MESSAGE_SCHEMA
@@ -45,9 +45,8 @@ class LiveJob(ABC):
         self.checkpoint_dir = checkpoint_dir or self.checkpoint_dir
         trigger = {"availableNow": True} if catch_up else {"processingTime": TRIGGER_INTERVAL}
         writer = self.writer(messages).option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
-        if state_partitions is None:
-            return writer.start()
-        with using_shuffle_partitions(self.spark, state_partitions):
+        settings = {SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
+        with using_settings(self.spark, settings, STREAMING_SETTINGS):
             return writer.start()
 
     @abstractmethod

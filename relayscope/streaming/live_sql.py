@@ -17,9 +17,9 @@ from relayscope.operators.joins import PATH_COUNT_SCHEMA, located
 from relayscope.operators.sliding import WINDOW_MINUTES
 from relayscope.plans.sql_access import sql_over, with_derived_columns
 from relayscope.sinks.records import RecordTable
-from relayscope.sinks.tables import BatchLog, no_rows, output_folder, read_if_present, replace_table
+from relayscope.sinks.tables import BatchLog, output_folder, read_if_present, replace_table
 from relayscope.sources.tables import read_table
-from relayscope.streaming.minutes import Minutes, ServerSource, batches_touching, only_minutes, widened
+from relayscope.streaming.minutes import MinuteIndex, Minutes, ServerSource, widened
 from relayscope.streaming.monitor import SendRateMonitor
 from relayscope.streaming.replay import replay
 from relayscope.streaming.state import last_notes
@@ -43,14 +43,10 @@ GROUP BY kind, group_name
 """
 
 
-def _answer(
-    spark: SparkSession, output_dir: str, query: str, batch_id: int | None, newest: int | None, window_minutes: int
-) -> DataFrame:
-    counts = no_rows(spark, PATH_COUNT_SCHEMA)
-    if newest is not None:
-        window = widened([newest], before=window_minutes - 1)
-        log = BatchLog(spark, f"{output_dir}/minute_counts", PATH_COUNT_SCHEMA)
-        counts = only_minutes(log.read_latest("minute", batches_touching(spark, output_dir, window, batch_id)), window)
+def _answer(query: str, index: MinuteIndex, newest: int | None, window_minutes: int) -> DataFrame:
+    spark, output_dir = index.spark, index.output_dir
+    window = () if newest is None else widened([newest], before=window_minutes - 1)
+    counts = index.latest_rows(BatchLog(spark, f"{output_dir}/minute_counts", PATH_COUNT_SCHEMA), window)
     views = {
         "stored_records": with_derived_columns(RecordTable(spark, f"{output_dir}/records").read()),
         "live_window": located(counts).select(minute_time("minute").alias("batch_end"), "*").drop("minute"),
@@ -62,7 +58,8 @@ def _answer(
 def query_monitor(spark: SparkSession, output_dir: str, query: str, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Run SQL once over the tables of a monitor, running or not, with the window of its last finished update."""
     notes = last_notes(spark, f"{output_dir}/state")
-    return _answer(spark, output_dir, query, notes.get("batch"), notes.get("newest_minute"), window_minutes)
+    index = MinuteIndex(spark, output_dir, notes.get("batch", -1))
+    return _answer(query, index, notes.get("newest_minute"), window_minutes)
 
 
 class StandingQuery(SendRateMonitor):
@@ -74,11 +71,11 @@ class StandingQuery(SendRateMonitor):
         super().__init__(spark, output_dir, servers, **settings)
         self.query = query
         # Planning the query now shows a mistake in it before the stream starts.
-        self._answer_schema = _answer(spark, output_dir, query, None, None, self.window_minutes).schema.toDDL()
+        self._answer_schema = query_monitor(spark, output_dir, query, self.window_minutes).schema.toDDL()
 
     def update(self, minutes: Minutes) -> None:
         super().update(minutes)
-        rows = _answer(self.spark, self.output_dir, self.query, minutes.batch_id, minutes.newest, self.window_minutes)
+        rows = _answer(self.query, minutes.index, minutes.newest, self.window_minutes)
         replace_table(rows, f"{self.output_dir}/answer")
 
     def result(self) -> DataFrame:

@@ -7,17 +7,16 @@ costs its own minute, not those after it.
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import time
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from relayscope import files
 from relayscope.functions.clock import batch_minute
-from relayscope.functions.window_sets import pack_minutes
+from relayscope.functions.window_sets import BLOCK_SIZE, pack_minutes
 from relayscope.sinks.tables import BatchLog, read_if_present
 from relayscope.sources.messages import SPLIT_MESSAGE_SCHEMA, Logs, split_messages
 from relayscope.sources.servers import RELOAD_SLOT, ServerList
@@ -42,6 +41,46 @@ class ServerSource:
         return ServerList.reloading(self.first_list, editions, minutes, self.reload_slot)
 
 
+def widened(minutes: Collection[int], before: int = 0, after: int = 0) -> set[int]:
+    return {minute + step for minute in minutes for step in range(-before, after + 1)}
+
+
+@dataclass(frozen=True)
+class MinuteIndex:
+    """Which minutes the micro-batches of a job have touched, up to ``last_batch``.
+
+    Each hour has a folder with an empty file per batch that touched it, named after the batch and its minutes' bits.
+    """
+
+    spark: SparkSession
+    output_dir: str
+    last_batch: int
+
+    def note(self, minutes: Collection[int]) -> None:
+        """Record that the last batch touched these minutes."""
+        for hour, bits in pack_minutes(minutes).items():
+            files.write_bytes(self.spark, f"{self._folder(hour)}/{self.last_batch}-{bits}", b"")
+
+    def all_rows(self, log: BatchLog, minutes: Collection[int]) -> DataFrame:
+        """What all batches wrote to a table for these minutes."""
+        return log.read_parts("minute", self._touches(minutes))
+
+    def latest_rows(self, log: BatchLog, minutes: Collection[int]) -> DataFrame:
+        """For each of these minutes, what the last batch to touch it wrote to a table."""
+        last_batches = {minute: batch for batch, minute in sorted(self._touches(minutes))}
+        return log.read_parts("minute", ((batch, minute) for minute, batch in last_batches.items()))
+
+    def _touches(self, minutes: Collection[int]) -> Iterator[tuple[int, int]]:
+        for hour, wanted in pack_minutes(minutes).items():
+            for name in files.names_in(self.spark, self._folder(hour)):
+                batch, bits = map(int, name.split("-"))
+                found = bits & wanted if batch <= self.last_batch else 0
+                yield from ((batch, hour * BLOCK_SIZE + bit) for bit in range(BLOCK_SIZE) if found >> bit & 1)
+
+    def _folder(self, hour: int) -> str:
+        return f"{self.output_dir}/minute_index/{hour}"
+
+
 @dataclass(frozen=True)
 class Minutes:
     """The minutes that a micro-batch has ``touched`` and must work out anew; ``newest`` is the latest ever seen."""
@@ -49,42 +88,21 @@ class Minutes:
     batch_id: int
     touched: Collection[int]
     newest: int
+    messages: DataFrame
+    """All split messages of the touched minutes, including those of earlier micro-batches."""
+    new_messages: DataFrame
     servers: ServerList
-    archive: BatchLog
-    batches_with: Callable[[Collection[int]], list[int]]
-    """Gives the micro-batches so far that touched any of some minutes."""
+    index: MinuteIndex
 
     @property
     def logs(self) -> Logs:
-        """All messages of the touched minutes, including those of earlier micro-batches."""
-        return Logs.split(self.messages(self.touched))
-
-    @property
-    def new_messages(self) -> DataFrame:
-        return self.archive.read([self.batch_id])
-
-    def messages(self, minutes: Collection[int]) -> DataFrame:
-        """The archived messages of any minutes."""
-        return only_minutes(self.archive.read(self.batches_with(minutes)), minutes)
-
-    def latest(self, log: BatchLog, minutes: Collection[int]) -> DataFrame:
-        """The rows last written for these minutes to a table in which every update writes its touched ones."""
-        return only_minutes(log.read_latest("minute", self.batches_with(minutes)), minutes)
-
-
-def only_minutes(rows: DataFrame, minutes: Collection[int]) -> DataFrame:
-    return rows.where(f"minute IN ({', '.join(map(str, sorted(minutes)))})")
-
-
-def widened(minutes: Collection[int], before: int = 0, after: int = 0) -> set[int]:
-    return {minute + step for minute in minutes for step in range(-before, after + 1)}
+        return Logs.split(self.messages)
 
 
 class MinutewiseJob(BatchwiseJob):
     """A job whose result does not depend on how, or in what order, the messages are delivered.
 
-    The split messages are kept in the table ``messages``. In ``minute_index``, each hour has a folder with one
-    empty file per micro-batch that touched it, named after the batch and the bit set of the minutes.
+    The split messages are kept in the table ``messages``.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, servers: ServerSource):
@@ -98,20 +116,10 @@ class MinutewiseJob(BatchwiseJob):
 
     def process(self, batch: MicroBatch) -> None:
         seen, messages = Observation(), split_messages(batch.messages).withColumn("minute", batch_minute("arrived_at"))
-        self.archive.write(messages.observe(seen, F.collect_set("minute").alias("minutes")), batch.id)
+        new = self.archive.write(messages.observe(seen, F.collect_set("minute").alias("minutes")), batch.id)
         if not (touched := sorted(seen.get["minutes"])):
             return
-        for hour, bits in pack_minutes(touched).items():
-            files.write_bytes(self.spark, f"{self.output_dir}/minute_index/{hour}/{batch.id}-{bits}", b"")
-        newest = batch.advance("newest_minute", touched[-1])
-        batches_with = partial(batches_touching, self.spark, self.output_dir, last_batch=batch.id)
-        self.update(Minutes(batch.id, touched, newest, self.servers.load(touched), self.archive, batches_with))
-
-
-def batches_touching(spark: SparkSession, output_dir: str, minutes: Collection[int], last_batch: int) -> list[int]:
-    """The micro-batches of the job in ``output_dir``, up to ``last_batch``, with messages of any of these minutes."""
-    found = set()
-    for hour, wanted in pack_minutes(minutes).items():
-        entries = (map(int, name.split("-")) for name in files.names_in(spark, f"{output_dir}/minute_index/{hour}"))
-        found.update(batch for batch, bits in entries if bits & wanted and batch <= last_batch)
-    return sorted(found)
+        index = MinuteIndex(self.spark, self.output_dir, batch.id)
+        index.note(touched)
+        newest, messages = batch.advance("newest_minute", touched[-1]), index.all_rows(self.archive, touched)
+        self.update(Minutes(batch.id, touched, newest, messages, new, self.servers.load(touched), index))

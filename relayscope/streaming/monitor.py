@@ -87,11 +87,11 @@ class SendRateMonitor(RecordIngest):
 
         reach = self.window_minutes - 1
         windows = {end for end in widened(minutes.touched, after=reach) if end <= minutes.newest}
-        recent = minutes.latest(self.counts, widened(windows, before=reach))
+        recent = minutes.index.latest_rows(self.counts, widened(windows, before=reach))
         verdicts = materialize(localize(among(slide(located(recent), self.window_minutes), windows)))
         stale_lists = BLAME_LISTS if minutes.newest in windows else ()
         self.concurrently(
-            partial(self._record_progress, minutes.messages(windows), recent, verdicts),
+            partial(self._record_progress, minutes.index.all_rows(self.archive, windows), recent, verdicts),
             *(partial(self._replace_list, kind, verdicts, minutes.newest) for kind in stale_lists),
         )
 

@@ -44,7 +44,7 @@ class RoomTraffic(MinutewiseJob):
         self.totals.write(totals, minutes.batch_id)
 
         reach = WINDOW_MINUTES - 1
-        recent = minutes.latest(self.totals, widened(minutes.touched, before=reach, after=reach))
+        recent = minutes.index.latest_rows(self.totals, widened(minutes.touched, before=reach, after=reach))
         self.traffic.upsert(_room_windows(among(slide(recent), widened(minutes.touched, after=reach))))
 
     def result(self) -> DataFrame:

@@ -48,7 +48,7 @@ class TopicMonitor(SendRateMonitor):
         self.topic_minutes = BatchLog(spark, f"{output_dir}/topic_minutes", _MINUTE_SCHEMA)
 
     def update(self, minutes: Minutes) -> None:
-        counts = topic_counts(minutes.messages(minutes.touched))
+        counts = topic_counts(minutes.messages)
         self.concurrently(partial(super().update, minutes), partial(self.topic_minutes.write, counts, minutes.batch_id))
 
     def deliveries(self) -> DataFrame:

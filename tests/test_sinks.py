@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relayscope import files
 from relayscope.plans.maintenance import export_store_cells
-from relayscope.scratch import materialize, scratch_scope
+from relayscope.scratch import ScratchPasses, materialize, materialize_result, scratch_scope
 from relayscope.sinks.cells import records_from_cells
 from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import BatchLog, replace_period
@@ -155,3 +155,19 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         path = materialize(pairs(spark, a=1)).inputFiles()[0]
         assert spark.conf.get("spark.checkpoint.dir") in path and files.exists(spark, path)
     assert not files.exists(spark, path)
+
+
+def test_a_loop_keeps_only_its_last_pass_and_a_result_only_itself(spark):
+    paths = []
+
+    def loop():
+        rows, scratch = pairs(spark, a=1), ScratchPasses(spark)
+        for _ in range(3):
+            with scratch.next_pass():
+                rows = materialize(rows)
+            paths.append(rows.inputFiles()[0])
+        assert [files.exists(spark, path) for path in paths] == [False, False, True]
+        return rows
+
+    assert rows_of(materialize_result(spark, loop)) == [("a", 1)]
+    assert not files.exists(spark, paths[-1])

@@ -321,6 +321,8 @@ def test_a_small_replay_takes_few_state_partitions_and_leaves_the_session_alone(
     stores = session.read.format("state-metadata").load(job.checkpoint_dir)
     assert rows_of(stores, "numPartitions") == [(spark.sparkContext.defaultParallelism,)]
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert "RocksDB" in Path(job.checkpoint_dir, "offsets", "0").read_text()
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_top_senders_stay_within_their_bound_with_far_fewer_counters_than_devices(spark, output, tables):
