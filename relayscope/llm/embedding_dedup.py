@@ -34,8 +34,8 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, descent
     are folded before the search, so they cost nothing; n distinct vectors that are all alike do have n² links.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite part, link with nothing. Of rows
-    with the same id, one usable vector counts, always the same. Rows with a null id cannot be named and are left out.
-    Other columns are ignored, and no rows give no rows.
+    with the same id, one usable vector counts, always the same. A row with a null id links with nothing, has a null
+    component and is kept. Other columns are ignored, and no rows give no rows.
     """
 
     def group() -> DataFrame:
@@ -46,11 +46,13 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, descent
         degrees = weighed.groupBy(F.col("neighbour").alias("node")).agg(F.sum("copies").alias("degree"))
         roots = smallest_connected(links.where(F.col("node") > F.col("neighbour")), [], "node", "neighbour")
         linked = degrees.join(roots, "node", "left")
-        return spread_lookup(points.select("vec_id", "node", "copies"), linked, ["node"], "vec_id", "left").select(
+        named = spread_lookup(points.select("vec_id", "node", "copies"), linked, ["node"], "vec_id", "left")
+        unnamed = embeddings.where(F.col("vec_id").isNull()).select(F.lit(1).alias("copies"))
+        return named.unionByName(unnamed, allowMissingColumns=True).select(
             "vec_id",
             (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("component_id"),
-            (F.coalesce("root", "node") == F.col("vec_id")).alias("kept"),
+            F.coalesce("root", "node").eqNullSafe(F.col("vec_id")).alias("kept"),
             F.lit(recall).alias("audited_recall"),
         )
 

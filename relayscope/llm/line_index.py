@@ -7,7 +7,6 @@ the single run of the next, which keeps the number of runs logarithmic.
 """
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

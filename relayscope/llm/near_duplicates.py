@@ -72,7 +72,7 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     """Add the smallest id with the same set as ``original``. Only originals with shingles keep their registers."""
     rows = with_group_totals(sketches, ["digest"], "doc_id", smallest=F.min("doc_id"))
     has_shingles = F.col("n_shingles") > 0
-    original = F.when(has_shingles, F.col("smallest")).otherwise(F.col("doc_id"))
+    original = F.when(has_shingles & F.col("doc_id").isNotNull(), F.col("smallest")).otherwise(F.col("doc_id"))
     registers = F.when(has_shingles & (F.col("smallest") == F.col("doc_id")), F.col("registers"))
     return rows.select("doc_id", "text_hash", "n_shingles", original.alias("original"), registers.alias("registers"))
 
@@ -189,21 +189,21 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, and the document with that id is the one kept. Null and
     wordless texts link with nothing. Rows with the same id are one document, with the links of all their texts.
-    Rows with a null id cannot be named and are left out. Other columns are ignored, and no rows give no rows. A task
-    holds two blocks of about ``block_bytes``, which does not affect the result.
+    A row with a null id links with nothing, has a null component and is kept. Other columns are ignored, and no rows
+    give no rows. A task holds two blocks of about ``block_bytes``, which does not affect the result.
     """
     spark, named = documents.sparkSession, documents.where(F.col("doc_id").isNotNull())
 
     def group() -> DataFrame:
         sketches = materialize_result(
-            spark, lambda: _with_originals(materialize(sketch_documents(named, similarity.shingle_words)))
+            spark, lambda: _with_originals(materialize(sketch_documents(documents, similarity.shingle_words)))
         )
         links = _links(materialize(_candidates(sketches, named, similarity)), similarity, block_bytes)
         roots = smallest_connected(links, [], "doc_id", "root").withColumnRenamed("node", "original")
         rows = spread_lookup(sketches.select("doc_id", "n_shingles", "original"), roots, ["original"], "doc_id", "left")
         return rows.select("doc_id", "n_shingles", F.coalesce("root", "original").alias("component_id"))
 
-    return materialize_result(spark, group).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return materialize_result(spark, group).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

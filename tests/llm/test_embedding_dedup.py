@@ -38,7 +38,7 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [*((vec_id, *row) for vec_id, row in enumerate(alone)), *alike, (None, [1.0, 1.0], 1)]
     found = find_similar_vectors(with_clashes(spark.createDataFrame(rows, SCHEMA)))
     wanted = [*((vec_id, 0, vec_id) for vec_id in range(len(alone))), (90, 2, 90), (91, 2, 90), (92, 2, 90)]
-    assert rows_of(found, "vec_id", "n_links", "component_id") == wanted
+    assert rows_of(found, "vec_id", "n_links", "component_id") == [(None, 0, None), *wanted]
 
 
 def test_no_rows_give_no_rows(spark):

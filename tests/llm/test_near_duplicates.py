@@ -56,8 +56,9 @@ def test_groups_match_brute_force_for_any_block_size(spark, percent, block_bytes
     short = ["A b", "a  B", "b a", "a b c d", "a b c d e", "a a a a a", "a a a a a a", "a a a a", "É", "é"]
     long = [prose(5, 30_000), edited(prose(5, 30_000), 0, 100)]
     texts = [*ODD_TEXTS, *chain[::2], *crowd, *chain[1::2], *on_the_threshold, *short, *ODD_TEXTS, *crowd[:9], *long]
-    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(percent / 100), block_bytes)
-    assert rows_of(found) == by_hand(texts, percent)
+    rows = documents(spark, [*enumerate(texts), (None, "a b")])
+    found = find_near_duplicates(rows, Similarity(percent / 100), block_bytes)
+    assert rows_of(found) == [(None, 1, None, True), *by_hand(texts, percent)]
 
 
 def test_one_row_of_each_group_stays(spark):
