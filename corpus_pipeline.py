@@ -17,7 +17,7 @@ from relayscope.llm.queries import PACKED_END_ID, WORD_TOKENIZER
 from relayscope.llm.surrogates import replace_personal_data
 from relayscope.llm.tables import DOCUMENT_COLUMNS, read_documents
 from relayscope.llm.tokenizing import vocabulary_path
-from relayscope.scratch import materialize
+from relayscope.scratch import ScratchPasses, materialize
 
 
 def _document_columns(docs: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
+    docs, scratch = read_documents(spark, sf_dir), ScratchPasses(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch.next_pass():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
