@@ -73,13 +73,16 @@ def test_time_turns_over_at_utc_midnight(spark, expression, before, after):
     assert evaluate(spark, expression("instant"), "instant timestamp", [at(720) - TICK, at(720)]) == [before, after]
 
 
-def test_reloads_come_at_each_minute_of_the_daily_slot(spark):
-    arrivals = [at(155) - TICK, at(155), at(157.5), at(160), at(161), at(800)]
-    reloads = evaluate(spark, last_reload(batch_minute("instant")), "instant timestamp", arrivals)
+def reloads_before(arrivals, *slot):
+    batches = (int(arrival.timestamp()) // 60 + 1 for arrival in arrivals)
+    return [datetime.fromtimestamp(60 * last_reload(batch, *slot), timezone.utc) for batch in batches]
+
+
+def test_reloads_come_at_each_minute_of_the_daily_slot():
+    reloads = reloads_before([at(155) - TICK, at(155), at(157.5), at(160), at(161), at(800)])
     assert reloads == [at(160 - 1440), at(155), at(157), at(160), at(160), at(160)]
 
 
-def test_a_reload_slot_may_span_midnight(spark):
-    reload = last_reload(batch_minute("instant"), (time(23, 58), time(0, 2)))
-    reloads = evaluate(spark, reload, "instant timestamp", [at(717), at(719), at(721), at(730)])
+def test_a_reload_slot_may_span_midnight():
+    reloads = reloads_before([at(717), at(719), at(721), at(730)], (time(23, 58), time(0, 2)))
     assert reloads == [at(722 - 1440), at(719), at(721), at(722)]
