@@ -6,11 +6,15 @@ in one row per leaf. Only the chosen paths are then unfolded into their messages
 ancestors. No tree is gathered in one task, and the replies to one message are spread over all tasks.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscope.operators.lanes import spread_lookup
-from relayscope.scratch import materialize_measuring
+from relayscope.scratch import materialize, materialize_measuring
+
+_TOTALS = ("length", "scored", "total")
 
 
 def chain_turns(conversations: DataFrame) -> DataFrame:
@@ -39,23 +43,47 @@ def _nodes(messages: DataFrame) -> DataFrame:
     return nodes.withColumns(totals).drop("score")
 
 
-def _doubled(stretches: DataFrame) -> DataFrame:
-    totals = ("length", "scored", "total")
-    upper = stretches.select(F.col("node").alias("ancestor"), F.struct("ancestor", *totals).alias("upper"))
-    joined = spread_lookup(stretches, upper, ["ancestor"], "node", "left")
-    added = ((F.col(name) + F.zeroifnull(f"upper.{name}")).alias(name) for name in totals)
-    return joined.select("node", "upper.ancestor", *added)
+def _climbing(table: DataFrame) -> DataFrame:
+    return table.where(F.col("ancestor").isNotNull()).select("node", "ancestor", *_TOTALS)
+
+
+def _rooted(tables: list[DataFrame]) -> DataFrame:
+    """The messages whose stretch has reached the root. Each does so in just one table."""
+    stretches = reduce(DataFrame.unionByName, (table.select("node", "ancestor", *_TOTALS) for table in tables))
+    return stretches.where(F.col("ancestor").isNull())
+
+
+def _doubled(tables: list[DataFrame]) -> DataFrame:
+    lower = _climbing(tables[-1])
+    known = lower.unionByName(_rooted(tables))
+    upper = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", *_TOTALS).alias("upper"))
+    added = ((F.col(name) + F.zeroifnull(f"upper.{name}")).alias(name) for name in _TOTALS)
+    return spread_lookup(lower, upper, ["ancestor"], "node", "left").select("node", "upper.ancestor", *added)
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
-    """Table k gives each message its 2^k-th ancestor. In the last, only messages on or under a cycle have one."""
+    """Table k gives the 2^k-th ancestors. It leaves out messages that reached their root before.
+
+    In a forest every pass brings some message to its root, so a pass that brings none leaves only cycles.
+    """
     tables, climbing, rows = [], None, _nodes(messages)
     while True:
         table, measured = materialize_measuring(rows, climbing=F.count("ancestor"))
         tables.append(table)
         if measured["climbing"] in (0, climbing):
             return tables
-        climbing, rows = measured["climbing"], _doubled(table)
+        climbing, rows = measured["climbing"], _doubled(tables)
+
+
+def _unfolded(leaves: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """Add all ancestors of the leaves, longest jumps first. A path joins in at the first jump that fits in it."""
+    position, steps = F.col("position"), leaves.limit(0)
+    for level, table in reversed(list(enumerate(tables[:-1]))):
+        steps = steps.unionByName(leaves.where(position.between(1 << level, (2 << level) - 1)))
+        above = F.struct(F.col("ancestor").alias("node"), (position - (1 << level)).alias("position"))
+        both = F.inline(F.array(F.struct("node", "position"), above))
+        steps = steps.join(_climbing(table), "node", "left").select("branch", "branch_score", both).where(position >= 0)
+    return steps.unionByName(leaves.where(position == 0))
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -71,18 +99,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ``conv_id`` is a tree like any other, and no rows give no rows.
     """
     tables = _climb(messages)
-    nodes, rooted = tables[0], tables[-1].where(F.col("ancestor").isNull())
+    nodes, rooted = tables[0], _rooted(tables)
     leaves = rooted.join(nodes.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti")
     paths = leaves.withColumn("branch_score", F.try_divide("total", "scored"))
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "node.message_id")
     position = (F.col("length") - 1).alias("position")
-    steps = paths.select(F.row_number().over(best_first).alias("branch"), "branch_score", "node", position)
-    if branches is not None:
-        steps = steps.where(F.col("branch") <= branches)
-    for level, table in reversed(list(enumerate(tables[:-1]))):
-        here = F.struct("node", "position")
-        above = F.struct(F.col("ancestor").alias("node"), (F.col("position") - (1 << level)).alias("position"))
-        joined = steps.join(table.select("node", "ancestor"), "node")
-        steps = joined.select("branch", "branch_score", F.inline(F.array(here, above))).where(F.col("position") >= 0)
-    turns = steps.join(nodes, "node")
+    ranked = paths.select(F.row_number().over(best_first).alias("branch"), "branch_score", "node", position)
+    chosen = materialize(ranked if branches is None else ranked.where(F.col("branch") <= branches))
+    turns = _unfolded(chosen, tables).join(nodes, "node")
     return turns.select("node.conv_id", "branch", "branch_score", "position", "node.message_id", "role", "text")
