@@ -7,8 +7,10 @@
 4. Groups are cut into blocks of bounded size. Within a block, pairs are screened by the collision-corrected estimate
    and confirmed on their full sets. Pairs that are connected already are skipped, and only a spanning forest leaves
    the task.
-5. The leader joins each block of its group, which ties a crowd of near copies together in linear time. Only members
-   that stay apart from it are then compared with the other blocks, so nothing is capped and no link is lost.
+5. The leader joins each block of its group, which ties a crowd of near copies together in linear time.
+6. In large groups, members with too many shingles that no other member has are ruled out. That disposes, also in
+   linear time, of a crowd that merely shares a passage.
+7. What is left apart from the leader is compared with the other blocks, so nothing is capped and no link is lost.
 """
 
 from fractions import Fraction
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscope.llm import hyperminhash
-from relayscope.llm.batches import Batches, bounds_of, map_batches, text_slices, weighed_slices
+from relayscope.llm.batches import Batches, as_lists, bounds_of, map_batches, text_slices, weighed_slices
 from relayscope.operators.components import smallest_connected
 from relayscope.operators.lanes import spread_lookup, with_group_totals
 from relayscope.scratch import materialize, materialize_measuring, materialize_result
@@ -32,6 +34,9 @@ _SHINGLED_BYTES = 1 << 20
 # Each member counts this much besides its text, which also bounds the number of short texts in a block.
 _MEMBER_BYTES = 4096
 
+# Counting a group's shingles shuffles about as much as sending each of its texts to this many blocks.
+_WORTH_COUNTING_BLOCKS = 8
+
 
 class Similarity(NamedTuple):
     """Documents are linked if the Jaccard similarity of their shingle sets reaches ``threshold``.
@@ -43,6 +48,11 @@ class Similarity(NamedTuple):
     shingle_words: int = 5
     miss_rate: float = 1e-5
 
+    def is_reached(self, common, union):
+        """Compares sizes, as arrays or columns, in whole numbers, so that a pair right at the threshold is linked."""
+        threshold = Fraction(str(self.threshold)).limit_denominator()
+        return common * threshold.denominator >= union * threshold.numerator
+
 
 def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
     """For each row: ``doc_id``, ``text_hash``, ``n_shingles``, a ``digest`` of its set and its ``registers``."""
@@ -107,7 +117,6 @@ def _joined_roots(cell: pa.Table, similarity: Similarity) -> np.ndarray:
     for rows in weighed_slices(pc.binary_length(texts).to_numpy(), _SHINGLED_BYTES):
         hashes, bounds = hyperminhash.shingle_sets(texts[rows], similarity.shingle_words)
         sets += np.split(hashes, bounds[1:-1])
-    threshold = Fraction(str(similarity.threshold)).limit_denominator()
     plausible = hyperminhash.lowest_plausible_estimate(similarity.threshold)
 
     uncompared = blocks == right
@@ -119,7 +128,7 @@ def _joined_roots(cell: pa.Table, similarity: Similarity) -> np.ndarray:
             continue
         is_common = pc.is_in(np.concatenate([sets[other] for other in others]), pa.array(sets[one]))
         common = np.diff(bounds_of(is_common.to_numpy(zero_copy_only=False))[bounds_of(sizes[others])])
-        linked = common * threshold.denominator >= (sizes[one] + sizes[others] - common) * threshold.numerator
+        linked = similarity.is_reached(common, sizes[one] + sizes[others] - common)
         merged = np.append(roots[others[linked]], roots[one])
         roots[np.isin(roots, merged)] = leader if leader in merged else merged.min()
     return roots
@@ -156,10 +165,35 @@ def _is_apart() -> Column:
     return (F.col("blocks") > 1) & (F.col("root") != F.col("leader"))
 
 
-def _seats_across_blocks(compared: DataFrame, block_bytes: int) -> DataFrame:
+def _still_linkable(compared: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of groups with several blocks, without those found to share too little with all the rest."""
+    seat = ["leader", "doc_id", "text_hash", "n_shingles"]
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in text_slices(batches, _SHINGLED_BYTES):
+            hashes, bounds = hyperminhash.shingle_sets(batch["text"], similarity.shingle_words)
+            yield batch.select(seat).append_column("shingles", as_lists(hashes.view(np.int64), bounds))
+
+    members = compared.where(F.col("blocks") > 1).distinct().join(candidates, "doc_id")
+    schema = f"{members.select(*seat).schema.toDDL()}, shingles array<long>"
+    counted = members.where(F.col("blocks") > _WORTH_COUNTING_BLOCKS).select(*seat, "text")
+    private = (
+        map_batches(counted, list_shingles, schema)
+        .select(*seat, F.explode("shingles").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in seat[1:]))
+        .where(F.col("holders") == 1)
+        .groupBy(*seat)
+        .count()
+    )
+    hopeless = private.where(~similarity.is_reached(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
+    return members.join(hopeless, seat, "left_anti").select(*compared.columns).distinct()
+
+
+def _seats_across_blocks(linkable: DataFrame, block_bytes: int) -> DataFrame:
     """Members apart from the leader get the first blocks, and each of those blocks meets itself and all after it."""
     members = with_group_totals(
-        compared.where(F.col("blocks") > 1).distinct(),
+        linkable,
         ["leader"],
         "doc_id",
         having=F.col("any_apart"),
@@ -179,7 +213,8 @@ def _links(candidates: DataFrame, similarity: Similarity, block_bytes: int) -> D
     compared, measured = materialize_measuring(_compare(seats, candidates, similarity), apart=F.count_if(_is_apart()))
     if not measured["apart"]:
         return compared
-    return compared.unionByName(_compare(_seats_across_blocks(compared, block_bytes), candidates, similarity))
+    linkable = materialize(_still_linkable(compared, candidates, similarity))
+    return compared.unionByName(_compare(_seats_across_blocks(linkable, block_bytes), candidates, similarity))
 
 
 def find_near_duplicates(

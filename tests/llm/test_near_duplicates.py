@@ -46,12 +46,13 @@ def test_the_correction_removes_agreement_by_chance():
     assert abs(corrected) < uncorrected / 10
 
 
-@pytest.mark.parametrize("percent, block_bytes", [(85, 4 << 20), (80, 60_000)])
+@pytest.mark.parametrize("percent, block_bytes", [(85, 4 << 20), (80, 40_000)])
 def test_groups_match_brute_force_for_any_block_size(spark, percent, block_bytes):
     chain = [prose(1, 200)]
     for seed in range(12):
         chain.append(edited(chain[-1], seed, 2))
     crowd = [edited(prose(2, 150), seed, 1 + seed % 4) for seed in range(120)]
+    crowd += [f"{prose(6, 100)} {prose(100 + seed, 2 + seed % 30)}" for seed in range(90)]
     on_the_threshold = [prose(3, 104), prose(3, 4 + percent), prose(4, 104), prose(4, 3 + percent)]
     short = ["A b", "a  B", "b a", "a b c d", "a b c d e", "a a a a a", "a a a a a a", "a a a a", "É", "é"]
     long = [prose(5, 30_000), edited(prose(5, 30_000), 0, 100)]
