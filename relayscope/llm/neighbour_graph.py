@@ -7,11 +7,14 @@ See Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Si
    every list takes the best of what it is offered. Passes end when they bring almost no new links.
 3. A list whose every entry reaches the threshold may hide further links, so its length doubles. No link is ever
    pushed out.
-4. A sample of nodes is compared with all nodes. If the graph has too few of their true links, more trees are planted
+4. The search sends a vector once for every tree and every list that holds it, so it travels as a code of one byte per
+   component. The threshold is lowered by the most that this rounding can cost, and pairs that it leaves in doubt are
+   decided on their full vectors in double precision.
+5. A sample of nodes is compared with all nodes. If the graph has too few of their true links, more trees are planted
    and the descent goes on.
 
-Nodes are rows of ``node``, ``block`` and ``vector``, and only those of one block are compared. The graph is written
-after every pass. A task holds a bounded number of vectors, however large a block or a list is.
+Nodes are rows of ``node``, ``block`` and ``vector``, and only those of one block are compared. Each pass writes the
+graph and removes the one before. A task holds a bounded number of vectors, however large a block or a list is.
 """
 
 import math
@@ -23,13 +26,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscope.llm.batches import Batches, list_bounds, map_batches, weighed_slices
-from relayscope.llm.vectors import PROPOSAL_SCHEMA, propose, tree_paths, unit_rows
-from relayscope.scratch import materialize_measuring
+from relayscope.llm.vectors import PROPOSAL_SCHEMA, decode, encode, propose, tree_paths, unit_rows
+from relayscope.operators.lanes import with_group_totals
+from relayscope.scratch import ScratchPasses, materialize, materialize_measuring
 
 _LEAF_SIZE = 96
 _GROUP_SIZE = 256
 _VECTORS_PER_SLICE = 4096
 _OFFERS_PER_PIVOT = 2
+_FOLLOWERS_PER_PART = 1024
+
+# An angle that covers the rounding of doubles, also where the cosine is flat.
+_ARITHMETIC_SLACK = 1e-6
 
 
 class Descent(NamedTuple):
@@ -44,36 +52,63 @@ class Descent(NamedTuple):
     max_trees: int = 128
 
 
+def _slices(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, len(batch), _VECTORS_PER_SLICE):
+            yield batch.slice(start, _VECTORS_PER_SLICE)
+
+
+def _coded(nodes: DataFrame) -> tuple[DataFrame, float]:
+    """The nodes with a ``code`` in place of their vector, and the most by which that alters the angle between two."""
+
+    def encode_vectors(batches: Batches) -> Batches:
+        for batch in _slices(batches):
+            codes, turns = encode(batch["vector"])
+            yield pa.record_batch({"node": batch["node"], "block": batch["block"], "code": codes, "turn": turns})
+
+    rows = map_batches(nodes, encode_vectors, "node long, block long, code binary, turn double")
+    coded, measured = materialize_measuring(rows, turn=F.zeroifnull(F.max("turn")))
+    return coded.drop("turn"), 2 * measured["turn"] + _ARITHMETIC_SLACK
+
+
 def _from_leaves(nodes: DataFrame, trees: range, threshold: float, offers: int) -> DataFrame:
     """Sorting by path puts the nodes of each subtree side by side, so leaves are stretches of equal length."""
 
     def descend_trees(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = unit_rows(batch["vector"])
+        for batch in _slices(batches):
+            rows = decode(batch["code"])
             for tree in trees:
                 numbered = batch.append_column("tree", pa.array(np.full(len(batch), tree, np.int64)))
                 yield numbered.append_column("path", pa.array(tree_paths(rows, tree)))
 
     def join_leaves(batches: Batches) -> Batches:
-        for whole in batches:
-            for start in range(0, len(whole), _VECTORS_PER_SLICE):
-                batch = whole.slice(start, _VECTORS_PER_SLICE)
-                block_starts = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
-                bounds = np.union1d(block_starts, [*range(0, len(batch), _LEAF_SIZE), len(batch)])
-                rows = unit_rows(batch["vector"])
-                yield propose(batch["node"].to_numpy(), rows, bounds, np.diff(bounds), threshold, offers)
+        for batch in _slices(batches):
+            block_starts = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
+            bounds = np.union1d(block_starts, [*range(0, len(batch), _LEAF_SIZE), len(batch)])
+            yield propose(batch["node"].to_numpy(), decode(batch["code"]), bounds, np.diff(bounds), threshold, offers)
 
     order = ("tree", "block", "path", "node")
     placed = map_batches(nodes, descend_trees, f"{nodes.schema.toDDL()}, tree long, path long")
     return map_batches(placed.repartitionByRange(*order).sortWithinPartitions(*order), join_leaves, PROPOSAL_SCHEMA)
 
 
+def neighbourhoods(graph: DataFrame, threshold: float) -> DataFrame:
+    """For each ``hub``, the nodes on its list and its followers, on whose lists it is.
+
+    The centre of a wide cloud is followed by all of it, so followers are dealt over parts of bounded size, each of
+    which is a neighbourhood of its own. Links are listed at both ends and need no following.
+    """
+    listed = graph.select(F.col("node").alias("hub"), F.col("neighbour").alias("node"), "cosine", "fresh")
+    followers = graph.where(F.col("cosine") < threshold).withColumnRenamed("neighbour", "hub")
+    followers = with_group_totals(followers, ["hub"], "node", parts=F.ceil(F.count("*") / _FOLLOWERS_PER_PART))
+    followers = followers.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
+    return _once_per_pair(listed.withColumn("part", F.lit(0)).unionByName(followers), ["hub", "part"], "node")
+
+
 def _from_neighbours(nodes: DataFrame, graph: DataFrame, threshold: float, pivots: int, seed: int) -> DataFrame:
     """The neighbours-of-neighbours join. A long list is cut into groups, each of which gets all its pivots."""
-    forward = graph.select(F.col("node").alias("hub"), F.col("neighbour").alias("node"), "cosine", "fresh")
-    backward = graph.where(F.col("cosine") < threshold).withColumnRenamed("neighbour", "hub")
-    around = _once_per_pair(forward.unionByName(backward), "hub", "node")
-    newest_first = Window.partitionBy("hub").orderBy(
+    around = neighbourhoods(graph, threshold)
+    newest_first = Window.partitionBy("hub", "part").orderBy(
         F.desc("fresh"), (F.col("cosine") >= threshold).desc(), F.xxhash64("hub", "node", F.lit(seed))
     )
     whole_list = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -86,12 +121,12 @@ def _from_neighbours(nodes: DataFrame, graph: DataFrame, threshold: float, pivot
     ).where("has_news")
     is_pivot = F.col("fresh") & (F.col("rank") <= pivots)
     groups = F.when(is_pivot, F.sequence(F.lit(0), F.col("groups") - 1)).otherwise(F.array(F.pmod("rank", "groups")))
-    seats = ranked.select("hub", "node", "rank", is_pivot.alias("is_pivot"), F.explode(groups).alias("group"))
+    seats = ranked.select("hub", "part", "node", "rank", is_pivot.alias("is_pivot"), F.explode(groups).alias("group"))
     gathered = (
         seats.join(nodes, "node")
-        .repartition("hub", "group")
-        .sortWithinPartitions("hub", "group", "rank")
-        .select("node", "vector", "rank", "is_pivot")
+        .repartition("hub", "part", "group")
+        .sortWithinPartitions("hub", "part", "group", "rank")
+        .select("node", "code", "rank", "is_pivot")
     )
 
     def join_groups(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
@@ -99,7 +134,7 @@ def _from_neighbours(nodes: DataFrame, graph: DataFrame, threshold: float, pivot
             own = bounds[some.start : some.stop + 1]
             members, own = batch[own[0] : own[-1]], own - own[0]
             counts = np.add.reduceat(members["is_pivot"].cast(pa.int64()).to_numpy(), own[:-1])
-            rows = unit_rows(members["vector"])
+            rows = decode(members["code"])
             yield propose(members["node"].to_numpy(), rows, own, counts, threshold, _OFFERS_PER_PIVOT)
 
     def join_locally(batches: Batches) -> Batches:
@@ -116,8 +151,8 @@ def _from_neighbours(nodes: DataFrame, graph: DataFrame, threshold: float, pivot
     return map_batches(gathered, join_locally, PROPOSAL_SCHEMA)
 
 
-def _once_per_pair(edges: DataFrame, owner: str, partner: str) -> DataFrame:
-    by_owner = edges.repartition(owner).groupBy(owner, partner)
+def _once_per_pair(edges: DataFrame, owner: list[str], partner: str) -> DataFrame:
+    by_owner = edges.repartition(*owner).groupBy(*owner, partner)
     return by_owner.agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
 
 
@@ -133,10 +168,33 @@ def _refined(
     links_so_far = F.count_if(is_link).over(closest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     doublings = F.greatest(F.ceil(F.log2((links_so_far + 1) / neighbours)), F.lit(0))
     fits = F.row_number().over(closest_first) <= neighbours * F.pow(F.lit(2), doublings)
-    lists = _once_per_pair(edges, "node", "neighbour").withColumn("fits", fits).where("fits").drop("fits")
+    lists = _once_per_pair(edges, ["node"], "neighbour").withColumn("fits", fits).where("fits").drop("fits")
     return materialize_measuring(lists, links=F.count_if(is_link), new_links=F.count_if(is_link & F.col("fresh")))
 
 
+def _turned(cosine: float, angle: float) -> float:
+    """The cosine of an angle that is wider by ``angle``. Beyond either end of its range, none or all reach it."""
+    wider = math.acos(cosine) + angle
+    return math.cos(wider) if 0 < wider < math.pi else math.copysign(2, -angle)
+
+
+def _confirmed(graph: DataFrame, nodes: DataFrame, threshold: float, slack: float) -> DataFrame:
+    """The pairs of the graph whose full vectors reach the threshold, given that its angles err by at most ``slack``."""
+
+    def compare(batches: Batches) -> Batches:
+        for batch in _slices(batches):
+            cosines = np.einsum("ij,ij->i", unit_rows(batch["vector"]), unit_rows(batch["other"]))
+            yield batch.select(["node", "neighbour"]).filter(cosines >= threshold)
+
+    pairs = graph.where((F.col("node") < F.col("neighbour")) & (F.col("cosine") >= _turned(threshold, slack)))
+    is_certain = F.col("cosine") >= _turned(threshold, -slack)
+    certain, doubtful = (pairs.where(side).select("node", "neighbour") for side in (is_certain, ~is_certain))
+    vectors = nodes.select("node", "vector")
+    doubtful = doubtful.join(vectors, "node").join(vectors.toDF("neighbour", "other"), "neighbour")
+    links = materialize(certain.union(map_batches(doubtful, compare, "node long, neighbour long")))
+    return links.union(links.select("neighbour", "node"))
+
+
 def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, sample_size: int) -> float:
     """The share of its true links that a sampled node has in ``links``, averaged over the nodes that have any.
 
@@ -167,18 +225,22 @@ def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, sample_si
 
 
 def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float]:
-    """Rows of ``node``, ``neighbour`` and ``cosine`` for each link in both directions, and the audited recall."""
+    """Rows of ``node`` and ``neighbour`` for each link in both directions, and the audited recall."""
     nodes, graph, trees, passes = nodes.select("node", "block", "vector"), None, range(descent.trees), 0
+    coded, slack = _coded(nodes)
+    lenient, scratch = _turned(threshold, slack), ScratchPasses(nodes.sparkSession)
     while True:
-        seeds = _from_leaves(nodes, trees, threshold, offers=math.ceil(2 * descent.neighbours / len(trees)))
-        graph, _ = _refined(graph, seeds, threshold, descent.neighbours)
+        seeds = _from_leaves(coded, trees, lenient, offers=math.ceil(2 * descent.neighbours / len(trees)))
+        with scratch.next_pass():
+            graph, _ = _refined(graph, seeds, lenient, descent.neighbours)
         settled = False
         while not settled:
             passes += 1
-            proposals = _from_neighbours(nodes, graph, threshold, descent.pivots, seed=passes)
-            graph, counts = _refined(graph, proposals, threshold, descent.neighbours)
+            proposals = _from_neighbours(coded, graph, lenient, descent.pivots, seed=passes)
+            with scratch.next_pass():
+                graph, counts = _refined(graph, proposals, lenient, descent.neighbours)
             settled = counts["new_links"] <= descent.settled_share * counts["links"]
-        links = graph.where(F.col("cosine") >= threshold).drop("fresh")
+        links = _confirmed(graph, nodes, threshold, slack)
         recall = audit_recall(nodes, links, threshold, descent.audit_sample)
         if recall >= descent.min_recall:
             return links, recall

@@ -1,13 +1,14 @@
-"""Cosines and neighbour proposals for the few vectors that a task holds at a time."""
+"""Cosines, compact codes and neighbour proposals for the few vectors that a task holds at a time."""
 
 import numpy as np
 import pyarrow as pa
 
-from relayscope.llm.batches import list_bounds
+from relayscope.llm.batches import as_lists, bounds_of, list_bounds
 
 PROPOSAL_SCHEMA = "node long, neighbour long, cosine double"
 
 _PATH_BITS = 62
+_LARGEST_CODE = 127
 
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -20,6 +21,24 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def encode(vectors: pa.ListArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Non-zero vectors rounded to one signed byte per component, and the angle by which that turns each."""
+    rows, lengths = unit_rows(vectors), np.diff(list_bounds(vectors))
+    rounded = np.rint(_LARGEST_CODE * rows / np.abs(rows).max(axis=1, keepdims=True)).astype(np.int8)
+    content = rounded[np.arange(rows.shape[1]) < lengths[:, None]]
+    buffers = [None, pa.py_buffer(bounds_of(lengths).astype(np.int32)), pa.py_buffer(content)]
+    codes = pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+    return codes, 2 * np.arcsin(np.linalg.norm(rows - decode(codes), axis=1) / 2)
+
+
+def decode(codes: pa.BinaryArray) -> np.ndarray:
+    """The ``unit_rows`` of what ``encode`` gave."""
+    codes = codes.cast(pa.binary())
+    _, offsets, content = codes.buffers()
+    bounds = np.frombuffer(offsets, np.int32, codes.offset + len(codes) + 1)[codes.offset :]
+    return unit_rows(as_lists(np.frombuffer(content, np.int8), bounds))
+
+
 def tree_paths(rows: np.ndarray, tree: int) -> np.ndarray:
     """The sides on which each row lies of a tree's random hyperplanes, with the root's in the highest bit."""
     planes = np.random.default_rng(tree).standard_normal((rows.shape[1], _PATH_BITS))

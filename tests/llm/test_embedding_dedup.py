@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from relayscope.llm.embedding_dedup import find_similar_vectors
-from relayscope.llm.neighbour_graph import Descent, audit_recall, threshold_links
+from relayscope.llm.neighbour_graph import Descent, audit_recall, neighbourhoods, threshold_links
+from relayscope.llm.vectors import decode, encode, unit_rows
 from tests.llm.corpus import components, with_clashes
 from tests.support import rows_of, session_with
 
@@ -31,6 +33,31 @@ def test_links_match_brute_force_also_where_lists_must_grow(spark):
     assert rows_of(find_similar_vectors(rows)) == wanted
 
 
+def test_codes_turn_vectors_by_the_angle_they_report():
+    rng = np.random.default_rng(0)
+    vectors = pa.array([*(rng.standard_normal(length) for length in (3, 64, 1, 768)), [1e300, -1.0], [0.0, -1e-300]])
+    codes, turns = encode(vectors[1:])
+    assert list(map(len, codes.to_pylist())) == [64, 1, 768, 2, 2] and turns.max() < 0.02
+    assert np.allclose((decode(codes[1:]) * unit_rows(vectors[2:])).sum(axis=1), np.cos(turns[1:]), rtol=0, atol=1e-14)
+
+
+def test_pairs_a_hair_from_the_threshold_are_decided_on_their_full_vectors(spark):
+    rng, rows = np.random.default_rng(0), []
+    for block in range(100):
+        one, across = np.linalg.qr(rng.standard_normal((16, 2)))[0].T
+        cosine = 0.98 + (1e-12 if block % 2 else -1e-12)
+        other = cosine * one + (1 - cosine**2) ** 0.5 * across
+        rows += [(2 * block, block, one.tolist()), (2 * block + 1, block, other.tolist())]
+    links, _ = threshold_links(spark.createDataFrame(rows, NODE_SCHEMA), 0.98)
+    assert rows_of(links) == [(node, node ^ 1) for node, block, _ in rows if block % 2]
+
+
+def test_the_followers_of_a_hub_are_dealt_over_bounded_parts(spark):
+    graph = spark.range(1, 20_001).selectExpr("id AS node", "0L AS neighbour", "0.9D AS cosine", "true AS fresh")
+    sizes = [size for *_, size in rows_of(neighbourhoods(graph, 0.98).groupBy("hub", "part").count())]
+    assert sum(sizes) == 2 * graph.count() and max(sizes) < 1_200
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     alone = [*((vector, 1) for vector in unusable), ([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0, 0.0], 1)]
