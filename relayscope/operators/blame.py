@@ -53,11 +53,14 @@ def each_entity() -> Column:
     return F.inline(F.array(*entities))
 
 
+def member_and_group(stage: Stage) -> list[Column]:
+    """Keys that cannot be null draw no filters from later joins, so all users of an aggregate share its shuffle."""
+    return [F.coalesce(stage.member, F.lit("")).alias("member"), F.coalesce(stage.group, F.lit("")).alias("group_name")]
+
+
 def sightings(rows: DataFrame, stage: Stage, scope: Sequence[str] = BLOCK) -> DataFrame:
     """Per member and group, the windows in which it has ``bad`` records there, and ``good`` ones."""
-    # Keys that cannot be null draw no filters from later joins, so all users share one shuffle of this table.
-    member, group = (F.coalesce(name, F.lit("")) for name in (stage.member, stage.group))
-    return rows.groupBy(*scope, member.alias("member"), group.alias("group_name")).agg(
+    return rows.groupBy(*scope, *member_and_group(stage)).agg(
         union_if(F.col("bad_records") > 0).alias("bad"),
         union_if(F.col("bad_records") < F.col("records")).alias("good"),
     )

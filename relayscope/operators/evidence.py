@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from relayscope.functions.clock import minute_time
 from relayscope.functions.window_sets import sum_per_window, without
-from relayscope.operators.blame import Stage, decide, in_smaller_groups, sightings, suspects
+from relayscope.operators.blame import Stage, decide, in_smaller_groups, member_and_group, sightings, suspects
 from relayscope.operators.lanes import join_by_lane, totals_by_lane
 from relayscope.operators.sliding import each_window, nest, nested_weights, restrict
 
 _MEMBER = ["block", "member"]
 _GROUP = ["block", "group_name"]
+_SUBSET = ["block", "subset"]
 
-# For each subset of the records: the column that counts it, and the windows in which a sighting has some.
-_SUBSETS = {"all": ("records", "(bad | good)"), "bad": ("bad_records", "bad")}
+# The column that counts each subset of the records.
+_SUBSETS = {"all": "records", "bad": "bad_records"}
 
 
 def _window_end() -> Column:
@@ -28,19 +29,17 @@ def _here(counts: str) -> Column:
     return F.coalesce(F.get(counts, F.col("bit")), F.lit(0)).alias(counts)
 
 
-def _with_group_sizes(rows: DataFrame, seen: DataFrame, **subsets: str) -> DataFrame:
-    """Add, under each given name, how many members of the row's group have records of that subset."""
-    sizes = {name: sum_per_window("1", _SUBSETS[subset][1]) for name, subset in subsets.items()}
-    return join_by_lane(rows, totals_by_lane(seen, _GROUP, "member", **sizes), _GROUP, "member", "left")
-
-
-def _packed_rollup(rows: DataFrame, stage: Stage, subset: str) -> DataFrame:
-    records, windows = _SUBSETS[subset]
-    rows = rows.where(F.col(records) > 0)
-    seen = sightings(rows, stage)
-    totals = rows.groupBy("block", F.col(stage.member).alias("member")).agg(sum_per_window(records).alias("records"))
-    shown = restrict(seen, without(F.expr(windows), in_smaller_groups(F.expr(windows)))).drop("bad", "good")
-    return _with_group_sizes(shown.join(totals, _MEMBER, "left"), seen, members=subset)
+def _packed_rollup(rows: DataFrame, stage: Stage) -> DataFrame:
+    """With ``subset`` as one more key, the same aggregates and joins count all records and the bad ones."""
+    subsets = (F.struct(F.lit(name).alias("subset"), F.col(count).alias("records")) for name, count in _SUBSETS.items())
+    counted = rows.select("block", "windows", *member_and_group(stage), F.inline(F.array(*subsets)))
+    counted = counted.where(F.col("records") > 0)
+    member, group = [*_SUBSET, "member"], [*_SUBSET, "group_name"]
+    seen = counted.groupBy(*member, "group_name").agg(F.bit_or("windows").alias("windows"))
+    totals = counted.groupBy(*member).agg(sum_per_window("records").alias("records"))
+    sizes = totals_by_lane(seen, group, "member", members=sum_per_window("1"))
+    shown = restrict(seen, without(F.col("windows"), in_smaller_groups("windows", _SUBSET)))
+    return join_by_lane(shown.join(totals, member, "left"), sizes, group, "member", "left")
 
 
 def rollup(rows: DataFrame, stage: Stage) -> DataFrame:
@@ -48,17 +47,23 @@ def rollup(rows: DataFrame, stage: Stage) -> DataFrame:
 
     Every window is counted twice, as ``subset`` "all" and, over the bad records only, as "bad".
     """
-    everything, bad = (_packed_rollup(rows, stage, subset).withColumn("subset", F.lit(subset)) for subset in _SUBSETS)
-    return each_window(everything.unionByName(bad)).select(
+    return each_window(_packed_rollup(rows, stage)).select(
         _window_end(), "subset", "member", _here("records"), "group_name", _here("members")
     )
 
 
 def verdicts_with_evidence(rows: DataFrame, stage: Stage) -> DataFrame:
     """Per window and member with a bad record: both of its rollups, and the ``verdict`` they give, if any."""
-    bad = _packed_rollup(rows, stage, "bad").withColumnsRenamed({"records": "bad_records", "members": "bad_members"})
-    everything = _packed_rollup(rows, stage, "all").drop("group_name").withColumnRenamed("windows", "counted")
-    both = restrict(bad.join(everything, _MEMBER), F.col("windows").bitwiseAND(F.col("counted")))
+
+    def rollups(subset: str, *columns: str) -> Column:
+        return F.collect_list(F.when(F.col("subset") == subset, F.struct(*map(F.expr, columns)))).alias(subset)
+
+    # A member is shown in one group per window, so neither list has more entries than a block has windows.
+    bad = rollups("bad", "group_name", "windows", "records AS bad_records", "members AS bad_members")
+    everything = rollups("all", "windows AS counted", "records", "members")
+    both = _packed_rollup(rows, stage).groupBy(*_MEMBER).agg(bad, everything)
+    both = both.select("*", F.inline("bad")).select("*", F.inline("all"))
+    both = restrict(both, F.col("windows").bitwiseAND(F.col("counted")))
     counts = map(_here, ("records", "bad_records", "members", "bad_members"))
     blamed = F.when(F.col("bad_members") == F.col("members"), stage.group_kind).otherwise(stage.member_kind)
     return (
@@ -83,6 +88,8 @@ def nested_evidence(verdicts: DataFrame, rows: DataFrame, stage: Stage) -> DataF
     """Spell out the verdicts of ``judge_nested`` per window, with the suspect's weight and its group's size."""
     seen = _lingering_sightings(rows, stage)
     weights = nest(rows).groupBy("block", F.col(stage.member).alias("member")).agg(nested_weights().alias("weight"))
-    packed = _with_group_sizes(verdicts.join(weights, _MEMBER, "left"), seen, members="all", bad_members="bad")
+    members, bad_members = sum_per_window("1", "bad | good"), sum_per_window("1", "bad")
+    sizes = totals_by_lane(seen, _GROUP, "member", members=members, bad_members=bad_members)
+    packed = join_by_lane(verdicts.join(weights, _MEMBER, "left"), sizes, _GROUP, "member", "left")
     counts = map(_here, ("weight", "members", "bad_members"))
     return each_window(packed).select(_window_end(), "member", "group_name", *counts, F.col("kind").alias("verdict"))
