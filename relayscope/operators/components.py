@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relayscope.operators.lanes import spread_lookup, with_group_totals
-from relayscope.scratch import materialize_measuring
+from relayscope.scratch import ScratchPasses, materialize_measuring
 
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -49,8 +49,11 @@ def smallest_connected(edges: DataFrame, scope: Sequence[str], one_end: str, oth
     ends = (one_end, other_end)
     edges = edges.where(F.col(one_end) != F.col(other_end))
     edges = edges.select(*scope, F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).distinct()
-    edges, measured = materialize_measuring(edges, unsettled=F.count("*"))
+    scratch = ScratchPasses(edges.sparkSession)
+    with scratch.next_pass():
+        edges, measured = materialize_measuring(edges, unsettled=F.count("*"))
     while measured["unsettled"]:
         stars = _small_star(_large_star(edges, scope), scope)
-        edges, measured = materialize_measuring(stars, unsettled=F.count_if("moved"))
+        with scratch.next_pass():
+            edges, measured = materialize_measuring(stars, unsettled=F.count_if("moved"))
     return edges.select(*scope, "node", F.col("parent").alias("root"))
