@@ -55,6 +55,9 @@ GIVEN_NAMES = tuple(
 )
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora господин госпожа".split()
 
+# The words that end an English street address.
+STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Terrace Parkway".split()
+
 # Endings of Russian and Greek family names that show the bearer's gender.
 _GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|[οηαόήά][ςσ]|ο[υύ])$"
 
@@ -65,6 +68,7 @@ _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = "(?i:passw(?:or)?d|token|secret|(?:api|access|secret)[_-]?key)"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
+_STREET_TYPE = "|".join(STREET_TYPES)
 
 
 def _draw(seed: Column, index: Column | int, choices: Column | int) -> Column:
@@ -113,6 +117,12 @@ def _phone(value: Column, seed: Column, slack: int) -> Column:
     return F.concat((_draw(seed, -1, 8) + 2).cast("string"), _digits(F.substr(value, F.lit(2)), seed, slack))
 
 
+def _street_address(value: Column, seed: Column, slack: int) -> Column:
+    """Keeps the type of street. The house number never begins with 0."""
+    rest = _keeping(" [a-z]+$")(F.substr(value, F.lit(2)), seed, slack)
+    return F.concat((_draw(seed, -1, 9) + 1).cast("string"), rest)
+
+
 def _ipv4(value: Column, seed: Column, slack: int) -> Column:
     """Each octet keeps its number of digits, unless there is slack."""
 
@@ -212,6 +222,7 @@ KINDS = (
         has_separators=True,
     ),
     Kind("phone", r"\d(?:[ .-]?\d){6,11}(?![.-]\d)", _phone, lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", has_separators=True),
+    Kind("street_address", rf"[1-9]\d{{0,4}}[A-Z]?(?: {_NAME_WORD}){{1,3}} (?:{_STREET_TYPE})", _street_address),
 )
 
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"

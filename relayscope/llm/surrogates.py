@@ -99,8 +99,8 @@ def _rewritten_text() -> Column:
 def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     """Every row with all its columns, its ``text`` rewritten and the kinds of its ``entities`` in their order.
 
-    Found are e-mail, IP and MAC addresses, phone, social security, card and IBAN numbers, passwords, access keys and
-    names. Card and IBAN numbers need a valid check digit.
+    Found are e-mail, IP, MAC and English street addresses, phone, social security, card and IBAN numbers, passwords,
+    access keys and names. Card and IBAN numbers need a valid check digit.
 
     Pass a secret ``key`` to get the same surrogates in separate runs, except where one has to be drawn again. The key
     can be worked out from query plans and event logs. By default it is derived from all entities of the corpus, so
