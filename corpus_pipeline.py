@@ -6,9 +6,13 @@ unrelated pages look alike. All stages but the last return the columns of ``docu
 each does with nulls, repeats and empty input is stated at its operator.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relayscope.files import hadoop_path
 from relayscope.llm.line_dedup import dedupe_lines
 from relayscope.llm.near_duplicates import drop_near_duplicates
 from relayscope.llm.packing import pack_documents, pieces_of
@@ -17,7 +21,8 @@ from relayscope.llm.queries import PACKED_END_ID, WORD_TOKENIZER
 from relayscope.llm.surrogates import replace_personal_data
 from relayscope.llm.tables import DOCUMENT_COLUMNS, read_documents
 from relayscope.llm.tokenizing import vocabulary_path
-from relayscope.scratch import ScratchPasses, materialize
+from relayscope.scratch import ScratchPasses, materialize, scratch_scope
+from relayscope.session import get_session
 
 
 def _document_columns(docs: DataFrame) -> DataFrame:
@@ -69,3 +74,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.next_pass():
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its pieces. An existing output folder is refused before any work is done."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    options, spark = parser.parse_args(arguments), get_session()
+    system, target = hadoop_path(spark, options.output)
+    if system.exists(target):
+        parser.error(f"{options.output} exists already")
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
