@@ -53,3 +53,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 def test_the_pipeline_runs_on_an_empty_table(spark, output):
     read_documents(spark, shared_data("sf0.001")).limit(0).write.parquet(table_path(output, "documents"))
     assert corpus_pipeline.run(spark, output).isEmpty()
+
+
+def test_the_command_stores_the_pieces_and_never_overwrites_them(spark, tmp_path, output):
+    documents(spark, [(1, prose(1, 50)), (2, "too short")]).write.parquet(table_path(str(tmp_path), "documents"))
+    corpus_pipeline.main([str(tmp_path), output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), output])
+    assert rows_of(spark.read.parquet(output), "doc_id", "start", "offset") == [(1, 0, 0)]
