@@ -14,16 +14,36 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _with_nodes(embeddings: DataFrame) -> DataFrame:
-    """Equal vectors of a label share the smallest of their ids as ``node``, and count each other as ``copies``."""
-    usable = F.col("label").isNotNull() & _has_direction(F.col("embedding"))
-    point = F.struct(F.xxhash64("label", F.size("embedding")).alias("block"), F.col("embedding").alias("vector"))
-    named = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    points = named.agg(F.min(F.when(usable, point)).alias("point"))
-    # Without a usable vector, the id makes the content unique.
-    content = F.sha2(F.coalesce(F.to_json("point"), F.col("vec_id").cast("string")), 256)
-    points = materialize(points.select("vec_id", "point.*", F.unhex(content).alias("content")))
-    return with_group_totals(points, ["content"], "vec_id", node=F.min("vec_id"), copies=F.count("*")).drop("content")
+def _fingerprint(*columns: str) -> Column:
+    """A hash of 128 bits."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
+
+
+def _points(embeddings: DataFrame) -> DataFrame:
+    return embeddings.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"),
+        F.xxhash64("label", F.size("embedding")).alias("block"),
+        F.col("embedding").alias("vector"),
+        _fingerprint("label", "embedding").alias("content"),
+        (F.col("label").isNotNull() & _has_direction(F.col("embedding"))).alias("usable"),
+    )
+
+
+def _memberships(points: DataFrame) -> DataFrame:
+    """Equal vectors of a label share the smallest of their ids as ``node``, and count each other as ``copies``.
+
+    Only fingerprints are shuffled. An id without a usable vector has no ``content`` and is a node of its own.
+    """
+    contents = materialize(points.groupBy("vec_id").agg(F.min(F.when(points.usable, points.content)).alias("content")))
+    grouped = with_group_totals(contents, ["content"], "vec_id", node=F.min("vec_id"), copies=F.count("*"))
+    alone = contents.where(F.col("content").isNull()).withColumns({"node": F.col("vec_id"), "copies": F.lit(1)})
+    return grouped.unionByName(alone)
+
+
+def _nodes(points: DataFrame, members: DataFrame) -> DataFrame:
+    chosen = points.where("usable").groupBy("vec_id").agg(F.min(F.struct("content", "block", "vector")).alias("point"))
+    originals = members.where(F.col("vec_id") == F.col("node"))
+    return chosen.join(originals, "vec_id").select("node", "point.block", "point.vector", "copies")
 
 
 def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, descent: Descent = Descent()) -> DataFrame:
@@ -39,14 +59,15 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, descent
     """
 
     def group() -> DataFrame:
-        points = materialize(_with_nodes(embeddings))
-        nodes = points.where((F.col("vec_id") == F.col("node")) & F.col("vector").isNotNull())
+        points = _points(embeddings)
+        members = materialize(_memberships(points))
+        nodes = materialize(_nodes(points, members))
         links, recall = threshold_links(nodes, threshold, descent)
         weighed = links.join(nodes.select("node", "copies"), "node")
         degrees = weighed.groupBy(F.col("neighbour").alias("node")).agg(F.sum("copies").alias("degree"))
         roots = smallest_connected(links.where(F.col("node") > F.col("neighbour")), [], "node", "neighbour")
         linked = degrees.join(roots, "node", "left")
-        named = spread_lookup(points.select("vec_id", "node", "copies"), linked, ["node"], "vec_id", "left")
+        named = spread_lookup(members.select("vec_id", "node", "copies"), linked, ["node"], "vec_id", "left")
         unnamed = embeddings.where(F.col("vec_id").isNull()).select(F.lit(1).alias("copies"))
         return named.unionByName(unnamed, allowMissingColumns=True).select(
             "vec_id",

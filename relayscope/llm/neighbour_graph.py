@@ -13,8 +13,12 @@ See Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Si
 5. A sample of nodes is compared with all nodes. If the graph has too few of their true links, more trees are planted
    and the descent goes on.
 
-Nodes are rows of ``node``, ``block`` and ``vector``, and only those of one block are compared. Each pass writes the
-graph and removes the one before. A task holds a bounded number of vectors, however large a block or a list is.
+Nodes are rows of ``node``, ``block`` and ``vector``, and only those of one block are compared. For the search they are
+numbered along a tree. The members of a cluster, who all propose the same pairs, thus share a task, and their proposals
+are folded before they are shuffled.
+
+The graph has one row per pair, with the smaller number as ``node``. Each pass writes it and removes the one before. No
+list is ever brought into one task, and a task holds a bounded number of vectors, however large a block or a list is.
 """
 
 import math
@@ -22,22 +26,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscope.llm.batches import Batches, list_bounds, map_batches, weighed_slices
 from relayscope.llm.vectors import PROPOSAL_SCHEMA, decode, encode, propose, tree_paths, unit_rows
-from relayscope.operators.lanes import with_group_totals
 from relayscope.scratch import ScratchPasses, materialize, materialize_measuring
 
 _LEAF_SIZE = 96
-_GROUP_SIZE = 256
 _VECTORS_PER_SLICE = 4096
 _OFFERS_PER_PIVOT = 2
-_FOLLOWERS_PER_PART = 1024
+_PAIR = ("node", "neighbour")
+
+# The order in which a hub's neighbours become its pivots. Old ones never do.
+_NEW_LINK, _NEW_ENTRY, _OLD = range(3)
 
-# An angle that covers the rounding of doubles, also where the cosine is flat.
-_ARITHMETIC_SLACK = 1e-6
+# An angle that covers the rounding of a cosine to single precision, also where the cosine is flat.
+_ARITHMETIC_SLACK = 5e-4
 
 
 class Descent(NamedTuple):
@@ -58,20 +63,39 @@ def _slices(batches: Batches) -> Batches:
             yield batch.slice(start, _VECTORS_PER_SLICE)
 
 
+def _sorted(rows: DataFrame, *order: str | Column) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _run_bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins, and where the last one ends."""
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), turned)), *pairs.drop(*_PAIR).columns)
+
+
 def _coded(nodes: DataFrame) -> tuple[DataFrame, float]:
-    """The nodes with a ``code`` in place of their vector, and the most by which that alters the angle between two."""
+    """The nodes with a ``code`` in place of their vector, and the most by which that alters the angle between two.
+
+    ``node`` becomes a number that rises along the first tree, and ``id`` keeps what it was.
+    """
 
     def encode_vectors(batches: Batches) -> Batches:
         for batch in _slices(batches):
             codes, turns = encode(batch["vector"])
-            yield pa.record_batch({"node": batch["node"], "block": batch["block"], "code": codes, "turn": turns})
+            columns = {"id": batch["node"], "block": batch["block"], "code": codes, "turn": turns}
+            yield pa.record_batch({**columns, "path": tree_paths(decode(codes), 0)})
 
-    rows = map_batches(nodes, encode_vectors, "node long, block long, code binary, turn double")
-    coded, measured = materialize_measuring(rows, turn=F.zeroifnull(F.max("turn")))
+    rows = map_batches(nodes, encode_vectors, "id long, block long, code binary, turn double, path long")
+    numbered = _sorted(rows, "block", "path", "id").withColumn("node", F.monotonically_increasing_id())
+    coded, measured = materialize_measuring(numbered.drop("path"), turn=F.zeroifnull(F.max("turn")))
     return coded.drop("turn"), 2 * measured["turn"] + _ARITHMETIC_SLACK
 
 
-def _from_leaves(nodes: DataFrame, trees: range, threshold: float, offers: int) -> DataFrame:
+def _from_leaves(coded: DataFrame, trees: range, threshold: float, offers: int) -> DataFrame:
     """Sorting by path puts the nodes of each subtree side by side, so leaves are stretches of equal length."""
 
     def descend_trees(batches: Batches) -> Batches:
@@ -83,93 +107,64 @@ def _from_leaves(nodes: DataFrame, trees: range, threshold: float, offers: int)
 
     def join_leaves(batches: Batches) -> Batches:
         for batch in _slices(batches):
-            block_starts = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
-            bounds = np.union1d(block_starts, [*range(0, len(batch), _LEAF_SIZE), len(batch)])
-            yield propose(batch["node"].to_numpy(), decode(batch["code"]), bounds, np.diff(bounds), threshold, offers)
+            runs = [_run_bounds(batch[name].to_numpy()) for name in ("block", "tree")]
+            bounds = np.union1d(np.concatenate(runs), range(0, len(batch), _LEAF_SIZE))
+            yield propose(batch, bounds, np.diff(bounds), threshold, offers)
 
-    order = ("tree", "block", "path", "node")
+    nodes = coded.select("node", "block", "code")
     placed = map_batches(nodes, descend_trees, f"{nodes.schema.toDDL()}, tree long, path long")
-    return map_batches(placed.repartitionByRange(*order).sortWithinPartitions(*order), join_leaves, PROPOSAL_SCHEMA)
+    return map_batches(_sorted(placed, "block", "tree", "path", "node"), join_leaves, PROPOSAL_SCHEMA)
 
 
-def neighbourhoods(graph: DataFrame, threshold: float) -> DataFrame:
-    """For each ``hub``, the nodes on its list and its followers, on whose lists it is.
+def neighbourhoods(coded: DataFrame, graph: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Hub by hub, in random order, each ``node`` that shares a pair with the ``hub``, with its ``code`` and ``age``.
 
-    The centre of a wide cloud is followed by all of it, so followers are dealt over parts of bounded size, each of
-    which is a neighbourhood of its own. Links are listed at both ends and need no following.
+    The rows are dealt out by ranges, so the centre of a wide cloud has its neighbours spread over many tasks.
     """
-    listed = graph.select(F.col("node").alias("hub"), F.col("neighbour").alias("node"), "cosine", "fresh")
-    followers = graph.where(F.col("cosine") < threshold).withColumnRenamed("neighbour", "hub")
-    followers = with_group_totals(followers, ["hub"], "node", parts=F.ceil(F.count("*") / _FOLLOWERS_PER_PART))
-    followers = followers.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
-    return _once_per_pair(listed.withColumn("part", F.lit(0)).unionByName(followers), ["hub", "part"], "node")
-
-
-def _from_neighbours(nodes: DataFrame, graph: DataFrame, threshold: float, pivots: int, seed: int) -> DataFrame:
-    """The neighbours-of-neighbours join. A long list is cut into groups, each of which gets all its pivots."""
-    around = neighbourhoods(graph, threshold)
-    newest_first = Window.partitionBy("hub", "part").orderBy(
-        F.desc("fresh"), (F.col("cosine") >= threshold).desc(), F.xxhash64("hub", "node", F.lit(seed))
-    )
-    whole_list = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = around.withColumns(
-        {
-            "rank": F.row_number().over(newest_first),
-            "groups": F.ceil(F.count("*").over(whole_list) / _GROUP_SIZE),
-            "has_news": F.bool_or("fresh").over(whole_list),
-        }
-    ).where("has_news")
-    is_pivot = F.col("fresh") & (F.col("rank") <= pivots)
-    groups = F.when(is_pivot, F.sequence(F.lit(0), F.col("groups") - 1)).otherwise(F.array(F.pmod("rank", "groups")))
-    seats = ranked.select("hub", "part", "node", "rank", is_pivot.alias("is_pivot"), F.explode(groups).alias("group"))
-    gathered = (
-        seats.join(nodes, "node")
-        .repartition("hub", "part", "group")
-        .sortWithinPartitions("hub", "part", "group", "rank")
-        .select("node", "code", "rank", "is_pivot")
-    )
-
-    def join_groups(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
-        for some in weighed_slices(np.diff(bounds), _VECTORS_PER_SLICE):
-            own = bounds[some.start : some.stop + 1]
-            members, own = batch[own[0] : own[-1]], own - own[0]
-            counts = np.add.reduceat(members["is_pivot"].cast(pa.int64()).to_numpy(), own[:-1])
-            rows = decode(members["code"])
-            yield propose(members["node"].to_numpy(), rows, own, counts, threshold, _OFFERS_PER_PIVOT)
+    age = F.when(~F.col("fresh"), _OLD).when(F.col("cosine") >= threshold, _NEW_LINK).otherwise(_NEW_ENTRY)
+    seats = _both_ways(graph.select(*_PAIR, age.alias("age"))).withColumnRenamed("neighbour", "hub")
+    return _sorted(seats.join(coded.select("node", "code"), "node"), "hub", F.hash("hub", "node", F.lit(seed)))
+
+
+def _from_neighbours(seats: DataFrame, threshold: float, pivots: int) -> DataFrame:
+    """The neighbours-of-neighbours join. Where a neighbourhood spans several slices, each part has its own pivots."""
 
     def join_locally(batches: Batches) -> Batches:
-        """Each group begins with its first pivot. The last group of a batch may go on in the next."""
-        unfinished = []
-        for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            starts = np.flatnonzero(batch["rank"].to_numpy() == 1)
-            yield from join_groups(batch, starts)
-            unfinished = [batch[starts[-1] :]]
-        for batch in unfinished:
-            yield from join_groups(batch, np.array([0, len(batch)]))
-
-    return map_batches(gathered, join_locally, PROPOSAL_SCHEMA)
-
-
-def _once_per_pair(edges: DataFrame, owner: list[str], partner: str) -> DataFrame:
-    by_owner = edges.repartition(*owner).groupBy(*owner, partner)
-    return by_owner.agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
-
-
-def _refined(
-    graph: DataFrame | None, proposals: DataFrame, threshold: float, neighbours: int
-) -> tuple[DataFrame, dict]:
-    """The graph with the proposals that make it into their lists, and its numbers of ``links`` and ``new_links``."""
-    edges = proposals.withColumn("fresh", F.lit(True))
-    if graph is not None:
-        edges = edges.unionByName(graph.withColumn("fresh", F.lit(False)))
+        for batch in _slices(batches):
+            hubs, ages = batch["hub"].to_numpy(), batch["age"].to_numpy()
+            bounds = _run_bounds(hubs)
+            counts = np.add.reduceat(ages != _OLD, bounds[:-1], dtype=np.int64).clip(max=pivots)
+            yield propose(batch.take(np.lexsort((ages, hubs))), bounds, counts, threshold, _OFFERS_PER_PIVOT)
+
+    return map_batches(seats, join_locally, PROPOSAL_SCHEMA)
+
+
+def _merged(known: DataFrame | None, proposals: DataFrame, threshold: float) -> tuple[DataFrame, dict]:
+    """Each pair once, ``fresh`` unless it was known, and the numbers of ``links`` and ``new_links`` among them."""
+    offered = proposals.withColumn("fresh", F.lit(True))
+    if known is not None:
+        offered = offered.unionByName(known.withColumn("fresh", F.lit(False)))
+    pairs = offered.groupBy(*_PAIR).agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
     is_link = F.col("cosine") >= threshold
-    closest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
-    links_so_far = F.count_if(is_link).over(closest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    doublings = F.greatest(F.ceil(F.log2((links_so_far + 1) / neighbours)), F.lit(0))
-    fits = F.row_number().over(closest_first) <= neighbours * F.pow(F.lit(2), doublings)
-    lists = _once_per_pair(edges, ["node"], "neighbour").withColumn("fits", fits).where("fits").drop("fits")
-    return materialize_measuring(lists, links=F.count_if(is_link), new_links=F.count_if(is_link & F.col("fresh")))
+    return materialize_measuring(pairs, links=F.count_if(is_link), new_links=F.count_if(is_link & F.col("fresh")))
+
+
+def listed_pairs(pairs: DataFrame, threshold: float, neighbours: int) -> DataFrame:
+    """The pairs that find a place on the list of either end.
+
+    A list begins with ``neighbours`` places and doubles for as long as links saturate it. The closest other nodes, at
+    most ``neighbours`` of them, take the places that are left.
+    """
+    is_link = F.col("cosine") >= threshold
+    links, others = pairs.where(is_link), _both_ways(pairs.where(~is_link))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
+    closest = others.withColumn("rank", rank).where(F.col("rank") <= neighbours)
+    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"))
+    taken = F.zeroifnull("links")
+    places = neighbours * F.pow(F.lit(2), F.greatest(F.ceil(F.log2((taken + 1) / neighbours)), F.lit(0)))
+    placed = closest.join(degrees, "node", "left").where(taken + F.col("rank") <= places)
+    in_order = placed.select(F.least(*_PAIR).alias("node"), F.greatest(*_PAIR).alias("neighbour"), "cosine", "fresh")
+    return links.unionByName(in_order.distinct())
 
 
 def _turned(cosine: float, angle: float) -> float:
@@ -178,21 +173,28 @@ def _turned(cosine: float, angle: float) -> float:
     return math.cos(wider) if 0 < wider < math.pi else math.copysign(2, -angle)
 
 
-def _confirmed(graph: DataFrame, nodes: DataFrame, threshold: float, slack: float) -> DataFrame:
-    """The pairs of the graph whose full vectors reach the threshold, given that its angles err by at most ``slack``."""
+def _with_ids(pairs: DataFrame, coded: DataFrame) -> DataFrame:
+    for end in _PAIR:
+        ids = coded.select(F.col("node").alias(end), "id")
+        pairs = pairs.join(ids, end).withColumn(end, F.col("id")).drop("id")
+    return pairs
+
+
+def _confirmed(candidates: DataFrame, nodes: DataFrame, threshold: float, slack: float) -> DataFrame:
+    """The pairs whose full vectors reach the threshold, given that the candidates' angles err by at most ``slack``."""
 
     def compare(batches: Batches) -> Batches:
         for batch in _slices(batches):
-            cosines = np.einsum("ij,ij->i", unit_rows(batch["vector"]), unit_rows(batch["other"]))
-            yield batch.select(["node", "neighbour"]).filter(cosines >= threshold)
+            cosines = np.einsum("ij,ij->i", unit_rows(batch["one"]), unit_rows(batch["other"]))
+            yield batch.select(_PAIR).filter(cosines >= threshold)
 
-    pairs = graph.where((F.col("node") < F.col("neighbour")) & (F.col("cosine") >= _turned(threshold, slack)))
     is_certain = F.col("cosine") >= _turned(threshold, -slack)
-    certain, doubtful = (pairs.where(side).select("node", "neighbour") for side in (is_certain, ~is_certain))
-    vectors = nodes.select("node", "vector")
-    doubtful = doubtful.join(vectors, "node").join(vectors.toDF("neighbour", "other"), "neighbour")
-    links = materialize(certain.union(map_batches(doubtful, compare, "node long, neighbour long")))
-    return links.union(links.select("neighbour", "node"))
+    ends = candidates.where(~is_certain).select(*_PAIR, F.explode(F.array(*_PAIR)).alias("end"))
+    fetched = ends.join(nodes.select(F.col("node").alias("end"), "vector"), "end")
+    doubtful = fetched.groupBy(*_PAIR).agg(F.collect_list("vector").alias("both"))
+    doubtful = doubtful.select(*_PAIR, F.col("both")[0].alias("one"), F.col("both")[1].alias("other"))
+    decided = materialize(map_batches(doubtful, compare, "node long, neighbour long"))
+    return candidates.where(is_certain).select(*_PAIR).union(decided)
 
 
 def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, sample_size: int) -> float:
@@ -226,21 +228,23 @@ def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, sample_si
 
 def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float]:
     """Rows of ``node`` and ``neighbour`` for each link in both directions, and the audited recall."""
-    nodes, graph, trees, passes = nodes.select("node", "block", "vector"), None, range(descent.trees), 0
+    nodes, pairs, trees, passes = nodes.select("node", "block", "vector"), None, range(descent.trees), 0
     coded, slack = _coded(nodes)
     lenient, scratch = _turned(threshold, slack), ScratchPasses(nodes.sparkSession)
     while True:
         seeds = _from_leaves(coded, trees, lenient, offers=math.ceil(2 * descent.neighbours / len(trees)))
         with scratch.next_pass():
-            graph, _ = _refined(graph, seeds, lenient, descent.neighbours)
+            pairs, _ = _merged(pairs, seeds, lenient)
         settled = False
         while not settled:
             passes += 1
-            proposals = _from_neighbours(coded, graph, lenient, descent.pivots, seed=passes)
             with scratch.next_pass():
-                graph, counts = _refined(graph, proposals, lenient, descent.neighbours)
+                graph = materialize(listed_pairs(pairs, lenient, descent.neighbours))
+                seats = neighbourhoods(coded, graph, lenient, seed=passes)
+                pairs, counts = _merged(graph, _from_neighbours(seats, lenient, descent.pivots), lenient)
             settled = counts["new_links"] <= descent.settled_share * counts["links"]
-        links = _confirmed(graph, nodes, threshold, slack)
+        candidates = materialize(_with_ids(pairs.where(F.col("cosine") >= lenient).drop("fresh"), coded))
+        links = _both_ways(_confirmed(candidates, nodes, threshold, slack))
         recall = audit_recall(nodes, links, threshold, descent.audit_sample)
         if recall >= descent.min_recall:
             return links, recall

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from relayscope.llm.batches import as_lists, bounds_of, list_bounds
 
-PROPOSAL_SCHEMA = "node long, neighbour long, cosine double"
+PROPOSAL_SCHEMA = "node long, neighbour long, cosine float"
 
 _PATH_BITS = 62
 _LARGEST_CODE = 127
@@ -46,24 +46,29 @@ def tree_paths(rows: np.ndarray, tree: int) -> np.ndarray:
 
 
 def propose(
-    nodes: np.ndarray, rows: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, threshold: float, offers: int
+    members: pa.RecordBatch, bounds: np.ndarray, pivots: np.ndarray, threshold: float, offers: int
 ) -> pa.RecordBatch:
-    """Compare the first ``pivots[i]`` members of group ``i`` with all its members.
+    """Compare the first ``pivots[i]`` members of group ``i`` with all its members; each has a ``node`` and ``code``.
 
-    A pivot is proposed to its ``offers`` closest partners and to all that reach the threshold, and they to it.
+    A pivot is paired with its ``offers`` closest partners and with all that reach the threshold. Each pair comes once,
+    with the smaller node first. Groups of equal size are compared in one go.
     """
-    found = []
-    for start, end, count in zip(bounds.tolist(), bounds[1:].tolist(), pivots.tolist()):
-        cosines = rows[start : start + count] @ rows[start:end].T
-        np.fill_diagonal(cosines, -np.inf)
-        bars = np.sort(cosines)[:, -min(offers, end - start), None].clip(-2, threshold)
-        ones, others = np.nonzero(cosines >= bars)
-        found.append((ones + start, others + start, cosines[ones, others]))
+    distinct, firsts, numbers = np.unique(members["node"].to_numpy(), return_index=True, return_inverse=True)
+    rows, sizes = decode(members["code"].take(firsts)), np.diff(bounds) * (pivots > 0)
+    found = [(numbers[:0], numbers[:0], np.empty(0))]
+    for size in np.unique(sizes[sizes > 1]):
+        alike = np.flatnonzero(sizes == size)
+        seated, leading = numbers[bounds[alike, None] + np.arange(size)], np.arange(pivots[alike].max())
+        vectors = rows[seated]
+        cosines = vectors[:, : len(leading)] @ vectors.transpose(0, 2, 1)
+        cosines[:, leading, leading] = -np.inf
+        cosines[leading >= pivots[alike, None]] = -np.inf
+        bars = np.sort(cosines)[..., -min(offers, size), None].clip(-2, threshold)
+        groups, ones, others = np.nonzero(cosines >= bars)
+        found.append((seated[groups, ones], seated[groups, others], cosines[groups, ones, others]))
     ones, others, cosines = map(np.concatenate, zip(*found))
-    distinct, numbers = np.unique(nodes, return_inverse=True)
-    ones, others = numbers[ones], numbers[others]
-    _, once = np.unique(np.minimum(ones, others) * len(distinct) + np.maximum(ones, others), return_index=True)
-    ones, others = distinct[ones[once]], distinct[others[once]]
+    pairs, once = np.unique(np.minimum(ones, others) * len(distinct) + np.maximum(ones, others), return_index=True)
+    smaller, larger = np.divmod(pairs, len(distinct))
     return pa.record_batch(
-        {"node": np.append(ones, others), "neighbour": np.append(others, ones), "cosine": np.tile(cosines[once], 2)}
+        {"node": distinct[smaller], "neighbour": distinct[larger], "cosine": cosines[once].astype(np.float32)}
     )

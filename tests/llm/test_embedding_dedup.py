@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from relayscope.llm.embedding_dedup import find_similar_vectors
-from relayscope.llm.neighbour_graph import Descent, audit_recall, neighbourhoods, threshold_links
-from relayscope.llm.vectors import decode, encode, unit_rows
+from relayscope.llm.neighbour_graph import Descent, audit_recall, listed_pairs, neighbourhoods, threshold_links
+from relayscope.llm.vectors import PROPOSAL_SCHEMA, decode, encode, unit_rows
 from tests.llm.corpus import components, with_clashes
 from tests.support import rows_of, session_with
 
@@ -52,12 +53,26 @@ def test_pairs_a_hair_from_the_threshold_are_decided_on_their_full_vectors(spark
     assert rows_of(links) == [(node, node ^ 1) for node, block, _ in rows if block % 2]
 
 
-def test_the_followers_of_a_hub_are_dealt_over_bounded_parts(spark):
-    graph = spark.range(1, 20_001).selectExpr("id AS node", "0L AS neighbour", "0.9D AS cosine", "true AS fresh")
-    sizes = [size for *_, size in rows_of(neighbourhoods(graph, 0.98).groupBy("hub", "part").count())]
+@pytest.mark.parametrize("cosine", [0.9, 0.99])
+def test_the_followers_and_links_of_a_hub_are_dealt_over_bounded_parts(spark, cosine):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    nodes = session_with(spark, settings).range(20_001).selectExpr("id AS node", "X'7F' AS code")
+    graph = nodes.where("node > 0").selectExpr("0L AS node", "node AS neighbour", f"{cosine}F AS cosine", "true fresh")
+    seats = neighbourhoods(nodes, graph, 0.98, seed=0)
+    sizes = [size for *_, size in rows_of(seats.groupBy("hub", F.spark_partition_id()).count())]
     assert sum(sizes) == 2 * graph.count() and max(sizes) < 1_200
 
 
+@pytest.mark.parametrize("links, others", [(0, 4), (3, 1), (4, 4), (7, 1), (8, 4)])
+def test_a_list_doubles_once_links_saturate_it(spark, links, others):
+    linked = [(0, 100 + number, 0.99, True) for number in range(links)]
+    offered = [(0, 10 + number, 0.9 - number / 100, True) for number in range(6)]
+    better_served = [(node, 200 + number, 0.95, True) for _, node, *_ in offered for number in range(4)]
+    pairs = spark.createDataFrame(linked + offered + better_served, f"{PROPOSAL_SCHEMA}, fresh boolean")
+    listed = rows_of(listed_pairs(pairs, 0.98, neighbours=4).where("node = 0"), "neighbour")
+    assert listed == [(neighbour,) for _, neighbour, *_ in offered[:others] + linked]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     alone = [*((vector, 1) for vector in unusable), ([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0, 0.0], 1)]
