@@ -26,7 +26,9 @@ def test_toxicity_is_predicted_for_held_out_documents(spark):
     data_dir = shared_data("sf0.1")
     scores = queries.toxicity_scores(spark, data_dir)
     held_out = as_pandas(scores.where("held_out").join(read_labels(spark, data_dir), "doc_id"))
-    # About one in fifteen of the texts labelled toxic has no toxic word, which caps the area near 0.97.
+    prose_only = held_out[held_out.quality == 1]
+    assert area_under_roc(prose_only.toxic == 1, prose_only.score) > 0.98
+    # Some junk texts are labelled toxic without having a toxic word, which caps the area over all texts near 0.97.
     assert area_under_roc(held_out.toxic == 1, held_out.score) > 0.96
     assert (held_out.predicted == held_out.toxic).mean() > 0.98
 
