@@ -3,8 +3,10 @@
 See Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures" (2011).
 
 1. Neighbour lists are seeded from the leaves of a few random projection trees.
-2. In each pass, every node introduces a few of its newest neighbours, its pivots, to all its other neighbours, and
-   every list takes the best of what it is offered. Passes end when they bring almost no new links.
+2. In each pass, every node introduces all its new neighbours, its pivots, to all its other neighbours, and every list
+   takes the best of what it is offered. Around a crowded node that would repeat the same pairs many times over, so it
+   and all its neighbours are compared with their whole block instead, once each. Passes end when they bring almost no
+   new links.
 3. A list whose every entry reaches the threshold may hide further links, so its length doubles. No link is ever
    pushed out.
 4. The search sends a vector once for every tree and every list that holds it, so it travels as a code of one byte per
@@ -17,11 +19,13 @@ Nodes are rows of ``node``, ``block`` and ``vector``, and only those of one bloc
 numbered along a tree. The members of a cluster, who all propose the same pairs, thus share a task, and their proposals
 are folded before they are shuffled.
 
-The graph has one row per pair, with the smaller number as ``node``. Each pass writes it and removes the one before. No
-list is ever brought into one task, and a task holds a bounded number of vectors, however large a block or a list is.
+The graph has one row per pair, with the smaller number as ``node``. Each pass writes it and removes the one before. A
+task holds a bounded number of vectors, however large a block or a list is.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,16 +35,16 @@ from pyspark.sql import functions as F
 
 from relayscope.llm.batches import Batches, list_bounds, map_batches, weighed_slices
 from relayscope.llm.vectors import PROPOSAL_SCHEMA, decode, encode, propose, tree_paths, unit_rows
+from relayscope.operators.skew import broadcast_if_few
 from relayscope.scratch import ScratchPasses, materialize, materialize_measuring
 
 _LEAF_SIZE = 96
 _VECTORS_PER_SLICE = 4096
+_CELL_SIDE = 2048
+_COSINES_PER_SLICE = 1 << 19
 _OFFERS_PER_PIVOT = 2
 _PAIR = ("node", "neighbour")
 
-# The order in which a hub's neighbours become its pivots. Old ones never do.
-_NEW_LINK, _NEW_ENTRY, _OLD = range(3)
-
 # An angle that covers the rounding of a cosine to single precision, also where the cosine is flat.
 _ARITHMETIC_SLACK = 5e-4
 
@@ -50,6 +54,7 @@ class Descent(NamedTuple):
 
     neighbours: int = 8
     pivots: int = 6
+    """A node with more links than this is crowded."""
     trees: int = 8
     settled_share: float = 0.001
     audit_sample: int = 1000
@@ -72,6 +77,19 @@ def _run_bounds(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
+def _whole_runs(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices that cut no run of equal keys, each with the bounds of its runs."""
+    rest = None
+    for batch in _slices(batches):
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        starts = np.unique(np.concatenate([_run_bounds(batch[key].to_numpy()) for key in keys]))[:-1]
+        if starts[-1]:
+            yield batch[: starts[-1]], starts
+        rest = batch[starts[-1] :]
+    if rest is not None:
+        yield rest, np.array([0, len(rest)])
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), turned)), *pairs.drop(*_PAIR).columns)
@@ -116,27 +134,97 @@ def _from_leaves(coded: DataFrame, trees: range, threshold: float, offers: int)
     return map_batches(_sorted(placed, "block", "tree", "path", "node"), join_leaves, PROPOSAL_SCHEMA)
 
 
-def neighbourhoods(coded: DataFrame, graph: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Hub by hub, in random order, each ``node`` that shares a pair with the ``hub``, with its ``code`` and ``age``.
+def _crowded_hubs(graph: DataFrame, threshold: float, pivots: int) -> DataFrame:
+    """Each ``hub`` with more than ``pivots`` links, or with more neighbours than a leaf has nodes."""
+    sizes = F.count_if(F.col("cosine") >= threshold).alias("links"), F.count("*").alias("neighbours")
+    hubs = _both_ways(graph).groupBy(F.col("node").alias("hub")).agg(*sizes)
+    crowded = hubs.where((F.col("links") > pivots) | (F.col("neighbours") > _LEAF_SIZE))
+    crowded, measured = materialize_measuring(crowded.select("hub", F.lit(True).alias("crowded")), hubs=F.count("*"))
+    return broadcast_if_few(crowded, measured["hubs"])
+
 
-    The rows are dealt out by ranges, so the centre of a wide cloud has its neighbours spread over many tasks.
+def _seats(graph: DataFrame) -> DataFrame:
+    return _both_ways(graph.select(*_PAIR, "fresh")).withColumnRenamed("neighbour", "hub")
+
+
+def neighbourhoods(
+    coded: DataFrame, graph: DataFrame, threshold: float, seed: int, crowded: DataFrame | None = None
+) -> DataFrame:
+    """Hub by hub, each ``node`` that shares a pair with the ``hub``, its ``code`` and whether the pair is ``fresh``.
+
+    The rows are dealt out by ranges. Those of a ``crowded`` hub spread over many tasks, and all others stay together.
     """
-    age = F.when(~F.col("fresh"), _OLD).when(F.col("cosine") >= threshold, _NEW_LINK).otherwise(_NEW_ENTRY)
-    seats = _both_ways(graph.select(*_PAIR, age.alias("age"))).withColumnRenamed("neighbour", "hub")
-    return _sorted(seats.join(coded.select("node", "code"), "node"), "hub", F.hash("hub", "node", F.lit(seed)))
+    crowded = _crowded_hubs(graph, threshold, Descent().pivots) if crowded is None else crowded
+    seats = _seats(graph).join(crowded, "hub", "left").fillna({"crowded": False})
+    spread = F.when(F.col("crowded"), F.hash("hub", "node", F.lit(seed)))
+    return _sorted(seats.join(coded.select("node", "code"), "node"), "hub", spread)
 
 
-def _from_neighbours(seats: DataFrame, threshold: float, pivots: int) -> DataFrame:
-    """The neighbours-of-neighbours join. Where a neighbourhood spans several slices, each part has its own pivots."""
+def _from_neighbours(seats: DataFrame, threshold: float) -> DataFrame:
+    """The neighbours-of-neighbours join at the hubs that are not crowded. Every new neighbour is a pivot."""
 
     def join_locally(batches: Batches) -> Batches:
-        for batch in _slices(batches):
-            hubs, ages = batch["hub"].to_numpy(), batch["age"].to_numpy()
-            bounds = _run_bounds(hubs)
-            counts = np.add.reduceat(ages != _OLD, bounds[:-1], dtype=np.int64).clip(max=pivots)
-            yield propose(batch.take(np.lexsort((ages, hubs))), bounds, counts, threshold, _OFFERS_PER_PIVOT)
+        for batch, bounds in _whole_runs(batches, "hub"):
+            hubs, fresh = batch["hub"].to_numpy(), batch["fresh"].to_numpy(zero_copy_only=False)
+            counts = np.add.reduceat(fresh, bounds[:-1], dtype=np.int64)
+            yield propose(batch.take(np.lexsort((~fresh, hubs))), bounds, counts, threshold, _OFFERS_PER_PIVOT)
 
-    return map_batches(seats, join_locally, PROPOSAL_SCHEMA)
+    return map_batches(seats.where(~F.col("crowded")), join_locally, PROPOSAL_SCHEMA)
+
+
+def _cells(nodes: DataFrame) -> DataFrame:
+    """Copy nodes into cells of bounded size, where each ``asked`` one meets every node of its block exactly once.
+
+    A cell is a ``block``, ``row`` and ``column``. Its ``asking`` nodes are to be compared with its other nodes.
+    """
+    sides = F.ceil(F.count_if("asked") / _CELL_SIDE).alias("rows"), F.ceil(F.count("*") / _CELL_SIDE).alias("columns")
+    grids, measured = materialize_measuring(nodes.groupBy("block").agg(*sides).where("rows > 0"), blocks=F.count("*"))
+    sized = nodes.join(broadcast_if_few(grids, measured["blocks"]), "block")
+    roles = F.when(F.col("asked"), F.lit([True, False])).otherwise(F.lit([False]))
+    asking, cell = F.col("asking"), ("block", "row", "column")
+    across = F.sequence(F.lit(0), F.when(asking, F.col("columns")).otherwise(F.col("rows")) - 1)
+    copies = sized.withColumn("asking", F.explode(roles)).withColumn("across", F.explode(across))
+    row = F.when(asking, F.pmod(F.hash("node"), "rows")).otherwise(F.col("across"))
+    column = F.when(asking, F.col("across")).otherwise(F.pmod(F.hash("node"), "columns"))
+    placed = copies.select(*nodes.columns, "asking", row.alias("row"), column.alias("column"))
+    return placed.repartition(*cell).sortWithinPartitions(*cell)
+
+
+def _cell_cosines(
+    batches: Batches, rows_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch, np.ndarray]]:
+    """A few of a cell's asking nodes at a time, with the cell's other nodes and the cosines between them."""
+    for batch, bounds in _whole_runs(batches, "block", "row", "column"):
+        for start, stop in pairwise(bounds):
+            cell = batch[start:stop]
+            asking = cell["asking"].to_numpy(zero_copy_only=False)
+            if asking.all() or not asking.any():
+                continue
+            rows, ones, others = rows_of(cell), cell["node"].to_numpy()[asking], cell.filter(~asking)
+            queries, targets = rows[asking], rows[~asking].T
+            for some in weighed_slices(np.full(len(ones), len(others)), _COSINES_PER_SLICE):
+                yield ones[some], others, queries[some] @ targets
+
+
+def _with_crowds_asked(nodes: DataFrame, graph: DataFrame, crowded: DataFrame) -> tuple[DataFrame, int]:
+    """The nodes, ``asked`` if they are a crowded hub or the neighbour of one, and how many are."""
+    members = _seats(graph).join(crowded, "hub").select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+    marked = nodes.join(members.withColumn("asked", F.lit(True)), "node", "left").fillna({"asked": False})
+    marked, measured = materialize_measuring(marked, asked=F.count_if("asked"))
+    return marked, measured["asked"]
+
+
+def _from_whole_blocks(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of these nodes that has an ``asked`` end and reaches the threshold, once."""
+
+    def compare(batches: Batches) -> Batches:
+        for ones, cell, cosines in _cell_cosines(batches, lambda cell: decode(cell["code"])):
+            others, also_asked = cell["node"].to_numpy(), cell["asked"].to_numpy(zero_copy_only=False)
+            rows, columns = np.nonzero((cosines >= threshold) & (~also_asked | (ones[:, None] < others)))
+            ends = np.sort([ones[rows], others[columns]], axis=0)
+            yield pa.record_batch({**dict(zip(_PAIR, ends)), "cosine": cosines[rows, columns].astype(np.float32)})
+
+    return map_batches(_cells(nodes), compare, PROPOSAL_SCHEMA)
 
 
 def _merged(known: DataFrame | None, proposals: DataFrame, threshold: float) -> tuple[DataFrame, dict]:
@@ -231,6 +319,7 @@ def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Desce
     nodes, pairs, trees, passes = nodes.select("node", "block", "vector"), None, range(descent.trees), 0
     coded, slack = _coded(nodes)
     lenient, scratch = _turned(threshold, slack), ScratchPasses(nodes.sparkSession)
+    unasked, marks = coded.select("node", "block", "code"), ScratchPasses(nodes.sparkSession)
     while True:
         seeds = _from_leaves(coded, trees, lenient, offers=math.ceil(2 * descent.neighbours / len(trees)))
         with scratch.next_pass():
@@ -240,9 +329,17 @@ def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Desce
             passes += 1
             with scratch.next_pass():
                 graph = materialize(listed_pairs(pairs, lenient, descent.neighbours))
-                seats = neighbourhoods(coded, graph, lenient, seed=passes)
-                pairs, counts = _merged(graph, _from_neighbours(seats, lenient, descent.pivots), lenient)
-            settled = counts["new_links"] <= descent.settled_share * counts["links"]
+                crowded = _crowded_hubs(graph, lenient, descent.pivots)
+            with marks.next_pass():
+                marked, asked = _with_crowds_asked(unasked, graph, crowded)
+                unasked = marked.where(~F.col("asked")).drop("asked")
+            proposals = _from_neighbours(neighbourhoods(coded, graph, lenient, passes, crowded), lenient)
+            if asked:
+                proposals = proposals.unionByName(_from_whole_blocks(marked, lenient))
+            with scratch.next_pass():
+                pairs, counts = _merged(graph, proposals, lenient)
+            # A crowd that is still growing is followed to its end, however small its share of all links.
+            settled = counts["new_links"] <= (0 if asked else descent.settled_share * counts["links"])
         candidates = materialize(_with_ids(pairs.where(F.col("cosine") >= lenient).drop("fresh"), coded))
         links = _both_ways(_confirmed(candidates, nodes, threshold, slack))
         recall = audit_recall(nodes, links, threshold, descent.audit_sample)

@@ -1,8 +1,11 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from relayscope.llm import neighbour_graph
 from relayscope.llm.embedding_dedup import find_similar_vectors
 from relayscope.llm.neighbour_graph import Descent, audit_recall, listed_pairs, neighbourhoods, threshold_links
 from relayscope.llm.vectors import PROPOSAL_SCHEMA, decode, encode, unit_rows
@@ -34,6 +37,28 @@ def test_links_match_brute_force_also_where_lists_must_grow(spark):
     assert rows_of(find_similar_vectors(rows)) == wanted
 
 
+def test_a_large_loose_group_of_near_copies_loses_no_link(spark):
+    rng = np.random.default_rng(0)
+    original = rng.standard_normal(64)
+    original /= np.linalg.norm(original)
+    vectors = np.concatenate([[original], around(rng, original, 3000, 0.025)])
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & ~np.eye(len(unit), dtype=bool)
+    roots = components(range(len(unit)), np.argwhere(linked).tolist())
+    rows = spark.createDataFrame([(node, vector, 0) for node, vector in enumerate(vectors.tolist())], SCHEMA)
+    wanted = [(node, linked[node].sum(), root, node == root, 1.0) for node, root in roots.items()]
+    assert rows_of(find_similar_vectors(rows)) == wanted
+
+
+def test_all_new_neighbours_of_a_hub_meet_also_across_batches(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    nodes = session.range(31).selectExpr("id AS node", "X'7F' AS code")
+    graph = nodes.where("node > 0").selectExpr("0L AS node", "node AS neighbour", "0.9F AS cosine", "true fresh")
+    met = neighbour_graph._from_neighbours(neighbourhoods(nodes, graph, 0.98, seed=0), 0.98)
+    assert rows_of(met, "node", "neighbour") == list(combinations(range(1, 31), 2))
+
+
 def test_codes_turn_vectors_by_the_angle_they_report():
     rng = np.random.default_rng(0)
     vectors = pa.array([*(rng.standard_normal(length) for length in (3, 64, 1, 768)), [1e300, -1.0], [0.0, -1e-300]])
