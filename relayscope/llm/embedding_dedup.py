@@ -52,6 +52,7 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, descent
     Vectors of equal ``label`` and length are linked if their cosine, in double precision, reaches the threshold.
     ``component_id`` is the smallest id that links lead to, and the vector with that id is the one kept. Exact copies
     are folded before the search, so they cost nothing; n distinct vectors that are all alike do have n² links.
+    ``audited_recall`` is null if no two distinct vectors are linked, as there is then nothing to measure.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite part, link with nothing. Of rows
     with the same id, one usable vector counts, always the same. A row with a null id links with nothing, has a null
@@ -74,7 +75,7 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, descent
             (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("component_id"),
             F.coalesce("root", "node").eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
     return materialize_result(embeddings.sparkSession, group)

@@ -12,8 +12,8 @@ See Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Si
 4. The search sends a vector once for every tree and every list that holds it, so it travels as a code of one byte per
    component. The threshold is lowered by the most that this rounding can cost, and pairs that it leaves in doubt are
    decided on their full vectors in double precision.
-5. A sample of nodes is compared with all nodes. If the graph has too few of their true links, more trees are planted
-   and the descent goes on.
+5. A sample of nodes is compared with all nodes, and grows until enough of them have true links. If the graph has too
+   few of those links, more trees are planted and the descent goes on.
 
 Nodes are rows of ``node``, ``block`` and ``vector``, and only those of one block are compared. For the search they are
 numbered along a tree. The members of a cluster, who all propose the same pairs, thus share a task, and their proposals
@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayscope.llm.batches import Batches, list_bounds, map_batches, weighed_slices
+from relayscope.llm.batches import Batches, map_batches, weighed_slices
 from relayscope.llm.vectors import PROPOSAL_SCHEMA, decode, encode, propose, tree_paths, unit_rows
 from relayscope.operators.skew import broadcast_if_few
 from relayscope.scratch import ScratchPasses, materialize, materialize_measuring
@@ -50,7 +50,7 @@ _ARITHMETIC_SLACK = 5e-4
 
 
 class Descent(NamedTuple):
-    """How hard to search. ``audit_sample`` nodes are the only vectors that are ever collected."""
+    """How hard to search. The audit begins with ``audit_sample`` nodes and seeks ``audit_linked`` that have links."""
 
     neighbours: int = 8
     pivots: int = 6
@@ -60,6 +60,7 @@ class Descent(NamedTuple):
     audit_sample: int = 1000
     min_recall: float = 0.95
     max_trees: int = 128
+    audit_linked: int = 100
 
 
 def _slices(batches: Batches) -> Batches:
@@ -285,37 +286,34 @@ def _confirmed(candidates: DataFrame, nodes: DataFrame, threshold: float, slack:
     return candidates.where(is_certain).select(*_PAIR).union(decided)
 
 
-def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, sample_size: int) -> float:
+def audit_recall(
+    nodes: DataFrame, links: DataFrame, threshold: float, sample_size: int, min_linked: int = Descent().audit_linked
+) -> float | None:
     """The share of its true links that a sampled node has in ``links``, averaged over the nodes that have any.
 
-    Averaging by node keeps one dense cluster from hiding the loss of many lone pairs.
+    Averaging by node keeps one dense cluster from hiding the loss of many lone pairs. The sample begins with about
+    ``sample_size`` nodes and grows until ``min_linked`` of them have a true link or it holds all nodes. None thus means
+    that no node has one.
     """
-    sample = nodes.orderBy(F.xxhash64("node")).limit(sample_size).toArrow().combine_chunks()
-    if not len(sample):
-        return 1.0
-    asked, blocks, queries = sample["node"].to_numpy(), sample["block"].to_numpy(), unit_rows(sample["vector"].chunk(0))
 
     def count_links(batches: Batches) -> Batches:
-        counts = np.zeros(len(asked), np.int64)
-        for whole in batches:
-            for some in weighed_slices(np.diff(list_bounds(whole["vector"])) + len(asked), 1 << 21):
-                batch = whole[some]
-                rows = unit_rows(batch["vector"])
-                width = min(rows.shape[1], queries.shape[1])
-                linked = queries[:, :width] @ rows[:, :width].T >= threshold
-                linked &= (blocks[:, None] == batch["block"].to_numpy()) & (asked[:, None] != batch["node"].to_numpy())
-                counts += linked.sum(axis=1)
-        yield pa.record_batch({"node": asked, "exact": counts}).filter(counts > 0)
-
-    exact = map_batches(nodes, count_links, "node long, exact long").withColumn("found", F.lit(0))
-    found = links.where(F.xxhash64("node") <= F.xxhash64(F.lit(int(asked[-1])).cast("long")))
-    both = exact.union(found.select("node", F.lit(0), F.lit(1)))
-    shares = both.groupBy("node").agg(F.try_divide(F.sum("found"), F.sum("exact")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-
-
-def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float]:
-    """Rows of ``node`` and ``neighbour`` for each link in both directions, and the audited recall."""
+        for ones, others, cosines in _cell_cosines(batches, lambda cell: unit_rows(cell["vector"])):
+            counts = ((cosines >= threshold) & (ones[:, None] != others["node"].to_numpy())).sum(axis=1)
+            yield pa.record_batch({"node": ones, "exact": counts}).filter(counts > 0)
+
+    lots, drawn, linked, total = max(1, nodes.count() // sample_size), range(1), 0, 0.0
+    while drawn.start < lots and linked < max(min_linked, 1):
+        is_asked = F.pmod(F.xxhash64("node"), lots).between(drawn.start, drawn.stop - 1)
+        exact = map_batches(_cells(nodes.withColumn("asked", is_asked)), count_links, "node long, exact long")
+        both = exact.withColumn("found", F.lit(0)).union(links.where(is_asked).select("node", F.lit(0), F.lit(1)))
+        shares = both.groupBy("node").agg(F.try_divide(F.sum("found"), F.sum("exact")).alias("share"))
+        count, summed = shares.agg(F.count("share"), F.zeroifnull(F.sum("share"))).first()
+        linked, total, drawn = linked + count, total + summed, range(drawn.stop, 4 * drawn.stop)
+    return total / linked if linked else None
+
+
+def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float | None]:
+    """Rows of ``node`` and ``neighbour`` for each link in both directions, and the audited recall if links exist."""
     nodes, pairs, trees, passes = nodes.select("node", "block", "vector"), None, range(descent.trees), 0
     coded, slack = _coded(nodes)
     lenient, scratch = _turned(threshold, slack), ScratchPasses(nodes.sparkSession)
@@ -342,8 +340,8 @@ def threshold_links(nodes: DataFrame, threshold: float, descent: Descent = Desce
             settled = counts["new_links"] <= (0 if asked else descent.settled_share * counts["links"])
         candidates = materialize(_with_ids(pairs.where(F.col("cosine") >= lenient).drop("fresh"), coded))
         links = _both_ways(_confirmed(candidates, nodes, threshold, slack))
-        recall = audit_recall(nodes, links, threshold, descent.audit_sample)
-        if recall >= descent.min_recall:
+        recall = audit_recall(nodes, links, threshold, descent.audit_sample, descent.audit_linked)
+        if recall is None or recall >= descent.min_recall:
             return links, recall
         if trees.stop >= descent.max_trees:
             raise RuntimeError(f"Recall is {recall:.3f} with {trees.stop} trees; allow more trees or neighbours.")

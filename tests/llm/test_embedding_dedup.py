@@ -119,6 +119,20 @@ def test_the_audit_notices_missing_links(spark):
     assert audit_recall(nodes, links, 0.98, sample_size=100) == 0.5
 
 
+def test_the_audit_goes_on_until_it_has_seen_linked_nodes(spark):
+    vectors = np.random.default_rng(0).standard_normal((400, 24))
+    vectors[[1, 3]] = 2 * vectors[[0, 2]]
+    nodes = spark.createDataFrame([(node, 0, vector) for node, vector in enumerate(vectors.tolist())], NODE_SCHEMA)
+    links = spark.createDataFrame([(0, 1), (1, 0)], "node long, neighbour long")
+    assert audit_recall(nodes, links, 0.98, sample_size=10) == 0.5
+
+
+def test_recall_is_null_where_there_is_no_link_to_find(spark):
+    found = find_similar_vectors(spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [0.0, 1.0], 1)], SCHEMA))
+    assert rows_of(found) == [(0, 0, 0, True, None), (1, 0, 1, True, None)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_a_search_that_fails_its_audit_plants_more_trees_and_then_gives_up(spark):
     nodes = spark.createDataFrame([(0, 0, [1.0, 0.0]), (1, 0, [2.0, 0.0])], NODE_SCHEMA)
     with pytest.raises(RuntimeError, match="with 2 trees"):
