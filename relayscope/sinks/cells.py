@@ -1,8 +1,15 @@
 """Records as the sorted cells that a wide-column store bulk-loads, and the way back."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relayscope.operators.skew import broadcast_if_few
+from relayscope.scratch import materialize, materialize_measuring
 from relayscope.sinks.tables import replace_table
 from relayscope.sources.layouts import RECORD_FIELDS
 
@@ -38,17 +45,51 @@ def records_from_cells(cells: DataFrame) -> DataFrame:
 
     Of several versions of a cell the newest counts, and of those written at the same instant the greatest value.
     Cells of other families and unknown qualifiers are ignored.
+
+    Cells are gathered into parts of records where they are read, and only records with several parts are shuffled.
+    Those are few, as a store dumps a row's cells together, but any order of the cells gives the same records.
     """
-    qualifiers = [QUALIFIERS.get(field, field) for field in RECORD_FIELDS]
-    places = F.create_map(*(F.lit(item) for place, name in enumerate(qualifiers) for item in (name, place)))
-    known = cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(qualifiers))
-    newest_first = Window.partitionBy("row_key", "place").orderBy(F.desc("written_at"), F.desc("cell_value"))
+    parts = materialize(_record_parts(cells))
+    repeated = parts.groupBy(F.col("row_key").alias("split_key")).count().where("count > 1").drop("count")
+    split_keys, measured = materialize_measuring(repeated, keys=F.count("*"))
+    split_keys, is_split = broadcast_if_few(split_keys, measured["keys"]), F.expr("row_key <=> split_key")
     newest = (
-        known.withColumn("place", places[F.col("qualifier")])
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
+        F.expr(f"max(struct(cell_times[{place}], {field})).{field} AS {field}")
+        for place, field in enumerate(RECORD_FIELDS)
     )
-    by_place = F.map_from_entries(F.collect_list(F.struct("place", "cell_value")))
-    records = newest.groupBy("row_key").agg(F.max("written_at").alias("written_at"), by_place.alias("cells"))
-    fields = (F.col("cells")[place].alias(field) for place, field in enumerate(RECORD_FIELDS))
-    return records.select("row_key", "written_at", *fields)
+    split = parts.join(split_keys, is_split, "left_semi")
+    merged = split.groupBy("row_key").agg(F.max("written_at").alias("written_at"), *newest)
+    return merged.unionByName(parts.join(split_keys, is_split, "left_anti").select(*merged.columns))
+
+
+def _record_parts(cells: DataFrame) -> DataFrame:
+    """One row per key and Arrow batch with its newest cells there, and in ``cell_times`` when each was written.
+
+    An aggregate over strings would first sort all the cells of a task, and spill them. This holds only one batch.
+    """
+    qualifiers = [QUALIFIERS.get(field, field) for field in RECORD_FIELDS]
+    width, names = len(qualifiers), ["row_key", "cell_times", *RECORD_FIELDS]
+    newest_first = [("slot", "ascending"), ("written_at", "descending"), ("cell_value", "descending")]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pc.dictionary_encode(batch["row_key"], null_encoding="encode")
+            count, places = len(keys.dictionary), pc.index_in(batch["qualifier"], pa.array(qualifiers))
+            slots = keys.indices.to_numpy().astype(np.int64) * width + places.to_numpy()
+            order = pc.sort_indices(pa.table(batch).append_column("slot", pa.array(slots)), newest_first).to_numpy()
+            newest = order[np.diff(slots[order], prepend=-1) > 0]
+            by_key = np.full(count * width, -1)
+            by_key[slots[newest]] = newest
+            by_field = by_key.reshape(count, width).T.ravel()
+            times = batch["written_at"].take(pa.array(by_key, mask=by_key < 0))
+            values = batch["cell_value"].take(pa.array(by_field, mask=by_field < 0))
+            cell_times = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, times)
+            fields = (values.slice(place * count, count) for place in range(width))
+            yield pa.record_batch([keys.dictionary, cell_times, *fields], names)
+
+    known = cells.where((F.col("family") == FAMILY) & F.col("qualifier").isin(qualifiers))
+    known = known.select("row_key", "qualifier", "cell_value", "written_at")
+    key_type, _, value_type, time_type = (kind for _, kind in known.dtypes)
+    kinds = [key_type, f"array<{time_type}>", *[value_type] * width]
+    parts = known.mapInArrow(gather, ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds)))
+    return parts.withColumn("written_at", F.array_max("cell_times"))

@@ -59,6 +59,19 @@ def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
         return {case: pool.submit(work, case) for case in cases}
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run ``rows`` and count what its plan sent through shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as instants."""
     table = (rows.select(*columns) if columns else rows).toArrow()

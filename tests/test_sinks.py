@@ -1,5 +1,6 @@
 from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from relayscope import files
 from relayscope.plans.maintenance import export_store_cells
 from relayscope.scratch import ScratchPasses, materialize, materialize_result, scratch_scope
-from relayscope.sinks.cells import records_from_cells
+from relayscope.sinks.cells import records_from_cells, write_cells
 from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import BatchLog, replace_period
 from relayscope.sinks.upserts import UpsertTable
+from relayscope.sources.layouts import RECORD_FIELDS
 from relayscope.sources.tables import RECORD_SCHEMA, read_table
 from tests.builders import at, frame, record
-from tests.support import assert_same_rows, rows_of, session_with
+from tests.support import assert_same_rows, rows_of, session_with, shuffled_rows
 
 PAIRS = "key string, value int"
 CELLS = "row_key string, family string, qualifier string, cell_value string, written_at timestamp"
@@ -150,6 +152,37 @@ def test_importing_cells_takes_the_newest_version_of_known_columns(spark):
     assert rows_of(records, "written_at", "session_id", "tags", "host") == [(at(2), "new", "", None)]
 
 
+def test_cells_that_lie_together_are_imported_without_being_shuffled(spark, output):
+    fields = (f"concat('{field}', id) AS {field}" for field in RECORD_FIELDS)
+    records = spark.range(2000).selectExpr("string(id) AS row_key", "timestamp_seconds(id) AS written_at", *fields)
+    imported = records_from_cells(write_cells(records, output))
+    assert shuffled_rows(imported) < 100
+    assert_same_rows(imported, records)
+
+
+@pytest.mark.parametrize("batch_size", [1, 4, 1000])
+def test_scattered_cells_give_the_same_records_in_batches_of_any_size(spark, batch_size):
+    versions = [
+        ("host", "old", at(1)),
+        ("host", None, at(3)),
+        ("tags", "z", at(2)),
+        ("tags", "é", at(2)),
+        ("tags", None, at(2)),
+        ("ip", "undated", None),
+        ("ip", "dated", at(0)),
+        ("port", "undated", None),
+    ]
+    cells = [(key, "cf", *version) for key in (None, "", "k", "k") for version in versions]
+    cells.append(("lone", "cf", "port", "1", None))
+    Random(0).shuffle(cells)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)})
+    records = records_from_cells(frame(session, CELLS, cells).coalesce(1))
+    assert rows_of(records, "row_key", "written_at", "host", "tags", "ip", "port") == [
+        *((key, at(3), None, "é", "dated", "undated") for key in (None, "", "k")),
+        ("lone", None, None, None, None, "1"),
+    ]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         path = materialize(pairs(spark, a=1)).inputFiles()[0]
