@@ -5,6 +5,7 @@ each side per key before they join, so a key that was sent a million times on bo
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from relayscope.functions.aggregates import sum_if
 from relayscope.functions.clock import minute_time
 from relayscope.functions.fields import BAD_RATE, is_bad, isp_label, text
-from relayscope.operators.skew import HotKeys, probe
+from relayscope.operators.skew import HotKeys, fits_one_task, probe
 from relayscope.sources.layouts import PUBLISH, RECORD_FIELDS, RELAY, RELAY_FIELDS, SERVER_FIELDS
 from relayscope.sources.messages import Logs, batched_messages, valid_messages
 from relayscope.sources.servers import ServerList
@@ -107,19 +108,25 @@ def join_upserts(logs: Logs, servers: ServerList) -> DataFrame:
     Records are written in order of the report's arrival and id, the relay's id and the server fields, and a
     null leaves a cell alone. Every report meets every relay, so each side can find its last values by itself.
     """
+    last_listing = servers.aggregated(*_last_values(SERVER_FIELDS, f"struct({', '.join(SERVER_FIELDS)})"))
+    sides = batched_messages(logs.publish, PUBLISH), last_listing.attach(batched_messages(logs.relay, RELAY))
+    count = logs.publish.select("msg_id").union(logs.relay.select("msg_id")).count()
+    if fits_one_task(count):
+        return _join_last_values(*sides)
+    samples = batched_messages(probe(logs.publish), PUBLISH), batched_messages(probe(logs.relay), RELAY)
+    hot = HotKeys(*samples, SAME_BATCH)
+    reports, relays = (hot.deal(side.withColumn("salt", F.hash("msg_id")), count) for side in sides)
+    return reduce(DataFrame.unionByName, map(_join_last_values, reports, relays))
+
+
+def _join_last_values(reports: DataFrame, relays: DataFrame) -> DataFrame:
     arrival = "struct(arrived_at, msg_id)"
     always, sometimes = PUBLISH.fields[: PUBLISH.min_pieces], PUBLISH.fields[PUBLISH.min_pieces :]
     reports = (
-        batched_messages(logs.publish, PUBLISH)
-        .groupBy(*SAME_BATCH)
+        reports.groupBy(*SAME_BATCH)
         .agg(F.max_by(F.struct(*always), F.expr(arrival)).alias("last"), *_last_values(sometimes, arrival))
         .select(*SAME_BATCH, "last.*", *sometimes)
     )
-    last_listing = servers.aggregated(*_last_values(SERVER_FIELDS, f"struct({', '.join(SERVER_FIELDS)})"))
-    relays = (
-        last_listing.attach(batched_messages(logs.relay, RELAY))
-        .groupBy(*SAME_BATCH)
-        .agg(*_last_values(RELAY_FIELDS + SERVER_FIELDS, "msg_id"))
-    )
+    relays = relays.groupBy(*SAME_BATCH).agg(*_last_values(RELAY_FIELDS + SERVER_FIELDS, "msg_id"))
     joined = reports.join(relays, SAME_BATCH, "left")
     return joined.select("row_key", minute_time("minute").alias("written_at"), *RECORD_FIELDS)

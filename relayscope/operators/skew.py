@@ -5,6 +5,7 @@ Every input is searched, whatever its size, and any number of values may be hot.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,13 @@ from relayscope.scratch import materialize_measuring
 # A table of keys is broadcast only if it was counted and has at most this many.
 BROADCAST_KEYS = 2_000_000
 
+# A sort holds all the rows of its task. This many whole records take about 200 MB there.
+ROWS_PER_TASK = 250_000
+
 _SAMPLED_SHARE = 0.01
 _MIN_HOT_ROWS = 500
 _ROWS_PER_LANE = 100
+_IS_HOT = "_left_lanes > 1 OR _right_lanes > 1"
 
 # Messages that arrived at one crowded instant are cut into slots of at most 2^14 by their ids.
 _SLOT_ID_BITS = 14
@@ -33,6 +38,21 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
 
+def fits_one_task(count: int) -> bool:
+    return count <= ROWS_PER_TASK
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str, by_range: bool = False) -> DataFrame:
+    """Deal up to ``count`` rows by their keys to tasks of about ``ROWS_PER_TASK`` at most, ahead of a sort.
+
+    Spark sizes tasks by compressed bytes, and a record takes many times as much memory as it does in a file.
+    """
+    if fits_one_task(count):
+        return rows
+    tasks = max(ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, *keys) if by_range else rows.repartition(tasks, *keys)
+
+
 class HotKeys:
     """The keys that are frequent in a ``probe`` of either side of a join, as a table with their lanes per side.
 
@@ -49,7 +69,7 @@ class HotKeys:
             return F.when(rows >= _MIN_HOT_ROWS, wanted).otherwise(1).alias(f"_{side}_lanes")
 
         both = left_sample.select(*on, F.lit("left").alias("side")).union(right_sample.select(*on, F.lit("right")))
-        hot = both.groupBy(*on).agg(lanes("left"), lanes("right")).where("_left_lanes > 1 OR _right_lanes > 1")
+        hot = both.groupBy(*on).agg(lanes("left"), lanes("right")).where(_IS_HOT)
         self._table, measured = materialize_measuring(hot, keys=F.count("*"))
         self._count = measured["keys"]
 
@@ -68,13 +88,29 @@ class HotKeys:
         joined = joined.where(F.col("_matched").isNotNull() | (F.col("_right_lanes") == 1))
         return joined.drop("salt", "_matched", "_left_lane", "_right_lane", "_left_lanes", "_right_lanes")
 
-    def _in_lanes(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(self, rows: DataFrame, count: int) -> list[DataFrame]:
+        """Up to ``count`` rows in bounded tasks, to be aggregated by key: those of ordinary keys, then any of hot ones.
+
+        An ordinary key's rows meet at once and need no second shuffle. A hot key's are dealt by their ``salt``, so
+        each task folds its share of them first.
+        """
+        if not self._count:
+            return [in_bounded_tasks(rows, count, *self._on)]
+        rows, is_hot = self._with_lane_counts(rows), F.expr(_IS_HOT)
+        return [
+            in_bounded_tasks(rows.where(~is_hot), count, *self._on),
+            in_bounded_tasks(rows.where(is_hot), count, "salt"),
+        ]
+
+    def _with_lane_counts(self, rows: DataFrame) -> DataFrame:
         if self._count <= BROADCAST_KEYS:
             rows = rows.join(F.broadcast(self._table), self._on, "left")
         else:
             rows = spread_lookup(rows, self._table, self._on, "salt", "left")
-        rows = rows.fillna(1, ["_left_lanes", "_right_lanes"])
-        rows = rows.withColumn(f"_{own}_lane", F.pmod("salt", f"_{own}_lanes"))
+        return rows.fillna(1, ["_left_lanes", "_right_lanes"])
+
+    def _in_lanes(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = self._with_lane_counts(rows).withColumn(f"_{own}_lane", F.pmod("salt", f"_{own}_lanes"))
         return rows.withColumn(f"_{other}_lane", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_lanes") - 1)))
 
 

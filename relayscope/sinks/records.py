@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from relayscope import files
 from relayscope.functions.clock import batch_minute, utc_day
-from relayscope.operators.skew import BROADCAST_KEYS, broadcast_if_few
+from relayscope.operators.skew import BROADCAST_KEYS, broadcast_if_few, in_bounded_tasks
 from relayscope.scratch import materialize_measuring
 from relayscope.sinks.tables import no_rows
 from relayscope.sinks.upserts import UpsertTable, Version
@@ -95,14 +95,18 @@ class RecordTable(UpsertTable):
         """
         keys = self._pending(version).select("row_key")
         if (count := keys.count()) > BROADCAST_KEYS:
-            shared = self._stored(version).select("row_key").join(keys, "row_key", "left_semi")
+            # Spark takes one column of a wide table for far smaller than it is, and would broadcast all these keys.
+            shared = self._stored(version).select("row_key").join(keys.hint("merge"), "row_key", "left_semi")
             keys, measured = materialize_measuring(shared, keys=F.count("*"))
             count = measured["keys"]
         return broadcast_if_few(keys, count)
 
     def _with_changes(self, stored: DataFrame, keys: DataFrame, version: Version) -> DataFrame:
         overwritten = stored.join(keys, "row_key", "left_semi").withColumn("change", F.lit(version.merged))
-        merged = self._merge(self._pending(version).unionByName(overwritten, allowMissingColumns=True))
+        pending = self._pending(version)
+        writes = pending.unionByName(overwritten, allowMissingColumns=True)
+        # Each pending row overwrites one stored row at most.
+        merged = self._merge(in_bounded_tasks(writes, 2 * pending.count(), "row_key"))
         return merged.unionByName(stored.join(keys, "row_key", "left_anti"))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +118,9 @@ class RecordTable(UpsertTable):
             return F.expr(f"max_by({cell}, shiftleft({minute_of(cell)}, {_CHANGE_BITS}) + change) AS {cell}")
 
         # A key has a row for each minute that wrote it. Most have one, and bypass the costly aggregation.
-        rows = rows.withColumn("contested", F.count("*").over(Window.partitionBy("row_key")) > 1)
+        # ``change`` is never null. Counting through it makes both ways read the same columns and share one shuffle.
+        writes = F.count(F.coalesce(F.expr(minute_of("written_at")), "change"))
+        rows = rows.withColumn("contested", writes.over(Window.partitionBy("row_key")) > 1)
         cell_minutes = F.expr(f"array({', '.join(f'max({minute_of(cell)})' for cell in _CELLS)}) AS cell_minutes")
         cells = (*map(last_written, _CELLS), F.max("minute").alias("minute"), cell_minutes)
         merged = rows.where("contested").groupBy("row_key").agg(*cells)
@@ -134,8 +140,9 @@ class RecordTable(UpsertTable):
 
     def _write_days(self, rows: DataFrame, version: Version, kept: dict[str, int]) -> None:
         number = version.snapshots + 1
-        by_day = rows.withColumn("utc_day", _day()).write.partitionBy("utc_day")
-        by_day.mode("overwrite").parquet(f"{self.path}/days/{number}")
+        # The writer sorts each task's rows by day. Ranges keep a task to few days, and so the files few.
+        by_day = in_bounded_tasks(rows.withColumn("utc_day", _day()), rows.count(), "utc_day", "row_key", by_range=True)
+        by_day.write.partitionBy("utc_day").mode("overwrite").parquet(f"{self.path}/days/{number}")
         written = self._written(number)
         self._made.update(self._day_folder(*day) for day in written.items())
         self._mark(self._snapshot_folder(number), [number, version.changes, kept | written])

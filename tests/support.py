@@ -1,6 +1,7 @@
 """Helpers for running jobs and comparing their results."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -11,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relayscope.session import get_session
 from relayscope.sources.tables import TABLE_SCHEMAS, table_path
@@ -59,6 +61,11 @@ def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
         return {case: pool.submit(work, case) for case in cases}
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task returns."""
+    return max(Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values())
+
+
 def shuffled_rows(rows: DataFrame) -> int:
     """Run ``rows`` and count what its plan sent through shuffles."""
 

@@ -13,15 +13,15 @@ from relayscope.operators.evidence import rollup, verdicts_with_evidence
 from relayscope.operators.joins import join_records, join_upserts, path_counts
 from relayscope.operators.lanes import spread_lookup, with_group_totals
 from relayscope.operators.sequences import merge_runs, with_previous, with_running_totals
-from relayscope.operators.skew import BROADCAST_KEYS, HotKeys, arrival_slot
+from relayscope.operators.skew import BROADCAST_KEYS, HotKeys, arrival_slot, probe
 from relayscope.operators.sliding import between, each_window, nest, slide
 from relayscope.plans.sql_access import group_sizes_sql
 from relayscope.sources.layouts import PUBLISH, RELAY
 from relayscope.sources.messages import Logs
 from relayscope.sources.servers import ServerList
-from relayscope.sources.tables import read_servers, table_path
+from relayscope.sources.tables import read_logs, read_servers, table_path
 from tests.builders import NOON, Tables, frame, payload
-from tests.support import rows_of, session_with
+from tests.support import largest_partition, rows_of, session_with
 
 SLOT_SIZES = [1, 7, 1000]
 MINUTES = [-61, -1, 0, 1, 30, 59, 60, 119]
@@ -207,3 +207,25 @@ def test_a_key_resent_on_both_logs_is_counted_without_making_the_pairs(shuffling
     logs, servers = copies(shuffling, tmp_path, reports=60_000, relays=50_000)
     assert rows_of(path_counts(logs, servers), "room", "records", "bad_records") == [("A", 3 * 10**9, 3 * 10**9)]
     assert rows_of(join_upserts(logs, servers), "row_key", "server_machine_room") == [("d1-0", "A")]
+
+
+def test_many_messages_are_folded_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    tables = Tables().list_servers({"a1": "A", "a2": "B"})
+    for number in range(2000):
+        tables.report(number % 2, f"d{number}", "0.1", "a1" if number % 3 else None)
+        tables.report(number / 4000, "resent", str(number), f"a{number % 3}", time_ms="0")
+    data_dir = tables.write(tmp_path)
+    logs, servers = read_logs(spark, data_dir), read_servers(spark, data_dir)
+    wanted = rows_of(join_upserts(logs, servers))
+    monkeypatch.setattr("relayscope.operators.skew.ROWS_PER_TASK", 500)
+    upserts = join_upserts(logs, servers)
+    assert rows_of(upserts) == wanted
+    assert largest_partition(upserts) <= 500
+
+
+def test_a_hot_key_is_dealt_over_bounded_tasks_apart_from_the_others(spark, monkeypatch):
+    monkeypatch.setattr("relayscope.operators.skew.ROWS_PER_TASK", 1000)
+    rows = spark.range(10_000).selectExpr("greatest(id, 5999) AS key", "hash(id) AS salt")
+    ordinary, hot = HotKeys(probe(rows), probe(rows), ["key"]).deal(rows, 10_000)
+    assert (ordinary.count(), hot.count()) == (4000, 6000)
+    assert max(largest_partition(ordinary), largest_partition(hot)) <= 1000

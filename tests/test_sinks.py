@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relayscope import files
 from relayscope.plans.maintenance import export_store_cells
-from relayscope.scratch import ScratchPasses, materialize, materialize_result, scratch_scope
+from relayscope.scratch import ScratchPasses, materialize, materialize_measuring, materialize_result, scratch_scope
 from relayscope.sinks.cells import records_from_cells, write_cells
 from relayscope.sinks.records import RecordTable
 from relayscope.sinks.tables import BatchLog, replace_period
@@ -16,7 +16,7 @@ from relayscope.sinks.upserts import UpsertTable
 from relayscope.sources.layouts import RECORD_FIELDS
 from relayscope.sources.tables import RECORD_SCHEMA, read_table
 from tests.builders import at, frame, record
-from tests.support import assert_same_rows, rows_of, session_with, shuffled_rows
+from tests.support import assert_same_rows, largest_partition, rows_of, session_with, shuffled_rows
 
 PAIRS = "key string, value int"
 CELLS = "row_key string, family string, qualifier string, cell_value string, written_at timestamp"
@@ -104,6 +104,32 @@ def test_many_new_keys_are_merged_like_few(spark, output, monkeypatch):
     assert rows_of(table.read(), "tags", "host") == [(None, "new"), ("old", None), ("old", "new")]
 
 
+def test_keys_that_were_counted_as_too_many_are_not_broadcast(spark, output, monkeypatch, capsys):
+    def explained(rows, **aggregates):
+        rows.explain()
+        return materialize_measuring(rows, **aggregates)
+
+    monkeypatch.setattr("relayscope.sinks.records.BROADCAST_KEYS", 1)
+    monkeypatch.setattr("relayscope.sinks.records.materialize_measuring", explained)
+    table = RecordTable(spark, output)
+    for write in (table.replace, table.upsert):
+        write(frame(spark, RECORD_SCHEMA, [record(key, at(0)) for key in "ab"]))
+    table.read()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "Broadcast" not in plan
+
+
+def test_records_are_stored_and_merged_in_tasks_of_bounded_size(spark, output, monkeypatch):
+    monkeypatch.setattr("relayscope.operators.skew.ROWS_PER_TASK", 100)
+    table = RecordTable(spark, output)
+    table.replace(frame(spark, RECORD_SCHEMA, [record(str(key), at(0), tags="old") for key in range(1000)]).coalesce(1))
+    assert max(pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet")) < 150
+    table.upsert(frame(spark, RECORD_SCHEMA, [record(str(key), at(1), host="new") for key in range(1200)]))
+    assert rows_of(table.read(), "tags", "host") == [(None, "new")] * 200 + [("old", "new")] * 1000
+    assert largest_partition(table.read()) < 150
+    assert shuffled_rows(table.read()) == 2200
+
+
 def test_a_replayed_batch_replaces_its_own_rows(spark, output):
     log = BatchLog(spark, output, PAIRS)
     for batch_id, values in ((0, {"a": 1, "b": 1}), (1, {"c": 9}), (1, {"b": 2})):
