@@ -51,7 +51,8 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 
 def selected(request: pytest.FixtureRequest, parameter: str) -> list:
     """The values of a parameter among the tests that were chosen to run and that use the requesting fixture."""
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    in_module = (item for item in request.session.items if item.module is request.module)
+    users = (item for item in in_module if request.fixturename in item.fixturenames)
     return list(dict.fromkeys(item.callspec.params[parameter] for item in users))
 
 
